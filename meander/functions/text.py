@@ -1,7 +1,5 @@
 """Strict parsing of ids and numbers. Text that doesn't qualify gives null, never an error."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,15 +19,6 @@ def strip_space(text: Column) -> Column:
     return F.btrim(text, F.lit(ASCII_SPACE))
 
 
-def is_finite(number: Column) -> Column:
-    """False for infinities and for NaN, which Spark orders above infinity."""
-    return F.abs(number) < math.inf
-
-
-def is_weight(number: Column) -> Column:
-    return (number > 0) & (number < math.inf)
-
-
 def parse_id(text: Column) -> Column:
     """An optionally signed run of ASCII digits that fits 64 bits."""
     return F.when(_made_of(text, _ID_CHARACTERS), text.try_cast("bigint"))

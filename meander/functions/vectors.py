@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meander.functions.text import is_finite
+from meander.functions.numbers import is_finite
 
 
 def is_sound(vector: Column, dimensions: int) -> Column:

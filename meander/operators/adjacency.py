@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meander.functions.text import is_weight
+from meander.functions.numbers import is_weight
 from meander.operators.edges import ENTRY, cap_entries
 
 

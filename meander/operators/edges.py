@@ -7,7 +7,7 @@ is a distinct edge. A *pair* is a distinct (src, dst); it weighs the sum of its
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meander.functions.text import is_weight
+from meander.functions.numbers import is_weight
 from meander.operators.ordering import top_per_group, trims_before_shuffle
 from meander.operators.skew import attach
 from meander.params import GraphParams

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meander.session import rows_per_key
@@ -40,9 +40,12 @@ def running_total(
     return sliced.join(starts, piece).select(*rows.columns, running.alias("running"), "total")
 
 
-def number_rows(rows: DataFrame, order: Order, count: int | None = None) -> DataFrame:
-    """Add each row's ``position`` in the whole table, from 0, and the ``total`` number of rows."""
-    counted = running_total(rows, [], order, F.lit(1), count)
+def number_rows(rows: DataFrame, order: Order, at_most: int | None = None) -> DataFrame:
+    """Add each row's ``position`` in the whole table, from 0, and the ``total`` number of rows.
+
+    ``at_most`` is a known bound on that number.
+    """
+    counted = running_total(rows, [], order, F.lit(1), largest_group=at_most)
     return counted.select(*rows.columns, (F.col("running") - 1).alias("position"), "total")
 
 
@@ -61,7 +64,7 @@ def top_per_group(rows: DataFrame, keys: list[str], order: Order, limit: int) ->
     return kept.select(*rows.columns, F.col("running").cast("int").alias("rank_no"))
 
 
-def _ordered(keys: list[str], order: Order):
+def _ordered(keys: list[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order)
 
 

@@ -78,8 +78,8 @@ def attach(
     if table.is_small:
         return rows.join(table.for_join(), keys, how)
     salting = Salting.of(rows, keys)
-    joined = salting.spread(rows).join(salting.replicate(table.frame), salting.join_keys, how)
-    return joined.drop("_salt")
+    replicated = salting.replicate(table.frame).hint(table.shuffle_hint)
+    return salting.spread(rows).join(replicated, salting.join_keys, how).drop("_salt")
 
 
 def with_group_totals(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:

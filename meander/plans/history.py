@@ -1,4 +1,4 @@
-"""Reports on the micro-batches of the edge log and on the runs that processed them."""
+"""Reports on the micro-batches of the edge log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from meander.params import WalkParams
 from meander.plans.inputs import GRAPH_SQL, logged_edges
 from meander.sources.scratch import new_folder
 from meander.sources.tables import read_table, write_table
-from meander.streaming.progress import summarize_runs
 
 
 def edge_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,22 +87,3 @@ reach AS (
     SELECT src, hops + 1 FROM reach JOIN pairs ON dst = node_id WHERE hops < 10
 )
 SELECT node_id, min(hops) AS hops FROM reach GROUP BY ALL"""
-
-
-def progress_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latency and throughput of each logged streaming run, and how often it overran its trigger."""
-    return summarize_runs(read_table(spark, data_dir, "progress_events"))
-
-
-RUN_REPORT_SQL = """
-WITH reports AS (
-    SELECT DISTINCT *, event_kind = 'progress' AND input_rows > 0 AS working FROM progress_events
-)
-SELECT run_id, count(*) FILTER (working) AS batches,
-       coalesce(sum(input_rows) FILTER (working), 0)::BIGINT AS total_rows,
-       count(*) FILTER (working AND trigger_ms > 30000) AS overruns,
-       avg(trigger_ms) FILTER (working) / 1000 AS mean_latency_s,
-       max(trigger_ms) FILTER (working) / 1000 AS max_latency_s,
-       avg(rows_per_second) FILTER (working AND isfinite(rows_per_second)) AS mean_throughput,
-       bool_or(event_kind = 'terminated') AS ended
-FROM reports GROUP BY run_id"""

@@ -3,34 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meander.functions.text import is_finite
+from meander.functions.numbers import is_finite
 from meander.operators.edges import PAIR, has_ends
-from meander.plans.edge_files import EDGE_LINES_SQL
 from meander.plans.inputs import id_sql
-from meander.sources.messages import (
-    decode_messages,
-    edge_payload,
-    read_messages,
-    rejected_messages,
-    send_messages,
-)
+from meander.sources.messages import decode_messages, edge_payload, rejected_messages, send_messages
 from meander.sources.scratch import new_folder
 from meander.sources.tables import read_table, write_table
-from meander.streaming.producer import publish_edges
-
-
-def publish_edge_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish each valid line of ``edge_lines``; return the messages as a consumer reads them."""
-    output = output or new_folder(spark, "published")
-    channel = f"{output}/messages"
-    publish_edges(read_table(spark, data_dir, "edge_lines"), channel, output)
-    return decode_messages(read_messages(spark, channel)).select(
-        F.col("offset_no").alias("line_no"), F.col("payload").cast("string"), *PAIR, "link_time"
-    )
-
-
-# Without the payload, whose spelling of numbers is free.
-PUBLISHED_EDGES_SQL = f"WITH {EDGE_LINES_SQL} SELECT * FROM valid_lines"
 
 
 def republish_edge_log(spark: SparkSession, data_dir: str, channel: str | None = None) -> DataFrame:

@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, NumericType, StringType
 
-from meander.session import broadcast_bytes
+from meander.session import broadcast_bytes, shuffle_partitions
 from meander.sources.folders import locate
 
+_MAX_HASHED_PARTITION_BYTES = 96 << 20
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -35,9 +37,19 @@ class Stored:
     def is_small(self) -> bool:
         return self.size <= broadcast_bytes(self.frame.sparkSession)
 
+    @property
+    def shuffle_hint(self) -> str:
+        """A hash join if one shuffle partition of the table is small, else one that can spill."""
+        spark = self.frame.sparkSession
+        fits = self.size / shuffle_partitions(spark) <= _MAX_HASHED_PARTITION_BYTES
+        return "shuffle_hash" if fits else "merge"
+
     def for_join(self) -> DataFrame:
-        """The frame, marked for broadcast if it was measured to be small."""
-        return F.broadcast(self.frame) if self.is_small else self.frame
+        """The frame with the join strategy that its measured size allows.
+
+        Without a hint Spark may broadcast the other side, on an estimate that ignores ``explode``.
+        """
+        return self.frame.hint("broadcast" if self.is_small else self.shuffle_hint)
 
     def select(self, *columns: Column | str) -> "Stored":
         """A projection that is no wider, so the measures remain upper bounds."""

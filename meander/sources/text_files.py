@@ -4,12 +4,12 @@ Parsers take any frame with a ``raw_line`` column, keep its columns, and add typ
 ``status`` that is ``'ok'`` or the reason for rejection. Rejected lines have null values.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meander.functions.numbers import is_finite
 from meander.functions.text import (
     evaluated_once,
-    is_finite,
     join_values,
     parse_floats,
     parse_id,
@@ -18,9 +18,7 @@ from meander.functions.text import (
     strip_space,
 )
 from meander.functions.vectors import is_sound
-from meander.operators.ordering import running_total
-from meander.operators.skew import attach
-from meander.sources.scratch import store
+from meander.sources.scratch import Stored, store
 from meander.sources.tables import write_table
 
 # How the edge file spells a missing time.
@@ -40,15 +38,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("raw_line"),
         )
     ).frame
-    splits = lines.groupBy("file", "split").agg(
-        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
-    )
-    shifts = running_total(splits, [], ["file", "split"], F.col("lines")).select(
-        "file", "split", (F.col("running") - F.col("last_serial")).alias("shift")
-    )
-    return attach(lines, shifts, ["file", "split"]).select(
-        (F.col("serial") + F.col("shift")).alias("line_no"), "raw_line"
-    )
+    # This window sees one row per file split.
+    last_line = F.sum(F.count("*")).over(Window.orderBy("file", "split"))
+    shifts = store(lines.groupBy("file", "split").agg((last_line - F.max("serial")).alias("shift")))
+    numbered = lines.join(shifts.for_join(), ["file", "split"])
+    return numbered.selectExpr("serial + shift AS line_no", "raw_line")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -80,6 +74,14 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
     return _judged(parsed, lines.columns, status, typed)
 
 
+def sift_edge_lines(lines: DataFrame, output: str) -> Stored:
+    """Parse numbered edge lines once, and quarantine all invalid ones, blank lines included."""
+    only_if_rejected = F.when(F.col("status") != "ok", F.col("raw_line"))
+    parsed = store(parse_edge_lines(lines).withColumn("raw_line", only_if_rejected))
+    quarantine_lines(parsed.frame, output, keep_blank=True)
+    return parsed
+
+
 def parse_edge_ends(lines: DataFrame) -> DataFrame:
     """(src, dst) of the lines whose first two fields are ids, whatever follows them."""
     ends = F.struct(_id_field(0).alias("src"), _id_field(1).alias("dst"))

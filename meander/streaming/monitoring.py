@@ -1,4 +1,4 @@
-"""Streams that watch the edge stream itself, played from the stored tables.
+"""Watching the edge stream itself: its pace, its size and its hubs.
 
 The two sketches are Spark streaming aggregations: their state is a few rows of bounded size in
 the stream's checkpoint, and every task shrinks its input to one sketch before anything is shuffled.
@@ -7,13 +7,14 @@ the stream's checkpoint, and every task shrinks its input to one sketch before a
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meander.functions.text import is_weight
+from meander.functions.numbers import is_weight
 from meander.operators.edges import has_ends, logged_weight, valid_edges
 from meander.sources.batch_table import BatchTable
 from meander.sources.messages import decode_messages, valid_messages
-from meander.sources.scratch import new_folder
-from meander.streaming.progress import read_progress
+from meander.sources.tables import read_table
+from meander.streaming.progress import read_progress, summarize_runs
 from meander.streaming.replay import replay_log, replay_messages
+from meander.streaming.runner import Run
 from meander.streaming.state import GrowingGraph
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
@@ -27,16 +28,16 @@ _MAX_HUBS = 1500
 
 
 def stream_progress_metrics(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, run: Run | None = None
 ) -> DataFrame:
     """Input rows, latency and throughput of each micro-batch, from the stream's own reports."""
-    output = output or new_folder(spark, "stream")
-    graph = GrowingGraph(spark, output)
-    replay = replay_log(spark, data_dir, output)
+    run = run or Run.fresh(spark)
+    graph = GrowingGraph(spark, run.output)
+    replay = replay_log(spark, data_dir, run)
     stream = replay.stream().observe("input", F.max("batch_no").alias("batch_no"))
-    replay.play(lambda log, batch: graph.merge(valid_edges(log), batch), output, stream)
+    replay.play(lambda log, batch: graph.merge(valid_edges(log), batch), run, stream)
 
-    reports = read_progress(spark, output).where(F.col("input_rows") > 0)
+    reports = read_progress(spark, run.folder("progress")).where(F.col("input_rows") > 0)
     # This window sees one row per batch.
     so_far = Window.orderBy("batch_no")
     return reports.withColumn("batch_no", F.col("observed")["batch_no"]).select(
@@ -48,6 +49,25 @@ def stream_progress_metrics(
     )
 
 
+def progress_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latency and throughput of each logged streaming run, and how often it overran its trigger."""
+    return summarize_runs(read_table(spark, data_dir, "progress_events"))
+
+
+RUN_REPORT_SQL = """
+WITH reports AS (
+    SELECT DISTINCT *, event_kind = 'progress' AND input_rows > 0 AS working FROM progress_events
+)
+SELECT run_id, count(*) FILTER (working) AS batches,
+       coalesce(sum(input_rows) FILTER (working), 0)::BIGINT AS total_rows,
+       count(*) FILTER (working AND trigger_ms > 30000) AS overruns,
+       avg(trigger_ms) FILTER (working) / 1000 AS mean_latency_s,
+       max(trigger_ms) FILTER (working) / 1000 AS max_latency_s,
+       avg(rows_per_second) FILTER (working AND isfinite(rows_per_second)) AS mean_throughput,
+       bool_or(event_kind = 'terminated') AS ended
+FROM reports GROUP BY run_id"""
+
+
 def running_size(log: DataFrame) -> DataFrame:
     """One row for a stream of logged rows: last batch, edges, and estimated nodes and pairs."""
     valid = has_ends() & is_weight(logged_weight())
@@ -64,14 +84,14 @@ def running_size(log: DataFrame) -> DataFrame:
     )
 
 
-def approx_stream_size(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_stream_size(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """About how many nodes and pairs there are after each batch, to size walks and model ahead."""
-    output = output or new_folder(spark, "stream")
+    run = run or Run.fresh(spark)
     schema = "batch_no bigint, edge_rows bigint, nodes bigint, pairs bigint"
-    sizes = BatchTable(spark, f"{output}/sizes", schema)
-    replay = replay_log(spark, data_dir, output)
+    sizes = BatchTable(spark, f"{run.output}/sizes", schema)
+    replay = replay_log(spark, data_dir, run)
     stream = running_size(replay.stream())
-    replay.play(lambda row, batch: sizes.write(batch, row), output, stream, "complete")
+    replay.play(lambda row, batch: sizes.write(batch, row), run, stream, "complete")
     return sizes.through().drop("batch")
 
 
@@ -87,12 +107,12 @@ def running_hubs(edges: DataFrame) -> DataFrame:
     )
 
 
-def approx_stream_hubs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_stream_hubs(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """The nodes that dominate the message stream as source or destination and will skew walks."""
-    output = output or new_folder(spark, "stream")
+    run = run or Run.fresh(spark)
     schema = "side string, node_id bigint, messages bigint, total bigint"
-    hubs = BatchTable(spark, f"{output}/hubs", schema)
-    replay = replay_messages(spark, data_dir, output)
+    hubs = BatchTable(spark, f"{run.output}/hubs", schema)
+    replay = replay_messages(spark, data_dir, run)
     stream = running_hubs(valid_messages(decode_messages(replay.stream())))
-    replay.play(lambda rows, batch: hubs.write(batch, rows), output, stream, "complete")
+    replay.play(lambda rows, batch: hubs.write(batch, rows), run, stream, "complete")
     return hubs.at()

@@ -1,16 +1,28 @@
 """Publishing an edge file as JSON messages."""
 
 import time
+import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meander.operators.edges import PAIR
 from meander.operators.ordering import number_rows
 from meander.params import require_positive
-from meander.sources.messages import edge_payload, parse_topic, send_messages
-from meander.sources.scratch import scratch_scope
-from meander.sources.text_files import accepted, parse_edge_lines, quarantine_lines
+from meander.plans.edge_files import EDGE_LINES_SQL
+from meander.sources.batch_table import BatchTable
+from meander.sources.messages import (
+    decode_messages,
+    edge_payload,
+    parse_topic,
+    read_messages,
+    send_messages,
+)
+from meander.sources.scratch import new_folder, scratch_scope
+from meander.sources.tables import read_table
+from meander.sources.text_files import accepted, sift_edge_lines
 from meander.streaming.replay import Replay
+from meander.streaming.runner import Run
 
 
 def publish_edges(lines: DataFrame, channel: str, output: str, rate: int | None = None) -> None:
@@ -19,10 +31,13 @@ def publish_edges(lines: DataFrame, channel: str, output: str, rate: int | None
     With a ``rate``, that many messages are sent each second, in file order; without, all at once.
     """
     if rate is None:
-        send_messages(_valid_edges(lines, output).select(_message_columns()), channel)
+        with scratch_scope(lines.sparkSession):
+            edges = accepted(sift_edge_lines(lines, output).frame)
+            send_messages(edges.select(_message_columns()), channel)
         return
     to_topic = parse_topic(channel) is not None
-    replay = stage_edges(lines, f"{output}/outbox" if to_topic else channel, output, rate=rate)
+    inbox = f"{output}/outbox" if to_topic else channel
+    replay = stage_edges(lines, inbox, output, rate=rate, name=uuid.uuid4().hex)
     began = time.monotonic()
     for second in replay.batches:
         time.sleep(max(0.0, began + second - time.monotonic()))
@@ -33,7 +48,12 @@ def publish_edges(lines: DataFrame, channel: str, output: str, rate: int | None
 
 
 def stage_edges(
-    lines: DataFrame, inbox: str, output: str, rate: int | None = None, batches: int = 10
+    lines: DataFrame,
+    inbox: str,
+    output: str,
+    rate: int | None = None,
+    batches: int = 10,
+    name: str = "edges",
 ) -> Replay:
     """Stage the valid lines as messages, ``rate`` per batch in file order.
 
@@ -43,14 +63,9 @@ def stage_edges(
     size = rate or f"(total + {batches - 1}) DIV {batches}"
     delivery = F.expr(f"position DIV ({size})").alias("delivery")
     with scratch_scope(lines.sparkSession):
-        numbered = number_rows(_valid_edges(lines, output), ["line_no"])
-        return Replay(numbered.select(*_message_columns(), delivery), inbox)
-
-
-def _valid_edges(lines: DataFrame, output: str) -> DataFrame:
-    parsed = parse_edge_lines(lines)
-    quarantine_lines(parsed, output, keep_blank=True)
-    return accepted(parsed)
+        sifted = sift_edge_lines(lines, output)
+        numbered = number_rows(accepted(sifted.frame), ["line_no"], at_most=sifted.rows)
+        return Replay(numbered.select(*_message_columns(), delivery), inbox, name)
 
 
 def _message_columns() -> list[Column]:
@@ -60,3 +75,45 @@ def _message_columns() -> list[Column]:
         F.col("line_no").alias("offset_no"),
         edge_payload().cast("binary").alias("payload"),
     ]
+
+
+def publish_edge_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish each valid line of ``edge_lines``; return the messages as a consumer reads them."""
+    output = output or new_folder(spark, "published")
+    channel = f"{output}/messages"
+    publish_edges(read_table(spark, data_dir, "edge_lines"), channel, output)
+    return decode_messages(read_messages(spark, channel)).select(
+        F.col("offset_no").alias("line_no"), F.col("payload").cast("string"), *PAIR, "link_time"
+    )
+
+
+# Without the payload, whose spelling of numbers is free.
+PUBLISHED_EDGES_SQL = f"WITH {EDGE_LINES_SQL} SELECT * FROM valid_lines"
+
+
+def replay_edge_file(
+    spark: SparkSession, data_dir: str, run: Run | None = None, rate: int | None = None
+) -> DataFrame:
+    """Stream the edge file in order, ``rate`` edges per micro-batch, and return what arrived.
+
+    The default rate is a tenth of the valid lines.
+    """
+    run = run or Run.fresh(spark)
+    schema = "line_no bigint, src bigint, dst bigint, link_time double"
+    received = BatchTable(spark, f"{run.output}/received", schema)
+
+    def consume(messages: DataFrame, batch: int) -> None:
+        edges = decode_messages(messages).selectExpr("offset_no AS line_no", *PAIR, "link_time")
+        received.write(batch, edges)
+
+    lines = read_table(spark, data_dir, "edge_lines")
+    stage_edges(lines, run.folder("inbox"), run.output, rate).play(consume, run)
+    return received.through().selectExpr("line_no", "batch AS batch_no", *PAIR, "link_time")
+
+
+REPLAYED_EDGES_SQL = f"""
+WITH {EDGE_LINES_SQL}
+SELECT line_no,
+       (row_number() OVER (ORDER BY line_no) - 1) // ((count(*) OVER () + 9) // 10) AS batch_no,
+       src, dst, link_time
+FROM valid_lines"""
