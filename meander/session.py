@@ -12,22 +12,44 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.meander.broadcastBytes"
 ROWS_PER_KEY = "spark.meander.rowsPerKey"
 
+_RECOMMENDED = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.metricsEnabled": "true",
+    # Loops and micro-batches run the same plans again and again; these keep them compiled.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_ONE_MACHINE = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.buffer.pageSize": "4m",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+    ),
+}
+
 T = TypeVar("T")
 
 
 def session_builder(name: str = "meander") -> SparkSession.Builder:
     """A builder with the recommended settings. Results don't depend on them."""
+    return SparkSession.builder.appName(name).config(map=_RECOMMENDED)
+
+
+def local_builder(threads: int, memory: str = "8g") -> SparkSession.Builder:
+    """A builder for one machine, where tasks are many and short."""
     return (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.streaming.metricsEnabled", "true")
-        # The steps of a loop then share one compiled class.
-        .config("spark.sql.codegen.useIdInClassName", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        session_builder()
+        .master(f"local[{threads}]")
+        .config("spark.sql.shuffle.partitions", threads)
+        .config("spark.driver.memory", memory)
+        .config(map=_ONE_MACHINE)
     )
 
 
