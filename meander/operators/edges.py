@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meander.functions.numbers import is_weight
 from meander.operators.ordering import top_per_group, trims_before_shuffle
-from meander.operators.skew import attach
+from meander.operators.skew import attach, large_groups
 from meander.params import GraphParams
 from meander.sources.scratch import store
 
@@ -86,9 +86,7 @@ def cap_entries(entries: DataFrame, cap: int) -> DataFrame:
     if trims_before_shuffle(entries, cap):
         return heaviest_entries(entries, cap).drop("rank_no")
     stored = store(entries)
-    if stored.rows <= cap:
-        return stored.frame
-    hubs = store(stored.frame.groupBy("src").count().where(F.col("count") > cap).select("src"))
+    hubs = large_groups(stored, ["src"], cap)
     if not hubs.rows:
         return stored.frame
     trimmed = heaviest_entries(attach(stored.frame, hubs, ["src"], "semi"), cap).drop("rank_no")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meander.operators.edges import ENTRY, degrees
 from meander.operators.skew import attach
-from meander.session import cores, rows_per_key
+from meander.session import rows_per_key, task_count
 from meander.sources.scratch import Stored, store
 
 _CHUNK_PAIRS = 512
@@ -34,6 +34,13 @@ class Graph:
         """The most pairs that leave or enter one node."""
         return self.nodes.metrics["max_degree"] or 0
 
+    @cached_property
+    def hubs(self) -> Stored:
+        """The ``src`` nodes with more pairs than one task should take."""
+        limit = rows_per_key(self.spark)
+        hubs = self.nodes.where(F.col("out_degree") > limit).renamed(src="node_id")
+        return store(hubs.frame) if self.max_degree > limit else hubs.emptied()
+
     def with_node(self, rows: DataFrame, node: str, **values: Column) -> DataFrame:
         """Add expressions over the ``nodes`` row of the node in column ``node``."""
         named = [value.alias(name) for name, value in values.items()]
@@ -45,8 +52,7 @@ class Graph:
 
     def pairs_as(self, src: str, dst: str, weight: str) -> Stored:
         """The pairs under other column names."""
-        names = zip(ENTRY, (src, dst, weight), strict=True)
-        return self.pairs.select(*(F.col(old).alias(new) for old, new in names))
+        return self.pairs.renamed(**{src: "src", dst: "dst", weight: "weight"})
 
     def probabilities(self) -> DataFrame:
         """(src, dst, probability): each pair's share of the weight that leaves its source."""
@@ -62,7 +68,7 @@ class Graph:
         """
         onward = self.pairs_as(node, neighbor, weight)
         if onward.is_small:
-            return attach(rows.repartition(cores(self.spark), *rows.columns), onward, [node])
+            return attach(rows.repartition(task_count(self.spark), *rows.columns), onward, [node])
         chunks = F.ceil(F.col("out_degree") / min(_CHUNK_PAIRS, rows_per_key(self.spark)))
         chunked = self.with_node(onward.frame, node, _chunks=chunks).select(
             node, neighbor, weight, F.pmod(F.xxhash64(neighbor), "_chunks").alias("_chunk")

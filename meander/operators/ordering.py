@@ -1,52 +1,48 @@
 """Ranks and running sums over groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from meander.operators.skew import attach
 from meander.session import rows_per_key
-from meander.sources.scratch import store
+from meander.sources.scratch import Stored, store
 
 Order = Sequence[Column | str]
 
 
-def running_total(
-    rows: DataFrame, keys: list[str], order: Order, value: Column, largest_group: int | None = None
+def running_totals(
+    rows: DataFrame,
+    keys: list[str],
+    order: Order,
+    values: Mapping[str, Column],
+    hot: Stored | None = None,
 ) -> DataFrame:
-    """Add ``running``, the sum of ``value`` through each row of its group, and the group's ``total``.
+    """For each value, add its sum through the row, ``running_<name>``, and its ``total_<name>``.
 
-    ``order`` must be unique within a group; without keys the whole table is one group. The sorted
-    rows are cut into slices of equal size, so a hot group spans many tasks, and each slice starts
-    from the sums of the slices before it. A known small ``largest_group`` makes that unnecessary.
+    Sums are taken per group, within which ``order`` must be unique. ``hot`` lists the keys of the
+    groups that are too large for one task; if it isn't given, any group may be.
     """
-    if largest_group is not None and largest_group <= rows_per_key(rows.sparkSession):
-        return rows.withColumns(_sums(value, keys, order))
+    if hot is None:
+        return _sliced_totals(rows, keys, order, values)
+    if not hot.rows:
+        return rows.withColumns(_window_totals(keys, order, values))
+    ordinary = attach(rows, hot, keys, "anti").withColumns(_window_totals(keys, order, values))
+    return ordinary.unionByName(_sliced_totals(attach(rows, hot, keys, "semi"), keys, order, values))
 
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = store(ranged).frame
-    piece = [*keys, "_slice"]
-    earlier = _ordered(keys, ["_slice"]).rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        sliced.groupBy(piece)
-        .agg(F.sum(value).alias("_sum"))
-        .select(
-            *piece,
-            F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"),
-            _sums(F.col("_sum"), keys, ["_slice"])["total"].alias("total"),
-        )
-    )
-    running = F.col("_start") + _sums(value, piece, order)["running"]
-    return sliced.join(starts, piece).select(*rows.columns, running.alias("running"), "total")
-
-
-def number_rows(rows: DataFrame, order: Order, at_most: int | None = None) -> DataFrame:
+
+def number_rows(rows: DataFrame, order: Order, at_most: int) -> DataFrame:
     """Add each row's ``position`` in the whole table, from 0, and the ``total`` number of rows.
 
     ``at_most`` is a known bound on that number.
     """
-    counted = running_total(rows, [], order, F.lit(1), largest_group=at_most)
-    return counted.select(*rows.columns, (F.col("running") - 1).alias("position"), "total")
+    one = {"rows": F.lit(1)}
+    if at_most <= rows_per_key(rows.sparkSession):
+        counted = rows.withColumns(_window_totals([], order, one))
+    else:
+        counted = _sliced_totals(rows, [], order, one)
+    return counted.selectExpr(*rows.columns, "running_rows - 1 AS position", "total_rows AS total")
 
 
 def trims_before_shuffle(rows: DataFrame, limit: int) -> bool:
@@ -57,20 +53,51 @@ def trims_before_shuffle(rows: DataFrame, limit: int) -> bool:
 def top_per_group(rows: DataFrame, keys: list[str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with ``rank_no`` from 1."""
     if trims_before_shuffle(rows, limit):
-        ranked = rows.withColumn("running", F.row_number().over(_ordered(keys, order)))
+        ranked = rows.withColumn("running_rows", F.row_number().over(_ordered(keys, order)))
     else:
-        ranked = running_total(rows, keys, order, F.lit(1))
-    kept = ranked.where(F.col("running") <= limit)
-    return kept.select(*rows.columns, F.col("running").cast("int").alias("rank_no"))
+        ranked = _sliced_totals(rows, keys, order, {"rows": F.lit(1)})
+    kept = ranked.where(F.col("running_rows") <= limit)
+    return kept.selectExpr(*rows.columns, "int(running_rows) AS rank_no")
 
 
 def _ordered(keys: list[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order)
 
 
-def _sums(value: Column, keys: list[str], order: Order) -> dict[str, Column]:
+def _up_to(end: int, keys: list[str], order: Order) -> WindowSpec:
+    return _ordered(keys, order).rowsBetween(Window.unboundedPreceding, end)
+
+
+def _window_totals(
+    keys: list[str], order: Order, values: Mapping[str, Column]
+) -> dict[str, Column]:
     ends = {"running": Window.currentRow, "total": Window.unboundedFollowing}
     return {
-        name: F.sum(value).over(_ordered(keys, order).rowsBetween(Window.unboundedPreceding, end))
-        for name, end in ends.items()
+        f"{kind}_{name}": F.sum(value).over(_up_to(end, keys, order))
+        for kind, end in ends.items()
+        for name, value in values.items()
     }
+
+
+def _sliced_totals(
+    rows: DataFrame, keys: list[str], order: Order, values: Mapping[str, Column]
+) -> DataFrame:
+    """Cut the sorted rows into slices of equal size, so that a hot group spans many tasks.
+
+    Each slice is summed by itself and starts from the sums of its group's earlier slices.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = store(ranged).frame
+    piece = [*keys, "_slice"]
+    earlier = _up_to(-1, keys, ["_slice"])
+    whole = _up_to(Window.unboundedFollowing, keys, ["_slice"])
+    within = _up_to(Window.currentRow, piece, order)
+
+    carried, added = [], []
+    for name, value in values.items():
+        start = F.coalesce(F.sum(F.sum(value)).over(earlier), F.lit(0))
+        total = F.sum(F.sum(value)).over(whole)
+        carried += [start.alias(f"_start_{name}"), total.alias(f"total_{name}")]
+        running = F.col(f"_start_{name}") + F.sum(value).over(within)
+        added += [running.alias(f"running_{name}"), f"total_{name}"]
+    return sliced.join(sliced.groupBy(piece).agg(*carried), piece).select(*rows.columns, *added)

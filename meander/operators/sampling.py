@@ -1,11 +1,12 @@
 """Weighted moves as equi-joins.
 
 A node's pairs divide [0, 1) into intervals as wide as their probabilities, and a walker moves along
-the pair whose interval holds its random *ticket*. To find that pair by key, [0, 1) is also cut into
-at least as many equal *slots* as the node has pairs, and each pair is listed under the slots that
-it overlaps (the guide table of Chen and Asau, 1974). A move is then a join on (node, slot) that
-looks at two rows on average, whatever the degree. The slots also salt the join: the pairs of a hub
-and the walkers at a popular node spread evenly over them.
+the pair whose interval holds its random *ticket*. The intervals are stored in *blocks* of a few
+dozen, so an ordinary node is one row and a hub is many. To find a block by key, [0, 1) is also cut
+into at least as many equal *slots* as the node has blocks, and intervals are listed under the slots
+that they overlap (the guide table of Chen and Asau, 1974). A move is then a join on (node, slot)
+that looks at two rows or fewer on average, whatever the degree. The slots also salt the join: the
+pairs of a hub and the walkers at a popular node spread evenly over them.
 
 A walker is a row with these columns, and any others, which are carried along:
 
@@ -13,63 +14,72 @@ A walker is a row with these columns, and any others, which are carried along:
 * ``walk_seed``: the key of its random numbers;
 * ``moves_left``: how many more moves it wants to make;
 * optionally ``path``, to which each move is appended;
-* for biased moves ``prev``, and the interval ``back_low``, ``back_high`` of the pair back to it.
+* for biased moves ``prev`` and ``prev_slots``, where it stood before, and the interval
+  ``back_low``, ``back_high`` of the pair that leads back there.
 """
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meander.functions.randomness import BELOW_ONE, uniform
 from meander.operators.graph import Graph
-from meander.operators.ordering import running_total
+from meander.operators.ordering import running_totals
+from meander.operators.skew import attach
+from meander.session import share_compiled_steps
 from meander.sources.scratch import Stored, store
 
 Move = Callable[[DataFrame], DataFrame]
 
-_MAX_SLOTS = 1 << 22
-_ARRIVING_PAIRS_PER_SLOT = 8
+# A block is searched in two steps: first for the right run of this many intervals, then within it.
+_RUN_PAIRS = 6
+_BLOCK_PAIRS = _RUN_PAIRS**2
+_ARRIVING_PAIRS_PER_SLOT = 256
+_MAX_SLOTS = 1 << 24
 # Intervals are added up as integers, so they meet exactly however the sum is partitioned.
 _UNITS = 2.0**52
 
 
 def node_slots() -> Column:
     """The number of slots for a row of ``Graph.nodes``."""
-    wanted = F.greatest("out_degree", F.ceil(F.col("in_degree") / _ARRIVING_PAIRS_PER_SLOT))
-    return F.when(F.col("out_degree") > 0, F.least(wanted, F.lit(_MAX_SLOTS))).otherwise(0)
+    wanted = f"ceil(greatest(out_degree / {_BLOCK_PAIRS}, in_degree / {_ARRIVING_PAIRS_PER_SLOT}))"
+    return F.expr(f"if(out_degree > 0, int(least({wanted}, {_MAX_SLOTS})), 0)")
+
+
+def can_move() -> Column:
+    """Whether a walker wants to move and has somewhere to go."""
+    return F.expr("slots > 0 AND moves_left > 0")
 
 
 class MoveSampler:
-    """The stored slot table of a graph. Biased moves need it built ``with_returns``."""
+    """The stored block table of a graph. Biased moves need it built ``with_returns``."""
 
     def __init__(self, graph: Graph, with_returns: bool = False) -> None:
+        share_compiled_steps(graph.spark)
         self.graph = graph
-        self.with_returns = with_returns
+        self._with_returns = with_returns
         # The walker's columns that a move takes from the table, where they are named "to_...".
-        self._landing = ["cur", "slots", *(["back_low", "back_high"] if with_returns else [])]
-
+        self._landing = ["cur", "slots"]
         intervals = _intervals(graph)
         if with_returns:
-            intervals = _with_reverse_interval(intervals)
-        last_slot = F.least(F.floor(F.col("high") * F.col("slots")), F.col("slots") - 1)
-        overlapped = F.sequence(F.floor(F.col("low") * F.col("slots")), last_slot)
-        self.table = store(
-            intervals.select(
-                "from_node",
-                F.posexplode(overlapped).alias("copy_no", "from_slot"),
-                "low",
-                "high",
-                *(f"to_{name}" for name in self._landing),
-            )
+            self._landing += ["back_low", "back_high"]
+            self._intervals = store(intervals)
+            intervals = _with_reverse_interval(self._intervals)
+        self.table = store(_blocks(intervals, self._landing))
+
+    def resume(self, walkers: DataFrame) -> DataFrame:
+        """Ready rows with ``prev`` and ``cur`` for a biased move; drop those that aren't a pair."""
+        self._require_returns()
+        came = self._intervals.renamed(
+            prev="from_node", cur="to_cur", prev_slots="from_slots", slots="to_slots"
         )
-
-    def landings(self) -> Stored:
-        """For each pair, the columns of a walker that has just moved along it."""
-        return self.table.where(F.col("copy_no") == 0).select(
-            F.col("from_node").alias("prev"),
-            *(F.col(f"to_{name}").alias(name) for name in self._landing),
+        back = self._intervals.renamed(
+            cur="from_node", prev="to_cur", back_low="low", back_high="high"
         )
+        placed = attach(attach(walkers, came, ["prev", "cur"]), back, ["prev", "cur"], "left")
+        return placed.fillna(0.0, ["back_low", "back_high"])
 
     def weighted_move(self, keep_idle: bool) -> Move:
         """One move in proportion to weight.
@@ -78,8 +88,7 @@ class MoveSampler:
         dropped otherwise.
         """
         draw = self._draw(_random("ticket"), keep_idle)
-        land = self._land()
-        return lambda walkers: land(draw(walkers), walkers.columns)
+        return lambda walkers: self._land(draw(walkers), walkers.columns)
 
     def biased_move(self, p: float, q: float, keep_idle: bool) -> Move:
         """One second-order move, drawn exactly and without a table of two-step paths.
@@ -90,97 +99,156 @@ class MoveSampler:
         geometric and needs no lookup, so a walker makes just those trials, at most max(q, 1/q) on
         average, in one join, and takes the first that succeeds.
         """
-        if not self.with_returns:
-            raise ValueError("biased moves need a sampler built with_returns")
-        back_low, back_high = F.col("back_low"), F.col("back_high")
-        back = back_high - back_low
-        returning = back / p
-        sure = returning + min(1.0, 1 / q) * (1 - back)
-        doubtful = abs(1 - 1 / q) * (1 - back)
-
-        # Trials count down to the sure one, number 0.
-        trial = F.col("trial")
-        other = _random("ticket", trial) * (1 - back)
-        ticket = (
-            F.when((trial == 0) & (_random("return") * sure < returning), back_low)
-            .when(other < back_low, other)
-            .otherwise(F.least(back_high + (other - back_low), F.lit(BELOW_ONE)))
-        )
-        draw, land = self._draw(ticket, keep_idle), self._land()
-        if q == 1:
-            return lambda walkers: land(draw(walkers.withColumn("trial", F.lit(0))), walkers.columns)
-
-        doubts = F.floor(F.log1p(-_random("trials")) / F.log(doubtful / (sure + doubtful)))
-        trials = F.explode(
-            F.sequence(F.lit(0), F.when(_can_move() & (doubtful > 0), doubts).otherwise(0))
-        )
-        shortcuts = self.graph.pairs_as("near_src", "near_dst", "near_weight").for_join()
-        is_shortcut = (F.col("prev") == F.col("near_src")) & (F.col("to_cur") == F.col("near_dst"))
-        succeeds = (trial == 0) | (F.col("near_src").isNotNull() == (q > 1))
-        earliest = [F.max_by(f"to_{name}", trial).alias(f"to_{name}") for name in self._landing]
+        self._require_returns()
+        ticket, trials = _trials(p, q)
+        draw = self._draw(ticket, keep_idle)
+        # With q = 1 near and outward moves weigh alike, and the only trial is the sure one.
+        first_success = self._first_success(near_succeeds=q > 1) if q != 1 else None
 
         def move(walkers: DataFrame) -> DataFrame:
-            tried = draw(walkers.withColumn("trial", trials)).join(shortcuts, is_shortcut, "left")
-            chosen = tried.where(succeeds).groupBy(walkers.columns).agg(*earliest)
-            return land(chosen, walkers.columns)
+            tried = draw(walkers.withColumn("trial", trials))
+            chosen = first_success(tried, walkers.columns) if first_success else tried
+            return self._land(chosen, walkers.columns)
 
         return move
 
+    def _require_returns(self) -> None:
+        if not self._with_returns:
+            raise ValueError("biased moves need a sampler built with_returns")
+
     def _draw(self, ticket: Column, keep_idle: bool) -> Move:
-        """Join each row to the pair that its ticket selects."""
-        # Idle walkers get scattered negative slots: these match nothing and pile up nowhere.
-        nowhere = -1 - F.shiftrightunsigned("walk_seed", 1)
-        slot = F.when(_can_move(), F.floor(ticket * F.col("slots"))).otherwise(nowhere)
+        """Add the ``to_...`` columns of the pair that each row's ticket selects."""
+        slot = F.when(can_move(), F.floor(ticket * F.col("slots"))).otherwise(_nowhere())
         keys = [F.col("*"), ticket.alias("ticket"), slot.alias("slot")]
-        selects = F.expr("cur = from_node AND slot = from_slot AND low <= ticket AND ticket < high")
+        holds = F.expr("cur = from_node AND slot = from_slot AND low <= ticket AND ticket < high")
         table, how = self.table.for_join(), "left" if keep_idle else "inner"
-        return lambda rows: rows.select(keys).join(table, selects, how)
+        landing = [f"get(each_{name}, choice) AS to_{name}" for name in self._landing]
+
+        def draw(rows: DataFrame) -> DataFrame:
+            return (
+                rows.select(keys)
+                .join(table, holds, how)
+                .selectExpr("*", f"{_search_step('0', _RUN_PAIRS)} AS run")
+                .selectExpr("*", f"{_search_step('run', 1)} AS choice")
+                .selectExpr(*rows.columns, *landing)
+            )
+
+        return draw
+
+    @cached_property
+    def _neighbors(self) -> Stored:
+        """Each node's out-neighbours, hashed into as many short lists as the node has slots."""
+        lists = self._intervals.frame.groupBy(
+            F.expr("from_node AS near_node"), F.expr("pmod(xxhash64(to_cur), from_slots) near_list")
+        )
+        return store(lists.agg(F.collect_list("to_cur").alias("near")))
+
+    def _first_success(self, near_succeeds: bool) -> Callable[[DataFrame, list[str]], DataFrame]:
+        """Reduce the drawn trials of each walker, known by its columns, to the one it takes."""
+        sure = F.col("trial") == 0
+        wanted = F.when(sure, _nowhere()).otherwise(F.expr("pmod(xxhash64(to_cur), prev_slots)"))
+        could_list = (F.col("prev") == F.col("near_node")) & (wanted == F.col("near_list"))
+        succeeds = sure | (F.expr("array_contains(near, to_cur) IS TRUE") == near_succeeds)
+        earliest = [F.expr(f"max_by(to_{name}, trial) AS to_{name}") for name in self._landing]
+        neighbors = self._neighbors.for_join()
+
+        def first_success(tried: DataFrame, walker: list[str]) -> DataFrame:
+            successes = tried.join(neighbors, could_list, "left").where(succeeds)
+            return successes.groupBy(walker).agg(*earliest)
+
+        return first_success
 
-    def _land(self) -> Callable[[DataFrame, list[str]], DataFrame]:
+    def _land(self, drawn: DataFrame, columns: list[str]) -> DataFrame:
         """Turn drawn rows back into walkers with the given columns."""
         after = {
             **{name: f"to_{name}" for name in self._landing},
             "prev": "cur",
+            "prev_slots": "slots",
             "moves_left": "moves_left - 1",
             "path": "concat(path, array(to_cur))",
         }
 
         def updated(name: str) -> str:
-            if name not in after:
-                return name
-            return f"if(to_cur IS NULL, {name}, {after[name]}) AS {name}"
+            return f"if(to_cur IS NULL, {name}, {after[name]}) AS {name}" if name in after else name
 
-        return lambda drawn, columns: drawn.selectExpr(*map(updated, columns))
+        return drawn.selectExpr(*map(updated, columns))
 
 
-def _can_move() -> Column:
-    return (F.col("slots") > 0) & (F.col("moves_left") > 0)
+def _random(purpose: str, *more: str) -> Column:
+    return uniform("walk_seed", "moves_left", F.lit(purpose), *more)
 
 
-def _random(purpose: str, *more: Column) -> Column:
-    return uniform("walk_seed", "moves_left", F.lit(purpose), *more)
+def _nowhere() -> Column:
+    """A scattered negative join key, which matches nothing and piles up in no task."""
+    return F.expr("-1 - shiftrightunsigned(walk_seed, 1)")
+
+
+def _search_step(start: str, stride: int) -> str:
+    """From position ``start``, skip every stretch of ``stride`` intervals that the ticket is past."""
+    ends = (f"get(highs, {start} + {stretch * stride - 1})" for stretch in range(1, _RUN_PAIRS))
+    return " + ".join([start, *(f"if({end} <= ticket, {stride}, 0)" for end in ends)])
+
+
+def _trials(p: float, q: float) -> tuple[Column, Column]:
+    """The ticket of a trial, and the generator of a walker's trials, counted down to the sure 0."""
+    back_low, back_high = F.col("back_low"), F.col("back_high")
+    back = back_high - back_low
+    returning = back / p
+    sure = returning + min(1.0, 1 / q) * (1 - back)
+    doubtful = abs(1 - 1 / q) * (1 - back)
+
+    elsewhere = _random("ticket", "trial") * (1 - back)
+    ticket = (
+        F.when((F.col("trial") == 0) & (_random("return") * sure < returning), back_low)
+        .when(elsewhere < back_low, elsewhere)
+        .otherwise(F.least(back_high + (elsewhere - back_low), F.lit(BELOW_ONE)))
+    )
+    doubts = F.floor(F.log1p(-_random("trials")) / F.log(doubtful / (sure + doubtful)))
+    first = F.when(can_move() & (doubtful > 0), doubts).otherwise(0)
+    return ticket, F.explode(F.sequence(F.lit(0), first))
 
 
 def _intervals(graph: Graph) -> DataFrame:
-    source = {"slots": node_slots(), "out_weight": F.col("out_weight")}
+    """Each pair's interval [low, high), its block, and the slots of both its ends."""
+    source = {"from_slots": node_slots(), "out_weight": F.col("out_weight")}
     pairs = graph.with_node(graph.pairs.frame, "src", **source)
     pairs = graph.with_node(pairs, "dst", to_slots=node_slots())
-    units = F.greatest(F.floor(F.col("weight") / F.col("out_weight") * _UNITS), F.lit(1))
-    return running_total(pairs, ["src"], ["dst"], units, graph.max_degree).select(
-        F.col("src").alias("from_node"),
-        "slots",
-        ((F.col("running") - units) / F.col("total")).alias("low"),
-        (F.col("running") / F.col("total")).alias("high"),
-        F.col("dst").alias("to_cur"),
+    units = f"greatest(floor(weight / out_weight * {_UNITS}D), 1)"
+    values = {"units": F.expr(units), "pairs": F.lit(1)}
+    return running_totals(pairs, ["src"], ["dst"], values, graph.hubs).selectExpr(
+        "src AS from_node",
+        "from_slots",
+        f"(running_pairs - 1) DIV {_BLOCK_PAIRS} AS block",
+        f"(running_units - {units}) / total_units AS low",
+        "running_units / total_units AS high",
+        "dst AS to_cur",
         "to_slots",
     )
 
 
-def _with_reverse_interval(intervals: DataFrame) -> DataFrame:
+def _with_reverse_interval(intervals: Stored) -> DataFrame:
     """Add the interval of each pair's reverse, which is empty if there is no such pair."""
-    intervals = store(intervals).frame
-    reverse = intervals.selectExpr(
+    reverse = intervals.frame.selectExpr(
         "to_cur AS from_node", "from_node AS to_cur", "low AS to_back_low", "high AS to_back_high"
     )
-    joined = intervals.join(reverse, ["from_node", "to_cur"], "left")
-    return joined.fillna(0.0, ["to_back_low", "to_back_high"])
+    both = intervals.frame.join(reverse.hint(intervals.shuffle_hint), ["from_node", "to_cur"], "left")
+    return both.fillna(0.0, ["to_back_low", "to_back_high"])
+
+
+def _blocks(intervals: DataFrame, landing: list[str]) -> DataFrame:
+    """A row per block and slot, with the ``highs`` and landings of the intervals that lie in both."""
+    slots = "sequence(floor(low * from_slots), least(floor(high * from_slots), from_slots - 1))"
+    pair = F.struct("high", "low", *(f"to_{name}" for name in landing))
+    return (
+        intervals.selectExpr("*", f"explode({slots}) AS from_slot")
+        .groupBy("from_node", "from_slot", "block")
+        .agg(F.sort_array(F.collect_list(pair)).alias("pairs"))
+        .selectExpr(
+            "from_node",
+            "from_slot",
+            "pairs[0].low AS low",
+            "element_at(pairs, -1).high AS high",
+            "pairs.high AS highs",
+            *(f"pairs.to_{name} AS each_{name}" for name in landing),
+        )
+    )

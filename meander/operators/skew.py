@@ -82,6 +82,13 @@ def attach(
     return salting.spread(rows).join(replicated, salting.join_keys, how).drop("_salt")
 
 
+def large_groups(table: Stored, keys: list[str], limit: int) -> Stored:
+    """The keys that more than ``limit`` rows share."""
+    if table.rows <= limit:
+        return table.select(*keys).emptied()
+    return store(table.frame.groupBy(keys).count().where(F.col("count") > limit).select(keys))
+
+
 def with_group_totals(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
     """Add aggregates over each row's group, without gathering any group in one task.
 

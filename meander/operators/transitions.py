@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from meander.operators.edges import PAIR, smaller_end_first
 from meander.operators.graph import Graph
-from meander.operators.ordering import running_total
-from meander.operators.skew import attach
-from meander.sources.scratch import store
+from meander.operators.ordering import running_totals
+from meander.operators.skew import attach, large_groups
+from meander.session import rows_per_key
+from meander.sources.scratch import Stored, store
 
 
-def first_order(pairs: DataFrame) -> DataFrame:
+def first_order(pairs: Stored) -> DataFrame:
     """(src, dst, probability, cumulative), accumulated in the order of dst."""
-    return running_total(pairs, ["src"], ["dst"], F.col("weight")).select(
-        *PAIR,
-        (F.col("weight") / F.col("total")).alias("probability"),
-        (F.col("running") / F.col("total")).alias("cumulative"),
+    hubs = large_groups(pairs, ["src"], rows_per_key(pairs.frame.sparkSession))
+    summed = running_totals(pairs.frame, ["src"], ["dst"], {"weight": F.col("weight")}, hubs)
+    return summed.selectExpr(
+        *PAIR, "weight / total_weight AS probability", "running_weight / total_weight AS cumulative"
     )
 
 

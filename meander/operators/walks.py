@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meander.functions.randomness import seeded
-from meander.operators.sampling import Move, MoveSampler, node_slots
+from meander.operators.graph import Graph
+from meander.operators.sampling import Move, MoveSampler, can_move, node_slots
 from meander.operators.skew import attach
 from meander.params import WalkParams
-from meander.session import cores
+from meander.session import task_count
 from meander.sources.scratch import Stored, store
 
 WALK = ["start_node", "walk_no"]
@@ -19,7 +20,7 @@ WALK = ["start_node", "walk_no"]
 # Walkers are stored after this many moves, which bounds both the plan and the work to redo when an
 # executor is lost. A biased move has three times the steps of a weighted one.
 _WEIGHTED_MOVES_PER_LEG = 11
-_BIASED_MOVES_PER_LEG = 4
+_BIASED_MOVES_PER_LEG = 6
 _WALKS_PER_BUNDLE = 500
 
 
@@ -29,15 +30,21 @@ def first_steps(sampler: MoveSampler, params: WalkParams) -> DataFrame:
     return moved.select(*WALK, F.col("cur").alias("next_node"))
 
 
-def random_walks(sampler: MoveSampler, params: WalkParams) -> DataFrame:
-    """(start_node, walk_no, path) from every node with an outgoing pair, read from a stored table."""
+def random_walks(sampler: MoveSampler, params: WalkParams) -> Stored:
+    """(start_node, walk_no, path) from every node with an outgoing pair."""
     first = sampler.weighted_move(params.keep_stuck)
     later, leg = first, _WEIGHTED_MOVES_PER_LEG
     if params.biased:
         later = sampler.biased_move(params.p, params.q, params.keep_stuck)
         leg = _BIASED_MOVES_PER_LEG
     moves = [first] + [later] * params.walk_length
-    return _travel(sampler, _start_walkers(sampler, params), moves, leg).frame.select(*WALK, "path")
+    arrived = _travel(sampler, _start_walkers(sampler, params), moves, leg)
+    return store(arrived.select(*WALK, "path"))
+
+
+def draw_walks(graph: Graph, params: WalkParams) -> Stored:
+    """Like ``random_walks``, for a graph that is walked only once."""
+    return random_walks(MoveSampler(graph, with_returns=params.biased), params)
 
 
 def extend_walks(
@@ -52,8 +59,8 @@ def extend_walks(
         seeded(params.seed, *keys, F.size("path")).alias("walk_seed"),
         F.lit(1).alias("moves_left"),
     )
-    walkers = attach(walkers, sampler.landings(), ["prev", "cur"])
-    return sampler.biased_move(params.p, params.q, keep_idle=False)(walkers).select(*keys, "path")
+    move = sampler.biased_move(params.p, params.q, keep_idle=False)
+    return move(sampler.resume(walkers)).select(*keys, "path")
 
 
 def refresh_walks(
@@ -101,7 +108,7 @@ def refresh_walks(
     moves = [sampler.weighted_move(keep_idle=True)] * params.moves
     unaltered = F.xxhash64("path") == F.col("old_path_hash")
     changed_in = F.when(unaltered, F.col("changed_in")).otherwise(batch_no).alias("changed_in")
-    redrawn = _travel(sampler, walkers, moves).frame.select(*WALK, "path", changed_in)
+    redrawn = _travel(sampler, walkers, moves).select(*WALK, "path", changed_in)
     return marked.where(~touched).drop("kept_nodes").unionByName(redrawn)
 
 
@@ -115,7 +122,7 @@ def stopping_shares(
     """
     placed = sampler.graph.with_node(sources, "source_node", slots=node_slots())
     bundles = placed.select("*", _numbers(math.ceil(walks / _WALKS_PER_BUNDLE), "bundle"))
-    bundles = bundles.repartition(cores(sources.sparkSession), "source_node", "bundle")
+    bundles = bundles.repartition(task_count(sources.sparkSession), "source_node", "bundle")
     walk_no = F.col("bundle") * _WALKS_PER_BUNDLE + F.col("member")
     length = F.floor(F.log((walk_no + 0.5) / walks) / math.log1p(-stop))
     walkers = (
@@ -130,7 +137,7 @@ def stopping_shares(
         )
     )
 
-    under_way = (F.col("slots") > 0) & (F.col("moves_left") > 0)
+    under_way = can_move()
     leg = [sampler.weighted_move(keep_idle=True)] * _WEIGHTED_MOVES_PER_LEG
     finished = []
     while True:
@@ -162,13 +169,20 @@ def _start_walkers(sampler: MoveSampler, params: WalkParams) -> DataFrame:
         "moves_left": F.lit(params.moves),
     }
     if params.biased:
-        state.update(prev=F.col("start_node"), back_low=F.lit(0.0), back_high=F.lit(0.0))
+        state.update(prev=F.col("start_node"), prev_slots=F.col("slots"))
+        state.update(back_low=F.lit(0.0), back_high=F.lit(0.0))
     return starts.withColumns(state)
 
 
 def _apply(moves: Sequence[Move], walkers: DataFrame) -> DataFrame:
-    for move in moves:
-        walkers = move(walkers)
+    """Chain the moves, and report to Spark's metrics how many walkers are left after each.
+
+    An observation also ends a stage of generated code. Without it, broadcast joins would be fused
+    into one method that is too long for the JVM to compile.
+    """
+    count = F.expr("count(*) AS walkers")
+    for number, move in enumerate(moves):
+        walkers = move(walkers).observe(f"move_{number}", count)
     return walkers
 
 
@@ -177,11 +191,13 @@ def _travel(
     walkers: DataFrame,
     moves: Sequence[Move],
     leg: int = _WEIGHTED_MOVES_PER_LEG,
-) -> Stored:
+) -> DataFrame:
+    """The walkers after all the moves. They are stored between legs, but not after the last."""
     for begin in range(0, len(moves), leg):
+        if begin:
+            walkers = store(walkers).frame
         if sampler.table.is_small:
             # Broadcast joins keep this partitioning, so the whole leg runs without another shuffle.
-            walkers = walkers.repartition(cores(walkers.sparkSession), "walk_seed")
-        reached = store(_apply(moves[begin : begin + leg], walkers))
-        walkers = reached.frame
-    return reached
+            walkers = walkers.repartition(task_count(walkers.sparkSession), "walk_seed")
+        walkers = _apply(moves[begin : begin + leg], walkers)
+    return walkers

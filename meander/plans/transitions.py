@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meander.operators.edges import unweighted_pairs, weighted_pairs
+from meander.operators.edges import unweighted_pairs
 from meander.operators.graph import Graph
 from meander.operators.transitions import first_order, move_shares, second_order
 from meander.params import LOCAL_WALKS, WalkParams
@@ -11,7 +11,7 @@ from meander.plans.inputs import GRAPH_SQL, logged_edges, logged_graph
 
 def first_order_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's probability among those leaving its source, and their running sum by dst."""
-    return first_order(weighted_pairs(logged_edges(spark, data_dir)))
+    return first_order(logged_graph(spark, data_dir).pairs)
 
 
 FIRST_ORDER_SQL = f"""

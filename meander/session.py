@@ -1,5 +1,6 @@
 """The Spark session, the size limits read from it, and running jobs side by side."""
 
+import re
 import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.meander.broadcastBytes"
 ROWS_PER_KEY = "spark.meander.rowsPerKey"
+_NUMBERED_CLASSES = "spark.sql.codegen.useIdInClassName"
 
 _RECOMMENDED = {
     "spark.ui.enabled": "false",
@@ -20,7 +22,7 @@ _RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.metricsEnabled": "true",
     # Loops and micro-batches run the same plans again and again; these keep them compiled.
-    "spark.sql.codegen.useIdInClassName": "false",
+    _NUMBERED_CLASSES: "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -54,8 +56,26 @@ def local_builder(threads: int, memory: str = "8g") -> SparkSession.Builder:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured table that may be sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
+    """The largest measured table that may be sent to every executor.
+
+    Unless it is set, that is a 32nd of the smallest heap that must hold it, and at most 256 MB.
+    """
+    chosen = spark.conf.get(BROADCAST_BYTES, None)
+    if chosen is not None:
+        return int(chosen)
+    heaps = ["spark.driver.memory"] + ([] if is_local(spark) else ["spark.executor.memory"])
+    return min(256 << 20, *(_heap_bytes(spark.conf.get(heap, "1g")) // 32 for heap in heaps))
+
+
+def _heap_bytes(size: str) -> int:
+    """A size such as ``8g``; a plain number counts megabytes."""
+    number, unit = re.match(r"\s*(\d+)([bkmgt]?)", size.lower()).groups()
+    return int(number) << 10 * "bkmgt".index(unit or "m")
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def rows_per_key(spark: SparkSession) -> int:
@@ -71,6 +91,20 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession) -> int:
+    """Tasks for a step that does much work per byte, which adaptive execution would merge."""
+    return max(cores(spark), shuffle_partitions(spark))
+
+
+def share_compiled_steps(spark: SparkSession) -> None:
+    """Let the equal stages of a loop share one generated class, unless the session says otherwise.
+
+    This changes only the names of those classes, and saves compiling each step anew.
+    """
+    if spark.conf.get(_NUMBERED_CLASSES, None) is None:
+        spark.conf.set(_NUMBERED_CLASSES, "false")
+
+
 def ship_with_tasks(*module_names: str) -> None:
     """Pickle these modules' code into tasks, so executors needn't have the package installed."""
     for name in module_names:

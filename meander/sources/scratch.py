@@ -16,10 +16,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, NumericType, StringType
 
-from meander.session import broadcast_bytes, shuffle_partitions
+from meander.session import broadcast_bytes, is_local, shuffle_partitions
 from meander.sources.folders import locate
 
+# One thread builds a broadcast table; with more rows than this, shuffling is faster.
+_MAX_BROADCAST_ROWS = 2_000_000
 _MAX_HASHED_PARTITION_BYTES = 96 << 20
+# Ids and weights seldom repeat, and nothing looks for a marker file.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -35,7 +42,9 @@ class Stored:
 
     @property
     def is_small(self) -> bool:
-        return self.size <= broadcast_bytes(self.frame.sparkSession)
+        """Whether the table may be broadcast."""
+        limit = broadcast_bytes(self.frame.sparkSession)
+        return self.size <= limit and self.rows <= _MAX_BROADCAST_ROWS
 
     @property
     def shuffle_hint(self) -> str:
@@ -55,6 +64,14 @@ class Stored:
         """A projection that is no wider, so the measures remain upper bounds."""
         return replace(self, frame=self.frame.select(*columns))
 
+    def renamed(self, **old_names: str) -> "Stored":
+        """The given columns under new names."""
+        return self.select(*(F.expr(f"{old} AS {new}") for new, old in old_names.items()))
+
+    def emptied(self) -> "Stored":
+        """The same columns without rows, for a result that is known without running a job."""
+        return Stored(self.frame.limit(0), 0, 0, {})
+
     def where(self, condition: Column) -> "Stored":
         """A subset; the measures remain upper bounds."""
         return replace(self, frame=self.frame.where(condition))
@@ -66,7 +83,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="meander-"))
     return context.getCheckpointDir()
@@ -91,7 +108,7 @@ def store(frame: DataFrame, **metrics: Column) -> Stored:
     observation = Observation()
     measures = {"rows": F.expr("count(*)"), "size": F.sum(_row_bytes(frame)), **metrics}
     named = [measure.alias(name) for name, measure in measures.items()]
-    frame.observe(observation, *named).write.parquet(folder)
+    frame.observe(observation, *named).write.options(**_WRITE_OPTIONS).parquet(folder)
     if scope is None:
         system, location = locate(spark, folder)
         system.deleteOnExit(location)

@@ -18,8 +18,9 @@ from meander.functions.text import (
     strip_space,
 )
 from meander.functions.vectors import is_sound
+from meander.sources.folders import list_names
 from meander.sources.scratch import Stored, store
-from meander.sources.tables import write_table
+from meander.sources.tables import empty_table, write_table
 
 # How the edge file spells a missing time.
 NO_TIME = "\\N"
@@ -139,8 +140,11 @@ def read_vector_lines(
     spark: SparkSession, output: str, dimensions: int, by: str | None = None
 ) -> DataFrame:
     """The parsed lines of ``write_vector_lines``."""
+    folder = f"{output}/vectors"
     schema = f"raw_line string, {by} bigint" if by else "raw_line string"
-    return parse_vector_lines(spark.read.schema(schema).text(f"{output}/vectors"), dimensions)
+    if by and not any(name.startswith(f"{by}=") for name in list_names(spark, folder)):
+        return parse_vector_lines(empty_table(spark, schema), dimensions)
+    return parse_vector_lines(spark.read.schema(schema).text(folder), dimensions)
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
