@@ -1,10 +1,14 @@
+"""Sessions, input networks, and the ``outcome`` of running a table job on each network."""
+
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from meander.session import BROADCAST_BYTES, ROWS_PER_KEY, local_builder
+from tests.support.jobs import Job, Network, Outcome, run_job
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_tables
 
@@ -14,49 +18,62 @@ LARGE_INPUT_LIMITS = {
     ROWS_PER_KEY: "8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+JOBS_AT_ONCE = 5
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    builder = local_builder(4, "6g").master("local[8]").config("spark.default.parallelism", 4)
     scratch = tmp_path_factory.mktemp("checkpoints")
-    session = local_builder(4, "4g").config("spark.checkpoint.dir", str(scratch)).getOrCreate()
+    session = builder.config("spark.checkpoint.dir", str(scratch)).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
-@pytest.fixture
-def large_plans(spark: SparkSession) -> Iterator[None]:
-    """Nothing counts as small, and a key with more than a few rows counts as hot."""
+@pytest.fixture(scope="session")
+def large_spark(spark: SparkSession) -> SparkSession:
+    """A session in which nothing counts as small, and a key with more than a few rows as hot."""
+    session = spark.newSession()
     for key, value in LARGE_INPUT_LIMITS.items():
-        spark.conf.set(key, value)
-    yield
-    for key in LARGE_INPUT_LIMITS:
-        spark.conf.unset(key)
+        session.conf.set(key, value)
+    return session
 
 
-@pytest.fixture(params=["small_plans", "large_plans"])
-def any_plans(request: pytest.FixtureRequest) -> None:
-    """Runs a test twice: with the default limits and with ``large_plans``."""
-    if request.param == "large_plans":
-        request.getfixturevalue("large_plans")
+@pytest.fixture(params=["spark", "large_spark"])
+def any_spark(request: pytest.FixtureRequest) -> SparkSession:
+    """Runs a test twice: with the plans for small inputs and with those for large ones."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
-@pytest.fixture(scope="session")
-def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture(scope="session", params=["sample", "odd", "empty"])
+def network(request, spark, large_spark, odd_data, tmp_path_factory) -> Network:
+    """The sample tables; odd rows, under the plans for large inputs; and tables without rows."""
+    if request.param == "sample":
+        return Network("sample", spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    if request.param == "odd":
+        return Network("odd", large_spark, odd_data)
+    return Network("empty", spark, write_tables(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.fixture(scope="session")
-def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+def started_jobs(request, network, tmp_path_factory) -> Iterator[dict[Job, Future]]:
+    """The jobs of all selected tests, side by side, since on small tables each keeps one core busy."""
+    marks = (item.get_closest_marker("job") for item in request.session.items)
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {
+        job: pool.submit(run_job, job, network, tmp_path_factory.mktemp(job.__name__))
+        for job in dict.fromkeys(mark.args[0] for mark in marks if mark)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="session")
-def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+@pytest.fixture
+def outcome(request: pytest.FixtureRequest, started_jobs: dict[Job, Future]) -> Outcome:
+    """What the job named with ``@running`` returned and wrote."""
+    return started_jobs[request.node.get_closest_marker("job").args[0]].result()

@@ -2,4 +2,4 @@
 
 import pytest
 
-pytest.register_assert_rewrite("tests.support.compare", "tests.support.brute_force")
+pytest.register_assert_rewrite("tests.support.compare", "tests.support.jobs")

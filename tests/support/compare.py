@@ -1,34 +1,106 @@
 """Comparing results: in any row order, and with doubles equal up to the order of summation."""
 
 import math
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from meander.params import WalkParams
+from tests.support.brute_force import Neighbors, expected_counts, link_auc, move_kind
 from tests.support.tables import run_sql
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return sorted((tuple(row.values()) for row in frame.toArrow().to_pylist()), key=_order)
+def rows_of(source: DataFrame | pa.Table) -> list[tuple]:
+    table = source.toArrow() if isinstance(source, DataFrame) else source
+    return sorted((tuple(row.values()) for row in table.to_pylist()), key=_order)
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+def written_rows(folder: Path, *columns: str) -> list[tuple]:
+    """These columns of all Parquet files anywhere under a folder."""
+    parts = [pq.read_table(part, columns=list(columns)) for part in folder.rglob("part-*.parquet")]
+    return rows_of(pa.concat_tables(parts, promote_options="default")) if parts else []
+
+
+def text_lines(folder: Path) -> list[str]:
+    """The lines of all part files in a folder."""
+    return [line for part in folder.glob("part-*") for line in part.read_text().splitlines()]
+
+
+def written_walks(folder: Path) -> list[list[int]]:
+    return [[int(node) for node in line.split("\t")] for line in text_lines(folder / "walks")]
+
+
+def parse_vector_line(line: str) -> tuple[int, list[float]]:
+    node, numbers = line.split("\t")
+    return int(node), np.array(numbers.split(","), np.float32).tolist()
+
+
+def written_vectors(folder: Path) -> dict[int, list[float]]:
+    return dict(map(parse_vector_line, text_lines(folder / "vectors")))
+
+
+def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+    actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)
     assert len(actual) == len(expected)
-    for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order), strict=True):
+    for got, wanted in zip(actual, expected, strict=True):
         assert _close(got, wanted), f"{got} != {wanted}"
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
-    """The frame has the statement's column names, types and rows."""
+def assert_matches_sql(table: pa.Table, data_dir: str, statement: str) -> None:
+    """The table has the statement's column names, types and rows."""
     expected = run_sql(data_dir, statement)
-    assert frame.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same_rows(rows_of(frame), [tuple(row.values()) for row in expected.to_pylist()])
+    assert _columns(table) == _columns(expected)
+    assert_same_rows(rows_of(table), rows_of(expected))
 
 
-def text_lines(folder: Path) -> list[str]:
-    """The lines of all part files in a folder."""
-    return [line for part in folder.glob("part-*") for line in part.read_text().splitlines()]
+def assert_counts_near(observed: Mapping, expected: Mapping) -> None:
+    """Counts of independent draws are within about five standard deviations, and possible."""
+    assert all(expected.get(key, 0) > 0 for key in observed)
+    for key, mean in expected.items():
+        assert abs(observed.get(key, 0) - mean) <= 5 * math.sqrt(mean) + 5, key
+
+
+def assert_drawn_fairly(paths: list[list[int]], graph: Neighbors, params: WalkParams) -> None:
+    """Walks make each move, leave each node and take each kind of move as often as they should."""
+    expected, expected_kinds = expected_counts(graph, params)
+    moves = Counter((at, *pair) for path in paths for at, pair in enumerate(pairwise(path)))
+    for width in (1, 2, 3):
+        assert_counts_near(_sums(moves, width), _sums(expected, width))
+    kinds = Counter(
+        (at, move_kind(graph, path[at - 1], path[at + 1]))
+        for path in paths
+        for at in range(1, len(path) - 1)
+    )
+    assert_counts_near(kinds, expected_kinds)
+
+
+def assert_embeds(
+    vectors: Mapping[int, Sequence[float]], pairs: Iterable[tuple[int, int]], dimensions: int = 128
+) -> None:
+    """The vectors are finite, and linked nodes lie closer together than others."""
+    assert all(len(vector) == dimensions for vector in vectors.values())
+    assert np.isfinite(list(vectors.values())).all()
+    if vectors:
+        assert link_auc(vectors, pairs) >= 0.75
+
+
+def _sums(counts: Mapping[tuple, float], width: int) -> Counter:
+    """The counts added up by the first ``width`` parts of their keys."""
+    sums = Counter()
+    for key, count in counts.items():
+        sums[key[:width]] += count
+    return sums
+
+
+def _columns(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema).simpleString()
 
 
 def _order(value: object) -> tuple:

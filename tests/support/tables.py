@@ -6,6 +6,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from meander.plans.edge_files import EDGE_LINES_SQL, FILE_ENDS_SQL
+from meander.plans.inputs import GRAPH_SQL, VECTORS_SQL, WALKS_SQL
+from meander.plans.messages import MESSAGES_SQL
+
 LONG, DOUBLE, TEXT, TIME = pa.int64(), pa.float64(), pa.string(), pa.timestamp("us")
 
 COLUMNS = {
@@ -56,3 +60,44 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def sql_rows(data_dir: str, statement: str) -> list[tuple]:
     return [tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()]
+
+
+def logged_edges(data_dir: str) -> list[tuple]:
+    """(src, dst, weight, batch_no) of the valid logged rows."""
+    return sql_rows(data_dir, f"WITH {GRAPH_SQL} FROM edges")
+
+
+def logged_batches(data_dir: str) -> dict[int, int]:
+    """The number of logged rows in each batch, in ascending order."""
+    counts = "SELECT batch_no, count(*) FROM edge_log GROUP BY ALL ORDER BY ALL"
+    return dict(sql_rows(data_dir, counts))
+
+
+def message_edges(data_dir: str) -> list[tuple]:
+    """(src, dst, weight) of the valid messages."""
+    return sql_rows(data_dir, f"WITH {MESSAGES_SQL} SELECT src, dst, weight FROM messages")
+
+
+def file_edges(data_dir: str) -> list[tuple]:
+    """(src, dst, weight) of the valid edge lines with a usable time."""
+    weighted = "SELECT src, dst, coalesce(link_time, 1) AS weight FROM valid_lines WHERE weight > 0"
+    return sql_rows(data_dir, f"WITH {EDGE_LINES_SQL} {weighted}")
+
+
+def file_links(data_dir: str) -> list[tuple]:
+    """(src, dst, 1) of the edge lines that begin with two ids."""
+    return sql_rows(data_dir, f"WITH {FILE_ENDS_SQL} SELECT src, dst, 1 AS weight FROM ends")
+
+
+def stored_walks(data_dir: str) -> list[tuple]:
+    """(line_no, batch_no, path) of the valid walk lines."""
+    return sql_rows(data_dir, f"WITH {WALKS_SQL} FROM walks")
+
+
+def saved_models(data_dir: str) -> dict[int, dict[int, list[float]]]:
+    """Each batch's usable vectors by node, batches and nodes in ascending order."""
+    batches = sql_rows(data_dir, "SELECT DISTINCT batch_no FROM node_vectors ORDER BY ALL")
+    models = {batch_no: {} for (batch_no,) in batches}
+    for node, batch_no, vector in sorted(sql_rows(data_dir, f"WITH {VECTORS_SQL} FROM usable")):
+        models[batch_no][node] = vector
+    return models
