@@ -199,7 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or else in one with the recommended settings."""
     parser = _parser()
     args = parser.parse_args(argv)
     if "params" in args:
@@ -209,4 +210,4 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("meander").setLevel(logging.INFO)
-    args.handler(session_builder().getOrCreate(), args)
+    args.handler(spark or session_builder().getOrCreate(), args)

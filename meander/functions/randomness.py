@@ -6,8 +6,6 @@ A task that runs again after an executor is lost therefore draws the same number
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BELOW_ONE = 1 - 2.0**-53
-
 
 def seeded(seed: int, *keys: Column | str) -> Column:
     """64 random bits for each combination of keys."""

@@ -30,11 +30,12 @@ def components(edges: DataFrame) -> DataFrame:
         links = store(smaller_end_first(ends).distinct())
 
     labels = levels.pop()
-    while levels:
-        relabelled = _relabel(levels.pop().frame, "leader", labels)
-        labels = store(relabelled.selectExpr("node_id", "leader_leader AS leader"))
+    for level in reversed(levels):
+        relabelled = _relabel(level.frame, "leader", labels)
+        labels = level.derived(relabelled.selectExpr("node_id", "leader_leader AS leader"))
     totals = {"component": F.min("node_id"), "component_size": F.count("*")}
-    return with_group_totals(labels.frame, ["leader"], **totals).select("node_id", *totals)
+    members = store(labels.frame).frame
+    return with_group_totals(members, ["leader"], **totals).select("node_id", *totals)
 
 
 def _leaders(links: DataFrame, level: int) -> DataFrame:

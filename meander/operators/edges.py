@@ -11,7 +11,7 @@ from meander.functions.numbers import is_weight
 from meander.operators.ordering import top_per_group, trims_before_shuffle
 from meander.operators.skew import attach, large_groups
 from meander.params import GraphParams
-from meander.sources.scratch import store
+from meander.sources.scratch import Stored, as_frame, as_stored
 
 PAIR = ["src", "dst"]
 ENTRY = ["src", "dst", "weight"]
@@ -81,11 +81,11 @@ def heaviest_entries(entries: DataFrame, cap: int) -> DataFrame:
     return top_per_group(entries, ["src"], [F.desc("weight"), "dst"], cap)
 
 
-def cap_entries(entries: DataFrame, cap: int) -> DataFrame:
+def cap_entries(entries: Stored | DataFrame, cap: int) -> DataFrame:
     """Like ``heaviest_entries`` without ranks. A large cap sorts only the nodes that exceed it."""
-    if trims_before_shuffle(entries, cap):
-        return heaviest_entries(entries, cap).drop("rank_no")
-    stored = store(entries)
+    if trims_before_shuffle(as_frame(entries), cap):
+        return heaviest_entries(as_frame(entries), cap).drop("rank_no")
+    stored = as_stored(entries)
     hubs = large_groups(stored, ["src"], cap)
     if not hubs.rows:
         return stored.frame
@@ -93,11 +93,11 @@ def cap_entries(entries: DataFrame, cap: int) -> DataFrame:
     return attach(stored.frame, hubs, ["src"], "anti").unionByName(trimmed)
 
 
-def shaped_pairs(entries: DataFrame, params: GraphParams) -> DataFrame:
+def shaped_pairs(entries: Stored | DataFrame, params: GraphParams) -> DataFrame:
     """The pairs that directed entries give under a run's direction and degree cap."""
     if not params.directed:
-        entries = both_ways(distinct_entries(smaller_end_first(entries)))
-    return collapse(cap_entries(entries.select(ENTRY), params.degree_cap))
+        entries = both_ways(distinct_entries(smaller_end_first(as_frame(entries))))
+    return collapse(cap_entries(entries, params.degree_cap))
 
 
 def endpoints(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ dozen, so an ordinary node is one row and a hub is many. To find a block by key,
 into at least as many equal *slots* as the node has blocks, and intervals are listed under the slots
 that they overlap (the guide table of Chen and Asau, 1974). A move is then a join on (node, slot)
 that looks at two rows or fewer on average, whatever the degree. The slots also salt the join: the
-pairs of a hub and the walkers at a popular node spread evenly over them.
+pairs of a hub and the walkers at a popular node spread evenly over them. A crowd that no degree
+foretells, such as at a popular node's only neighbour, is split by Spark's adaptive skew join.
 
 A walker is a row with these columns, and any others, which are carried along:
 
@@ -24,7 +25,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meander.functions.randomness import BELOW_ONE, uniform
+from meander.functions.randomness import uniform
 from meander.operators.graph import Graph
 from meander.operators.ordering import running_totals
 from meander.operators.skew import attach
@@ -33,13 +34,15 @@ from meander.sources.scratch import Stored, store
 
 Move = Callable[[DataFrame], DataFrame]
 
+_BLOCK_PAIRS = 36
 # A block is searched in two steps: first for the right run of this many intervals, then within it.
 _RUN_PAIRS = 6
-_BLOCK_PAIRS = _RUN_PAIRS**2
 _ARRIVING_PAIRS_PER_SLOT = 256
 _MAX_SLOTS = 1 << 24
 # Intervals are added up as integers, so they meet exactly however the sum is partitioned.
 _UNITS = 2.0**52
+# What the random numbers of one move are for.
+_TICKET, _RETURN, _TRIALS = range(3)
 
 
 def node_slots() -> Column:
@@ -60,14 +63,15 @@ class MoveSampler:
         share_compiled_steps(graph.spark)
         self.graph = graph
         self._with_returns = with_returns
-        # The walker's columns that a move takes from the table, where they are named "to_...".
-        self._landing = ["cur", "slots"]
+        # The walker's columns that a move takes from the chosen pair.
+        landing = ["cur", "slots"]
         intervals = _intervals(graph)
         if with_returns:
-            self._landing += ["back_low", "back_high"]
+            landing += ["back_low", "back_high"]
             self._intervals = store(intervals)
             intervals = _with_reverse_interval(self._intervals)
-        self.table = store(_blocks(intervals, self._landing))
+        self.table = store(_blocks(intervals, landing))
+        self._chosen = {name: f"get(each_{name}, choice)" for name in landing}
 
     def resume(self, walkers: DataFrame) -> DataFrame:
         """Ready rows with ``prev`` and ``cur`` for a biased move; drop those that aren't a pair."""
@@ -87,8 +91,8 @@ class MoveSampler:
         Walkers that are stuck or have no moves left stay as they are if ``keep_idle``, and are
         dropped otherwise.
         """
-        draw = self._draw(_random("ticket"), keep_idle)
-        return lambda walkers: self._land(draw(walkers), walkers.columns)
+        draw = self._draw(_random(_TICKET), keep_idle)
+        return lambda walkers: _land(draw(walkers), walkers.columns, self._chosen, keep_idle)
 
     def biased_move(self, p: float, q: float, keep_idle: bool) -> Move:
         """One second-order move, drawn exactly and without a table of two-step paths.
@@ -102,13 +106,15 @@ class MoveSampler:
         self._require_returns()
         ticket, trials = _trials(p, q)
         draw = self._draw(ticket, keep_idle)
-        # With q = 1 near and outward moves weigh alike, and the only trial is the sure one.
-        first_success = self._first_success(near_succeeds=q > 1) if q != 1 else None
 
         def move(walkers: DataFrame) -> DataFrame:
             tried = draw(walkers.withColumn("trial", trials))
-            chosen = first_success(tried, walkers.columns) if first_success else tried
-            return self._land(chosen, walkers.columns)
+            if q == 1:
+                # Near and outward moves weigh alike, so the only trial is the sure one.
+                return _land(tried, walkers.columns, self._chosen, keep_idle)
+            taken = self._first_success(tried, walkers.columns, near_succeeds=q > 1)
+            landing = {name: f"to_{name}" for name in self._chosen}
+            return _land(taken, walkers.columns, landing, keep_idle)
 
         return move
 
@@ -117,21 +123,19 @@ class MoveSampler:
             raise ValueError("biased moves need a sampler built with_returns")
 
     def _draw(self, ticket: Column, keep_idle: bool) -> Move:
-        """Add the ``to_...`` columns of the pair that each row's ticket selects."""
-        slot = F.when(can_move(), F.floor(ticket * F.col("slots"))).otherwise(_nowhere())
-        keys = [F.col("*"), ticket.alias("ticket"), slot.alias("slot")]
-        holds = F.expr("cur = from_node AND slot = from_slot AND low <= ticket AND ticket < high")
+        """Add the block that holds each row's ticket, and the position in it as ``choice``."""
+        slot = F.when(can_move(), F.expr("floor(ticket * slots)")).otherwise(_nowhere())
+        holds = F.expr("cur = from_node AND low <= ticket AND ticket < high")
+        holds &= slot == F.col("from_slot")
         table, how = self.table.for_join(), "left" if keep_idle else "inner"
-        landing = [f"get(each_{name}, choice) AS to_{name}" for name in self._landing]
+        search = [
+            f"{_passed('0', _BLOCK_PAIRS, _RUN_PAIRS)} AS run",
+            f"run + {_passed('run', _RUN_PAIRS, 1)} AS choice",
+        ]
 
         def draw(rows: DataFrame) -> DataFrame:
-            return (
-                rows.select(keys)
-                .join(table, holds, how)
-                .selectExpr("*", f"{_search_step('0', _RUN_PAIRS)} AS run")
-                .selectExpr("*", f"{_search_step('run', 1)} AS choice")
-                .selectExpr(*rows.columns, *landing)
-            )
+            found = rows.withColumn("ticket", ticket).join(table, holds, how)
+            return found.selectExpr("*", *search)
 
         return draw
 
@@ -143,38 +147,40 @@ class MoveSampler:
         )
         return store(lists.agg(F.collect_list("to_cur").alias("near")))
 
-    def _first_success(self, near_succeeds: bool) -> Callable[[DataFrame, list[str]], DataFrame]:
-        """Reduce the drawn trials of each walker, known by its columns, to the one it takes."""
-        sure = F.col("trial") == 0
-        wanted = F.when(sure, _nowhere()).otherwise(F.expr("pmod(xxhash64(to_cur), prev_slots)"))
-        could_list = (F.col("prev") == F.col("near_node")) & (wanted == F.col("near_list"))
-        succeeds = sure | (F.expr("array_contains(near, to_cur) IS TRUE") == near_succeeds)
-        earliest = [F.expr(f"max_by(to_{name}, trial) AS to_{name}") for name in self._landing]
-        neighbors = self._neighbors.for_join()
-
-        def first_success(tried: DataFrame, walker: list[str]) -> DataFrame:
-            successes = tried.join(neighbors, could_list, "left").where(succeeds)
-            return successes.groupBy(walker).agg(*earliest)
-
-        return first_success
-
-    def _land(self, drawn: DataFrame, columns: list[str]) -> DataFrame:
-        """Turn drawn rows back into walkers with the given columns."""
-        after = {
-            **{name: f"to_{name}" for name in self._landing},
-            "prev": "cur",
-            "prev_slots": "slots",
-            "moves_left": "moves_left - 1",
-            "path": "concat(path, array(to_cur))",
-        }
-
-        def updated(name: str) -> str:
-            return f"if(to_cur IS NULL, {name}, {after[name]}) AS {name}" if name in after else name
-
-        return drawn.selectExpr(*map(updated, columns))
+    def _first_success(self, tried: DataFrame, walker: list[str], near_succeeds: bool) -> DataFrame:
+        """Reduce the trials of each walker to the one that it takes, as ``to_...`` columns."""
+        proposed, sure = self._chosen["cur"], F.col("trial") == 0
+        its_list = F.expr(f"pmod(xxhash64({proposed}), prev_slots)")
+        wanted = F.when(sure, _nowhere()).otherwise(its_list)
+        could_list = F.expr("prev = near_node") & (wanted == F.col("near_list"))
+        near = F.expr(f"array_contains(near, {proposed}) IS TRUE")
+        earliest = (f"max_by({value}, trial) AS to_{name}" for name, value in self._chosen.items())
+        return (
+            tried.join(self._neighbors.for_join(), could_list, "left")
+            .where(sure | (near if near_succeeds else ~near))
+            .groupBy(walker)
+            .agg(*map(F.expr, earliest))
+        )
 
 
-def _random(purpose: str, *more: str) -> Column:
+def _land(
+    drawn: DataFrame, walker: list[str], landing: dict[str, str], keep_idle: bool
+) -> DataFrame:
+    """Turn drawn rows back into walkers with the given columns."""
+    after = {
+        **landing,
+        "prev": "cur",
+        "prev_slots": "slots",
+        "moves_left": "moves_left - 1",
+        "path": f"concat(path, array({landing['cur']}))",
+    }
+    if keep_idle:
+        idle = f"{landing['cur']} IS NULL"
+        after = {name: f"if({idle}, {name}, {value})" for name, value in after.items()}
+    return drawn.selectExpr(*(f"{after.get(name, name)} AS {name}" for name in walker))
+
+
+def _random(purpose: int, *more: str) -> Column:
     return uniform("walk_seed", "moves_left", F.lit(purpose), *more)
 
 
@@ -183,10 +189,11 @@ def _nowhere() -> Column:
     return F.expr("-1 - shiftrightunsigned(walk_seed, 1)")
 
 
-def _search_step(start: str, stride: int) -> str:
-    """From position ``start``, skip every stretch of ``stride`` intervals that the ticket is past."""
-    ends = (f"get(highs, {start} + {stretch * stride - 1})" for stretch in range(1, _RUN_PAIRS))
-    return " + ".join([start, *(f"if({end} <= ticket, {stride}, 0)" for end in ends)])
+def _passed(start: str, length: int, stride: int) -> str:
+    """How many of ``length`` intervals from ``start`` the ticket is past, in whole strides."""
+    counts = reversed(range(stride, length, stride))
+    cases = (f"WHEN get(highs, {start} + {count - 1}) <= ticket THEN {count}" for count in counts)
+    return f"CASE {' '.join(cases)} ELSE 0 END"
 
 
 def _trials(p: float, q: float) -> tuple[Column, Column]:
@@ -197,13 +204,13 @@ def _trials(p: float, q: float) -> tuple[Column, Column]:
     sure = returning + min(1.0, 1 / q) * (1 - back)
     doubtful = abs(1 - 1 / q) * (1 - back)
 
-    elsewhere = _random("ticket", "trial") * (1 - back)
-    ticket = (
-        F.when((F.col("trial") == 0) & (_random("return") * sure < returning), back_low)
-        .when(elsewhere < back_low, elsewhere)
-        .otherwise(F.least(back_high + (elsewhere - back_low), F.lit(BELOW_ONE)))
-    )
-    doubts = F.floor(F.log1p(-_random("trials")) / F.log(doubtful / (sure + doubtful)))
+    returns = (F.col("trial") == 0) & (_random(_RETURN) * sure < returning)
+    # Counting on from the end of the way back, and around past 1, reaches every other interval.
+    elsewhere = (back_high + _random(_TICKET, "trial") * (1 - back)) % 1
+    # Were the ticket nullable, Spark would copy it into a filter, and a move's generated code would
+    # be too long for the JVM to compile.
+    ticket = F.coalesce(F.when(returns, back_low).otherwise(elsewhere), F.lit(0.0))
+    doubts = F.floor(F.log1p(-_random(_TRIALS)) / F.log(doubtful / (sure + doubtful)))
     first = F.when(can_move() & (doubtful > 0), doubts).otherwise(0)
     return ticket, F.explode(F.sequence(F.lit(0), first))
 
@@ -231,12 +238,13 @@ def _with_reverse_interval(intervals: Stored) -> DataFrame:
     reverse = intervals.frame.selectExpr(
         "to_cur AS from_node", "from_node AS to_cur", "low AS to_back_low", "high AS to_back_high"
     )
-    both = intervals.frame.join(reverse.hint(intervals.shuffle_hint), ["from_node", "to_cur"], "left")
+    reverse = reverse.hint(intervals.shuffle_hint)
+    both = intervals.frame.join(reverse, ["from_node", "to_cur"], "left")
     return both.fillna(0.0, ["to_back_low", "to_back_high"])
 
 
 def _blocks(intervals: DataFrame, landing: list[str]) -> DataFrame:
-    """A row per block and slot, with the ``highs`` and landings of the intervals that lie in both."""
+    """A row per block and slot, with the ``highs`` and landings of the intervals in both."""
     slots = "sequence(floor(low * from_slots), least(floor(high * from_slots), from_slots - 1))"
     pair = F.struct("high", "low", *(f"to_{name}" for name in landing))
     return (

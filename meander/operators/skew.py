@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from meander.session import rows_per_key, shuffle_partitions
-from meander.sources.scratch import Stored, store
+from meander.sources.scratch import Stored, as_stored, store
 
 # A key outside the most frequent 100,000 holds under 0.001% of the rows and is joined unsalted.
 _MAX_HOT_KEYS = 100_000
@@ -73,8 +73,7 @@ def attach(
     Rows must differ in some column that isn't an array; aggregate plain copies first.
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    if isinstance(table, DataFrame):
-        table = store(table)
+    table = as_stored(table)
     if table.is_small:
         return rows.join(table.for_join(), keys, how)
     salting = Salting.of(rows, keys)

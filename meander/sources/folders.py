@@ -14,6 +14,25 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def claim(spark: SparkSession, parent: str, name: str) -> str:
+    """The path of an output folder, once it is safe to write it in overwrite mode.
+
+    Reruns and retried batches replace their own folders. So that nothing else is ever replaced,
+    each folder is noted before its first write, and one that exists without a note is refused.
+    """
+    path, note = f"{parent}/{name}", f"{parent}/_claimed/{name}"
+    if not exists(spark, note):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was written by something else; choose another output")
+        make_folder(spark, note)
+    return path
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = locate(spark, path)
     if not system.mkdirs(location):

@@ -60,9 +60,15 @@ class Stored:
         """
         return self.frame.hint("broadcast" if self.is_small else self.shuffle_hint)
 
+    def derived(self, frame: DataFrame) -> "Stored":
+        """A frame that is no longer and no wider, so that the measures remain upper bounds."""
+        return replace(self, frame=frame)
+
     def select(self, *columns: Column | str) -> "Stored":
-        """A projection that is no wider, so the measures remain upper bounds."""
-        return replace(self, frame=self.frame.select(*columns))
+        return self.derived(self.frame.select(*columns))
+
+    def where(self, condition: Column) -> "Stored":
+        return self.derived(self.frame.where(condition))
 
     def renamed(self, **old_names: str) -> "Stored":
         """The given columns under new names."""
@@ -72,10 +78,6 @@ class Stored:
         """The same columns without rows, for a result that is known without running a job."""
         return Stored(self.frame.limit(0), 0, 0, {})
 
-    def where(self, condition: Column) -> "Stored":
-        """A subset; the measures remain upper bounds."""
-        return replace(self, frame=self.frame.where(condition))
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -107,7 +109,7 @@ def store(frame: DataFrame, **metrics: Column) -> Stored:
 
     observation = Observation()
     measures = {"rows": F.expr("count(*)"), "size": F.sum(_row_bytes(frame)), **metrics}
-    named = [measure.alias(name) for name, measure in measures.items()]
+    named = [value.alias(name) for name, value in measures.items()]
     frame.observe(observation, *named).write.options(**_WRITE_OPTIONS).parquet(folder)
     if scope is None:
         system, location = locate(spark, folder)
@@ -118,6 +120,20 @@ def store(frame: DataFrame, **metrics: Column) -> Stored:
     return Stored(written, seen.pop("rows"), seen.pop("size") or 0, seen)
 
 
+def measure(table: DataFrame) -> Stored:
+    """Like ``store``, without the copy, for a frame that only reads a table already on disk."""
+    rows, size = table.agg(F.count("*"), F.sum(_row_bytes(table))).first()
+    return Stored(table, rows, size or 0, {})
+
+
+def as_stored(table: Stored | DataFrame) -> Stored:
+    return table if isinstance(table, Stored) else store(table)
+
+
+def as_frame(table: Stored | DataFrame) -> DataFrame:
+    return table.frame if isinstance(table, Stored) else table
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the tables that ``store`` made inside it."""

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meander.sources.folders import claim
+
 SCHEMAS = {
     "edge_log": "src bigint, dst bigint, link_time double, batch_no bigint",
     "edge_messages": "offset_no bigint, partition_no bigint, sent_at timestamp_ntz, payload binary",
@@ -34,7 +36,7 @@ def write_table(rows: DataFrame, output: str, name: str, by: str | None = None)
 
     Writing again replaces the table or, with a partition column, just the partitions written.
     """
-    path = f"{output}/{name}"
+    path = claim(rows.sparkSession, output, name)
     writer = rows.write.mode("overwrite")
     if by:
         writer = writer.partitionBy(by).option("partitionOverwriteMode", "dynamic")

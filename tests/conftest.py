@@ -62,18 +62,17 @@ def network(request, spark, large_spark, odd_data, tmp_path_factory) -> Network:
 
 
 @pytest.fixture(scope="session")
-def started_jobs(request, network, tmp_path_factory) -> Iterator[dict[Job, Future]]:
-    """The jobs of all selected tests, side by side, since on small tables each keeps one core busy."""
+def finished_jobs(request, network, tmp_path_factory) -> dict[Job, Future]:
+    """The jobs of all selected tests. They run side by side, as small tables leave cores idle."""
     marks = (item.get_closest_marker("job") for item in request.session.items)
-    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
-    yield {
-        job: pool.submit(run_job, job, network, tmp_path_factory.mktemp(job.__name__))
-        for job in dict.fromkeys(mark.args[0] for mark in marks if mark)
-    }
-    pool.shutdown(cancel_futures=True)
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {
+            job: pool.submit(run_job, job, network, tmp_path_factory.mktemp(job.__name__))
+            for job in dict.fromkeys(mark.args[0] for mark in marks if mark)
+        }
 
 
 @pytest.fixture
-def outcome(request: pytest.FixtureRequest, started_jobs: dict[Job, Future]) -> Outcome:
+def outcome(request: pytest.FixtureRequest, finished_jobs: dict[Job, Future]) -> Outcome:
     """What the job named with ``@running`` returned and wrote."""
-    return started_jobs[request.node.get_closest_marker("job").args[0]].result()
+    return finished_jobs[request.node.get_closest_marker("job").args[0]].result()

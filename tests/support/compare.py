@@ -19,7 +19,7 @@ from tests.support.tables import run_sql
 
 def rows_of(source: DataFrame | pa.Table) -> list[tuple]:
     table = source.toArrow() if isinstance(source, DataFrame) else source
-    return sorted((tuple(row.values()) for row in table.to_pylist()), key=_order)
+    return sorted(_tuples(table), key=_order)
 
 
 def written_rows(folder: Path, *columns: str) -> list[tuple]:
@@ -50,14 +50,14 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected, strict=True):
-        assert _close(got, wanted), f"{got} != {wanted}"
+        assert got == wanted or _close(got, wanted), f"{got} != {wanted}"
 
 
 def assert_matches_sql(table: pa.Table, data_dir: str, statement: str) -> None:
     """The table has the statement's column names, types and rows."""
     expected = run_sql(data_dir, statement)
     assert _columns(table) == _columns(expected)
-    assert_same_rows(rows_of(table), rows_of(expected))
+    assert_same_rows(_tuples(table), _tuples(expected))
 
 
 def assert_counts_near(observed: Mapping, expected: Mapping) -> None:
@@ -99,6 +99,10 @@ def _sums(counts: Mapping[tuple, float], width: int) -> Counter:
     return sums
 
 
+def _tuples(table: pa.Table) -> Iterable[tuple]:
+    return zip(*(column.to_pylist() for column in table.columns), strict=True)
+
+
 def _columns(table: pa.Table) -> str:
     return from_arrow_schema(table.schema).simpleString()
 
