@@ -6,7 +6,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import fields, replace
+from dataclasses import asdict, fields, replace
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,8 +134,8 @@ def _add_settings(
     """An option for each field of the named sections of the settings. One ``--seed`` serves all."""
     parser.set_defaults(params=base)
     group = parser.add_argument_group("settings", "explained in meander.params")
-    settings = [getattr(base, section) for section in sections]
-    defaults = {field.name: getattr(part, field.name) for part in settings for field in fields(part)}
+    settings = asdict(base)
+    defaults = {name: value for section in sections for name, value in settings[section].items()}
     for name, default in defaults.items():
         if isinstance(default, bool):
             kind = {"action": argparse.BooleanOptionalAction}

@@ -1 +1 @@
-"""Column expressions: text fields, vectors and seeded random numbers."""
+"""Column expressions, and the NumPy steps that run inside tasks."""

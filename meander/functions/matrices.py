@@ -32,5 +32,5 @@ def pack(matrix: np.ndarray) -> pa.Array:
 def unpack(packed: pa.ChunkedArray, width: int) -> np.ndarray:
     """The single-precision matrix of rows made by ``pack``."""
     rows = packed.cast(pa.binary(2 * width)).combine_chunks()
-    halves = np.frombuffer(rows.buffers()[1], np.float16, len(rows) * width, rows.offset * 2 * width)
-    return halves.reshape(len(rows), width).astype(np.float32)
+    halves = np.ndarray((len(rows), width), np.float16, rows.buffers()[1], rows.offset * 2 * width)
+    return halves.astype(np.float32)

@@ -29,7 +29,8 @@ def running_totals(
     if not hot.rows:
         return rows.withColumns(_window_totals(keys, order, values))
     ordinary = attach(rows, hot, keys, "anti").withColumns(_window_totals(keys, order, values))
-    return ordinary.unionByName(_sliced_totals(attach(rows, hot, keys, "semi"), keys, order, values))
+    sliced = _sliced_totals(attach(rows, hot, keys, "semi"), keys, order, values)
+    return ordinary.unionByName(sliced)
 
 
 def number_rows(rows: DataFrame, order: Order, at_most: int) -> DataFrame:

@@ -118,7 +118,7 @@ def _shared_neighbors(graph: Graph, links: DataFrame) -> DataFrame:
     measures = []
     for end, other in (PAIR, PAIR[::-1]):
         onward = F.col("shared") != F.col(other)
-        weight = F.when(F.col(end) == F.col("small"), F.col("at_small")).otherwise(F.col("at_large"))
+        weight = F.expr(f"if({end} = small, at_small, at_large)")
         measures.append(F.count_if(onward).alias(f"count_at_{end}"))
         measures.append(F.sum(F.when(onward, weight)).alias(f"weight_at_{end}"))
     ordered = {"src": F.least("small", "large"), "dst": F.greatest("small", "large")}

@@ -48,7 +48,11 @@ class AdjacencyTable:
 def adjacency_lists(
     spark: SparkSession, data_dir: str, output: str | None = None, cap: int = _CAP
 ) -> DataFrame:
-    """Write each source node's sorted (id, w) entries, at most ``cap`` of them, as one row."""
+    """Write the graph as one row per source node, the form in which it is kept between runs.
+
+    Returns (node_id, entry_count, neighbors), with the node's ``cap`` heaviest entries as (id, w)
+    in ascending order.
+    """
     entries = distinct_entries(logged_edges(spark, data_dir))
     with scratch_scope(spark):
         lists = to_lists(entries, cap, F.count("*").alias("entry_count"))
@@ -63,7 +67,11 @@ FROM (SELECT * FROM entries {_CAPPED_SQL}) GROUP BY ALL"""
 
 
 def adjacency_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid, distinct entries of ``saved_adjacency`` as rows, with each source's count."""
+    """Turn ``saved_adjacency`` back into edges, so that an earlier run's graph can be used again.
+
+    Returns (src, dst, weight, entry_count) for each distinct element with an id and a usable
+    weight. ``entry_count`` is the number of rows with that source.
+    """
     entries = store(to_edges(read_table(spark, data_dir, "saved_adjacency")).distinct())
     return with_group_totals(entries.frame, ["src"], entry_count=F.count("*"))
 
@@ -76,7 +84,11 @@ SELECT *, count(*) OVER (PARTITION BY src) AS entry_count FROM saved"""
 def merge_edges_into_adjacency(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Upsert the edge log into a stored copy of ``saved_adjacency``."""
+    """Bring a stored copy of ``saved_adjacency`` up to date with the edge log.
+
+    Returns (node_id, outcome, added, neighbors): whether the node's list was ``inserted``,
+    ``updated`` or ``unchanged``, how many entries are new, and the merged list.
+    """
     table = AdjacencyTable(spark, output or new_folder(spark, "adjacency"))
     table.replace(read_table(spark, data_dir, "saved_adjacency"))
     table.upsert(logged_edges(spark, data_dir))

@@ -25,7 +25,11 @@ moves AS (
 
 
 def read_walk_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Parse ``walk_lines`` into paths with their ends, and quarantine lines that aren't walks."""
+    """Parse ``walk_lines`` into a typed table, and quarantine the lines that aren't walks.
+
+    Returns (line_no, batch_no, start_node, prev_node, cur_node, path), where the three nodes are
+    the first and the last two of the path.
+    """
     parsed = parse_walk_lines(read_table(spark, data_dir, "walk_lines"))
     quarantine_lines(parsed, output or new_folder(spark, "quarantine"))
     ends = {"start_node": 1, "prev_node": -2, "cur_node": -1}
@@ -40,7 +44,11 @@ FROM walks"""
 
 
 def walk_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each node occurs in each batch's walks: what training will see of it."""
+    """Count how often each node occurs in each batch's walks: what training will see of it.
+
+    Returns (batch_no, node_id, visits, walks, starts, visit_share): its occurrences, the walks that
+    hold it, those that begin with it, and its share of the batch's visits.
+    """
     counts = store(vocabulary(stored_walks(spark, data_dir), ["batch_no"])).frame
     totals = with_group_totals(counts, ["batch_no"], total=F.sum("visits"))
     return totals.select(*counts.columns, (F.col("visits") / F.col("total")).alias("visit_share"))
@@ -57,7 +65,11 @@ FROM tokens GROUP BY batch_no, node_id"""
 def walk_cooccurrence(
     spark: SparkSession, data_dir: str, window: int = TrainParams.window, limit: int = 10
 ) -> DataFrame:
-    """For each node, the nodes that most often share its training window."""
+    """For each node, the nodes that most often share its training window and so shape its vector.
+
+    Returns (node_id, rank_no, other_node, meetings) for the first ``limit``; ties go to the smaller
+    id.
+    """
     counts = meetings(stored_walks(spark, data_dir), window)
     best = top_per_group(counts, ["node_id"], [F.desc("meetings"), "other_node"], limit)
     return best.select("node_id", "rank_no", "other_node", "meetings")
@@ -76,7 +88,10 @@ GROUP BY a.node_id, b.node_id QUALIFY rank_no <= 10"""
 def audit_walks_against_graph(
     spark: SparkSession, data_dir: str, params: WalkParams = WalkParams()
 ) -> DataFrame:
-    """Which stored walks can be reused: of full length, and along edges of the current graph."""
+    """Find the stored walks that can be reused: of full length, and along current edges.
+
+    Returns (line_no, node_count, broken_moves, first_broken, reusable); moves count from 1.
+    """
     checked = broken_moves(stored_walks(spark, data_dir), "line_no", logged_edges(spark, data_dir))
     reusable = (F.col("node_count") == params.path_nodes) & (F.col("broken_moves") == 0)
     return checked.withColumn("reusable", reusable)
@@ -91,7 +106,11 @@ FROM walks LEFT JOIN broken USING (line_no) GROUP BY line_no, path"""
 
 
 def walk_step_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each move's share in the stored walks beside its probability in the current graph."""
+    """Compare the moves of the stored walks with the current graph, to see how stale they are.
+
+    Returns (src, dst, moves, observed, expected): a move's count, its share among the moves from
+    src, and its probability now, which is 0 if the pair doesn't exist.
+    """
     walked = moves(stored_walks(spark, data_dir)).groupBy(PAIR).agg(F.count("*").alias("moves"))
     pairs = weighted_pairs(logged_edges(spark, data_dir)).drop("entries")
     both = store(walked.join(pairs, PAIR, "full")).frame

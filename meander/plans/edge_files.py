@@ -28,7 +28,11 @@ def load_edges(lines: DataFrame, output: str) -> DataFrame:
 
 
 def load_edge_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load ``edge_lines`` into a typed table and say of each line why it was or wasn't taken."""
+    """Load ``edge_lines`` into a typed table and say of each line why it was or wasn't taken.
+
+    Returns (line_no, status, src, dst, link_time). ``status`` is ``ok``, or else the first of
+    ``blank``, ``field_count``, ``bad_node`` and ``bad_time`` that applies, with null values.
+    """
     lines = read_table(spark, data_dir, "edge_lines")
     return load_edges(lines, output or new_folder(spark, "edges"))
 
@@ -57,7 +61,11 @@ FROM verdicts LEFT JOIN valid_lines ok USING (line_no)"""
 
 
 def simple_graph_from_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edge file as undirected links, smaller id first, with how many lines name each."""
+    """Reduce the edge file to undirected links without weights, as the whole-file run sees it.
+
+    Returns (node_a, node_b, line_count) with the smaller id first. Only the first two fields of a
+    line count, so a line with a bad time still links its nodes.
+    """
     ends = parse_edge_ends(read_table(spark, data_dir, "edge_lines"))
     return smaller_end_first(ends).groupBy(PAIR).count().toDF("node_a", "node_b", "line_count")
 

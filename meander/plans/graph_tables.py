@@ -25,7 +25,11 @@ _QUANTILE_ACCURACY = 10_000
 
 
 def weighted_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per directed pair, weighing the sum of its distinct weights."""
+    """Collapse repeated and parallel edges into the one weight per pair that walks draw by.
+
+    Returns (src, dst, entries, weight, first_batch): the number and the sum of the pair's distinct
+    weights, and the batch that first brought it. An edge sent again changes nothing.
+    """
     entries = dated_entries(logged_edges(spark, data_dir))
     return collapse(entries, F.min("batch_no").alias("first_batch"))
 
@@ -37,7 +41,10 @@ FROM entries GROUP BY ALL"""
 
 
 def undirected_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weighted pairs with every edge taken both ways; a self-loop isn't doubled."""
+    """The weighted pairs with every edge taken both ways, as (src, dst, entries, weight).
+
+    Neither a self-loop nor a weight that arrived in both directions is doubled.
+    """
     return weighted_pairs(logged_edges(spark, data_dir), directed=False)
 
 
@@ -48,7 +55,10 @@ FROM (SELECT src, dst, weight FROM edges UNION SELECT dst, src, weight FROM edge
 
 
 def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every node's degrees and outgoing weight, and whether walks start from it."""
+    """Tell the nodes that start walks from dead ends, with degrees counted in distinct pairs.
+
+    Returns (node_id, out_degree, in_degree, out_weight, starts_walks).
+    """
     nodes = degrees(weighted_pairs(logged_edges(spark, data_dir)))
     return nodes.withColumn("starts_walks", F.col("out_degree") > 0)
 
@@ -64,7 +74,10 @@ FROM nodes"""
 
 
 def degree_capped_edges(spark: SparkSession, data_dir: str, cap: int = 10) -> DataFrame:
-    """Each node's heaviest entries, ranked, and how many it lost to the cap."""
+    """Tame hubs by keeping each node's ``cap`` heaviest entries; ties go to the smaller dst.
+
+    Returns (src, rank_no, dst, weight, dropped), where ``dropped`` is how many the node lost.
+    """
     require_positive(cap=cap)
     entries = distinct_entries(logged_edges(spark, data_dir))
     losses = entries.groupBy("src").agg(F.greatest(F.count("*") - cap, F.lit(0)).alias("dropped"))
@@ -81,7 +94,11 @@ FROM entries QUALIFY rank_no <= 10"""
 
 
 def edge_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair with both ends' out-degrees, their shared out-neighbours and if it's mutual."""
+    """Describe each pair by the neighbourhoods of its ends, which decide how p and q act on it.
+
+    Returns (src, dst, src_degree, dst_degree, shared, mutual). ``shared`` counts the out-neighbours
+    of both ends other than src, and ``mutual`` says whether the reverse pair exists.
+    """
     graph = Graph(unweighted_pairs(logged_edges(spark, data_dir)))
     return arrivals(graph).select(
         *PAIR,
@@ -102,7 +119,11 @@ FROM pairs JOIN lists a ON a.node_id = src LEFT JOIN lists b ON b.node_id = dst"
 
 
 def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upper quantiles of out-degree, in-degree and entries per node, for choosing a degree cap."""
+    """Estimate the upper quantiles of the degree distribution, for choosing a degree cap.
+
+    Returns (metric, per_mille, estimate) for ``out_degree``, ``in_degree`` and ``entries`` over all
+    nodes. An estimate is some node's value, whose rank is off by at most 0.01% of the nodes.
+    """
     outgoing = F.col("outgoing")
     metrics = {
         "out_degree": F.count_if(outgoing),

@@ -14,7 +14,12 @@ from meander.sources.tables import read_table, write_table
 
 
 def edge_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each micro-batch, how many rows were rejected, accepted, defaulted or new."""
+    """Count for each micro-batch what became of its rows, to notice when a producer goes wrong.
+
+    ``total_rows`` splits into ``missing_node``, ``bad_weight`` and ``accepted``. Among the
+    accepted, ``defaulted`` had no time, ``self_loops`` have equal ends, and ``new_entries`` are the
+    distinct ones that no earlier batch had.
+    """
     return batch_quality(read_table(spark, data_dir, "edge_log"))
 
 
@@ -35,7 +40,11 @@ FROM judged GROUP BY batch_no"""
 
 
 def graph_growth_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of nodes, dead ends, pairs and entries after each micro-batch."""
+    """The size of the cumulative graph after each micro-batch, which sets the cost of the next.
+
+    Returns (batch_no, nodes, start_nodes, dead_ends, pairs, entries), also for a batch without
+    valid edges.
+    """
     return growth(read_table(spark, data_dir, "edge_log"))
 
 
@@ -55,7 +64,11 @@ FROM sizes"""
 
 
 def edge_weight_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a versioned table of pairs, from which the graph after any micro-batch can be read."""
+    """Write a versioned table of pairs, from which the graph after any micro-batch can be read.
+
+    Returns (src, dst, from_batch, to_batch, weight). A version holds from ``from_batch`` until just
+    before ``to_batch``, which is null for the current one; ``pairs_after`` does the reading.
+    """
     versions = weight_versions(logged_edges(spark, data_dir))
     return write_table(versions, output or new_folder(spark, "history"), "edge_versions")
 
@@ -71,7 +84,11 @@ WINDOW history AS (PARTITION BY src, dst ORDER BY batch_no)"""
 def nodes_affected_by_batch(
     spark: SparkSession, data_dir: str, walk_length: int = WalkParams.walk_length
 ) -> DataFrame:
-    """The start nodes whose walks can pass a node that gained an entry in the newest batch."""
+    """Find the start nodes whose walks the newest batch can change; all others could be kept.
+
+    Returns (node_id, hops): the fewest moves, at most ``walk_length``, to a node that gained an
+    entry in that batch.
+    """
     edges = logged_edges(spark, data_dir)
     newest = newest_batch(read_table(spark, data_dir, "edge_log"))
     gained = dated_entries(edges).where(F.col("batch_no") == F.lit(newest))

@@ -14,7 +14,8 @@ from meander.sources.tables import read_table, write_table
 def republish_edge_log(spark: SparkSession, data_dir: str, channel: str | None = None) -> DataFrame:
     """Send the logged edges to a topic or folder again, for another consumer.
 
-    JSON has no NaN or infinity: a NaN time becomes null, and rows with an infinite one stay out.
+    Returns (batch_no, src, dst, link_time, payload) for each row with both ends. JSON has no NaN or
+    infinity: a NaN time becomes null, and rows with an infinite one stay out.
     """
     time = F.nanvl("link_time", F.lit(None).cast("double"))
     encoded = (
@@ -41,7 +42,11 @@ FROM edge_log WHERE src IS NOT NULL AND dst IS NOT NULL AND isinf(link_time) IS
 def quarantine_edge_messages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep the messages that aren't valid edges, unchanged and with the reason."""
+    """Keep the messages that aren't valid edges, so that their producer can be fixed.
+
+    Writes and returns (partition_no, offset_no, reason, payload), with the payload unchanged and
+    the reasons of ``decode_messages``.
+    """
     rejected = rejected_messages(decode_messages(read_table(spark, data_dir, "edge_messages")))
     return write_table(rejected, output or new_folder(spark, "quarantine"), "rejected_messages")
 

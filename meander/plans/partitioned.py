@@ -69,7 +69,10 @@ def partitioned_embeddings(
     partitions: int = 4,
     params: EmbeddingParams = PARTITION_RUN,
 ) -> DataFrame:
-    """Vectors for the undirected edge log from independent per-partition models, on common axes."""
+    """Embed the undirected edge log as independent per-partition models on common axes.
+
+    Returns (node_id, partition_no, anchors, embedding); see ``embed_by_partition``.
+    """
     output = output or new_folder(spark, "embedding")
     with scratch_scope(spark):
         graph = Graph(unweighted_pairs(logged_edges(spark, data_dir), directed=False))

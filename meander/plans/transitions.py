@@ -10,7 +10,10 @@ from meander.plans.inputs import GRAPH_SQL, logged_edges, logged_graph
 
 
 def first_order_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's probability among those leaving its source, and their running sum by dst."""
+    """Each node's distribution over its out-neighbours, ready for weighted draws.
+
+    Returns (src, dst, probability, cumulative), where the sum runs in the order of dst.
+    """
     return first_order(logged_graph(spark, data_dir).pairs)
 
 
@@ -35,7 +38,11 @@ candidates AS (
 def second_order_transitions(
     spark: SparkSession, data_dir: str, params: WalkParams = LOCAL_WALKS
 ) -> DataFrame:
-    """The biased distribution of the next move after each directed pair."""
+    """The biased distribution of the next move after each directed pair.
+
+    Returns (prev_node, cur_node, next_node, move_kind, probability) for every two successive pairs.
+    Walks don't need this table, which grows with the square of a node's degree.
+    """
     return second_order(logged_graph(spark, data_dir), params.p, params.q)
 
 
@@ -49,7 +56,11 @@ FROM candidates"""
 def second_order_move_shares(
     spark: SparkSession, data_dir: str, params: WalkParams = LOCAL_WALKS
 ) -> DataFrame:
-    """How p and q split the next move after each pair of the undirected, unweighted graph."""
+    """Show what p and q do on the undirected, unweighted graph before any walk is drawn.
+
+    Returns (prev_node, cur_node, return_share, near_share, outward_share): the chances of the three
+    kinds of move after each pair.
+    """
     graph = Graph(unweighted_pairs(logged_edges(spark, data_dir), directed=False))
     return move_shares(graph, params.p, params.q)
 

@@ -33,7 +33,11 @@ from meander.sources.text_files import (
 
 
 def export_vector_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each batch's sound vectors to a folder of text files and return them as read back."""
+    """Write each batch's finite vectors to a folder of text files, for tools outside Spark.
+
+    Returns (batch_no, node_id, vector_line, embedding) as read back, which shows that no number
+    changed on the way.
+    """
     output = output or new_folder(spark, "export")
     vectors = read_table(spark, data_dir, "node_vectors")
     sound = vectors.where(is_sound(F.col("embedding"), DIMENSIONS))
@@ -60,7 +64,10 @@ def import_vectors(lines: DataFrame, output: str, dimensions: int = DIMENSIONS)
 
 
 def import_vector_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load ``vector_lines`` into a typed table with one vector per batch and node."""
+    """Load ``vector_lines`` into a typed table with one vector per batch and node.
+
+    Returns (batch_no, node_id, line_no, embedding) from each node's last valid line.
+    """
     lines = read_table(spark, data_dir, "vector_lines")
     return import_vectors(lines, output or new_folder(spark, "import"))
 
@@ -91,7 +98,10 @@ def lookup_vectors(requests: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def lookup_node_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest model's vector, exactly as stored, for each row of ``node_requests``."""
+    """Answer each row of ``node_requests`` from the newest model.
+
+    Returns (request_id, node_id, found, embedding), with the vector exactly as stored.
+    """
     requests = read_table(spark, data_dir, "node_requests")
     return lookup_vectors(requests, newest_model(spark, data_dir))
 
@@ -123,7 +133,11 @@ class ServingTable:
 def upsert_latest_vectors(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Upsert the saved models into a serving table; ``stale`` marks nodes that the newest lacks."""
+    """Upsert the saved models into a serving table, so that a node that drops out keeps a vector.
+
+    Returns (node_id, batch_no, first_batch, stale, embedding); ``stale`` marks the vectors that
+    don't come from the newest batch.
+    """
     vectors = read_table(spark, data_dir, "node_vectors")
     table = ServingTable(spark, output or new_folder(spark, "serving"))
     batches = batch_numbers(vectors)
@@ -141,7 +155,10 @@ FROM usable QUALIFY batch_no = max(batch_no) OVER (PARTITION BY node_id)"""
 
 
 def vector_coverage_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By out-degree, in powers of two, the share of nodes that have a usable newest vector."""
+    """Show which nodes the newest model leaves without a usable vector, by their out-degree.
+
+    Returns (degree_floor, nodes, covered, coverage), with degrees rounded down to powers of two.
+    """
     nodes = degrees(unweighted_pairs(logged_edges(spark, data_dir)))
     usable = newest_model(spark, data_dir).where(is_usable(F.col("embedding"), DIMENSIONS))
     covered = usable.select("node_id", F.lit(True).alias("has_vector")).distinct()
@@ -163,7 +180,11 @@ FROM sizes LEFT JOIN newest USING (node_id) GROUP BY ALL"""
 
 
 def audit_batch_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each saved batch, if its model has a usable vector for just the nodes on its walks."""
+    """Check that each saved batch has a usable vector for exactly the nodes on its walks.
+
+    Returns (batch_no, walks, walk_nodes, vector_nodes, missing, surplus, unusable). The last three
+    are 0 for a sound batch.
+    """
     # A line that isn't a walk gives a null node, which keeps its batch in the report.
     walked = parse_walk_lines(read_table(spark, data_dir, "walk_lines")).select(
         "batch_no", F.posexplode_outer("path").alias("position", "node_id")

@@ -30,7 +30,11 @@ _MAX_HUBS = 1500
 def stream_progress_metrics(
     spark: SparkSession, data_dir: str, run: Run | None = None
 ) -> DataFrame:
-    """Input rows, latency and throughput of each micro-batch, from the stream's own reports."""
+    """Measure each micro-batch while the edge log is merged into a stored graph.
+
+    Returns (batch_no, input_rows, rows_so_far, latency_ms, rows_per_second), from the running
+    stream's own reports.
+    """
     run = run or Run.fresh(spark)
     graph = GrowingGraph(spark, run.output)
     replay = replay_log(spark, data_dir, run)
@@ -50,7 +54,11 @@ def stream_progress_metrics(
 
 
 def progress_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latency and throughput of each logged streaming run, and how often it overran its trigger."""
+    """Summarise each streaming run in ``progress_events``, to see which ones fell behind.
+
+    Returns (run_id, batches, total_rows, overruns, mean_latency_s, max_latency_s, mean_throughput,
+    ended). An overrun is a batch that took longer than the 30 seconds between triggers.
+    """
     return summarize_runs(read_table(spark, data_dir, "progress_events"))
 
 
@@ -85,7 +93,10 @@ def running_size(log: DataFrame) -> DataFrame:
 
 
 def approx_stream_size(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """About how many nodes and pairs there are after each batch, to size walks and model ahead."""
+    """Track the graph's size with a few kilobytes of state, to size walks and model ahead of time.
+
+    Returns (batch_no, edge_rows, nodes, pairs) up to each batch; the last two are estimates.
+    """
     run = run or Run.fresh(spark)
     schema = "batch_no bigint, edge_rows bigint, nodes bigint, pairs bigint"
     sizes = BatchTable(spark, f"{run.output}/sizes", schema)
@@ -108,7 +119,11 @@ def running_hubs(edges: DataFrame) -> DataFrame:
 
 
 def approx_stream_hubs(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """The nodes that dominate the message stream as source or destination and will skew walks."""
+    """Spot the nodes that dominate the message stream before they skew the walks.
+
+    Returns (side, node_id, messages, total) for the nodes that are the ``src`` or the ``dst`` of
+    about 0.1% or more of all valid messages.
+    """
     run = run or Run.fresh(spark)
     schema = "side string, node_id bigint, messages bigint, total bigint"
     hubs = BatchTable(spark, f"{run.output}/hubs", schema)

@@ -78,7 +78,11 @@ def _message_columns() -> list[Column]:
 
 
 def publish_edge_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish each valid line of ``edge_lines``; return the messages as a consumer reads them."""
+    """Publish each valid line of ``edge_lines`` as a JSON message and quarantine the others.
+
+    Returns (line_no, payload, src, dst, link_time) as a consumer decodes it from the channel.
+    Repeated lines and times of zero or less are sent too; judging them is up to the consumer.
+    """
     output = output or new_folder(spark, "published")
     channel = f"{output}/messages"
     publish_edges(read_table(spark, data_dir, "edge_lines"), channel, output)
@@ -94,9 +98,10 @@ PUBLISHED_EDGES_SQL = f"WITH {EDGE_LINES_SQL} SELECT * FROM valid_lines"
 def replay_edge_file(
     spark: SparkSession, data_dir: str, run: Run | None = None, rate: int | None = None
 ) -> DataFrame:
-    """Stream the edge file in order, ``rate`` edges per micro-batch, and return what arrived.
+    """Stream the edge file in order at a bounded rate, to try a consumer under a known load.
 
-    The default rate is a tenth of the valid lines.
+    Returns what arrived, as (line_no, batch_no, src, dst, link_time). ``rate`` counts edges per
+    micro-batch and is a tenth of the valid lines by default.
     """
     run = run or Run.fresh(spark)
     schema = "line_no bigint, src bigint, dst bigint, link_time double"
