@@ -49,6 +49,22 @@ def rotate(rows: DataFrame, rotations: Stored) -> DataFrame:
     return together.applyInArrow(_rotate_block, rows.schema)
 
 
+def align_spaces(vectors: DataFrame, wanted: DataFrame, onto: int | None) -> DataFrame:
+    """Of stored rows (space, node_id, source), map the ``wanted`` (space, node_id) to one space.
+
+    Returns (node_id, space, anchors, embedding). ``anchors`` counts the nodes that the row's space
+    shares with the space ``onto``; the fewer they are, the looser the alignment.
+    """
+    targets = vectors.where(F.col("space") == F.lit(onto)).selectExpr("node_id", "source AS target")
+    anchors = vectors.join(targets, "node_id")
+    chosen = store(vectors.join(wanted, ["space", "node_id"], "semi")).frame
+    counts = anchors.groupBy("space").agg(F.count("*").alias("anchors"))
+    rotated = rotate(chosen, fit_rotations(anchors))
+    return attach(rotated, counts, ["space"], "left").selectExpr(
+        "node_id", "space", "coalesce(anchors, 0) anchors", "cast(source AS array<float>) embedding"
+    )
+
+
 def _matrix_row(space: int, matrix: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"space": [space], "matrix": to_lists(matrix.reshape(1, -1))})
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meander.operators.edges import PAIR, smaller_end_first
 from meander.operators.graph import Graph
 from meander.operators.ordering import running_totals
-from meander.operators.skew import attach, large_groups
+from meander.operators.skew import attach, large_groups, with_group_totals
 from meander.session import rows_per_key
 from meander.sources.scratch import Stored, store
 
@@ -24,6 +24,26 @@ def first_order(pairs: Stored) -> DataFrame:
     )
 
 
+def shifts(entries: DataFrame, is_new: Column) -> DataFrame:
+    """(node_id, new_entries, shift) for the nodes that the entries with ``is_new`` leave.
+
+    ``shift`` is the share of the node's moves that go elsewhere because of them (the total
+    variation distance), to nine decimals. It is 1 for a node that had no entry before.
+    """
+    pairs = entries.groupBy(PAIR).agg(
+        F.count_if(is_new).alias("new_entries"),
+        F.sum(F.when(is_new, 0.0).otherwise(F.col("weight"))).alias("old"),
+        F.sum(F.when(is_new, F.col("weight")).otherwise(0.0)).alias("gain"),
+    )
+    totals = {"all_old": F.sum("old"), "all_gain": F.sum("gain")}
+    pairs = with_group_totals(store(pairs).frame, ["src"], **totals).where("all_gain > 0")
+    lost = "(try_divide(old, all_old) * all_gain - gain) / (all_old + all_gain)"
+    return pairs.groupBy(F.col("src").alias("node_id")).agg(
+        F.sum("new_entries").alias("new_entries"),
+        F.expr(f"if(max(all_old) = 0, 1, round(sum(greatest({lost}, 0)), 9)) AS shift"),
+    )
+
+
 def arrivals(graph: Graph) -> DataFrame:
     """What a walk finds after each pair, without listing its candidates.
 

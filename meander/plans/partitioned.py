@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meander.functions.vectors import unit
-from meander.operators.alignment import fit_rotations, rotate
+from meander.operators.alignment import align_spaces
 from meander.operators.edges import unweighted_pairs
 from meander.operators.graph import Graph
 from meander.operators.partitioning import balanced_partitions, with_partitions
-from meander.operators.skew import attach
 from meander.params import EmbeddingParams, TrainParams, WalkParams
 from meander.plans.embeddings import embed_graph, saved_vectors
 from meander.plans.inputs import logged_edges
@@ -47,18 +46,9 @@ def embed_by_partition(
 
     models = concurrently(graph.spark, [partial(train, number) for number in range(partitions)])
     vectors = store(reduce(DataFrame.unionByName, models)).frame
-    targets = vectors.where(F.col("space") == 0).selectExpr("node_id", "source AS target")
-    anchors = vectors.join(targets, "node_id")
-    homes = assignment.frame.withColumn("space", F.col("partition_no").cast("bigint"))
-    aligned = rotate(store(vectors.join(homes, ["space", "node_id"])).frame, fit_rotations(anchors))
-
-    counts = anchors.groupBy("space").agg(F.count("*").alias("anchors"))
-    table = attach(aligned, counts, ["space"], "left").select(
-        "node_id",
-        "partition_no",
-        F.coalesce("anchors", F.lit(0)).alias("anchors"),
-        F.col("source").cast("array<float>").alias("embedding"),
-    )
+    homes = assignment.frame.selectExpr("node_id", "bigint(partition_no) AS space")
+    aligned = align_spaces(vectors, homes, onto=0)
+    table = aligned.selectExpr("node_id", "int(space) AS partition_no", "anchors", "embedding")
     return write_table(table, output, "node_vectors")
 
 

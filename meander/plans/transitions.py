@@ -1,12 +1,15 @@
 """The distributions that walks draw from, as tables to inspect."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meander.operators.edges import unweighted_pairs
+from meander.operators.edges import dated_entries, unweighted_pairs
 from meander.operators.graph import Graph
-from meander.operators.transitions import first_order, move_shares, second_order
+from meander.operators.history import newest_batch
+from meander.operators.transitions import first_order, move_shares, second_order, shifts
 from meander.params import LOCAL_WALKS, WalkParams
 from meander.plans.inputs import GRAPH_SQL, logged_edges, logged_graph
+from meander.sources.tables import read_table
 
 
 def first_order_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +25,51 @@ WITH {GRAPH_SQL}
 SELECT *, sum(probability) OVER (PARTITION BY src ORDER BY dst) AS cumulative FROM steps"""
 
 
+def effective_degrees(spark: SparkSession, data_dir: str, negligible: float = 1e-6) -> DataFrame:
+    """Show how many of each node's out-neighbours walks really choose between.
+
+    An edge without a time weighs 1 beside edges that weigh a billion seconds, so it is as good as
+    absent. Returns (node_id, out_degree, effective_degree, starved): how many equal pairs would
+    spread the moves as widely, and how many pairs have a ``negligible`` chance.
+    """
+    chance = F.col("probability")
+    sources = logged_graph(spark, data_dir).probabilities().groupBy(F.col("src").alias("node_id"))
+    return sources.agg(
+        F.count("*").alias("out_degree"),
+        (1 / F.sum(chance * chance)).alias("effective_degree"),
+        F.count_if(chance < negligible).alias("starved"),
+    )
+
+
+EFFECTIVE_DEGREES_SQL = f"""
+WITH {GRAPH_SQL}
+SELECT src AS node_id, count(*) AS out_degree, 1 / sum(probability ** 2) AS effective_degree,
+       count(*) FILTER (probability < 1e-6) AS starved
+FROM steps GROUP BY src"""
+
+
+def transition_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much the newest batch changed each node's moves, to decide whether to retrain.
+
+    Returns (node_id, new_entries, shift) for the nodes that gained an entry; see ``shifts``.
+    """
+    newest = newest_batch(read_table(spark, data_dir, "edge_log"))
+    return shifts(dated_entries(logged_edges(spark, data_dir)), F.col("batch_no") == F.lit(newest))
+
+
+SHIFTS_SQL = f"""
+WITH {GRAPH_SQL},
+dated AS (SELECT *, batch_no = (SELECT max(batch_no) FROM edge_log) AS is_new FROM entries),
+earlier AS (
+    SELECT src, dst, sum(weight) / sum(sum(weight)) OVER (PARTITION BY src) AS was
+    FROM dated WHERE NOT is_new GROUP BY src, dst
+),
+gained AS (SELECT src, count(*) AS new_entries FROM dated WHERE is_new GROUP BY src)
+SELECT src AS node_id, new_entries,
+       round(sum(greatest(probability - coalesce(was, 0), 0)), 9) AS shift
+FROM steps LEFT JOIN earlier USING (src, dst) JOIN gained USING (src) GROUP BY ALL"""
+
+
 def _candidates_sql(pairs: str) -> str:
     return f"""
 candidates AS (

@@ -23,9 +23,14 @@ JOBS_AT_ONCE = 5
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    builder = local_builder(4, "6g").master("local[8]").config("spark.default.parallelism", 4)
-    scratch = tmp_path_factory.mktemp("checkpoints")
-    session = builder.config("spark.checkpoint.dir", str(scratch)).getOrCreate()
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.default.parallelism": 4,
+        "spark.sql.shuffle.partitions": 4,
+        # Python workers don't find the package in the working directory, as on a cluster.
+        "spark.executorEnv.PYTHONSAFEPATH": 1,
+    }
+    session = local_builder(8, "6g").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

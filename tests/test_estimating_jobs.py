@@ -133,3 +133,17 @@ def test_drift_is_what_the_best_rotation_leaves(outcome):
         drifts = np.linalg.norm(source @ left @ right - target, axis=1)
         expected.update(zip([(batch_no, node, prev_batch) for node in shared], drifts, strict=True))
     assert {row[:3]: row.drift for row in outcome.rows} == pytest.approx(expected, abs=1e-6)
+
+
+@running(similarity.aligned_latest_vectors)
+def test_aligning_keeps_each_models_shape_and_the_newest_models_axes(outcome):
+    models, newest = saved_models(outcome.data), newest_model(outcome.data)
+    latest = {node: batch_no for batch_no, model in models.items() for node in model}
+    assert outcome.by("node_id", "batch_no") == latest
+    for batch_no in set(latest.values()):
+        rows, model = [row for row in outcome.rows if row.batch_no == batch_no], models[batch_no]
+        assert {row.anchors for row in rows} == {len(model.keys() & newest.keys())}
+        given = np.array([row.embedding for row in rows])
+        stored = unit_rows(model[row.node_id] for row in rows)
+        assert np.allclose(given @ given.T, stored @ stored.T, atol=1e-6)
+        assert model != newest or np.allclose(given, stored, atol=1e-6)

@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 
-from meander.operators.alignment import fit_rotations, rotate
+from meander.operators.alignment import align_spaces
 from meander.operators.clustering import cluster
 from meander.operators.contraction import components, longest_paths
 from meander.operators.evaluation import held_out_pairs, predict_labels
@@ -45,14 +45,15 @@ def test_no_cluster_is_empty_although_most_vectors_are_copies(spark):
     assert {row[1] for row in rows} == {0, 1, 2, 3} and {row[2] for row in rows} == {0.0}
 
 
-def test_a_rotated_space_is_mapped_back_exactly(any_spark):
+def test_nodes_known_only_to_a_rotated_space_are_mapped_back_exactly(any_spark):
     noise = np.random.default_rng(4)
     targets = unit_rows(noise.normal(size=(50, 6)))
     sources = targets @ np.linalg.qr(noise.normal(size=(6, 6)))[0]
-    schema = "space bigint, node_id bigint, source array<double>, target array<double>"
-    rows = frame(any_spark, schema, [(3, n, sources[n], targets[n]) for n in range(50)])
-    mapped = rows_of(rotate(rows, fit_rotations(rows)))
-    assert np.allclose([row[2] for row in mapped], targets)
+    rows = [(1, *row) for row in enumerate(sources)] + [(2, *r) for r in enumerate(targets[:10])]
+    vectors = frame(any_spark, "space bigint, node_id bigint, source array<double>", rows)
+    mapped = rows_of(align_spaces(vectors, vectors.where("node_id >= 10"), onto=2))
+    assert [row[:3] for row in mapped] == [(node, 1, 10) for node in range(10, 50)]
+    assert np.allclose([row[3] for row in mapped], targets[10:])
 
 
 def test_in_a_nearly_full_graph_all_unlinked_pairs_are_the_negatives(spark):
