@@ -21,16 +21,19 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def pack(matrix: np.ndarray) -> pa.Array:
-    """Each row as bytes of half-precision numbers, which are cheap to shuffle."""
-    halves = matrix.astype(np.float16, order="C")
-    offsets = np.arange(len(halves) + 1, dtype=np.int32) * (2 * halves.shape[1])
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(halves.ravel())]
-    return pa.Array.from_buffers(pa.binary(), len(halves), buffers)
-
-
-def unpack(packed: pa.ChunkedArray, width: int) -> np.ndarray:
-    """The single-precision matrix of rows made by ``pack``."""
-    rows = packed.cast(pa.binary(2 * width)).combine_chunks()
-    halves = np.ndarray((len(rows), width), np.float16, rows.buffers()[1], rows.offset * 2 * width)
-    return halves.astype(np.float32)
+def pack(matrix: np.ndarray, precision: type = np.float16) -> pa.Array:
+    """Each row as bytes, which Spark copies in one piece rather than number by number."""
+    numbers = matrix.astype(precision, order="C")
+    offsets = np.arange(len(numbers) + 1, dtype=np.int32) * (numbers.itemsize * numbers.shape[1])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(numbers), buffers)
+
+
+def unpack(packed: ArrowColumn, precision: type = np.float16) -> np.ndarray:
+    """A non-empty column made by ``pack`` as a single-precision matrix."""
+    size = len(packed[0].as_py())
+    rows = packed.cast(pa.binary(size))
+    if isinstance(rows, pa.ChunkedArray):
+        rows = rows.combine_chunks()
+    shape = len(rows), size // np.dtype(precision).itemsize
+    return np.ndarray(shape, precision, rows.buffers()[1], rows.offset * size).astype(np.float32)

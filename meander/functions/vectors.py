@@ -1,9 +1,20 @@
-"""Arithmetic on array columns, in double precision."""
+"""Arithmetic on array columns, in double precision.
 
+What is done once per node uses Spark's array functions. What is done for every pair of nodes goes
+through Arrow, because Spark interprets those functions number by number.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DoubleType
 
+from meander.functions.matrices import pack, to_matrix, unpack
 from meander.functions.numbers import is_finite
+from meander.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def is_sound(vector: Column, dimensions: int) -> Column:
@@ -16,28 +27,38 @@ def is_usable(vector: Column, dimensions: int) -> Column:
     return is_sound(vector, dimensions) & F.exists(vector, lambda number: number != 0)
 
 
-def _total(terms: Column) -> Column:
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+def unit(vector: Column) -> Column:
+    """A usable vector scaled to length 1."""
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    lengths = F.array_repeat(F.sqrt(squares), F.size(vector))
+    return F.zip_with(vector, lengths, lambda number, length: number / length)
 
 
-def dot(left: Column, right: Column) -> Column:
-    return _total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
+def mean_vector(name: str, dimensions: int) -> Column:
+    """Aggregate: the mean of the named column, position by position, combined map-side."""
+    return F.expr(f"array({', '.join(f'sum({name}[{i}]) / count(*)' for i in range(dimensions))})")
 
 
-def norm(vector: Column) -> Column:
-    return F.sqrt(dot(vector, vector))
+@F.arrow_udf(BinaryType())
+def packed(vector: pa.Array) -> pa.Array:
+    """A vector of floats as bytes, in which form ``cosine`` and ``distance`` get it faster."""
+    return pack(to_matrix(vector), np.float32)
 
 
-def distance(left: Column, right: Column) -> Column:
-    return F.sqrt(_total(F.zip_with(left, right, lambda a, b: F.pow(a.cast("double") - b, 2))))
+@F.arrow_udf(DoubleType())
+def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The cosine similarity of two usable vectors."""
+    a, b = _doubles(left), _doubles(right)
+    return pa.array(np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b)))
 
 
-def unit(vector: Column) -> Column:
-    """A usable vector scaled to length 1."""
-    lengths = F.array_repeat(norm(vector), F.size(vector))
-    return F.zip_with(vector, lengths, lambda number, length: number / length)
+@F.arrow_udf(DoubleType())
+def distance(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The Euclidean distance of two sound vectors."""
+    difference = _doubles(left) - _doubles(right)
+    return pa.array(np.sqrt(np.vecdot(difference, difference)))
 
 
-def mean_vector(name: str, dimensions: int) -> Column:
-    """Aggregate: the mean of the named column, position by position, combined map-side."""
-    return F.expr(f"array({', '.join(f'avg({name}[{i}])' for i in range(dimensions))})")
+def _doubles(vectors: pa.Array) -> np.ndarray:
+    matrix = to_matrix(vectors) if pa.types.is_nested(vectors.type) else unpack(vectors, np.float32)
+    return matrix.astype(float)

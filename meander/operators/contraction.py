@@ -14,14 +14,15 @@ from meander.sources.scratch import Stored, store
 def components(edges: DataFrame) -> DataFrame:
     """(node_id, component, component_size), ignoring direction; a component is its smallest id.
 
-    Every node joins the neighbour with the lowest random rank, and the merged nodes form the next,
-    smaller graph. That takes a logarithmic number of levels even on a chain (randomised
-    contraction; Bögeholz, Brand and Todor, 2020).
+    Every node picks the neighbour with the lowest random rank and joins that neighbour's pick. The
+    merged nodes form the next, smaller graph. That takes a logarithmic number of levels even on a
+    chain (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
     links = store(smaller_end_first(edges).select(PAIR).distinct())
     levels: list[Stored] = []
     while links.rows or not levels:
-        leaders = store(_leaders(links.frame, len(levels)))
+        choices = store(_leaders(links.frame, len(levels)))
+        leaders = _follow(choices, choices)
         levels.append(leaders)
         merged = links.frame
         for end in PAIR:
@@ -31,8 +32,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     labels = levels.pop()
     for level in reversed(levels):
-        relabelled = _relabel(level.frame, "leader", labels)
-        labels = level.derived(relabelled.selectExpr("node_id", "leader_leader AS leader"))
+        labels = _follow(level, labels)
     totals = {"component": F.min("node_id"), "component_size": F.count("*")}
     members = store(labels.frame).frame
     return with_group_totals(members, ["leader"], **totals).select("node_id", *totals)
@@ -45,6 +45,12 @@ def _leaders(links: DataFrame, level: int) -> DataFrame:
     return both_ways(links).groupBy(F.col("src").alias("node_id")).agg(leader)
 
 
+def _follow(members: Stored, leaders: Stored) -> Stored:
+    """Replace each member's leader by that node's own leader."""
+    followed = _relabel(members.frame, "leader", leaders)
+    return members.derived(followed.selectExpr("node_id", "leader_leader AS leader"))
+
+
 def _relabel(rows: DataFrame, name: str, leaders: Stored) -> DataFrame:
     """Add ``<name>_leader``; a node that has no leader is its own."""
     leader = f"{name}_leader"

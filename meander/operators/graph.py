@@ -22,24 +22,18 @@ class Graph:
     def __init__(self, pairs: DataFrame) -> None:
         self.spark = pairs.sparkSession
         self.pairs = store(pairs.select(ENTRY))
+        self._is_hub = F.col("out_degree") > rows_per_key(self.spark)
 
     @cached_property
     def nodes(self) -> Stored:
         """(node_id, out_degree, in_degree, out_weight)."""
-        largest = F.max(F.greatest("out_degree", "in_degree"))
-        return store(degrees(self.pairs.frame), max_degree=largest)
-
-    @property
-    def max_degree(self) -> int:
-        """The most pairs that leave or enter one node."""
-        return self.nodes.metrics["max_degree"] or 0
+        return store(degrees(self.pairs.frame), hubs=F.count_if(self._is_hub))
 
     @cached_property
     def hubs(self) -> Stored:
         """The ``src`` nodes with more pairs than one task should take."""
-        limit = rows_per_key(self.spark)
-        hubs = self.nodes.where(F.col("out_degree") > limit).renamed(src="node_id")
-        return store(hubs.frame) if self.max_degree > limit else hubs.emptied()
+        hubs = self.nodes.where(self._is_hub).renamed(src="node_id")
+        return store(hubs.frame) if self.nodes.metrics["hubs"] else hubs.emptied()
 
     def with_node(self, rows: DataFrame, node: str, **values: Column) -> DataFrame:
         """Add expressions over the ``nodes`` row of the node in column ``node``."""
@@ -68,7 +62,9 @@ class Graph:
         """
         onward = self.pairs_as(node, neighbor, weight)
         if onward.is_small:
-            return attach(rows.repartition(task_count(self.spark), *rows.columns), onward, [node])
+            # About this many rows come out if every pair is followed once.
+            tasks = task_count(self.spark, self.pairs.rows**2 // max(self.nodes.rows, 1))
+            return attach(rows.repartition(tasks, *rows.columns), onward, [node])
         chunks = F.ceil(F.col("out_degree") / min(_CHUNK_PAIRS, rows_per_key(self.spark)))
         chunked = self.with_node(onward.frame, node, _chunks=chunks).select(
             node, neighbor, weight, F.pmod(F.xxhash64(neighbor), "_chunks").alias("_chunk")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meander.functions.randomness import seeded
 from meander.operators.graph import Graph
 from meander.operators.ordering import number_rows
-from meander.operators.propagation import Relay
+from meander.operators.propagation import own_arcs, relay
 from meander.operators.skew import attach
 from meander.params import require_positive
 from meander.sources.scratch import Stored, store
@@ -21,20 +21,16 @@ def communities(graph: Graph, seed: int) -> DataFrame:
     A node's vote counts in inverse proportion to its degree, so that a hub doesn't pull the whole
     graph into one community. Votes are integers, which makes ties independent of the row order.
     """
-    arcs = graph.probabilities().select(
-        F.col("src").alias("sender"),
-        F.col("dst").alias("receiver"),
-        F.ceil(F.col("probability") * _VOTE_UNITS).alias("factor"),
-    )
-
-    def elect(messages: DataFrame, step: int) -> DataFrame:
-        votes = F.sum(F.coalesce("factor", F.lit(1))).alias("votes")
-        tally = messages.groupBy("node_id", "community").agg(votes)
-        winner = F.max_by("community", F.struct("votes", seeded(seed, "community")))
+    weight = F.ceil(F.col("probability") * _VOTE_UNITS)
+    arcs = own_arcs(graph, 1).union(graph.probabilities().select("src", "dst", weight))
+    winner = F.max_by("community", F.struct("votes", seeded(seed, "community")))
+
+    def elect(messages: DataFrame) -> DataFrame:
+        tally = messages.groupBy("node_id", "community").agg(F.sum("factor").alias("votes"))
         return tally.groupBy("node_id").agg(winner.alias("community"))
 
     alone = graph.nodes.frame.select("node_id", F.col("node_id").alias("community"))
-    return Relay(graph, arcs).run(alone, _VOTES, elect)
+    return relay(graph, arcs, alone, _VOTES, elect)
 
 
 def balanced_partitions(graph: Graph, partitions: int, seed: int = 42) -> Stored:
@@ -43,7 +39,8 @@ def balanced_partitions(graph: Graph, partitions: int, seed: int = 42) -> Stored
     Nodes are lined up community by community and the line is cut into equal lengths.
     """
     require_positive(partitions=partitions)
-    line = number_rows(communities(graph, seed), ["community", "node_id"], graph.nodes.rows)
+    members = store(communities(graph, seed))
+    line = number_rows(members.frame, ["community", "node_id"], members.rows)
     partition_no = F.expr(f"position * {partitions} DIV total").cast("int")
     return store(line.select("node_id", partition_no.alias("partition_no")))
 

@@ -26,11 +26,9 @@ class Salting:
     hot: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: list[str], largest_group: int | None = None) -> "Salting":
-        """Find the hot keys from a sample, unless a known ``largest_group`` rules them out."""
+    def of(cls, rows: DataFrame, keys: list[str]) -> "Salting":
+        """Find the hot keys from a sample. It decides only the salts, never the result."""
         limit = rows_per_key(rows.sparkSession)
-        if largest_group is not None and largest_group <= limit:
-            return cls(keys, None)
         fraction = min(1.0, _HITS_OF_A_HOT_KEY / limit)
         counts = rows.select(keys).sample(fraction, seed=0).groupBy(keys).count()
         needed = F.ceil(F.col("count") / (fraction * limit))

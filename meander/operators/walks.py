@@ -33,12 +33,9 @@ def first_steps(sampler: MoveSampler, params: WalkParams) -> DataFrame:
 def random_walks(sampler: MoveSampler, params: WalkParams) -> Stored:
     """(start_node, walk_no, path) from every node with an outgoing pair."""
     first = sampler.weighted_move(params.keep_stuck)
-    later, leg = first, _WEIGHTED_MOVES_PER_LEG
-    if params.biased:
-        later = sampler.biased_move(params.p, params.q, params.keep_stuck)
-        leg = _BIASED_MOVES_PER_LEG
+    later = sampler.biased_move(params.p, params.q, params.keep_stuck) if params.biased else first
     moves = [first] + [later] * params.walk_length
-    arrived = _travel(sampler, _start_walkers(sampler, params), moves, leg)
+    arrived = _travel(sampler, _start_walkers(sampler, params), moves, params)
     return store(arrived.select(*WALK, "path"))
 
 
@@ -108,7 +105,7 @@ def refresh_walks(
     moves = [sampler.weighted_move(keep_idle=True)] * params.moves
     unaltered = F.xxhash64("path") == F.col("old_path_hash")
     changed_in = F.when(unaltered, F.col("changed_in")).otherwise(batch_no).alias("changed_in")
-    redrawn = _travel(sampler, walkers, moves).select(*WALK, "path", changed_in)
+    redrawn = _travel(sampler, walkers, moves, params).select(*WALK, "path", changed_in)
     return marked.where(~touched).drop("kept_nodes").unionByName(redrawn)
 
 
@@ -120,9 +117,10 @@ def stopping_shares(
     Each ``source_node`` sends out ``walks`` walks. Their lengths are the quantiles of the geometric
     distribution, which is more precise than drawing them. Finished walks leave after each leg.
     """
-    placed = sampler.graph.with_node(sources, "source_node", slots=node_slots())
-    bundles = placed.select("*", _numbers(math.ceil(walks / _WALKS_PER_BUNDLE), "bundle"))
-    bundles = bundles.repartition(task_count(sources.sparkSession), "source_node", "bundle")
+    placed = store(sampler.graph.with_node(sources, "source_node", slots=node_slots()))
+    tasks = task_count(sources.sparkSession, placed.rows * walks)
+    bundles = placed.frame.select("*", _numbers(math.ceil(walks / _WALKS_PER_BUNDLE), "bundle"))
+    bundles = bundles.repartition(tasks, "source_node", "bundle")
     walk_no = F.col("bundle") * _WALKS_PER_BUNDLE + F.col("member")
     length = F.floor(F.log((walk_no + 0.5) / walks) / math.log1p(-stop))
     walkers = (
@@ -187,17 +185,16 @@ def _apply(moves: Sequence[Move], walkers: DataFrame) -> DataFrame:
 
 
 def _travel(
-    sampler: MoveSampler,
-    walkers: DataFrame,
-    moves: Sequence[Move],
-    leg: int = _WEIGHTED_MOVES_PER_LEG,
+    sampler: MoveSampler, walkers: DataFrame, moves: Sequence[Move], params: WalkParams
 ) -> DataFrame:
     """The walkers after all the moves. They are stored between legs, but not after the last."""
+    leg = _BIASED_MOVES_PER_LEG if params.biased else _WEIGHTED_MOVES_PER_LEG
+    tasks = task_count(walkers.sparkSession, sampler.graph.nodes.rows * params.num_walks)
     for begin in range(0, len(moves), leg):
         if begin:
             walkers = store(walkers).frame
         if sampler.table.is_small:
             # Broadcast joins keep this partitioning, so the whole leg runs without another shuffle.
-            walkers = walkers.repartition(task_count(walkers.sparkSession), "walk_seed")
+            walkers = walkers.repartition(tasks, "walk_seed")
         walkers = _apply(moves[begin : begin + leg], walkers)
     return walkers

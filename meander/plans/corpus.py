@@ -9,6 +9,7 @@ from meander.operators.ordering import top_per_group
 from meander.operators.skew import with_group_totals
 from meander.params import TrainParams, WalkParams
 from meander.plans.inputs import GRAPH_SQL, WALKS_SQL, logged_edges, stored_walks
+from meander.session import full_width
 from meander.sources.scratch import new_folder, store
 from meander.sources.tables import read_table
 from meander.sources.text_files import accepted, parse_walk_lines, quarantine_lines
@@ -70,7 +71,9 @@ def walk_cooccurrence(
     Returns (node_id, rank_no, other_node, meetings) for the first ``limit``; ties go to the smaller
     id.
     """
-    counts = meetings(stored_walks(spark, data_dir), window)
+    # Each id gives up to ``window`` rows, so the input's own splits would be too few.
+    walks = stored_walks(spark, data_dir).repartition(full_width(spark), "line_no")
+    counts = meetings(walks, window)
     best = top_per_group(counts, ["node_id"], [F.desc("meetings"), "other_node"], limit)
     return best.select("node_id", "rank_no", "other_node", "meetings")
 

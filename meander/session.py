@@ -1,5 +1,6 @@
 """The Spark session, the size limits read from it, and running jobs side by side."""
 
+import math
 import re
 import sys
 from collections.abc import Callable, Iterable
@@ -36,6 +37,9 @@ _ONE_MACHINE = {
     ),
 }
 
+_MIN_TASK_ROWS = 10_000
+_MAX_TASK_ROWS = 1_000_000
+
 T = TypeVar("T")
 
 
@@ -91,11 +95,18 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a step that does much work per byte, which adaptive execution would merge."""
+def full_width(spark: SparkSession) -> int:
+    """As many tasks as a shuffle has before adaptive execution merges them, and no idle core."""
     return max(cores(spark), shuffle_partitions(spark))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks for a step that grows to about so many rows; Spark would size them by its input."""
+    rows = max(rows, 1)
+    busy = min(cores(spark), math.ceil(rows / _MIN_TASK_ROWS))
+    return busy * math.ceil(rows / _MAX_TASK_ROWS / busy)
+
+
 def share_compiled_steps(spark: SparkSession) -> None:
     """Let the equal stages of a loop share one generated class, unless the session says otherwise.
 

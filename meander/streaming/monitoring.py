@@ -1,6 +1,6 @@
 """Watching the edge stream itself: its pace, its size and its hubs.
 
-The two sketches are Spark streaming aggregations: their state is a few rows of bounded size in
+The two sketches are Spark streaming aggregations: their state is one row of bounded size in
 the stream's checkpoint, and every task shrinks its input to one sketch before anything is shuffled.
 """
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meander.functions.numbers import is_weight
-from meander.operators.edges import has_ends, logged_weight, valid_edges
+from meander.operators.edges import PAIR, has_ends, logged_weight, valid_edges
 from meander.sources.batch_table import BatchTable
 from meander.sources.messages import decode_messages, valid_messages
 from meander.sources.tables import read_table
@@ -108,11 +108,10 @@ def approx_stream_size(spark: SparkSession, data_dir: str, run: Run | None = Non
 
 def running_hubs(edges: DataFrame) -> DataFrame:
     """(side, node_id, messages, total) for the nodes at about 0.1% or more of a stream's ends."""
-    top = F.expr(f"approx_top_k(node_id, {_MAX_HUBS}, {_COUNTERS})")
+    tops = [F.expr(f"approx_top_k({side}, {_MAX_HUBS}, {_COUNTERS}) AS {side}") for side in PAIR]
     return (
-        edges.selectExpr("stack(2, 'src', src, 'dst', dst) AS (side, node_id)")
-        .groupBy("side")
-        .agg(top.alias("top"), F.count("*").alias("total"))
+        edges.agg(*tops, F.count("*").alias("total"))
+        .selectExpr("stack(2, 'src', src, 'dst', dst) AS (side, top)", "total")
         .selectExpr("side", "inline(top) AS (node_id, messages)", "total")
         .where(F.col("messages") >= _HUB_SHARE * F.col("total"))
     )
