@@ -20,7 +20,7 @@ A walker is a row with these columns, and any others, which are carried along:
 """
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from meander.functions.randomness import uniform
 from meander.operators.graph import Graph
 from meander.operators.ordering import running_totals
 from meander.operators.skew import attach
-from meander.session import share_compiled_steps
+from meander.session import concurrently, share_compiled_steps
 from meander.sources.scratch import Stored, store
 
 Move = Callable[[DataFrame], DataFrame]
@@ -65,12 +65,14 @@ class MoveSampler:
         self._with_returns = with_returns
         # The walker's columns that a move takes from the chosen pair.
         landing = ["cur", "slots"]
-        intervals = _intervals(graph)
         if with_returns:
             landing += ["back_low", "back_high"]
-            self._intervals = store(intervals)
-            intervals = _with_reverse_interval(self._intervals)
-        self.table = store(_blocks(intervals, landing))
+            self._intervals = store(_intervals(graph))
+            blocks = _blocks(_with_reverse_interval(self._intervals), landing)
+            writes = [partial(store, blocks), partial(store, _neighbor_lists(self._intervals))]
+            self.table, self._neighbors = concurrently(graph.spark, writes)
+        else:
+            self.table = store(_blocks(_intervals(graph), landing))
         self._chosen = {name: f"get(each_{name}, choice)" for name in landing}
 
     def resume(self, walkers: DataFrame) -> DataFrame:
@@ -106,15 +108,16 @@ class MoveSampler:
         self._require_returns()
         ticket, trials = _trials(p, q)
         draw = self._draw(ticket, keep_idle)
+        proposal = [f"{value} AS to_{name}" for name, value in self._chosen.items()]
+        landing = {name: f"to_{name}" for name in self._chosen}
 
         def move(walkers: DataFrame) -> DataFrame:
-            tried = draw(walkers.withColumn("trial", trials))
-            if q == 1:
-                # Near and outward moves weigh alike, so the only trial is the sure one.
-                return _land(tried, walkers.columns, self._chosen, keep_idle)
-            taken = self._first_success(tried, walkers.columns, near_succeeds=q > 1)
-            landing = {name: f"to_{name}" for name in self._chosen}
-            return _land(taken, walkers.columns, landing, keep_idle)
+            drawn = draw(walkers.withColumn("trial", trials))
+            tried = drawn.selectExpr(*walkers.columns, "trial", *proposal)
+            # With q = 1 near and outward moves weigh alike, and the only trial is the sure one.
+            if q != 1:
+                tried = self._first_success(tried, walkers.columns, near_succeeds=q > 1)
+            return _land(tried, walkers.columns, landing, keep_idle)
 
         return move
 
@@ -139,27 +142,18 @@ class MoveSampler:
 
         return draw
 
-    @cached_property
-    def _neighbors(self) -> Stored:
-        """Each node's out-neighbours, hashed into as many short lists as the node has slots."""
-        lists = self._intervals.frame.groupBy(
-            F.expr("from_node AS near_node"), F.expr("pmod(xxhash64(to_cur), from_slots) near_list")
-        )
-        return store(lists.agg(F.collect_list("to_cur").alias("near")))
-
     def _first_success(self, tried: DataFrame, walker: list[str], near_succeeds: bool) -> DataFrame:
-        """Reduce the trials of each walker to the one that it takes, as ``to_...`` columns."""
-        proposed, sure = self._chosen["cur"], F.col("trial") == 0
-        its_list = F.expr(f"pmod(xxhash64({proposed}), prev_slots)")
-        wanted = F.when(sure, _nowhere()).otherwise(its_list)
+        """Reduce the trials of each walker to the one that it takes."""
+        sure = F.col("trial") == 0
+        wanted = F.when(sure, _nowhere()).otherwise(F.expr("pmod(xxhash64(to_cur), prev_slots)"))
         could_list = F.expr("prev = near_node") & (wanted == F.col("near_list"))
-        near = F.expr(f"array_contains(near, {proposed}) IS TRUE")
-        earliest = (f"max_by({value}, trial) AS to_{name}" for name, value in self._chosen.items())
+        near = F.expr("array_contains(near, to_cur) IS TRUE")
+        earliest = [F.expr(f"max_by(to_{name}, trial) AS to_{name}") for name in self._chosen]
         return (
             tried.join(self._neighbors.for_join(), could_list, "left")
             .where(sure | (near if near_succeeds else ~near))
             .groupBy(walker)
-            .agg(*map(F.expr, earliest))
+            .agg(*earliest)
         )
 
 
@@ -243,6 +237,14 @@ def _with_reverse_interval(intervals: Stored) -> DataFrame:
     return both.fillna(0.0, ["to_back_low", "to_back_high"])
 
 
+def _neighbor_lists(intervals: Stored) -> DataFrame:
+    """Each node's out-neighbours, hashed into as many short lists as the node has slots."""
+    lists = intervals.frame.groupBy(
+        F.expr("from_node AS near_node"), F.expr("pmod(xxhash64(to_cur), from_slots) AS near_list")
+    )
+    return lists.agg(F.collect_list("to_cur").alias("near"))
+
+
 def _blocks(intervals: DataFrame, landing: list[str]) -> DataFrame:
     """A row per block and slot, with the ``highs`` and landings of the intervals in both."""
     slots = "sequence(floor(low * from_slots), least(floor(high * from_slots), from_slots - 1))"

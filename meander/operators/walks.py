@@ -18,9 +18,8 @@ from meander.sources.scratch import Stored, store
 WALK = ["start_node", "walk_no"]
 
 # Walkers are stored after this many moves, which bounds both the plan and the work to redo when an
-# executor is lost. A biased move has three times the steps of a weighted one.
-_WEIGHTED_MOVES_PER_LEG = 11
-_BIASED_MOVES_PER_LEG = 6
+# executor is lost.
+_MOVES_PER_LEG = 11
 _WALKS_PER_BUNDLE = 500
 
 
@@ -136,7 +135,7 @@ def stopping_shares(
     )
 
     under_way = can_move()
-    leg = [sampler.weighted_move(keep_idle=True)] * _WEIGHTED_MOVES_PER_LEG
+    leg = [sampler.weighted_move(keep_idle=True)] * _MOVES_PER_LEG
     finished = []
     while True:
         reached = store(_apply(leg, walkers), under_way=F.count_if(under_way))
@@ -188,13 +187,12 @@ def _travel(
     sampler: MoveSampler, walkers: DataFrame, moves: Sequence[Move], params: WalkParams
 ) -> DataFrame:
     """The walkers after all the moves. They are stored between legs, but not after the last."""
-    leg = _BIASED_MOVES_PER_LEG if params.biased else _WEIGHTED_MOVES_PER_LEG
     tasks = task_count(walkers.sparkSession, sampler.graph.nodes.rows * params.num_walks)
-    for begin in range(0, len(moves), leg):
+    for begin in range(0, len(moves), _MOVES_PER_LEG):
         if begin:
             walkers = store(walkers).frame
         if sampler.table.is_small:
             # Broadcast joins keep this partitioning, so the whole leg runs without another shuffle.
             walkers = walkers.repartition(tasks, "walk_seed")
-        walkers = _apply(moves[begin : begin + leg], walkers)
+        walkers = _apply(moves[begin : begin + _MOVES_PER_LEG], walkers)
     return walkers

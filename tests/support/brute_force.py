@@ -71,7 +71,7 @@ def expected_counts(graph: Neighbors, params: WalkParams) -> tuple[dict, dict]:
 
     moves, kinds = {}, {}
     for position in range(params.moves):
-        counts = reached[position] * kept[position]
+        counts = (reached[position] * kept[position]).tolist()
         moves.update(((position, *pair), n) for pair, n in zip(pairs, counts, strict=True))
         if position:
             flow = reached[position - 1][came] * chance * kept[position][goes]

@@ -10,6 +10,7 @@ from meander.operators.sampling import MoveSampler
 from meander.operators.transitions import second_order
 from meander.operators.walks import draw_walks, random_walks
 from meander.params import WalkParams
+from meander.sources.scratch import scratch_scope
 from meander.streaming.state import LiveWalks
 from tests.support.brute_force import build_graph
 from tests.support.compare import assert_drawn_fairly, assert_same_rows, rows_of
@@ -51,6 +52,13 @@ def test_walks_depend_on_the_seed_but_not_on_row_order_or_plan(large_spark, samp
     assert rows_of(random_walks(sampler, reseeded).frame) != drawn
 
 
+def test_a_sampler_outlives_the_scope_of_its_first_use(spark):
+    shared = MoveSampler(graph_of(spark, [(1, 2), (2, 1)]), with_returns=True)
+    for _ in range(2):
+        with scratch_scope(spark):
+            assert random_walks(shared, WalkParams(num_walks=1, walk_length=1, q=2)).rows == 2
+
+
 def test_a_walk_may_end_on_a_dead_end_but_not_pass_one(spark):
     walks = draw_walks(graph_of(spark, [(1, 2), (2, 3)]), WalkParams(num_walks=2, walk_length=1))
     assert rows_of(walks.frame) == [(1, 0, [1, 2, 3]), (1, 1, [1, 2, 3])]
