@@ -109,9 +109,10 @@ def _is_table_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__module__ == inputs.__name__:
         return False
     signature = inspect.signature(member)
+    required = [name for name, it in signature.parameters.items() if it.default is it.empty]
     return (
         not member.__name__.startswith("_")
-        and list(signature.parameters)[:2] == ["spark", "data_dir"]
+        and required == ["spark", "data_dir"]
         and signature.return_annotation is DataFrame
     )
 
