@@ -24,6 +24,8 @@ JOBS_AT_ONCE = 5
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        # A failed task gets a second attempt, as on a cluster.
+        "spark.master": "local[8, 2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.default.parallelism": 4,
         "spark.sql.shuffle.partitions": 4,
