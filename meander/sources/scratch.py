@@ -6,7 +6,7 @@ so that later steps can decide by its real size whether to broadcast it.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -14,7 +14,14 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, NumericType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    DataType,
+    NumericType,
+    StringType,
+)
 
 from meander.session import broadcast_bytes, is_local, shuffle_partitions
 from meander.sources.folders import locate
@@ -28,7 +35,8 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+# The folders that each open scope must remove, innermost last.
+_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scopes", default=())
 
 
 @dataclass(frozen=True)
@@ -39,6 +47,7 @@ class Stored:
     rows: int
     size: int
     metrics: dict[str, Any]
+    _folder: str | None = None
 
     @property
     def is_small(self) -> bool:
@@ -78,6 +87,18 @@ class Stored:
         """The same columns without rows, for a result that is known without running a job."""
         return Stored(self.frame.limit(0), 0, 0, {})
 
+    def release(self) -> None:
+        """Remove the files that ``store`` wrote, once nothing will read them again."""
+        if self._folder:
+            _remove(self.frame.sparkSession, self._folder)
+
+    def outliving_scope(self) -> "Stored":
+        """Keep this table when the ``scratch_scope`` that it was stored in ends."""
+        *outer, own = _scopes.get()
+        own.remove(self._folder)
+        _remove_later(self.frame.sparkSession, self._folder, outer)
+        return self
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -103,21 +124,17 @@ def store(frame: DataFrame, **metrics: Column) -> Stored:
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
-    scope = _made_in_scope.get()
-    if scope is not None:
-        scope.append(folder)
-
     observation = Observation()
     measures = {"rows": F.expr("count(*)"), "size": F.sum(_row_bytes(frame)), **metrics}
     named = [value.alias(name) for name, value in measures.items()]
-    frame.observe(observation, *named).write.options(**_WRITE_OPTIONS).parquet(folder)
-    if scope is None:
-        system, location = locate(spark, folder)
-        system.deleteOnExit(location)
+    try:
+        frame.observe(observation, *named).write.options(**_WRITE_OPTIONS).parquet(folder)
+    finally:
+        _remove_later(spark, folder, _scopes.get())
 
     seen = observation.get
     written = spark.read.schema(frame.schema).parquet(folder)
-    return Stored(written, seen.pop("rows"), seen.pop("size") or 0, seen)
+    return Stored(written, seen.pop("rows"), seen.pop("size") or 0, seen, folder)
 
 
 def measure(table: DataFrame) -> Stored:
@@ -138,24 +155,42 @@ def as_frame(table: Stored | DataFrame) -> DataFrame:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the tables that ``store`` made inside it."""
     made: list[str] = []
-    token = _made_in_scope.set(made)
+    token = _scopes.set((*_scopes.get(), made))
     try:
         yield
     finally:
-        _made_in_scope.reset(token)
+        _scopes.reset(token)
         for folder in made:
-            system, location = locate(spark, folder)
-            system.delete(location, True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, location = locate(spark, folder)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)
+
+
+def _remove_later(spark: SparkSession, folder: str, scopes: Sequence[list[str]]) -> None:
+    if scopes:
+        scopes[-1].append(folder)
+    else:
+        system, location = locate(spark, folder)
+        system.deleteOnExit(location)
 
 
 def _row_bytes(frame: DataFrame) -> Column:
-    terms = [f"{8 + 8 * len(frame.schema)}L"]
-    for field in frame.schema:
-        kind = field.dataType
-        if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-            terms.append(f"16 + 8L * coalesce(array_size(`{field.name}`), 0)")
-        elif isinstance(kind, StringType | BinaryType):
-            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif not isinstance(kind, NumericType | BooleanType):
-            raise TypeError(f"can't measure column {field.name} of type {kind.simpleString()}")
-    return F.expr(" + ".join(terms))
+    terms = (_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return F.expr(" + ".join(["8L", *terms]))
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, NumericType | BooleanType):
+        return "8L"
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType | StringType):
+        slots = f"24L + 8L * coalesce(array_size({value}), 0)"
+        if isinstance(kind.elementType, StringType):
+            return f"{slots} + octet_length(concat_ws('', {value}))"
+        return slots
+    raise TypeError(f"can't measure column {value} of type {kind.simpleString()}")

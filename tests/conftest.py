@@ -53,6 +53,14 @@ def any_spark(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    """The sample tables; the other scales lie beside them."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
@@ -62,7 +70,7 @@ def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 def network(request, spark, large_spark, odd_data, tmp_path_factory) -> Network:
     """The sample tables; odd rows, under the plans for large inputs; and tables without rows."""
     if request.param == "sample":
-        return Network("sample", spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+        return Network("sample", spark, request.getfixturevalue("sample_dir"))
     if request.param == "odd":
         return Network("odd", large_spark, odd_data)
     return Network("empty", spark, write_tables(tmp_path_factory.mktemp("empty")))
