@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from meander.functions.numbers import is_weight
 from meander.operators.ordering import top_per_group, trims_before_shuffle
 from meander.operators.skew import attach, large_groups
-from meander.params import GraphParams
 from meander.sources.scratch import Stored, as_frame, as_stored
 
 PAIR = ["src", "dst"]
@@ -93,11 +92,16 @@ def cap_entries(entries: Stored | DataFrame, cap: int) -> DataFrame:
     return attach(stored.frame, hubs, ["src"], "anti").unionByName(trimmed)
 
 
-def shaped_pairs(entries: Stored | DataFrame, params: GraphParams) -> DataFrame:
-    """The pairs that directed entries give under a run's direction and degree cap."""
-    if not params.directed:
-        entries = both_ways(distinct_entries(smaller_end_first(as_frame(entries))))
-    return collapse(cap_entries(entries, params.degree_cap))
+def entries_beyond(entries: Stored, cap: int) -> int:
+    """How many entries ``cap_entries`` drops."""
+    if entries.rows <= cap:
+        return 0
+    counts = entries.frame.groupBy("src").count().where(F.col("count") > cap)
+    return counts.agg(F.sum(F.col("count") - cap)).first()[0] or 0
+
+
+def undirected_entries(entries: DataFrame) -> DataFrame:
+    return both_ways(distinct_entries(smaller_end_first(entries)))
 
 
 def endpoints(rows: DataFrame) -> DataFrame:

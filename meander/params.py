@@ -18,13 +18,15 @@ class GraphParams:
     Attributes:
         directed: If false, every edge is taken both ways.
         degree_cap: How many distinct (neighbour, weight) entries a node keeps, heaviest first.
+            Without one it keeps all.
     """
 
     directed: bool = True
-    degree_cap: int = 1_000_000
+    degree_cap: int | None = None
 
     def __post_init__(self) -> None:
-        require_positive(degree_cap=self.degree_cap)
+        if self.degree_cap is not None:
+            require_positive(degree_cap=self.degree_cap)
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,7 @@ class TrainParams:
         learning_rate: The starting rate; it falls linearly to zero.
         negatives: Weight of the noise nodes per observed pair.
         shards: Pieces that the corpus is trained in; by default chosen from its size.
+        max_teams: With more shards than this, teams of them pool their changes before the merge.
         seed: Seed of the starting vectors and the noise.
     """
 
@@ -83,6 +86,7 @@ class TrainParams:
     learning_rate: float = 0.02
     negatives: int = 5
     shards: int | None = None
+    max_teams: int = 100_000
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -92,6 +96,7 @@ class TrainParams:
             passes=self.passes,
             learning_rate=self.learning_rate,
             negatives=self.negatives,
+            max_teams=self.max_teams,
         )
         if self.shards is not None:
             require_positive(shards=self.shards)
@@ -106,6 +111,9 @@ class EmbeddingParams:
     training: TrainParams = field(default_factory=TrainParams)
 
 
+# The most entries of a node in an adjacency list, and in the graph of the live embedding stream.
+STANDARD_CAP = 1_000_000
+
 # Walks that tend to stay near their start, which brings out communities.
 LOCAL_WALKS = WalkParams(p=0.5, q=2.0)
 

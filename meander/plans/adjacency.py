@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from meander.operators.adjacency import merge_lists, to_edges, to_lists
 from meander.operators.edges import distinct_entries
 from meander.operators.skew import with_group_totals
-from meander.params import GraphParams
+from meander.params import STANDARD_CAP
 from meander.plans.inputs import GRAPH_SQL, logged_edges
 from meander.sources.batch_table import BatchTable
 from meander.sources.scratch import new_folder, scratch_scope, store
 from meander.sources.tables import SCHEMAS, read_table, write_table
 
-_CAP = GraphParams.degree_cap
-
-_CAPPED_SQL = f"QUALIFY row_number() OVER (PARTITION BY src ORDER BY weight DESC, dst) <= {_CAP}"
+_CAPPED_SQL = (
+    f"QUALIFY row_number() OVER (PARTITION BY src ORDER BY weight DESC, dst) <= {STANDARD_CAP}"
+)
 _NEIGHBORS_SQL = "list({'id': dst, 'w': weight} ORDER BY dst, weight)"
 _SAVED_ENTRIES_SQL = """
 saved AS (
@@ -27,7 +27,7 @@ saved AS (
 class AdjacencyTable:
     """Adjacency lists on disk. Each change is a new version, so a failed one does no harm."""
 
-    def __init__(self, spark: SparkSession, folder: str, cap: int = _CAP) -> None:
+    def __init__(self, spark: SparkSession, folder: str, cap: int = STANDARD_CAP) -> None:
         schema = f"{SCHEMAS['saved_adjacency']}, outcome string, added bigint"
         self._versions = BatchTable(spark, folder, schema)
         self._cap = cap
@@ -46,7 +46,7 @@ class AdjacencyTable:
 
 
 def adjacency_lists(
-    spark: SparkSession, data_dir: str, output: str | None = None, cap: int = _CAP
+    spark: SparkSession, data_dir: str, output: str | None = None, cap: int = STANDARD_CAP
 ) -> DataFrame:
     """Write the graph as one row per source node, the form in which it is kept between runs.
 
