@@ -1,5 +1,7 @@
 """Balanced graph partitions that keep most links inside."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,13 @@ from meander.operators.skew import attach
 from meander.params import require_positive
 from meander.sources.scratch import Stored, store
 
-_VOTES = 8
+logger = logging.getLogger(__name__)
+
 _VOTE_UNITS = 1 << 30
 
 
-def communities(graph: Graph, seed: int) -> DataFrame:
-    """(node_id, community) of an undirected graph, by label propagation.
+def communities(graph: Graph, seed: int, votes: int) -> DataFrame:
+    """(node_id, community, stayed) of an undirected graph, after so many label propagations.
 
     A node's vote counts in inverse proportion to its degree, so that a hub doesn't pull the whole
     graph into one community. Votes are integers, which makes ties independent of the row order.
@@ -24,22 +27,27 @@ def communities(graph: Graph, seed: int) -> DataFrame:
     weight = F.ceil(F.col("probability") * _VOTE_UNITS)
     arcs = own_arcs(graph, 1).union(graph.probabilities().select("src", "dst", weight))
     winner = F.max_by("community", F.struct("votes", seeded(seed, "community")))
+    counted = [F.expr("sum(factor) AS votes"), F.expr("some(sender = node_id) AS is_own")]
+    stayed = winner == F.expr("max(if(is_own, community, NULL))")
 
     def elect(messages: DataFrame) -> DataFrame:
-        tally = messages.groupBy("node_id", "community").agg(F.sum("factor").alias("votes"))
-        return tally.groupBy("node_id").agg(winner.alias("community"))
+        tally = messages.groupBy("node_id", "community").agg(*counted)
+        return tally.groupBy("node_id").agg(winner.alias("community"), stayed.alias("stayed"))
 
     alone = graph.nodes.frame.select("node_id", F.col("node_id").alias("community"))
-    return relay(graph, arcs, alone, _VOTES, elect)
+    return relay(graph, arcs, alone, votes, elect)
 
 
-def balanced_partitions(graph: Graph, partitions: int, seed: int = 42) -> Stored:
+def balanced_partitions(graph: Graph, partitions: int, seed: int = 42, votes: int = 8) -> Stored:
     """(node_id, partition_no) of an undirected graph; sizes differ by at most one node.
 
-    Nodes are lined up community by community and the line is cut into equal lengths.
+    Nodes are lined up community by community and the line is cut into equal lengths. How many nodes
+    the last of the ``votes`` still moved is logged.
     """
-    require_positive(partitions=partitions)
-    members = store(communities(graph, seed))
+    require_positive(partitions=partitions, votes=votes)
+    members = store(communities(graph, seed, votes), moved=F.count_if(~F.col("stayed")))
+    if moved := members.metrics["moved"]:
+        logger.warning("%d of %d nodes changed community in vote %d", moved, members.rows, votes)
     line = number_rows(members.frame, ["community", "node_id"], members.rows)
     partition_no = F.expr(f"position * {partitions} DIV total").cast("int")
     return store(line.select("node_id", partition_no.alias("partition_no")))
