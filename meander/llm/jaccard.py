@@ -102,7 +102,7 @@ def _classes(docs: DataFrame, params: JoinParams, tile: TileSize) -> Stored:
             "copies - 1 + coalesce(links, 0) AS n_links",
             "if(copies > 1, 1D, best) AS best_similarity",
         )
-        classed = store(classed.where("n_links > 0")).frame
+        classed = store(classed.where("n_links > 0"))
         sized = with_group_totals(classed, ["class_id"], class_size=F.sum("copies"))
         result = attach(members, sized, ["digest"], "left").selectExpr(
             "doc_id",
@@ -151,7 +151,7 @@ def _tile_pairs(texts: DataFrame, params: JoinParams, tile: TileSize) -> DataFra
 
     homes = collisions.groupBy("text_id").agg(F.min("first").alias("home"))
     load = F.greatest("n_shingles", F.lit(tile.shingles // tile.texts))
-    housed = store(homes.join(texts, "text_id")).frame
+    housed = store(homes.join(texts, "text_id"))
     housed = with_group_totals(housed, ["home"], tiles=F.ceil(F.sum(load) / tile.shingles))
     own_tile = F.xxhash64("home", F.pmod(F.xxhash64("digest"), "tiles"))
     placed = store(housed.withColumn("tile", own_tile).drop("home", "tiles", "n_shingles")).frame
