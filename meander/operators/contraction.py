@@ -24,18 +24,17 @@ def components(edges: DataFrame) -> DataFrame:
         choices = store(_leaders(links.frame, len(levels)))
         leaders = _follow(choices, choices)
         levels.append(leaders)
-        merged = links.frame
+        merged = links
         for end in PAIR:
             merged = _relabel(merged, end, leaders)
         ends = merged.selectExpr("src_leader AS src", "dst_leader AS dst").where("src <> dst")
-        links = store(smaller_end_first(ends).distinct())
+        links = links.replaced_by(smaller_end_first(ends).distinct())
 
     labels = levels.pop()
     for level in reversed(levels):
         labels = _follow(level, labels)
     totals = {"component": F.min("node_id"), "component_size": F.count("*")}
-    members = store(labels.frame).frame
-    return with_group_totals(members, ["leader"], **totals).select("node_id", *totals)
+    return with_group_totals(store(labels.frame), ["leader"], **totals).select("node_id", *totals)
 
 
 def _leaders(links: DataFrame, level: int) -> DataFrame:
@@ -47,11 +46,13 @@ def _leaders(links: DataFrame, level: int) -> DataFrame:
 
 def _follow(members: Stored, leaders: Stored) -> Stored:
     """Replace each member's leader by that node's own leader."""
-    followed = _relabel(members.frame, "leader", leaders)
-    return members.derived(followed.selectExpr("node_id", "leader_leader AS leader"))
+    followed = _relabel(members, "leader", leaders)
+    followed = members.derived(followed.selectExpr("node_id", "leader_leader AS leader"))
+    # The result is read several times, which is cheaper than storing it only while it is small.
+    return followed if followed.is_small else members.replaced_by(followed.frame)
 
 
-def _relabel(rows: DataFrame, name: str, leaders: Stored) -> DataFrame:
+def _relabel(rows: Stored | DataFrame, name: str, leaders: Stored) -> DataFrame:
     """Add ``<name>_leader``; a node that has no leader is its own."""
     leader = f"{name}_leader"
     table = leaders.select(F.col("node_id").alias(name), F.col("leader").alias(leader))
@@ -66,16 +67,20 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     infinite; routes into it then end too. Routes also skip over nodes with a single open route, so
     a chain halves in every iteration. When no finite node settles, all the rest reach a cycle.
     """
-    routes = _first_routes(edges)
+    routes = store(_longest_routes(_first_routes(edges)))
     finite = (F.col("open") == 0) & (F.col("longest") < math.inf)
     found = 0
     while True:
-        routes = store(routes.groupBy(PAIR).agg(F.max("moves").alias("moves"))).frame
-        nodes = store(_route_summary(routes), finite=F.count_if(finite))
+        nodes = store(_route_summary(routes.frame), finite=F.count_if(finite))
         if nodes.metrics["finite"] == found:
             return nodes.frame.where(finite).selectExpr("src AS node_id", "int(longest) max_moves")
         found = nodes.metrics["finite"]
-        routes = _extend_routes(routes, nodes)
+        routes = routes.replaced_by(_longest_routes(_extend_routes(routes, nodes)))
+        nodes.release()
+
+
+def _longest_routes(routes: DataFrame) -> DataFrame:
+    return routes.groupBy(PAIR).agg(F.max("moves").alias("moves"))
 
 
 def _route(src: str, dst: Column | None, moves: Column) -> Column:
@@ -108,9 +113,9 @@ def _route_summary(routes: DataFrame) -> DataFrame:
     )
 
 
-def _extend_routes(routes: DataFrame, nodes: Stored) -> DataFrame:
+def _extend_routes(stored: Stored, nodes: Stored) -> DataFrame:
     settled = (F.col("open") == 0) | (F.col("longest") == math.inf)
-    routes = attach(routes, nodes.where(~settled).select("src"), ["src"], "semi")
+    routes = attach(stored, nodes.where(~settled).select("src"), ["src"], "semi")
     ahead = nodes.select(F.col("src").alias("dst"), "longest", "open", "onward", "onward_moves")
 
     moves = F.col("moves")

@@ -88,8 +88,8 @@ def cap_entries(entries: Stored | DataFrame, cap: int) -> DataFrame:
     hubs = large_groups(stored, ["src"], cap)
     if not hubs.rows:
         return stored.frame
-    trimmed = heaviest_entries(attach(stored.frame, hubs, ["src"], "semi"), cap).drop("rank_no")
-    return attach(stored.frame, hubs, ["src"], "anti").unionByName(trimmed)
+    trimmed = heaviest_entries(attach(stored, hubs, ["src"], "semi"), cap).drop("rank_no")
+    return attach(stored, hubs, ["src"], "anti").unionByName(trimmed)
 
 
 def entries_beyond(entries: Stored, cap: int) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meander.operators.edges import ENTRY, degrees
-from meander.operators.skew import attach
+from meander.operators.skew import Salting, attach, hot_keys
 from meander.session import rows_per_key, task_count
 from meander.sources.scratch import Stored, store
 
@@ -27,7 +27,8 @@ class Graph:
     @cached_property
     def nodes(self) -> Stored:
         """(node_id, out_degree, in_degree, out_weight)."""
-        return store(degrees(self.pairs.frame), hubs=F.count_if(self._is_hub))
+        counts = {"hubs": F.count_if(self._is_hub), "most_pairs": F.max(_pairs_at_node())}
+        return store(degrees(self.pairs.frame), **counts)
 
     @cached_property
     def hubs(self) -> Stored:
@@ -35,14 +36,31 @@ class Graph:
         hubs = self.nodes.where(self._is_hub).renamed(src="node_id")
         return store(hubs.frame) if self.nodes.metrics["hubs"] else hubs.emptied()
 
+    @cached_property
+    def _hot_nodes(self) -> DataFrame | None:
+        if (self.nodes.metrics["most_pairs"] or 0) <= rows_per_key(self.spark):
+            return None
+        return hot_keys(self.nodes.frame, F.col("node_id"), _pairs_at_node())
+
+    def attach(
+        self, rows: DataFrame, table: Stored, nodes: list[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join on columns of nodes, salted by their degrees, so that the rows needn't be sampled.
+
+        That fits pairs joined on one end, and two-step paths joined on both: two nodes have no more
+        paths between them than either has pairs.
+        """
+        salting = None if table.is_small else Salting(nodes, self._hot_nodes, by_part=True)
+        return attach(rows, table, nodes, how, salting)
+
     def with_node(self, rows: DataFrame, node: str, **values: Column) -> DataFrame:
         """Add expressions over the ``nodes`` row of the node in column ``node``."""
         named = [value.alias(name) for name, value in values.items()]
-        return attach(rows, self.nodes.select(F.col("node_id").alias(node), *named), [node])
+        return self.attach(rows, self.nodes.select(F.col("node_id").alias(node), *named), [node])
 
     def with_weight(self, rows: DataFrame, src: str, dst: str, name: str) -> DataFrame:
         """Add the weight of the pair in columns ``src`` and ``dst``, null if there is none."""
-        return attach(rows, self.pairs_as(src, dst, name), [src, dst], "left")
+        return self.attach(rows, self.pairs_as(src, dst, name), [src, dst], "left")
 
     def pairs_as(self, src: str, dst: str, weight: str) -> Stored:
         """The pairs under other column names."""
@@ -75,4 +93,8 @@ class Graph:
             .where(F.col("_chunks") > 0)
             .select(*rows.columns, every_chunk.alias("_chunk"))
         )
-        return attach(store(asking).frame, chunked, [node, "_chunk"]).drop("_chunk")
+        return attach(store(asking), chunked, [node, "_chunk"]).drop("_chunk")
+
+
+def _pairs_at_node() -> Column:
+    return F.col("out_degree") + F.col("in_degree")

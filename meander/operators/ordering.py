@@ -28,8 +28,9 @@ def running_totals(
         return _sliced_totals(rows, keys, order, values)
     if not hot.rows:
         return rows.withColumns(_window_totals(keys, order, values))
-    ordinary = attach(rows, hot, keys, "anti").withColumns(_window_totals(keys, order, values))
-    sliced = _sliced_totals(attach(rows, hot, keys, "semi"), keys, order, values)
+    stored = store(rows)
+    ordinary = attach(stored, hot, keys, "anti").withColumns(_window_totals(keys, order, values))
+    sliced = _sliced_totals(attach(stored, hot, keys, "semi"), keys, order, values)
     return ordinary.unionByName(sliced)
 
 

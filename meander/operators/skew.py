@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from meander.session import rows_per_key, shuffle_partitions
-from meander.sources.scratch import Stored, as_stored, store
+from meander.sources.scratch import Stored, as_frame, as_stored, store
 
 # A key outside the most frequent 100,000 holds under 0.001% of the rows and is joined unsalted.
 _MAX_HOT_KEYS = 100_000
@@ -20,22 +20,24 @@ class Salting:
 
     ``spread`` gives each row of the large side one salt, and ``replicate`` gives the other side's
     rows every salt of their key. Other keys have a single salt and aren't copied.
+
+    ``hot`` has ``_salts`` for whole keys or, ``by_part``, for values of any one key column. A key
+    then has the fewest salts of its parts, since it can't be more frequent than any of them.
     """
 
     keys: list[str]
     hot: DataFrame | None
+    by_part: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: list[str]) -> "Salting":
+    def of(cls, rows: Stored, keys: list[str]) -> "Salting":
         """Find the hot keys from a sample. It decides only the salts, never the result."""
-        limit = rows_per_key(rows.sparkSession)
+        limit = rows_per_key(rows.frame.sparkSession)
+        if rows.rows <= limit:
+            return cls(keys, None)
         fraction = min(1.0, _HITS_OF_A_HOT_KEY / limit)
-        counts = rows.select(keys).sample(fraction, seed=0).groupBy(keys).count()
-        needed = F.ceil(F.col("count") / (fraction * limit))
-        salts = F.least(needed, F.lit(4 * shuffle_partitions(rows.sparkSession)))
-        hottest = counts.where(needed > 1).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-        hot = store(hottest.select(*keys, salts.alias("_salts")))
-        return cls(keys, hot.frame if hot.rows else None)
+        counts = rows.frame.select(keys).sample(fraction, seed=0).groupBy(keys).count()
+        return cls(keys, hot_keys(counts, F.struct(*keys), F.col("count") / fraction))
 
     @property
     def join_keys(self) -> list[str]:
@@ -44,39 +46,57 @@ class Salting:
     def spread(self, rows: DataFrame) -> DataFrame:
         """Salt by a hash of the row's content, which a retried task computes alike."""
         plain = [field.name for field in rows.schema if not isinstance(field.dataType, ArrayType)]
-        return self._salted(rows, F.pmod(F.xxhash64(*plain), _salts()))
+        return self._salted(rows, F.pmod(F.xxhash64(*plain), "_salts"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
-        return self._salted(table, F.explode(F.sequence(F.lit(0), _salts() - 1)))
+        return self._salted(table, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
 
     def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
         if self.hot is None:
             return frame
         # Structs compare null fields as equal, so a hot null key is spread too.
-        hot = self.hot.select(F.struct(*self.keys).alias("_key"), "_salts")
-        marked = frame.join(F.broadcast(hot), F.struct(*self.keys) == F.col("_key"), "left")
+        parts = map(F.col, self.keys) if self.by_part else [F.struct(*self.keys)]
+        marked = frame.withColumn("_salts", F.lit(None))
+        for part in parts:
+            hot = F.broadcast(self.hot.toDF("_key", "_wanted"))
+            marked = marked.join(hot, part == F.col("_key"), "left").select(
+                *frame.columns, F.expr("least(_salts, coalesce(_wanted, 1)) AS _salts")
+            )
         return marked.select(*frame.columns, salt.alias("_salt"))
 
 
-def _salts() -> Column:
-    return F.coalesce("_salts", F.lit(1))
+def hot_keys(table: DataFrame, key: Column, rows: Column) -> DataFrame | None:
+    """(_key, _salts) for the keys with more rows than one task should take, if there are any."""
+    spark = table.sparkSession
+    needed = F.ceil(rows / rows_per_key(spark))
+    salts = F.least(needed, F.lit(4 * shuffle_partitions(spark)))
+    hottest = table.where(needed > 1).orderBy(rows.desc()).limit(_MAX_HOT_KEYS)
+    hot = store(hottest.select(key.alias("_key"), salts.alias("_salts")))
+    return hot.frame if hot.rows else None
 
 
 def attach(
-    rows: DataFrame, table: Stored | DataFrame, keys: list[str], how: str = "inner"
+    rows: Stored | DataFrame,
+    table: Stored | DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be skewed to a table that has few rows per key.
 
     The table is broadcast if its measured size allows, and otherwise joined with salted hot keys.
-    Rows must differ in some column that isn't an array; aggregate plain copies first.
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    Unless a ``salting`` names those, the rows are stored and sampled, so they are computed only
+    once. Rows must differ in some column that isn't an array; aggregate plain copies first. ``how``
+    is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     table = as_stored(table)
     if table.is_small:
-        return rows.join(table.for_join(), keys, how)
-    salting = Salting.of(rows, keys)
+        return as_frame(rows).join(table.for_join(), keys, how)
+    if salting is None:
+        rows = as_stored(rows)
+        salting = Salting.of(rows, keys)
     replicated = salting.replicate(table.frame).hint(table.shuffle_hint)
-    return salting.spread(rows).join(replicated, salting.join_keys, how).drop("_salt")
+    return salting.spread(as_frame(rows)).join(replicated, salting.join_keys, how).drop("_salt")
 
 
 def large_groups(table: Stored, keys: list[str], limit: int) -> Stored:
@@ -86,10 +106,7 @@ def large_groups(table: Stored, keys: list[str], limit: int) -> Stored:
     return store(table.frame.groupBy(keys).count().where(F.col("count") > limit).select(keys))
 
 
-def with_group_totals(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
-    """Add aggregates over each row's group, without gathering any group in one task.
-
-    The rows are read more than once, so they should be stored.
-    """
-    totals = rows.groupBy(keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return attach(rows, totals, keys)
+def with_group_totals(rows: Stored, keys: list[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's group, without gathering any group in one task."""
+    named = (value.alias(name) for name, value in aggregates.items())
+    return attach(rows, rows.frame.groupBy(keys).agg(*named), keys)

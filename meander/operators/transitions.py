@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meander.operators.edges import PAIR, smaller_end_first
 from meander.operators.graph import Graph
 from meander.operators.ordering import running_totals
-from meander.operators.skew import attach, large_groups, with_group_totals
+from meander.operators.skew import large_groups, with_group_totals
 from meander.session import rows_per_key
 from meander.sources.scratch import Stored, store
 
@@ -36,7 +36,7 @@ def shifts(entries: DataFrame, is_new: Column) -> DataFrame:
         F.sum(F.when(is_new, F.col("weight")).otherwise(0.0)).alias("gain"),
     )
     totals = {"all_old": F.sum("old"), "all_gain": F.sum("gain")}
-    pairs = with_group_totals(store(pairs).frame, ["src"], **totals).where("all_gain > 0")
+    pairs = with_group_totals(store(pairs), ["src"], **totals).where("all_gain > 0")
     lost = "(try_divide(old, all_old) * all_gain - gain) / (all_old + all_gain)"
     return pairs.groupBy(F.col("src").alias("node_id")).agg(
         F.sum("new_entries").alias("new_entries"),
@@ -133,7 +133,8 @@ def _shared_neighbors(graph: Graph, links: DataFrame) -> DataFrame:
         F.when(src_is_small, F.col("dst")).otherwise(F.col("src")).alias("large"),
     )
     candidates = graph.follow(ends, "small", "shared", "at_small")
-    shared = attach(candidates, graph.pairs_as("large", "shared", "at_large"), ["large", "shared"])
+    probed = ["large", "shared"]
+    shared = graph.attach(candidates, graph.pairs_as(*probed, "at_large"), probed)
 
     measures = []
     for end, other in (PAIR, PAIR[::-1]):

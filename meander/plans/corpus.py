@@ -50,9 +50,9 @@ def walk_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns (batch_no, node_id, visits, walks, starts, visit_share): its occurrences, the walks that
     hold it, those that begin with it, and its share of the batch's visits.
     """
-    counts = store(vocabulary(stored_walks(spark, data_dir), ["batch_no"])).frame
+    counts = store(vocabulary(stored_walks(spark, data_dir), ["batch_no"]))
     totals = with_group_totals(counts, ["batch_no"], total=F.sum("visits"))
-    return totals.select(*counts.columns, (F.col("visits") / F.col("total")).alias("visit_share"))
+    return totals.selectExpr(*counts.frame.columns, "visits / total AS visit_share")
 
 
 VOCABULARY_SQL = f"""
@@ -116,7 +116,7 @@ def walk_step_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     walked = moves(stored_walks(spark, data_dir)).groupBy(PAIR).agg(F.count("*").alias("moves"))
     pairs = weighted_pairs(logged_edges(spark, data_dir)).drop("entries")
-    both = store(walked.join(pairs, PAIR, "full")).frame
+    both = store(walked.join(pairs, PAIR, "full"))
     both = with_group_totals(both, ["src"], all_moves=F.sum("moves"), all_weight=F.sum("weight"))
     return both.where(F.col("moves").isNotNull()).select(
         *PAIR,

@@ -21,6 +21,7 @@ from pyspark.sql.types import (
     DataType,
     NumericType,
     StringType,
+    StructType,
 )
 
 from meander.session import broadcast_bytes, is_local, shuffle_partitions
@@ -92,6 +93,12 @@ class Stored:
         if self._folder:
             _remove(self.frame.sparkSession, self._folder)
 
+    def replaced_by(self, frame: DataFrame, **metrics: Column) -> "Stored":
+        """Store a loop's next table, which may read this one, and then release this one."""
+        following = store(frame, **metrics)
+        self.release()
+        return following
+
     def outliving_scope(self) -> "Stored":
         """Keep this table when the ``scratch_scope`` that it was stored in ends."""
         *outer, own = _scopes.get()
@@ -193,4 +200,6 @@ def _value_bytes(value: str, kind: DataType) -> str:
         if isinstance(kind.elementType, StringType):
             return f"{slots} + octet_length(concat_ws('', {value}))"
         return slots
+    if isinstance(kind, StructType):
+        return " + ".join(_value_bytes(f"{value}.`{part.name}`", part.dataType) for part in kind)
     raise TypeError(f"can't measure column {value} of type {kind.simpleString()}")
