@@ -43,6 +43,7 @@ _MAX_SLOTS = 1 << 24
 _UNITS = 2.0**52
 # What the random numbers of one move are for.
 _TICKET, _RETURN, _TRIALS = range(3)
+_SPENT_BY_DRAWING = ("prev", "prev_slots", "back_low", "back_high")
 
 
 def node_slots() -> Column:
@@ -96,28 +97,31 @@ class MoveSampler:
         draw = self._draw(_random(_TICKET), keep_idle)
         return lambda walkers: _land(draw(walkers), walkers.columns, self._chosen, keep_idle)
 
-    def biased_move(self, p: float, q: float, keep_idle: bool) -> Move:
+    def biased_move(self, p: float, q: float) -> Move:
         """One second-order move, drawn exactly and without a table of two-step paths.
 
-        This is rejection sampling with its retries laid side by side. A trial either returns, or
-        proposes another neighbour by weight and accepts it in proportion to its bias. Some trials
-        are *sure*: they succeed whatever is proposed. How many come before the first sure one is
-        geometric and needs no lookup, so a walker makes just those trials, at most max(q, 1/q) on
-        average, in one join, and takes the first that succeeds.
+        Walkers that can't move are dropped. This is rejection sampling with its retries laid side
+        by side. A trial either returns, or proposes another neighbour by weight and accepts it in
+        proportion to its bias. Some trials are *sure*: they succeed whatever is proposed. How many
+        come before the first sure one is geometric and needs no lookup, so a walker makes just
+        those trials, at most max(q, 1/q) on average, in one join, and takes the first that
+        succeeds. Every trial carries the walker's extra columns, so unless q is 1, leave its
+        ``path`` behind.
         """
         self._require_returns()
         ticket, trials = _trials(p, q)
-        draw = self._draw(ticket, keep_idle)
+        draw = self._draw(ticket, keep_idle=False)
         proposal = [f"{value} AS to_{name}" for name, value in self._chosen.items()]
         landing = {name: f"to_{name}" for name in self._chosen}
 
         def move(walkers: DataFrame) -> DataFrame:
             drawn = draw(walkers.withColumn("trial", trials))
-            tried = drawn.selectExpr(*walkers.columns, "trial", *proposal)
+            carried = [name for name in walkers.columns if name not in _SPENT_BY_DRAWING]
+            tried = drawn.selectExpr(*carried, "prev", "prev_slots", "trial", *proposal)
             # With q = 1 near and outward moves weigh alike, and the only trial is the sure one.
             if q != 1:
-                tried = self._first_success(tried, walkers.columns, near_succeeds=q > 1)
-            return _land(tried, walkers.columns, landing, keep_idle)
+                tried = self._first_success(tried, carried, near_succeeds=q > 1)
+            return _land(tried, walkers.columns, landing, keep_idle=False)
 
         return move
 

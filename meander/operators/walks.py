@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from meander.functions.randomness import seeded
 from meander.operators.graph import Graph
 from meander.operators.sampling import Move, MoveSampler, can_move, node_slots
-from meander.operators.skew import attach
 from meander.params import WalkParams
 from meander.session import task_count
-from meander.sources.scratch import Stored, store
+from meander.sources.scratch import Stored, scratch_scope, store
 
 WALK = ["start_node", "walk_no"]
 
@@ -31,11 +30,11 @@ def first_steps(sampler: MoveSampler, params: WalkParams) -> DataFrame:
 
 def random_walks(sampler: MoveSampler, params: WalkParams) -> Stored:
     """(start_node, walk_no, path) from every node with an outgoing pair."""
-    first = sampler.weighted_move(params.keep_stuck)
-    later = sampler.biased_move(params.p, params.q, params.keep_stuck) if params.biased else first
-    moves = [first] + [later] * params.walk_length
-    arrived = _travel(sampler, _start_walkers(sampler, params), moves, params)
-    return store(arrived.select(*WALK, "path"))
+    walkers = _start_walkers(sampler, params)
+    if params.biased:
+        return _biased_walks(sampler, walkers.drop("path"), params)
+    moves = [sampler.weighted_move(params.keep_stuck)] * params.moves
+    return _travel(sampler, walkers, moves, params, [*WALK, "path"])
 
 
 def draw_walks(graph: Graph, params: WalkParams) -> Stored:
@@ -46,41 +45,43 @@ def draw_walks(graph: Graph, params: WalkParams) -> Stored:
 def extend_walks(
     sampler: MoveSampler, walks: DataFrame, keys: list[str], params: WalkParams
 ) -> DataFrame:
-    """Add one biased move to each ``path`` whose last move is a pair that can be continued."""
-    walkers = walks.where(F.size("path") >= 2).select(
+    """Add one biased move to each ``path`` whose last move is a pair that can be continued.
+
+    ``keys`` identify a walk.
+    """
+    walks = store(walks.where(F.size("path") >= 2).select(*keys, "path")).frame
+    walkers = walks.select(
         *keys,
-        "path",
         F.try_element_at("path", F.lit(-2)).alias("prev"),
         F.try_element_at("path", F.lit(-1)).alias("cur"),
         seeded(params.seed, *keys, F.size("path")).alias("walk_seed"),
         F.lit(1).alias("moves_left"),
     )
-    move = sampler.biased_move(params.p, params.q, keep_idle=False)
-    return move(sampler.resume(walkers)).select(*keys, "path")
+    moved = sampler.biased_move(params.p, params.q)(sampler.resume(walkers))
+    steps = store(moved.select(*keys, "cur")).for_join()
+    return walks.join(steps, keys).selectExpr(*keys, "concat(path, array(cur)) AS path")
 
 
 def refresh_walks(
     sampler: MoveSampler, walks: DataFrame, changed: DataFrame, batch_no: int, params: WalkParams
-) -> DataFrame:
-    """Bring unbiased walks up to date after the nodes in ``changed`` gained outgoing weight.
+) -> Stored:
+    """The unbiased walks to add or replace after the ``changed`` nodes gained outgoing weight.
 
     ``walks`` and the result have (start_node, walk_no, path, changed_in) and include stuck walks,
     which a later edge may free. A walk is redrawn from its first changed node on. Its moves until
-    then have the same probabilities on the new graph, so the result is distributed exactly like
-    walks drawn afresh. Nodes that gained their first edge get new walks.
+    then have the same probabilities on the new graph, so the updated corpus is distributed exactly
+    like walks drawn afresh. Nodes that gained their first edge get new walks.
     """
     if params.biased:
         raise ValueError("only walks with p = q = 1 can be refreshed")
     changed = store(changed.select("node_id").distinct())
     departures = F.posexplode(F.slice("path", 1, params.moves)).alias("position", "node_id")
     cuts = (
-        attach(walks.select(*WALK, departures), changed, ["node_id"], "semi")
+        sampler.graph.attach(walks.select(*WALK, departures), changed, ["node_id"], "semi")
         .groupBy(WALK)
         .agg((F.min("position") + 1).alias("kept_nodes"))
     )
-    marked = store(walks.join(cuts, WALK, "left")).frame
-    touched = F.col("kept_nodes").isNotNull()
-    resumed = marked.where(touched).select(
+    resumed = walks.join(store(cuts).for_join(), WALK).select(
         *WALK,
         F.slice("path", 1, F.col("kept_nodes")).alias("path"),
         F.xxhash64("path").alias("old_path_hash"),
@@ -104,8 +105,7 @@ def refresh_walks(
     moves = [sampler.weighted_move(keep_idle=True)] * params.moves
     unaltered = F.xxhash64("path") == F.col("old_path_hash")
     changed_in = F.when(unaltered, F.col("changed_in")).otherwise(batch_no).alias("changed_in")
-    redrawn = _travel(sampler, walkers, moves, params).select(*WALK, "path", changed_in)
-    return marked.where(~touched).drop("kept_nodes").unionByName(redrawn)
+    return _travel(sampler, walkers, moves, params, [*WALK, "path", changed_in])
 
 
 def stopping_shares(
@@ -183,16 +183,45 @@ def _apply(moves: Sequence[Move], walkers: DataFrame) -> DataFrame:
     return walkers
 
 
-def _travel(
-    sampler: MoveSampler, walkers: DataFrame, moves: Sequence[Move], params: WalkParams
-) -> DataFrame:
-    """The walkers after all the moves. They are stored between legs, but not after the last."""
+def _spread(sampler: MoveSampler, walkers: DataFrame, params: WalkParams) -> DataFrame:
+    """Broadcast joins keep this partitioning, so moves on a small graph need no other shuffle."""
     tasks = task_count(walkers.sparkSession, sampler.graph.nodes.rows * params.num_walks)
+    return walkers.repartition(tasks, "walk_seed") if sampler.table.is_small else walkers
+
+
+def _travel(
+    sampler: MoveSampler,
+    walkers: DataFrame,
+    moves: Sequence[Move],
+    params: WalkParams,
+    columns: Sequence[Column | str],
+) -> Stored:
+    """These columns of the walkers after all the moves."""
+    reached = None
     for begin in range(0, len(moves), _MOVES_PER_LEG):
-        if begin:
-            walkers = store(walkers).frame
-        if sampler.table.is_small:
-            # Broadcast joins keep this partitioning, so the whole leg runs without another shuffle.
-            walkers = walkers.repartition(tasks, "walk_seed")
-        walkers = _apply(moves[begin : begin + _MOVES_PER_LEG], walkers)
-    return walkers
+        end = begin + _MOVES_PER_LEG
+        walkers = _apply(moves[begin:end], _spread(sampler, walkers, params))
+        if end >= len(moves):
+            walkers = walkers.select(*columns)
+        reached = reached.replaced_by(walkers) if reached else store(walkers)
+        walkers = reached.frame
+    return reached
+
+
+def _biased_walks(sampler: MoveSampler, walkers: DataFrame, params: WalkParams) -> Stored:
+    """Walkers make their trials without a path. Moves are stored, and paths gathered once."""
+    move = sampler.biased_move(params.p, params.q)
+    with scratch_scope(walkers.sparkSession):
+        steps = [store(sampler.weighted_move(keep_idle=False)(_spread(sampler, walkers, params)))]
+        for _ in range(params.walk_length):
+            steps.append(store(move(_spread(sampler, steps[-1].frame, params))))
+        visits = reduce(DataFrame.unionByName, (step.frame for step in steps)).groupBy(WALK)
+        nodes = (
+            f"max(if(moves_left = {left}, cur, NULL))" for left in reversed(range(params.moves))
+        )
+        walks = visits.agg(
+            F.array_compact(F.array("start_node", *map(F.expr, nodes))).alias("path")
+        )
+        if not params.keep_stuck:
+            walks = walks.where(F.size("path") == params.path_nodes)
+        return store(walks).outliving_scope()

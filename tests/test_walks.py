@@ -35,7 +35,15 @@ def sampler(spark):
 
 
 @pytest.mark.parametrize(
-    ("p", "q", "keep_stuck"), [(1, 1, False), (0.25, 4, True), (4, 0.25, False), (3, 1, True)]
+    ("p", "q", "keep_stuck"),
+    [
+        (1, 1, False),
+        (0.25, 4, True),
+        (4, 0.25, False),
+        (3, 1, True),
+        (1, 100, False),
+        (1, 0.01, True),
+    ],
 )
 def test_many_walks_follow_the_exact_law(sampler, p, q, keep_stuck):
     params = WalkParams(num_walks=500, walk_length=3, p=p, q=q, keep_stuck=keep_stuck)
