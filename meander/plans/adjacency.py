@@ -8,7 +8,7 @@ from meander.operators.edges import distinct_entries
 from meander.operators.skew import with_group_totals
 from meander.params import STANDARD_CAP
 from meander.plans.inputs import GRAPH_SQL, logged_edges
-from meander.sources.batch_table import BatchTable
+from meander.sources.bucket_table import BucketTable
 from meander.sources.scratch import new_folder, scratch_scope, store
 from meander.sources.tables import SCHEMAS, read_table, write_table
 
@@ -25,24 +25,36 @@ saved AS (
 
 
 class AdjacencyTable:
-    """Adjacency lists on disk. Each change is a new version, so a failed one does no harm."""
+    """Adjacency lists on disk. An upsert rewrites only its buckets; a failed one does no harm."""
 
     def __init__(self, spark: SparkSession, folder: str, cap: int = STANDARD_CAP) -> None:
-        schema = f"{SCHEMAS['saved_adjacency']}, outcome string, added bigint"
-        self._versions = BatchTable(spark, folder, schema)
+        schema = f"{SCHEMAS['saved_adjacency']}, outcome string, added bigint, upsert_no int"
+        self._table = BucketTable(spark, folder, schema, "node_id")
         self._cap = cap
 
     def read(self) -> DataFrame:
         """The current lists, with what the last upsert did to each."""
-        return self._versions.at().select("node_id", "outcome", "added", "neighbors")
+        is_fresh = f"upsert_no = {self._table.latest()}"
+        return self._table.read().selectExpr(
+            "node_id",
+            f"if({is_fresh}, outcome, 'unchanged') AS outcome",
+            f"if({is_fresh}, added, 0) AS added",
+            "neighbors",
+        )
 
-    def replace(self, lists: DataFrame) -> None:
-        self._versions.write(self._versions.latest() + 1, lists)
+    def upsert(self, edges: DataFrame, seed: DataFrame | None = None) -> None:
+        """Add (src, dst, weight) rows. Edges that are already there change no list.
 
-    def upsert(self, edges: DataFrame) -> None:
-        """Add (src, dst, weight) rows. Edges that are already there change no list."""
-        with scratch_scope(edges.sparkSession):
-            self.replace(merge_lists(self.read(), edges, self._cap))
+        A table that has never been written starts from the lists in ``seed``.
+        """
+        number = self._table.latest() + 1
+
+        def merged(held: DataFrame, arriving: DataFrame) -> DataFrame:
+            lists = held if number or seed is None else seed
+            lists = merge_lists(lists, arriving.withColumnRenamed("node_id", "src"), self._cap)
+            return lists.withColumn("upsert_no", F.lit(number))
+
+        self._table.update(number, edges.selectExpr("src AS node_id", "dst", "weight"), merged)
 
 
 def adjacency_lists(
@@ -73,7 +85,7 @@ def adjacency_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     weight. ``entry_count`` is the number of rows with that source.
     """
     entries = store(to_edges(read_table(spark, data_dir, "saved_adjacency")).distinct())
-    return with_group_totals(entries.frame, ["src"], entry_count=F.count("*"))
+    return with_group_totals(entries, ["src"], entry_count=F.count("*"))
 
 
 SAVED_EDGES_SQL = f"""
@@ -90,8 +102,7 @@ def merge_edges_into_adjacency(
     ``updated`` or ``unchanged``, how many entries are new, and the merged list.
     """
     table = AdjacencyTable(spark, output or new_folder(spark, "adjacency"))
-    table.replace(read_table(spark, data_dir, "saved_adjacency"))
-    table.upsert(logged_edges(spark, data_dir))
+    table.upsert(logged_edges(spark, data_dir), seed=read_table(spark, data_dir, "saved_adjacency"))
     return table.read()
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.meander.broadcastBytes"
 ROWS_PER_KEY = "spark.meander.rowsPerKey"
+STATE_BUCKETS = "spark.meander.stateBuckets"
 _NUMBERED_CLASSES = "spark.sql.codegen.useIdInClassName"
 
 _RECOMMENDED = {
@@ -79,7 +80,7 @@ def _heap_bytes(size: str) -> int:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether everything runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def rows_per_key(spark: SparkSession) -> int:
@@ -87,6 +88,11 @@ def rows_per_key(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_KEY, "100000"))
 
 
+def state_buckets(spark: SparkSession) -> int:
+    """How many buckets a new keyed table gets. Each is rewritten whole when a row in it changes."""
+    return int(spark.conf.get(STATE_BUCKETS, "16"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

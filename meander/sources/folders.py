@@ -1,7 +1,9 @@
 """Small operations on whatever Hadoop file system a path names."""
 
 import json
+import uuid
 from contextlib import closing
+from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -33,6 +35,18 @@ def claim(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
+def set_aside(spark: SparkSession, parent: str, name: str) -> None:
+    """Move an outdated output, if there is one, to ``<parent>/_superseded``, which keeps it.
+
+    ``name`` is a claimed folder or a path within one.
+    """
+    if exists(spark, f"{parent}/{name}"):
+        claim(spark, parent, name.partition("/")[0])
+        shelf = f"{parent}/_superseded/{uuid.uuid4().hex}"
+        make_folder(spark, shelf)
+        move(spark, f"{parent}/{name}", f"{shelf}/{name.replace('/', '-')}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = locate(spark, path)
     if not system.mkdirs(location):
@@ -53,6 +67,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def touch_files(spark: SparkSession, folder: str, milliseconds: int) -> None:
+    """Set when the files of a folder were modified; streams read files in that order."""
+    system, location = locate(spark, folder)
+    for status in system.listStatus(location):
+        system.setTimes(status.getPath(), milliseconds, -1)
+
+
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Write one JSON object as a one-line file."""
     system, location = locate(spark, path)
@@ -68,3 +89,27 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
     with closing(system.open(location)) as stream:
         content = bytes(stream.readAllBytes())
     return json.loads(content) if content.endswith(b"\n") else None
+
+
+class Journal:
+    """The newest of a series of records, for one writer at a time.
+
+    Records take turns in two files, so a write that is cut off leaves the one before readable, and
+    reading costs the same however long the series is.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._paths = [f"{folder}/{name}.json" for name in ("even", "odd")]
+
+    def read(self) -> Any:
+        """The last value that was written, or ``None``."""
+        return self._newest()["value"]
+
+    def write(self, value: Any) -> None:
+        number = self._newest()["number"] + 1
+        write_record(self._spark, self._paths[number % 2], {"number": number, "value": value})
+
+    def _newest(self) -> dict[str, Any]:
+        records = filter(None, (read_record(self._spark, path) for path in self._paths))
+        return max(records, key=itemgetter("number"), default={"number": 0, "value": None})
