@@ -1,6 +1,6 @@
 """Moving saved vectors between tables and text files, serving them and checking them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meander.functions.vectors import is_sound, is_usable
@@ -19,7 +19,8 @@ from meander.plans.inputs import (
     logged_edges,
     newest_model,
 )
-from meander.sources.batch_table import BatchTable
+from meander.sources.bucket_table import BucketTable
+from meander.sources.folders import exists, set_aside
 from meander.sources.scratch import new_folder, store
 from meander.sources.tables import read_table, write_table
 from meander.sources.text_files import (
@@ -40,11 +41,25 @@ def export_vector_files(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output or new_folder(spark, "export")
     vectors = read_table(spark, data_dir, "node_vectors")
-    sound = vectors.where(is_sound(F.col("embedding"), DIMENSIONS))
+    is_written = is_sound(F.col("embedding"), DIMENSIONS)
+    sound = vectors.where(is_written)
+    in_input = _clear_emptied_batches(vectors, is_written, output, "vectors")
     write_vector_lines(sound.dropDuplicates(["batch_no", "node_id"]), output, by="batch_no")
-    return read_vector_lines(spark, output, DIMENSIONS, by="batch_no").select(
-        "batch_no", "node_id", F.col("raw_line").alias("vector_line"), "embedding"
-    )
+    lines = read_vector_lines(spark, output, DIMENSIONS, by="batch_no").where(in_input)
+    return lines.selectExpr("batch_no", "node_id", "raw_line AS vector_line", "embedding")
+
+
+def _clear_emptied_batches(rows: DataFrame, is_written: Column, output: str, name: str) -> Column:
+    """Set aside the old folders of batches with nothing to write, as writing won't replace those.
+
+    Returns a condition that tells the rows' batches from any others in the output.
+    """
+    if not exists(rows.sparkSession, f"{output}/{name}"):
+        return F.lit(True)
+    written = dict(rows.groupBy("batch_no").agg(F.count_if(is_written)).collect())
+    for batch_no in (batch_no for batch_no, count in written.items() if not count):
+        set_aside(rows.sparkSession, output, f"{name}/batch_no={batch_no}")
+    return F.col("batch_no").isin(*written)
 
 
 # Without the line, whose spelling of numbers is free.
@@ -60,7 +75,8 @@ def import_vectors(lines: DataFrame, output: str, dimensions: int = DIMENSIONS)
     quarantine_lines(parsed, output)
     last = [F.max("line_no").alias("line_no"), F.max_by("embedding", "line_no").alias("embedding")]
     winners = accepted(parsed).groupBy("batch_no", "node_id").agg(*last)
-    return write_table(winners, output, "node_vectors", by="batch_no")
+    in_input = _clear_emptied_batches(parsed, F.col("status") == "ok", output, "node_vectors")
+    return write_table(winners, output, "node_vectors", by="batch_no").where(in_input)
 
 
 def import_vector_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -114,20 +130,20 @@ FROM node_requests LEFT JOIN (
 
 
 class ServingTable:
-    """Each node's most recent usable vector, on disk. Every upsert is a new version."""
+    """Each node's most recent usable vector, on disk. An upsert rewrites only its buckets."""
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: int = DIMENSIONS) -> None:
         schema = "node_id bigint, batch_no bigint, first_batch bigint, embedding array<float>"
-        self._versions = BatchTable(spark, folder, schema)
+        self._table = BucketTable(spark, folder, schema, "node_id")
         self._dimensions = dimensions
 
     def read(self) -> DataFrame:
-        return self._versions.at()
+        return self._table.read()
 
     def upsert(self, vectors: DataFrame) -> None:
         """Apply (node_id, batch_no, embedding). Batches may come in any order, and again."""
         usable = vectors.where(is_usable(F.col("embedding"), self._dimensions))
-        self._versions.write(self._versions.latest() + 1, merge_latest(self.read(), usable))
+        self._table.update(self._table.latest() + 1, usable, merge_latest)
 
 
 def upsert_latest_vectors(
