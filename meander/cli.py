@@ -7,10 +7,10 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import asdict, fields, replace
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from meander import plans, streaming
 from meander.params import LONG_WALKS, EmbeddingParams
@@ -19,18 +19,19 @@ from meander.plans.edge_files import load_edges
 from meander.plans.embeddings import backfill, embed_edge_file, embed_edge_log, embed_walk_lines
 from meander.plans.vector_tables import lookup_vectors
 from meander.session import session_builder
+from meander.sources.channels import channel_at
 from meander.sources.models import load_model
 from meander.sources.tables import SCHEMAS, write_table
 from meander.sources.text_files import read_lines
-from meander.streaming.embeddings import embedding_stream
-from meander.streaming.graph_jobs import ingest_stream
+from meander.streaming.consumer import Consumer, Pace
+from meander.streaming.embeddings import LIVE_RUN, embedding_stream
+from meander.streaming.graph_jobs import graph_stream, ingest_stream
 from meander.streaming.producer import publish_edges
-from meander.streaming.progress import TRIGGER_SECONDS
 from meander.streaming.runner import Run
 
 Arguments = argparse.Namespace
 
-_CHANNEL = "kafka://host:port/topic, or a folder"
+_CHANNEL = "kafka://host:port[/topic], or a folder"
 _EDGE_FILE = "text with src, dst and time separated by tabs"
 _EDGE_LOG = "Parquet with src, dst, link_time and batch_no"
 _OUTPUT = "folder to write to"
@@ -38,19 +39,18 @@ _OUTPUT = "folder to write to"
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish an edge file as JSON messages."""
-    publish_edges(read_lines(spark, args.edges), args.destination, args.output, args.rate)
+    channel = channel_at(args.destination, dict(args.option))
+    publish_edges(read_lines(spark, args.edges), channel, args.output, args.rate, args.name)
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Write walks, model and vectors after every micro-batch of messages."""
-    run = Run(args.output, args.run)
-    started = embedding_stream(spark, args.source, run, args.params, args.trigger, args.carry_over)
-    _follow(started, args.drain)
+    _consume(spark, args, partial(embedding_stream, params=args.params, carry_over=args.carry_over))
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Decode messages into a typed edge log, without embedding them."""
-    _follow(ingest_stream(spark, args.source, Run(args.output, args.run), args.trigger), args.drain)
+    _consume(spark, args, graph_stream if args.graph else ingest_stream)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -121,12 +121,15 @@ def _read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["edge_log"]).parquet(path)
 
 
-def _follow(started: AbstractContextManager[StreamingQuery], drain: bool) -> None:
-    with started as query:
-        if drain:
-            query.processAllAvailable()
+def _consume(
+    spark: SparkSession, args: Arguments, start: Callable[..., AbstractContextManager[Consumer]]
+) -> None:
+    source, run = channel_at(args.source, dict(args.option)), Run(args.output, args.run)
+    with start(spark, source, run, pace=Pace(args.trigger, args.batch_limit)) as consumer:
+        if args.drain:
+            consumer.drain()
         else:
-            query.awaitTermination()
+            consumer.follow()
 
 
 def _add_settings(
@@ -155,9 +158,20 @@ def _chosen_settings(args: Arguments) -> EmbeddingParams:
     return EmbeddingParams(chosen(base.graph), chosen(base.walks), chosen(base.training))
 
 
+def _add_channel_options(parser: argparse.ArgumentParser) -> None:
+    def key_and_value(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    meaning = "KEY=VALUE for the connector, such as kafka.security.protocol=SSL; may be repeated"
+    parser.add_argument("--option", type=key_and_value, action="append", default=[], help=meaning)
+
+
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--run", default=Run.name, help="a known name resumes; a new one restarts")
-    parser.add_argument("--trigger", type=float, default=TRIGGER_SECONDS, help="seconds per batch")
+    parser.add_argument("--trigger", type=float, default=Pace.trigger_seconds, help="in seconds")
+    parser.add_argument("--batch-limit", type=int, help="most messages per batch; others wait")
+    _add_channel_options(parser)
     parser.add_argument("--drain", action="store_true", help="stop when no message is left")
 
 
@@ -176,12 +190,19 @@ def _parser() -> argparse.ArgumentParser:
     everything = ("graph", "walks", "training")
     publishing = command(publish, edges=_EDGE_FILE, destination=_CHANNEL, output=_OUTPUT)
     publishing.add_argument("--rate", type=int, help="messages per second; default: all at once")
+    publishing.add_argument(
+        "--name", default="edges", help="a known name sends only what is missing"
+    )
+    _add_channel_options(publishing)
 
     streaming_job = command(stream, source=_CHANNEL, output=_OUTPUT)
     _add_stream_options(streaming_job)
     streaming_job.add_argument("--carry-over", action="store_true", help="continue the last model")
-    _add_settings(streaming_job, *everything)
-    _add_stream_options(command(ingest, source=_CHANNEL, output=_OUTPUT))
+    _add_settings(streaming_job, *everything, base=LIVE_RUN)
+
+    ingesting = command(ingest, source=_CHANNEL, output=_OUTPUT)
+    _add_stream_options(ingesting)
+    ingesting.add_argument("--graph", action="store_true", help="also keep the cumulative graph")
 
     command(load, edges=_EDGE_FILE, output=_OUTPUT)
     whole_file = command(embed_file, edges=_EDGE_FILE, output=_OUTPUT)

@@ -42,11 +42,15 @@ def batch_quality(log: DataFrame) -> DataFrame:
 
 
 def growth(log: DataFrame) -> DataFrame:
-    """The size of the cumulative graph after each batch.
+    """The size of the cumulative graph after each batch of an edge log."""
+    return graph_sizes(dated_entries(valid_edges(log)), log)
+
+
+def graph_sizes(entries: DataFrame, batches: DataFrame) -> DataFrame:
+    """The size of the graph of dated entries after each ``batch_no`` that occurs in ``batches``.
 
     Everything is counted once, in the batch where it first appears, and these counts are added up.
     """
-    entries = dated_entries(valid_edges(log))
     pairs = entries.groupBy(PAIR).agg(F.min("batch_no").alias("batch_no"))
     nodes = endpoints(pairs).groupBy("node_id")
     nodes = nodes.agg(
@@ -54,7 +58,7 @@ def growth(log: DataFrame) -> DataFrame:
         F.min(F.when(F.col("outgoing"), F.col("batch_no"))).alias("live"),
     )
     debuts = (
-        log.selectExpr("'rows' AS kind", "batch_no")
+        batches.selectExpr("'rows' AS kind", "batch_no")
         .union(entries.selectExpr("'entries'", "batch_no"))
         .union(pairs.selectExpr("'pairs'", "batch_no"))
         .union(nodes.selectExpr("stack(2, 'nodes', seen, 'start_nodes', live)").dropna())

@@ -5,17 +5,24 @@ from pyspark.sql import functions as F
 
 from meander.functions.numbers import is_finite
 from meander.operators.edges import PAIR, has_ends
+from meander.operators.ordering import number_rows
 from meander.plans.inputs import id_sql
-from meander.sources.messages import decode_messages, edge_payload, rejected_messages, send_messages
-from meander.sources.scratch import new_folder
+from meander.sources.channels import Channel, Folder
+from meander.sources.messages import decode_messages, edge_payload, rejected_messages
+from meander.sources.scratch import new_folder, scratch_scope, store
 from meander.sources.tables import read_table, write_table
+from meander.streaming.publication import publish
 
 
-def republish_edge_log(spark: SparkSession, data_dir: str, channel: str | None = None) -> DataFrame:
+def republish_edge_log(
+    spark: SparkSession, data_dir: str, output: str | None = None, channel: Channel | None = None
+) -> DataFrame:
     """Send the logged edges to a topic or folder again, for another consumer.
 
     Returns (batch_no, src, dst, link_time, payload) for each row with both ends. JSON has no NaN or
-    infinity: a NaN time becomes null, and rows with an infinite one stay out.
+    infinity: a NaN time becomes null, and rows with an infinite one stay out. The channel is
+    ``<output>/messages`` by default. Running again with the same ``output`` sends only the batches
+    that were logged since.
     """
     time = F.nanvl("link_time", F.lit(None).cast("double"))
     encoded = (
@@ -24,12 +31,14 @@ def republish_edge_log(spark: SparkSession, data_dir: str, channel: str | None =
         .select("batch_no", *PAIR, time.alias("link_time"))
         .withColumn("payload", edge_payload())
     )
-    messages = encoded.select(
-        F.col("batch_no").alias("partition_no"),
-        F.monotonically_increasing_id().alias("offset_no"),
-        F.col("payload").cast("binary"),
-    )
-    send_messages(messages, channel or new_folder(spark, "republished"))
+    output = output or new_folder(spark, "republished")
+    with scratch_scope(spark):
+        rows = store(encoded.selectExpr("batch_no", "binary(payload) AS payload"))
+        numbered = number_rows(rows.frame, ["batch_no", "payload"], rows.rows)
+        messages = store(
+            numbered.selectExpr("0L AS partition_no", "position AS offset_no", "payload")
+        )
+        publish(messages, channel or Folder(f"{output}/messages"), output, "edge-log")
     return encoded
 
 

@@ -1,7 +1,6 @@
 """Publishing an edge file as JSON messages."""
 
-import time
-import uuid
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,49 +10,37 @@ from meander.operators.ordering import number_rows
 from meander.params import require_positive
 from meander.plans.edge_files import EDGE_LINES_SQL
 from meander.sources.batch_table import BatchTable
-from meander.sources.messages import (
-    decode_messages,
-    edge_payload,
-    parse_topic,
-    read_messages,
-    send_messages,
-)
+from meander.sources.channels import Channel, Folder
+from meander.sources.messages import decode_messages, edge_payload
 from meander.sources.scratch import new_folder, scratch_scope
 from meander.sources.tables import read_table
-from meander.sources.text_files import accepted, sift_edge_lines
+from meander.sources.text_files import accepted, parse_edge_lines, sift_edge_lines
+from meander.streaming.publication import attempt_of, publish
 from meander.streaming.replay import Replay
 from meander.streaming.runner import Run
 
 
-def publish_edges(lines: DataFrame, channel: str, output: str, rate: int | None = None) -> None:
+def publish_edges(
+    lines: DataFrame,
+    channel: Channel,
+    output: str,
+    rate: int | None = None,
+    name: str = "edges",
+    max_slices: int | None = None,
+) -> None:
     """Send a message per valid line to a topic or folder; quarantine the rest under ``output``.
 
     With a ``rate``, that many messages are sent each second, in file order; without, all at once.
+    Publishing again under the same ``name`` sends only the lines that are still missing.
     """
-    if rate is None:
-        with scratch_scope(lines.sparkSession):
-            edges = accepted(sift_edge_lines(lines, output).frame)
-            send_messages(edges.select(_message_columns()), channel)
-        return
-    to_topic = parse_topic(channel) is not None
-    inbox = f"{output}/outbox" if to_topic else channel
-    replay = stage_edges(lines, inbox, output, rate=rate, name=uuid.uuid4().hex)
-    began = time.monotonic()
-    for second in replay.batches:
-        time.sleep(max(0.0, began + second - time.monotonic()))
-        if to_topic:
-            send_messages(replay.staged(second), channel)
-        else:
-            replay.deliver_next()
+    with scratch_scope(lines.sparkSession):
+        sifted = sift_edge_lines(lines, output)
+        messages = sifted.derived(accepted(sifted.frame).select(_message_columns()))
+        publish(messages, channel, output, name, rate, max_slices)
 
 
 def stage_edges(
-    lines: DataFrame,
-    inbox: str,
-    output: str,
-    rate: int | None = None,
-    batches: int = 10,
-    name: str = "edges",
+    lines: DataFrame, inbox: str, output: str, rate: int | None = None, batches: int = 10
 ) -> Replay:
     """Stage the valid lines as messages, ``rate`` per batch in file order.
 
@@ -65,7 +52,7 @@ def stage_edges(
     with scratch_scope(lines.sparkSession):
         sifted = sift_edge_lines(lines, output)
         numbered = number_rows(accepted(sifted.frame), ["line_no"], at_most=sifted.rows)
-        return Replay(numbered.select(*_message_columns(), delivery), inbox, name)
+        return Replay(numbered.select(*_message_columns(), delivery), inbox)
 
 
 def _message_columns() -> list[Column]:
@@ -84,9 +71,9 @@ def publish_edge_file(spark: SparkSession, data_dir: str, output: str | None = N
     Repeated lines and times of zero or less are sent too; judging them is up to the consumer.
     """
     output = output or new_folder(spark, "published")
-    channel = f"{output}/messages"
+    channel = Folder(f"{output}/messages")
     publish_edges(read_table(spark, data_dir, "edge_lines"), channel, output)
-    return decode_messages(read_messages(spark, channel)).select(
+    return decode_messages(channel.read(spark)).select(
         F.col("offset_no").alias("line_no"), F.col("payload").cast("string"), *PAIR, "link_time"
     )
 
@@ -95,6 +82,38 @@ def publish_edge_file(spark: SparkSession, data_dir: str, output: str | None = N
 PUBLISHED_EDGES_SQL = f"WITH {EDGE_LINES_SQL} SELECT * FROM valid_lines"
 
 
+def resume_edge_publication(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """A drill: publish ``edge_lines`` in four slices, stop after two, restart, and then repeat.
+
+    Returns (line_no, attempt, topic, payload, src, dst, link_time) for all that the destination
+    holds afterwards, which is each valid line once. The attempts share nothing but what is on disk.
+    """
+    output = output or new_folder(spark, "published")
+    lines, channel = read_table(spark, data_dir, "edge_lines"), Folder(f"{output}/messages")
+    rate = max(1, math.ceil(accepted(parse_edge_lines(lines)).count() / 4))
+    for max_slices in (2, None, None):
+        publish_edges(lines, channel, output, rate, max_slices=max_slices)
+    return decode_messages(channel.read(spark)).select(
+        F.col("offset_no").alias("line_no"),
+        attempt_of(F.col("label")).alias("attempt"),
+        "topic",
+        F.col("payload").cast("string"),
+        *PAIR,
+        "link_time",
+    )
+
+
+# Without the payload, whose spelling of numbers is free.
+RESUMED_PUBLICATION_SQL = f"""
+WITH {EDGE_LINES_SQL}
+SELECT line_no,
+       if(row_number() OVER (ORDER BY line_no) <= (count(*) OVER () + 3) // 4 * 2, 1, 2) AS attempt,
+       'graphs' AS topic, src, dst, link_time
+FROM valid_lines"""
+
+
 def replay_edge_file(
     spark: SparkSession, data_dir: str, run: Run | None = None, rate: int | None = None
 ) -> DataFrame:
