@@ -21,14 +21,19 @@ ship_with_tasks(__name__)
 _MATRICES = "space bigint, matrix array<double>"
 
 
-def fit_rotations(anchors: DataFrame) -> Stored:
-    """(space, matrix) from rows (space, source, target)."""
+def summed_products(anchors: DataFrame) -> DataFrame:
+    """(space, cell, value): the sum of the outer products of ``source`` and ``target``, by row."""
     products = anchors.select("space", "source", "target").mapInArrow(_cross_products, _MATRICES)
-    cells = (
+    return (
         products.select("space", F.posexplode("matrix").alias("cell", "value"))
         .groupBy("space", "cell")
         .agg(F.sum("value").alias("value"))
     )
+
+
+def fit_rotations(anchors: DataFrame) -> Stored:
+    """(space, matrix) from rows (space, source, target)."""
+    cells = summed_products(anchors)
     return store(cells.groupBy("space").applyInArrow(_nearest_orthogonal, _MATRICES))
 
 

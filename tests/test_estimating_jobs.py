@@ -6,12 +6,18 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pytest
 
-from meander.plans import graph_tables, similarity, structure
+from meander.plans import graph_tables, release, similarity, structure
 from meander.streaming import monitoring
-from tests.support.brute_force import build_graph, nodes_of, pairs_of, unit_rows
-from tests.support.compare import written_rows
+from tests.support.brute_force import build_graph, link_auc, nodes_of, pairs_of, unit_rows
+from tests.support.compare import rows_of, written_rows
 from tests.support.jobs import running
-from tests.support.tables import logged_batches, logged_edges, message_edges, saved_models
+from tests.support.tables import (
+    logged_batches,
+    logged_edges,
+    message_edges,
+    saved_models,
+    write_tables,
+)
 
 
 def newest_model(data_dir):
@@ -147,3 +153,46 @@ def test_aligning_keeps_each_models_shape_and_the_newest_models_axes(outcome):
         stored = unit_rows(model[row.node_id] for row in rows)
         assert np.allclose(given @ given.T, stored @ stored.T, atol=1e-6)
         assert model != newest or np.allclose(given, stored, atol=1e-6)
+
+
+@running(similarity.project_node_vectors)
+def test_the_plane_is_that_of_the_singular_value_decomposition(outcome):
+    model = newest_model(outcome.data)
+    assert outcome.columns == "node_id bigint, x double, y double, residual double"
+    assert sorted(row.node_id for row in outcome.rows) == list(model)
+    if model:
+        centered = unit_rows(model.values()) - unit_rows(model.values()).mean(axis=0)
+        axes = np.linalg.svd(centered, full_matrices=False)[2][:2]
+        axes = np.array([axis * np.sign(max(axis, key=abs)) for axis in axes])
+        residuals = np.linalg.norm(centered - centered @ axes.T @ axes, axis=1)
+        expected = np.column_stack([centered @ axes.T, residuals])
+        assert np.allclose([row[1:] for row in sorted(outcome.rows)], expected, atol=1e-6)
+
+
+@running(release.release_saved_model)
+def test_the_newest_model_that_reconstructs_the_graph_is_released(outcome):
+    models = saved_models(outcome.data)
+    links = {(min(a, b), max(a, b)) for a, b, *_ in logged_edges(outcome.data) if a != b}
+    assert outcome.by("batch_no", "nodes") == {at: len(model) for at, model in models.items()}
+    for row in outcome.rows:
+        model = models[row.batch_no]
+        assert row.links == sum(a in model and b in model for a, b in links)
+        exact = link_auc(model, links) if row.links else None
+        assert row.roc_auc == pytest.approx(exact, abs=0.002)
+    passing = sorted(row.batch_no for row in outcome.rows if (row.roc_auc or 0) >= 0.75)[-1:]
+    assert [row.batch_no for row in outcome.rows if row.released] == passing
+    served = dict(written_rows(outcome.output, "node_id", "embedding"))
+    assert served == (models[passing[0]] if passing else {})
+
+
+def test_a_release_stays_while_no_later_model_passes(spark, tmp_path):
+    def run(batch_no, *directions):
+        vectors = [(node, batch_no, np.eye(128)[axis]) for node, axis in enumerate(directions)]
+        vectors += [(0, 8, np.zeros(128)), (0, 9, np.ones(128))]
+        data = write_tables(tmp_path / "data", node_vectors=vectors, edge_log=[(1, 0, None, 0)])
+        return rows_of(release.release_saved_model(spark, data, str(tmp_path)))
+
+    unscored = [(8, 0, 0, None, False), (9, 1, 0, None, False)]
+    assert run(1, 0, 0, 1) == [(1, 3, 1, 1.0, True), *unscored]
+    assert run(2, 0, 1, 1) == [(2, 3, 1, 0.25, False), *unscored]
+    assert rows_of(release.releases(spark, str(tmp_path)).at().select("batch_no")) == [(1,)] * 3
