@@ -27,7 +27,7 @@ def onto_principal_plane(units: Stored, dimensions: int) -> DataFrame:
         return empty_table(units.frame.sparkSession, schema)
     mean = units.frame.agg(mean_vector("unit", dimensions)).first()[0]
     source = F.zip_with("unit", F.lit(mean), lambda number, middle: number - middle)
-    centered = units.frame.select("node_id", F.lit(0).alias("space"), source.alias("source"))
+    centered = units.frame.select("node_id", F.expr("0L AS space"), source.alias("source"))
 
     scatter = summed_products(centered.withColumn("target", F.col("source"))).toArrow()
     scatter = scatter.sort_by("cell")["value"].to_numpy().reshape(dimensions, dimensions)
