@@ -1,5 +1,6 @@
 """Embedding a graph one partition at a time."""
 
+import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,17 +8,31 @@ from pyspark.sql import functions as F
 
 from meander.functions.vectors import unit
 from meander.operators.alignment import align_spaces
-from meander.operators.edges import unweighted_pairs
+from meander.operators.edges import ENTRY, PAIR, unweighted_pairs
 from meander.operators.graph import Graph
 from meander.operators.partitioning import balanced_partitions, with_partitions
-from meander.params import EmbeddingParams, TrainParams, WalkParams
+from meander.params import EmbeddingParams
 from meander.plans.embeddings import embed_graph, saved_vectors
 from meander.plans.inputs import logged_edges
 from meander.session import concurrently
-from meander.sources.scratch import new_folder, scratch_scope, store
+from meander.sources.scratch import Stored, new_folder, scratch_scope, store
 from meander.sources.tables import write_table
 
-PARTITION_RUN = EmbeddingParams(walks=WalkParams(num_walks=5), training=TrainParams(passes=3))
+logger = logging.getLogger(__name__)
+
+
+def split_links(graph: Graph, partitions: int, seed: int) -> Stored:
+    """The pairs of an undirected graph, each with the one ``space`` that trains it.
+
+    A link goes to the partition of its end of lower degree. A hub is thus copied into the
+    partitions of its neighbours, rather than all of them into its own.
+    """
+    pairs = with_partitions(graph.pairs.frame, balanced_partitions(graph, partitions, seed))
+    for end in PAIR:
+        pairs = graph.with_node(pairs, end, **{f"{end}_degree": F.col("out_degree")})
+    src_is_lower = "src_degree < dst_degree OR src_degree = dst_degree AND src < dst"
+    space = f"bigint(if({src_is_lower}, src_partition, dst_partition)) AS space"
+    return store(pairs.selectExpr(*ENTRY, space))
 
 
 def embed_by_partition(
@@ -25,31 +40,34 @@ def embed_by_partition(
 ) -> DataFrame:
     """Train a model per partition of an undirected graph and bring the vectors into one space.
 
-    A partition is trained with all its links, so its model also knows the outside nodes that they
-    lead to. The nodes that it shares with partition 0's model anchor its rotation onto those axes.
-    Each node then takes its own partition's vector, scaled to length 1.
+    The nodes that a model shares with partition 0's anchor its rotation onto those axes. Each node
+    then takes the vector, scaled to length 1, of the partition that has most of its links.
 
     Writes each partition's run and ``<output>/node_vectors``, and returns that table:
-    (node_id, partition_no, anchors, embedding). Few anchors mean a loose alignment.
+    (node_id, partition_no, anchors, embedding). With fewer anchors than dimensions a rotation is
+    partly arbitrary, which is logged.
     """
-    assignment = balanced_partitions(graph, partitions, params.walks.seed)
-    pairs = store(with_partitions(graph.pairs.frame, assignment)).frame
+    pairs = split_links(graph, partitions, params.walks.seed).frame
 
     def train(number: int) -> DataFrame:
         folder = f"{output}/partition={number}"
         with scratch_scope(graph.spark):
-            touching = pairs.where(f"{number} IN (src_partition, dst_partition)")
-            embed_graph(Graph(touching), params, folder)
+            embed_graph(Graph(pairs.where(F.col("space") == number)), params, folder)
         space = F.lit(number).cast("bigint").alias("space")
         source = unit(F.col("embedding")).alias("source")
         return saved_vectors(graph.spark, folder).select(space, "node_id", source)
 
     models = concurrently(graph.spark, [partial(train, number) for number in range(partitions)])
     vectors = store(reduce(DataFrame.unionByName, models)).frame
-    homes = assignment.frame.selectExpr("node_id", "bigint(partition_no) AS space")
+    links = pairs.groupBy(F.col("src").alias("node_id"), "space").count()
+    homes = links.groupBy("node_id").agg(F.expr("max_by(space, (count, -space)) AS space"))
     aligned = align_spaces(vectors, homes, onto=0)
     table = aligned.selectExpr("node_id", "int(space) AS partition_no", "anchors", "embedding")
-    return write_table(table, output, "node_vectors")
+    written = write_table(table, output, "node_vectors")
+    loose = written.where(F.col("anchors") < params.training.dimensions).where("partition_no > 0")
+    for number, anchors in loose.select("partition_no", "anchors").distinct().collect():
+        logger.warning("partition %d is aligned on only %d anchors", number, anchors)
+    return written
 
 
 def partitioned_embeddings(
@@ -57,7 +75,7 @@ def partitioned_embeddings(
     data_dir: str,
     output: str | None = None,
     partitions: int = 4,
-    params: EmbeddingParams = PARTITION_RUN,
+    params: EmbeddingParams = EmbeddingParams(),
 ) -> DataFrame:
     """Embed the undirected edge log as independent per-partition models on common axes.
 
