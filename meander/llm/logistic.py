@@ -1,6 +1,7 @@
-"""Sparse logistic regression on a bounded sample, by coordinate descent."""
+"""Sparse logistic regression on a bounded sample, by L-BFGS."""
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -9,8 +10,9 @@ from meander.session import ship_with_tasks
 # A feature is the examples in which it isn't zero, with its values there.
 Feature = tuple[np.ndarray, np.ndarray]
 
-_SWEEPS_PER_FULL_SWEEP = 10
-_SETTLED_STEP = 1e-2
+_REMEMBERED_STEPS = 20
+# Fitting ends when a step gains less than this share of the loss.
+_SETTLED = 1e-6
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -22,42 +24,48 @@ def dense(values: np.ndarray) -> Feature:
 
 
 def fit_logistic(
-    features: Sequence[Feature],
-    labels: np.ndarray,
-    weights: np.ndarray,
-    l1: float = 0.0,
-    l2: float = 0.01,
-    max_sweeps: int = 200,
+    features: Sequence[Feature], labels: np.ndarray, weights: np.ndarray, l2: float
 ) -> tuple[float, np.ndarray]:
-    """The bias and coefficients with the least weighted log loss plus elastic-net penalty.
+    """The bias and coefficients with the least weighted log loss plus ridge penalty.
 
-    Each coefficient in turn takes a Newton step of limited length. Those that the L1 penalty holds
-    at zero are only revisited now and then (Friedman, Hastie and Tibshirani, 2010).
+    The bias is drawn towards the smoothed share of positives, which is a third without examples.
     """
     features = [dense(np.ones(len(labels))), *features]
-    coefficients = np.zeros(len(features))
-    coefficients[0] = np.log((weights @ labels + 0.5) / (weights @ (1 - labels) + 1))
-    margins = np.full(len(labels), coefficients[0])
-
-    def improve(at: int) -> float:
-        rows, values = features[at]
-        chance, weighted = sigmoid(margins[rows]), weights[rows] * values
-        slope = weighted @ (chance - labels[rows]) + l2 * coefficients[at]
-        curvature = weighted @ (values * chance * (1 - chance)) + l2
-        free = coefficients[at] - slope / curvature
-        wanted = np.sign(free) * max(abs(free) - (l1 if at else 0.0) / curvature, 0.0)
-        longest = 1 / np.abs(values).max(initial=1.0)
-        step = min(max(wanted - coefficients[at], -longest), longest)
-        coefficients[at] += step
-        margins[rows] += step * values
-        return abs(step)
-
-    for sweep in range(max_sweeps if weights.any() else 0):
-        is_full = sweep % _SWEEPS_PER_FULL_SWEEP == 0
-        visited = range(len(features)) if is_full else np.flatnonzero(coefficients)
-        if max(map(improve, visited), default=0.0) < _SETTLED_STEP and is_full:
-            break
-    return float(coefficients[0]), coefficients[1:]
+    rows, values = map(np.concatenate, zip(*features, strict=True))
+    columns = np.repeat(np.arange(len(features)), [len(own) for own, _ in features])
+    prior = np.log((weights @ labels + 0.5) / (weights @ (1 - labels) + 1))
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        margins = prior + np.bincount(rows, values * point[columns], len(labels))
+        chances = sigmoid(margins)
+        loss = weights @ (np.logaddexp(0, margins) - labels * margins) + l2 / 2 * point @ point
+        errors, spreads = weights * (chances - labels), weights * chances * (1 - chances)
+        slopes = np.bincount(columns, values * errors[rows], len(point)) + l2 * point
+        return loss, slopes, np.bincount(columns, values**2 * spreads[rows], len(point)) + l2
+
+    best = _minimum(objective, np.zeros(len(features)))
+    return float(prior + best[0]), best[1:]
+
+
+def _minimum(objective: Callable[[np.ndarray], tuple], point: np.ndarray) -> np.ndarray:
+    """Minimise a convex function that gives its value, slopes and curvature along each axis."""
+    history = deque(maxlen=_REMEMBERED_STEPS)
+    loss, slopes, curvatures = objective(point)
+    while True:
+        step, shares = -slopes, []
+        for moved, turned in reversed(history):
+            shares.append(moved @ step / (moved @ turned))
+            step = step - shares[-1] * turned
+        step = step / curvatures
+        for moved, turned in history:
+            step = step + moved * (shares.pop() - turned @ step / (moved @ turned))
+
+        while (trial := objective(point + step))[0] > loss + 1e-4 * slopes @ step:
+            step = step / 2
+        if loss - trial[0] <= _SETTLED * loss:
+            return point + step
+        history.append((step, trial[1] - slopes))
+        point, (loss, slopes, curvatures) = point + step, trial
 
 
 ship_with_tasks(__name__)

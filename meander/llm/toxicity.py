@@ -44,18 +44,19 @@ _STEM_LETTERS = 5
 class ChainParams:
     """The chain is fitted on at most ``max_examples`` labelled documents, chosen by a hash.
 
-    A model considers a term if its log-likelihood ratio for the category is ``min_evidence`` in
-    that model's own training rows, and if it is among the ``max_terms`` strongest. Each example is
-    learned once for each of the ``term_shares``, with only that share of its terms, so that terms
-    which mostly come together also work alone.
+    A model considers a term if its own training rows show, with a log-likelihood ratio of
+    ``min_evidence``, that the term multiplies the category's odds by more than ``min_odds_ratio``;
+    that leaves out words which merely mark a language. At most the ``max_terms`` strongest are
+    used. Each example is learned once for each of the ``term_shares``, with only that share of its
+    terms, so that terms which mostly come together also work alone.
     """
 
     max_examples: int = 40_000
     max_terms: int = 2_000
+    min_odds_ratio: float = 2.0
     min_evidence: float = 8.0
     term_shares: tuple[float, ...] = (1.0, 0.5, 0.25)
     folds: int = 3
-    l1: float = 0.1
     l2: float = 0.1
     seed: int = 0
 
@@ -226,7 +227,8 @@ def _telling_terms(examples: DataFrame, categories: int, params: ChainParams) ->
 
     def evidence(category: int, left_out: int) -> Column:
         seen = [(count, answers[category]) for fold, answers, count in overall if fold != left_out]
-        rate = (sum(n * answer for n, answer in seen) + 0.5) / (sum(n for n, _ in seen) + 1)
+        positive, negative = (sum(n for n, answer in seen if answer == a) + 0.5 for a in (1, 0))
+        rate = 1 / (1 + negative / positive / params.min_odds_ratio)
         texts, hits = F.col(f"texts_{left_out}"), F.col(f"hits_{category}_{left_out}")
         parts = [(hits, rate), (texts - hits, 1 - rate)]
         ratio = sum(F.when(n > 0, n * F.log(n / texts / p)).otherwise(0.0) for n, p in parts)
@@ -261,7 +263,7 @@ def _fit_links(
         terms = np.flatnonzero(usable[:, category, left_out])
         features = found.features(terms) + [dense(chances) for chances in out_of_fold]
         is_seen = (folds != left_out).astype(float)
-        bias, fitted = fit_logistic(features, answers[:, category], is_seen, params.l1, params.l2)
+        bias, fitted = fit_logistic(features, answers[:, category], is_seen, params.l2)
         weights = np.zeros(len(usable))
         weights[terms] = fitted[: len(terms)]
         return Link(bias, np.concatenate([weights, fitted[len(terms) :]]))
