@@ -80,4 +80,5 @@ NOTICES = (
         for label, name, version in _GNU_LICENSES
     ),
     *((label, f"Creative Commons {name} 4.0") for label, name in _CREATIVE_COMMONS),
+    *((label, f"{label} 4.0") for label, _ in _CREATIVE_COMMONS),
 )
