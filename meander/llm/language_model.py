@@ -33,7 +33,7 @@ from meander.sources.scratch import Stored, store
 
 _ENDINGS = 251
 _LONGEST_SHIPPED_WORD = 64
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 16 << 20
 # Weights are averaged as integers, whose sums don't depend on the order of adding.
 _FIXED_POINT = 2.0**28
 

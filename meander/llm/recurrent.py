@@ -5,14 +5,14 @@ with the symbol ``END``, and reading that symbol resets the lane's state.
 """
 
 import heapq
+import math
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import accumulate, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 
-from meander.llm.logistic import sigmoid
-from meander.llm.words import counting_up, offsets_of
+from meander.llm.words import offsets_of
 from meander.session import ship_with_tasks
 
 END = 0
@@ -20,6 +20,7 @@ END = 0
 _MAX_LANES = 384
 _MIN_UPDATES = 100
 _SYMBOLS_SCORED_AT_ONCE = 16_384
+_SAFE_LOGIT = 75
 
 
 class _Layers(NamedTuple):
@@ -34,9 +35,10 @@ class _Layers(NamedTuple):
 class _Trace(NamedTuple):
     """What a window computed at each step, as far as backpropagation needs it."""
 
-    before: np.ndarray
+    fresh_lanes: list[list[int]]
+    before: list[np.ndarray]
     gates: np.ndarray
-    recalled: np.ndarray
+    recalled: list[np.ndarray]
     states: np.ndarray
 
 
@@ -51,6 +53,10 @@ class Network:
     hidden: int
     weights: np.ndarray
 
+    @property
+    def layers(self) -> _Layers:
+        return self._layers(self.weights)
+
     @classmethod
     def untrained(cls, counts: np.ndarray, hidden: int, seed: int) -> "Network":
         """A network that predicts each symbol about in proportion to its positive count.
@@ -61,11 +67,10 @@ class Network:
         mass = offsets_of(np.sqrt(counts))
         cuts = np.linspace(0, mass[-1], int(np.sqrt(len(counts))) + 1)
         bounds = np.unique(np.searchsorted(mass, cuts))
-        size = sum(map(np.prod, _shapes(bounds, hidden)))
+        size = sum(map(math.prod, _shapes(bounds, hidden)))
         network = cls(bounds, hidden, np.random.default_rng(seed).normal(0, 0.1, size).astype("f4"))
-        layers = network._layers(network.weights)
-        layers.classes[:, -1] = np.log(np.add.reduceat(counts, bounds[:-1]))
-        layers.symbols[:, -1] = np.log(counts)
+        network.layers.classes[:, -1] = np.log(np.add.reduceat(counts, bounds[:-1]))
+        network.layers.symbols[:, -1] = np.log(counts)
         return network
 
     def log_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -74,10 +79,13 @@ class Network:
         A text stays in one lane, whose state is carried from window to window until the text ends.
         """
         lanes, starts = _share_out(lengths)
-        places = np.repeat(starts, lengths) + counting_up(lengths), np.repeat(lanes, lengths)
+        places = [
+            np.s_[start:end, lane] for start, end, lane in zip(starts, starts + lengths, lanes)
+        ]
         grid = np.full(((starts + lengths).max() + 1, lanes.max() + 1), END, symbols.dtype)
         read, predicted = grid[:-1], grid[1:]
-        predicted[places] = symbols
+        for place, (first, last) in zip(places, pairwise(offsets_of(lengths)), strict=True):
+            predicted[place] = symbols[first:last]
 
         scores = np.empty(predicted.shape, self.weights.dtype)
         state = self._blank_state(grid.shape[1])
@@ -87,7 +95,7 @@ class Network:
             states = self._unroll(read[window], state).states
             scores[window] = self._predict(states, predicted[window])[0]
             state = states[-1]
-        return np.add.reduceat(scores[places], offsets_of(lengths)[:-1], dtype=np.float64)
+        return np.array([scores[place].sum(dtype=np.float64) for place in places])
 
     def trained_on(self, symbols: np.ndarray, steps: int, learning_rate: float) -> "Network":
         """One pass of Adam, with backpropagation cut off at windows of so many steps."""
@@ -116,89 +124,154 @@ class Network:
         trace = self._unroll(read, state)
         _, by_state = self._predict(trace.states, predicted, slopes)
 
-        backward = self._layers(self.weights).recurrent.transpose(0, 2, 1).copy()
+        backward = self.layers.recurrent.transpose(0, 2, 1).copy()
         by_gates, carried = np.empty_like(trace.gates), np.zeros_like(state)
-        for step in reversed(range(len(read))):
-            before, (update, reset, proposal) = trace.before[step], trace.gates[:, step]
-            total = by_state[step] + carried
-            taken = total * update
-            kept = total - taken
-            by_proposal = taken * (1 - proposal * proposal)
-            by_recalled = by_proposal * reset
-            by_reset = by_recalled * (1 - reset) * trace.recalled[step]
-            by_mixed = np.stack([kept * update * (proposal - before), by_reset, by_recalled])
-            by_gates[:2, step], by_gates[2, step] = by_mixed[:2], by_proposal
+        for step, fresh in reversed(list(enumerate(trace.fresh_lanes))):
+            before, (update, reset, proposal) = trace.before[step], trace.gates[step]
+            by_update, by_reset, by_recalled = by_mixed = by_gates[step]
+            carried += by_state[step]
+            by_proposal = carried * update
+            carried -= by_proposal
+            by_proposal *= 1 - proposal * proposal
+            np.multiply(carried, trace.states[step] - before, out=by_update)
+            np.multiply(by_proposal, reset, out=by_recalled)
+            np.multiply(by_proposal - by_recalled, trace.recalled[step], out=by_reset)
             slopes.recurrent[:] += before.T @ by_mixed
-            carried = kept + (by_mixed @ backward).sum(axis=0)
-            carried[read[step] == END] = 0
-
-        cells = (read.reshape(-1, 1).astype(int) * self.hidden + np.arange(self.hidden)).ravel()
-        for table, by_gate in zip(slopes.inputs, by_gates, strict=True):
-            table[:] = np.bincount(cells, by_gate.ravel(), table.size).reshape(table.shape)
+            for part in by_mixed @ backward:
+                carried += part
+            carried[fresh] = 0
+            by_gates[step, 2] = by_proposal
+
+        # Two numbers at a time, as the parts of a complex one, halve the cost of scattering.
+        pair = flat.dtype if self.hidden % 2 else np.result_type(flat, np.complex64)
+        tables, changes = slopes.inputs.view(pair), by_gates.view(pair)
+        cells = np.arange(tables[0].size).reshape(tables[0].shape).take(read, axis=0).ravel()
+        for gate, table in enumerate(tables):
+            np.add.at(table.ravel(), cells, changes[:, gate].ravel())
         return flat / read.size, trace.states[-1]
 
     def _unroll(self, read: np.ndarray, state: np.ndarray) -> _Trace:
-        layers = self._layers(self.weights)
-        gates = layers.inputs.take(read, axis=1)
-        before, recalled, states = np.empty_like(gates)
-        for step, is_first in enumerate(read == END):
-            before[step] = state
-            state = before[step]
-            state[is_first] = 0
-            mixed = state @ layers.recurrent
-            gates[:2, step] = update, reset = sigmoid(gates[:2, step] + mixed[:2])
-            recalled[step] = mixed[2]
-            gates[2, step] = proposal = np.tanh(gates[2, step] + reset * mixed[2])
-            states[step] = state = state + update * (proposal - state)
-        return _Trace(before, gates, recalled, states)
+        """Run a window. This loop is most of the work, so it computes in place."""
+        inputs, recurrent, *_ = self.layers
+        rows = read[:, None] + inputs.shape[1] * np.arange(3)[:, None]
+        gates = inputs.reshape(-1, self.hidden).take(rows, axis=0)
+        states = np.empty_like(gates[:, 0])
+        trace = _Trace([[] for _ in read], [], gates, [], states)
+        for step, lane in np.argwhere(read == END).tolist():
+            trace.fresh_lanes[step].append(lane)
+
+        steps = zip(trace.fresh_lanes, gates[:, :2], gates[:, 2], states, strict=True)
+        for fresh, switches, proposal, after in steps:
+            if fresh:
+                state = state.copy()
+                state[fresh] = 0
+            mixed = state @ recurrent
+            switches += mixed[:2]
+            _sigmoid_in_place(switches)
+            recalled = switches[1] * mixed[2]
+            proposal += recalled
+            np.subtract(np.tanh(proposal, out=proposal), state, out=after)
+            after *= switches[0]
+            after += state
+            trace.before.append(state)
+            trace.recalled.append(recalled)
+            state = after
+        return trace
 
     def _predict(
         self, states: np.ndarray, predicted: np.ndarray, slopes: _Layers | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """Log-probabilities. Given ``slopes``, fill in the outputs' and also return the states'."""
-        layers = self._layers(self.weights)
         order = np.argsort(predicted.ravel(), kind="stable")
         unsorted = np.empty_like(order)
         unsorted[order] = np.arange(len(order))
-        symbols = predicted.ravel()[order]
+        symbols = predicted.take(order).astype(int)
         features = np.ones((len(order), self.hidden + 1), states.dtype)
         features[:, :-1] = states.reshape(-1, self.hidden).take(order, axis=0)
-        scores, by_features = np.zeros(len(order), states.dtype), np.zeros_like(features)
-
-        def softmax(layer: str, outputs: slice, rows: slice, chosen: np.ndarray) -> None:
-            weights = getattr(layers, layer)[outputs]
-            logits = weights @ features[rows].T
-            logits -= logits.max(axis=0)
-            hits = chosen.astype(int) * len(chosen) + np.arange(len(chosen))
-            odds = np.exp(logits)
-            totals = odds.sum(axis=0)
-            scores[rows] += logits.take(hits) - np.log(totals)
-            if slopes:
-                odds /= totals
-                odds.ravel()[hits] -= 1
-                getattr(slopes, layer)[outputs] = odds @ features[rows]
-                by_features[rows] += odds.T @ weights
-
-        cuts = np.searchsorted(symbols, self.class_bounds)
-        softmax("classes", slice(None), slice(None), np.arange(len(cuts) - 1).repeat(np.diff(cuts)))
-        for (low, high), (first, last) in zip(pairwise(self.class_bounds), pairwise(cuts)):
-            if first < last and high - low > 1:
-                softmax("symbols", slice(low, high), slice(first, last), symbols[first:last] - low)
-
-        scores = scores[unsorted].reshape(predicted.shape)
+
+        layers, cuts = self.layers, np.searchsorted(symbols, self.class_bounds)
+        classes = np.arange(len(layers.classes)).repeat(np.diff(cuts))
+        among = _Softmax(
+            layers.classes, [0, len(layers.classes)], features, [0, len(order)], classes
+        )
+        within = _Softmax(
+            layers.symbols, self.class_bounds.tolist(), features, cuts.tolist(), symbols
+        )
+        scores = (among.scores + within.scores).take(unsorted).reshape(predicted.shape)
         if not slopes:
             return scores, None
-        return scores, by_features[:, :-1].take(unsorted, axis=0).reshape(states.shape)
+        by_state = among.backward(slopes.classes)
+        by_state += within.backward(slopes.symbols)
+        return scores, by_state.take(unsorted, axis=0).reshape(states.shape)
 
     def _blank_state(self, lanes: int) -> np.ndarray:
         return np.zeros((lanes, self.hidden), self.weights.dtype)
 
     def _layers(self, flat: np.ndarray) -> _Layers:
         shapes = _shapes(self.class_bounds, self.hidden)
-        parts = np.split(flat, np.cumsum([np.prod(shape) for shape in shapes[:-1]]))
+        parts = (flat[a:b] for a, b in pairwise(accumulate(map(math.prod, shapes), initial=0)))
         return _Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)))
 
 
+class _Softmax:
+    """Several softmaxes at once: each run of ``features`` chooses among its own run of ``weights``.
+
+    All logits share one buffer, so that only the matrix products are made run by run.
+    """
+
+    def __init__(
+        self,
+        weights: np.ndarray,
+        output_bounds: list[int],
+        features: np.ndarray,
+        row_bounds: list[int],
+        chosen: np.ndarray,
+    ) -> None:
+        sizes = np.diff(row_bounds)
+        offsets = offsets_of(np.diff(output_bounds) * sizes)
+        origins = offsets[:-1] - output_bounds[:-1] * sizes - row_bounds[:-1]
+        self._hits = origins.repeat(sizes) + chosen * sizes.repeat(sizes) + np.arange(len(chosen))
+        self._weights, self._features = weights, features
+        self._odds = np.empty(offsets[-1], features.dtype)
+        self._totals = np.empty(len(features), features.dtype)
+        slices = (starmap(slice, pairwise(cuts)) for cuts in (output_bounds, row_bounds, offsets))
+        self._runs = [
+            (outputs, rows, self._odds[cells].reshape(outputs.stop - outputs.start, -1))
+            for outputs, rows, cells in zip(*slices, strict=True)
+        ]
+
+        # Features lie between -1 and 1, so the weights tell whether a logit can get out of range.
+        may_overflow = np.abs(weights).sum(axis=1).max() > _SAFE_LOGIT
+        for outputs, rows, logits in self._runs:
+            np.matmul(weights[outputs], features[rows].T, out=logits)
+            if may_overflow:
+                logits -= logits.max(axis=0)
+        self.scores = self._odds.take(self._hits)
+        np.exp(self._odds, out=self._odds)
+        for _, rows, odds in self._runs:
+            np.add.reduce(odds, out=self._totals[rows])
+        self.scores -= np.log(self._totals)
+
+    def backward(self, by_weights: np.ndarray) -> np.ndarray:
+        """Fill in the loss's slopes by the weights, and return those by the states."""
+        self._odds[self._hits] -= self._totals
+        shares, weights = 1 / self._totals, self._weights[:, :-1]
+        by_state = np.empty((len(shares), weights.shape[1]), shares.dtype)
+        for outputs, rows, errors in self._runs:
+            errors *= shares[rows]
+            np.matmul(errors, self._features[rows], out=by_weights[outputs])
+            np.matmul(errors.T, weights[outputs], out=by_state[rows])
+        return by_state
+
+
+def _sigmoid_in_place(values: np.ndarray) -> None:
+    half = values.dtype.type(0.5)
+    values *= half
+    np.tanh(values, out=values)
+    values *= half
+    values += half
+
+
 def _shapes(class_bounds: np.ndarray, hidden: int) -> list[tuple[int, ...]]:
     symbols, classes = int(class_bounds[-1]), len(class_bounds) - 1
     return [(3, symbols, hidden), (3, hidden, hidden), (classes, hidden + 1), (symbols, hidden + 1)]

@@ -16,14 +16,14 @@ from tests.support.compare import assert_same_rows, rows_of
 SMALL = LanguageModelParams(hidden=4, shortlist=8, shipped_words=20, stages=2, shard_tokens=20_000)
 
 
-@pytest.fixture
-def network() -> Network:
-    start = Network.untrained(np.arange(12.0, 0, -1), hidden=3, seed=1)
+@pytest.fixture(params=[3, 4])
+def network(request) -> Network:
+    start = Network.untrained(np.arange(12.0, 0, -1), hidden=request.param, seed=1)
     return replace(start, weights=np.random.default_rng(2).normal(0, 0.7, len(start.weights)))
 
 
 def stepwise_log_likelihood(network: Network, symbols: list[int]) -> float:
-    inputs, recurrent, classes, outputs = network._layers(network.weights)
+    inputs, recurrent, classes, outputs = network.layers
     state, total = np.zeros(network.hidden), 0.0
     for read, predicted in zip([END, *symbols], symbols):
         update, reset = 1 / (1 + np.exp(-inputs[:2, read] - state @ recurrent[:2]))
@@ -47,7 +47,8 @@ def test_state_is_carried_through_whole_texts_and_never_between_them(network):
 def test_backpropagation_agrees_with_finite_differences(network):
     lanes = [[[3, 11, END], [5, 1, END]], [[7, 7, 2, 9, 4, END]]]
     predicted = np.array([sum(lane, []) for lane in lanes]).T
-    gradient, _ = network.gradient(np.roll(predicted, 1, axis=0), predicted, np.zeros((2, 3)))
+    read, blank = np.roll(predicted, 1, axis=0), np.zeros((2, network.hidden))
+    gradient, _ = network.gradient(read, predicted, blank)
 
     def loss(change: np.ndarray) -> float:
         moved = replace(network, weights=network.weights + change)
@@ -58,6 +59,13 @@ def test_backpropagation_agrees_with_finite_differences(network):
     assert gradient == pytest.approx(slopes, abs=1e-7)
 
 
+def test_huge_logits_do_not_overflow(network):
+    text = np.array([3, 11, 5, END])
+    before = network.log_likelihoods(text, np.array([4]))
+    network.layers.symbols[:, -1] += 1000
+    assert network.log_likelihoods(text, np.array([4])) == pytest.approx(before)
+
+
 def test_counts_and_base_scores_of_odd_rows(spark):
     texts = [*ODD_TEXTS, *(" ".join(prose(seed, 80, 300)) for seed in range(20))]
     rows = [*enumerate(texts), (8, texts[8]), (None, "No id")]
