@@ -110,9 +110,7 @@ def fit_language_model(
     counts = store(tallies.groupBy("word").agg(F.sum("count").alias("count")), words=F.sum("count"))
     n_texts = texts.count()
 
-    short_enough = counts.frame.where(F.octet_length("word") <= _LONGEST_SHIPPED_WORD)
-    ranked = short_enough.orderBy(F.desc("count"), "word").limit(params.shipped_words)
-    top = ranked.select("word", "count", _ending()).toArrow()
+    top = _most_frequent(counts.frame, params.shipped_words)
     shortlist = min(params.shortlist, len(top))
     lexicon = _Lexicon(top["word"].combine_chunks(), top["count"].to_numpy(), shortlist)
 
@@ -156,7 +154,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     readings = docs.select("doc_id", reading.alias("reading")).select("doc_id", "reading.*")
     rows = store(readings.withColumns({"n_rare": F.size("rare"), "row": _row_number()})).frame
 
-    # The words that could crowd one task are the shipped ones, so this join is balanced.
+    # Frequent training words were shipped; adaptive execution splits any other that is hot here.
     rare = rows.select("row", F.explode("rare").alias("word"))
     looked_up = rare.join(model.counts.frame.hint(model.counts.shuffle_hint), "word")
     known = looked_up.groupBy("row").agg(
@@ -180,6 +178,21 @@ def _row_number() -> Column:
     return F.monotonically_increasing_id()
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """(word, count, ending). The least count that is needed is found first, from the counts alone.
+
+    Otherwise every partition would send ``limit`` words to the task that merges them.
+    """
+    short_enough = counts.where(F.octet_length("word") <= _LONGEST_SHIPPED_WORD)
+    levels = short_enough.groupBy("count").agg(F.count("*").alias("words"))
+    # There are at most sqrt(2 * tokens) different counts.
+    levels = levels.orderBy(F.desc("count")).limit(limit).toArrow()
+    enough = levels["count"].filter(np.cumsum(levels["words"].to_numpy()) >= limit)
+    needed = short_enough.where(F.col("count") >= (pc.max(enough).as_py() or 0))
+    ranked = needed.orderBy(F.desc("count"), "word").limit(limit)
+    return ranked.select("word", "count", _ending()).toArrow()
+
+
 def _ending() -> Column:
     last_bytes = F.substring(F.col("word").cast("binary"), -2, 2)
     return (F.conv(F.hex(last_bytes), 16, 10).cast("int") % _ENDINGS).alias("ending")
