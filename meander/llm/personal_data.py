@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meander.functions.randomness import uniform
 from meander.llm.boosting import BoostedTrees, fit_boosted_trees
 from meander.llm.logistic import dense, fit_logistic, sigmoid
+from meander.llm.samples import lowest_lots
 from meander.llm.spans import (
     Rule,
     in_reading_order,
@@ -26,6 +27,7 @@ from meander.llm.spans import (
     with_reach,
 )
 from meander.llm.words import whole_text
+from meander.sources.scratch import scratch_scope
 
 
 def _digits(value: Column) -> Column:
@@ -216,6 +218,7 @@ def fit_span_model(
     from one half on that keeps ``min_precision``. A kind without examples is never accepted.
 
     ``max_examples`` bounds the candidates that are fetched for this; they are chosen by a hash.
+    Copies of a text count once.
     """
     proposed = annotated.select(
         uniform("text").alias("draw"), "spans", F.inline(candidates(whole_text()))
@@ -230,10 +233,11 @@ def fit_span_model(
         "features",
         F.coalesce(is_marked, F.lit(False)).alias("is_right"),
         (F.col("draw") < _HOLDOUT_SHARE).alias("held_out"),
-        F.xxhash64("draw", "kind", "start").alias("lot"),
+        uniform("draw", "kind", "start").alias("lot"),
     )
-    sample = examples.orderBy("lot").limit(max_examples).drop("lot")
-    rows = sorted(sample.groupBy(sample.columns).count().collect())
+    with scratch_scope(annotated.sparkSession):
+        sample = lowest_lots(examples.distinct(), F.col("lot"), max_examples).drop("lot")
+        rows = sorted(sample.groupBy(sample.columns).count().collect())
     if not rows:
         return SpanModel(BoostedTrees([]), 0.0, 0.0, dict.fromkeys(KINDS, 1.0))
 

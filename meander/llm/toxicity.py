@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meander.functions.randomness import seeded
+from meander.functions.randomness import seeded, uniform
 from meander.llm.logistic import Feature, dense, fit_logistic, sigmoid
+from meander.llm.samples import lowest_lots
 from meander.llm.words import (
     AT_PUNCTUATION,
     Words,
@@ -201,7 +202,7 @@ def _examples(
 ) -> DataFrame:
     """(doc_id, answers, text, fold). Copies of a text share a fold, or they would leak."""
     ids = labels.select("doc_id").join(docs.select("doc_id"), "doc_id", "semi").distinct()
-    chosen = store(ids.orderBy(seeded(params.seed, "doc_id")).limit(params.max_examples))
+    chosen = store(lowest_lots(ids, uniform(F.lit(params.seed), "doc_id"), params.max_examples))
     texts = docs.select("doc_id", whole_text().alias("text"))
     texts, labels = (
         rows.join(chosen.for_join(), "doc_id") for rows in (texts, labels.drop("text"))
