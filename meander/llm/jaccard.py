@@ -32,6 +32,8 @@ from meander.session import full_width, ship_with_tasks
 from meander.sources.scratch import Stored, scratch_scope, store
 
 _TILE_PAIR = ["low", "high"]
+# From so many tiles on, looking for a home's large classes first saves more work than it takes.
+_CROWDED_TILES = 8
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,28 @@ def similarity_classes(
     that repeat an id are one document, with the text whose MD5 is least; rows without an id are
     left out. Other columns are ignored.
     """
-    return _classes(docs, params, tile).frame.drop("digest")
+    with scratch_scope(docs.sparkSession):
+        join = _Join(docs, params, tile)
+        links = join.links()
+        totals = [F.sum("links").alias("links"), F.max("best").alias("best")]
+        linked = links.groupBy("text_id").agg(*totals).join(_connected(links), "text_id")
+        classed = join.texts.join(linked, "text_id", "left").selectExpr(
+            "digest",
+            "copies",
+            "coalesce(component, text_id) AS class_id",
+            "copies - 1 + coalesce(links, 0) AS n_links",
+            "if(copies > 1, 1D, best) AS best_similarity",
+        )
+        classed = store(classed.where("n_links > 0"))
+        sized = with_group_totals(classed, ["class_id"], class_size=F.sum("copies"))
+        result = attach(join.members, sized, ["digest"], "left").selectExpr(
+            "doc_id",
+            "coalesce(class_id, doc_id) AS class_id",
+            "coalesce(class_size, 1) AS class_size",
+            "coalesce(n_links, 0) AS n_links",
+            "best_similarity",
+        )
+        return store(result).outliving_scope().frame
 
 
 def drop_near_duplicates(
@@ -64,10 +87,88 @@ def drop_near_duplicates(
     """One row, with all its columns, for each class: that with the smallest id.
 
     Of rows that repeat that id and text, one stays. Rows without an id belong to no class and stay.
+
+    The classes are those of ``similarity_classes``. As links needn't be counted, texts that are
+    known to be of one class aren't compared, and a huge group of near copies takes about linear
+    time.
     """
-    classes = _classes(docs, params, tile).where(F.col("doc_id") == F.col("class_id"))
-    firsts = _rows_of(docs, classes)
-    return firsts.unionByName(docs.where(F.col("doc_id").isNull()))
+    with scratch_scope(docs.sparkSession):
+        join = _Join(docs, params, tile)
+        if (scouted := join.links_in_crowds()) is None:
+            links = join.links()
+        else:
+            links = join.links(known=_connected(scouted)).union(scouted)
+        later = _connected(links).where("text_id > component")
+        firsts = join.texts.join(later, "text_id", "anti").select("text_id", "digest")
+        wordless = join.members.frame.where("n_shingles = 0").select("doc_id", "digest")
+        staying = store(wordless.union(firsts)).outliving_scope()
+    return _rows_of(docs, staying).unionByName(docs.where(F.col("doc_id").isNull()))
+
+
+class _Join:
+    """The stored tables of one join.
+
+    ``members`` has each document's digest, and ``texts`` each distinct text with words, under the
+    smallest id that has it. A text's *home* is the first text, in a random order, that it shares a
+    bucket with, so the texts of a large bucket have few homes.
+    """
+
+    def __init__(self, docs: DataFrame, params: JoinParams, tile: TileSize) -> None:
+        self._docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+        self._params = params
+        self._tile = tile
+        self.members, self.texts = _distinct_texts(self._docs, params)
+        self._collisions = store(_collisions(self.texts, params)).frame
+        homes = self._collisions.groupBy("text_id").agg(F.min("first").alias("home"))
+        self._tiled = self._dealt(homes.join(self.texts, "text_id"), F.lit(None).cast("bigint"))
+
+    def links(self, known: DataFrame | None = None) -> DataFrame:
+        """All links, except those within any of the ``known`` components that fills a tile."""
+        tiled = self._tiled.frame
+        if known is not None:
+            large = F.when(F.col("component_size") >= self._tile.texts, F.col("component"))
+            tiled = self._dealt(tiled.join(known, "text_id", "left"), large).frame
+        visits = self._collisions.join(tiled, "text_id").select("bucket", "tile", "label")
+        low, high = (visits.distinct().toDF("bucket", end, f"{end}_label") for end in _TILE_PAIR)
+        pairs = low.join(high, "bucket").where(
+            "low <= high AND (low_label = high_label) IS NOT TRUE"
+        )
+        return self._compared(tiled, pairs)
+
+    def links_in_crowds(self) -> DataFrame | None:
+        """The links to the first tile of each crowded home; ``None`` if there is no such home."""
+        if not self._tiled.metrics["crowded"]:
+            return None
+        tiled, first = self._tiled.frame.where(F.col("tiles") >= _CROWDED_TILES), _tile(F.lit(0))
+        pairs = tiled.select(F.least("tile", first), F.greatest("tile", first)).toDF(*_TILE_PAIR)
+        return self._compared(tiled, pairs)
+
+    def _dealt(self, housed: DataFrame, label: Column) -> Stored:
+        """Split the texts of each home and label evenly over as many ``tiles`` as they need."""
+        labelled = store(housed.select(*self.texts.columns, "home", label.alias("label")))
+        load = F.greatest("n_shingles", F.lit(self._tile.shingles // self._tile.texts))
+        tiles = F.ceil(F.sum(load) / self._tile.shingles)
+        grouped = labelled.select("*", F.xxhash64("home", "label").alias("group"))
+        sized = with_group_totals(grouped, ["group"], tiles=tiles)
+        tiled = sized.withColumn("tile", _tile(F.pmod(F.xxhash64("digest"), "tiles")))
+        return store(tiled, crowded=F.count_if(F.col("tiles") >= _CROWDED_TILES))
+
+    def _compared(self, tiled: DataFrame, pairs: DataFrame) -> DataFrame:
+        each_tile = F.explode(F.array_distinct(F.array(*_TILE_PAIR)))
+        sides = pairs.select(_TILE_PAIR).distinct().withColumn("tile", each_tile)
+        signed = tiled.select("tile", "text_id", "digest", "copies", "signature")
+        survivors = _pruned(signed.join(sides, "tile"), self._params)
+        return store(_verified(self._docs, survivors, self._params)).frame
+
+
+def _tile(number: Column) -> Column:
+    return F.xxhash64("group", number.cast("bigint"))
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    """(text_id, component, component_size) of the texts that have links."""
+    forest = links.selectExpr("text_id AS src", "root AS dst")
+    return components(forest).withColumnRenamed("node_id", "text_id")
 
 
 def _digest() -> Column:
@@ -83,40 +184,8 @@ def _rows_of(docs: DataFrame, wanted: Stored) -> DataFrame:
     return found.withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("row.*")
 
 
-def _classes(docs: DataFrame, params: JoinParams, tile: TileSize) -> Stored:
-    docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    with scratch_scope(docs.sparkSession):
-        members, texts = _distinct_texts(docs, params)
-        survivors = _pruned(_tile_pairs(texts, params, tile), params)
-        links = store(_verified(docs, survivors, params)).frame
-
-        forest = components(links.selectExpr("text_id AS src", "root AS dst"))
-        totals = links.groupBy("text_id").agg(
-            F.sum("links").alias("links"), F.max("best").alias("best")
-        )
-        linked = totals.join(forest.selectExpr("node_id AS text_id", "component"), "text_id")
-        classed = texts.join(linked, "text_id", "left").selectExpr(
-            "digest",
-            "copies",
-            "coalesce(component, text_id) AS class_id",
-            "copies - 1 + coalesce(links, 0) AS n_links",
-            "if(copies > 1, 1D, best) AS best_similarity",
-        )
-        classed = store(classed.where("n_links > 0"))
-        sized = with_group_totals(classed, ["class_id"], class_size=F.sum("copies"))
-        result = attach(members, sized, ["digest"], "left").selectExpr(
-            "doc_id",
-            "digest",
-            "coalesce(class_id, doc_id) AS class_id",
-            "coalesce(class_size, 1) AS class_size",
-            "coalesce(n_links, 0) AS n_links",
-            "best_similarity",
-        )
-        return store(result).outliving_scope()
-
-
-def _distinct_texts(docs: DataFrame, params: JoinParams) -> tuple[DataFrame, DataFrame]:
-    """Every (doc_id, digest), and each digest's text_id, copies, n_shingles and signature."""
+def _distinct_texts(docs: DataFrame, params: JoinParams) -> tuple[Stored, DataFrame]:
+    """(doc_id, digest, n_shingles), and (digest, text_id, copies, n_shingles, signature)."""
 
     def sketch(texts: pa.Array) -> pa.Array:
         hashes, counts = shingles(texts, params.shingle_words)
@@ -126,20 +195,17 @@ def _distinct_texts(docs: DataFrame, params: JoinParams) -> tuple[DataFrame, Dat
     sketched = over_texts(sketch, "n_shingles bigint, signature binary", 1 << 18).alias("sketch")
     rows = docs.select(F.col("doc_id").cast("bigint"), _digest().alias("digest"), sketched)
     sketches = store(rows.select("doc_id", "digest", "sketch.*")).frame
-    members = store(sketches.groupBy("doc_id").agg(F.min("digest").alias("digest"))).frame
-    copies = members.groupBy("digest").agg(
+    standing = F.min(F.struct("digest", "n_shingles")).alias("text")
+    members = store(sketches.groupBy("doc_id").agg(standing).select("doc_id", "text.*"))
+    copies = members.frame.groupBy("digest").agg(
         F.min("doc_id").alias("text_id"), F.count("*").alias("copies")
     )
     signed = sketches.where("n_shingles > 0").drop("doc_id").dropDuplicates(["digest"])
     return members, store(copies.join(signed, "digest")).frame
 
 
-def _tile_pairs(texts: DataFrame, params: JoinParams, tile: TileSize) -> DataFrame:
-    """The texts that have candidates, with their ``tile``, once for each pair that it is in.
-
-    A text's home is the first text, in a random order, that it shares a bucket with. The texts of a
-    large bucket thus have few homes, and a crowded home is split evenly into tiles.
-    """
+def _collisions(texts: DataFrame, params: JoinParams) -> DataFrame:
+    """(bucket, text_id, first) for the buckets of several texts; ``first`` is their least rank."""
     size = 2 * params.band_width
     values = F.substring("signature", F.col("band") * size + 1, size)
     bands = texts.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(params.bands - 1))))
@@ -147,20 +213,7 @@ def _tile_pairs(texts: DataFrame, params: JoinParams, tile: TileSize) -> DataFra
     buckets = bands.groupBy("bucket").agg(
         F.min(F.xxhash64("text_id")).alias("first"), F.count("*").alias("texts")
     )
-    collisions = store(attach(bands, buckets.where("texts > 1").drop("texts"), ["bucket"])).frame
-
-    homes = collisions.groupBy("text_id").agg(F.min("first").alias("home"))
-    load = F.greatest("n_shingles", F.lit(tile.shingles // tile.texts))
-    housed = store(homes.join(texts, "text_id"))
-    housed = with_group_totals(housed, ["home"], tiles=F.ceil(F.sum(load) / tile.shingles))
-    own_tile = F.xxhash64("home", F.pmod(F.xxhash64("digest"), "tiles"))
-    placed = store(housed.withColumn("tile", own_tile).drop("home", "tiles", "n_shingles")).frame
-
-    visits = collisions.join(placed, "text_id").select("bucket", "tile").distinct()
-    low, high = (visits.withColumnRenamed("tile", end) for end in _TILE_PAIR)
-    pairs = low.join(high, "bucket").where("low <= high").select(_TILE_PAIR).distinct()
-    sides = pairs.withColumn("tile", F.explode(F.array_distinct(F.array(*_TILE_PAIR))))
-    return placed.join(sides, "tile")
+    return attach(bands, buckets.where("texts > 1").drop("texts"), ["bucket"])
 
 
 def _pruned(paired: DataFrame, params: JoinParams) -> Stored:
