@@ -105,8 +105,8 @@ class MoveSampler:
         proportion to its bias. Some trials are *sure*: they succeed whatever is proposed. How many
         come before the first sure one is geometric and needs no lookup, so a walker makes just
         those trials, at most max(q, 1/q) on average, in one join, and takes the first that
-        succeeds. Every trial carries the walker's extra columns, so unless q is 1, leave its
-        ``path`` behind.
+        succeeds. Every trial carries the walker's extra columns, so where the joins shuffle, leave
+        its ``path`` behind.
         """
         self._require_returns()
         ticket, trials = _trials(p, q)

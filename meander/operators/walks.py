@@ -31,9 +31,12 @@ def first_steps(sampler: MoveSampler, params: WalkParams) -> DataFrame:
 def random_walks(sampler: MoveSampler, params: WalkParams) -> Stored:
     """(start_node, walk_no, path) from every node with an outgoing pair."""
     walkers = _start_walkers(sampler, params)
-    if params.biased:
+    # Trials may carry the path only where they aren't shuffled, and they drop stuck walkers.
+    if params.biased and (params.keep_stuck or not sampler.table.is_small):
         return _biased_walks(sampler, walkers.drop("path"), params)
-    moves = [sampler.weighted_move(params.keep_stuck)] * params.moves
+    first = sampler.weighted_move(params.keep_stuck)
+    later = sampler.biased_move(params.p, params.q) if params.biased else first
+    moves = [first] + [later] * params.walk_length
     return _travel(sampler, walkers, moves, params, [*WALK, "path"])
 
 
