@@ -47,7 +47,8 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     """(conv_id, rank_no, leaf_id, score, n_turns, formatted, loss_mask) of the best branches.
 
     A branch's score is the mean of its messages'; ties go to the longer branch, then to the smaller
-    leaf id. ``loss_mask`` has the (start, end) of each assistant text, in code points.
+    leaf id. ``loss_mask`` has the (start, end) of each assistant text, in code points. A tree may
+    be of any size, but each chosen branch becomes one row and must fit in a task.
 
     A null role or text is empty, and a null or NaN score is 0. A message whose parent is absent is
     a root; one that leads into a cycle has no root and is in no branch. Rows without both ids are
