@@ -1,6 +1,7 @@
 """Small operations on whatever Hadoop file system a path names."""
 
 import json
+import time
 import uuid
 from contextlib import closing
 from operator import itemgetter
@@ -67,11 +68,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def touch_files(spark: SparkSession, folder: str, milliseconds: int) -> None:
-    """Set when the files of a folder were modified; streams read files in that order."""
-    system, location = locate(spark, folder)
-    for status in system.listStatus(location):
-        system.setTimes(status.getPath(), milliseconds, -1)
+def touch_files(spark: SparkSession, folder: str) -> None:
+    """Mark a folder's files as just modified, in the order of their names, which streams follow."""
+    for name in sorted(list_names(spark, folder)):
+        system, location = locate(spark, f"{folder}/{name}")
+        system.setTimes(location, time.time_ns() // 1_000_000, -1)
+        # File systems count milliseconds, and no two files may tie.
+        time.sleep(0.001)
 
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:

@@ -1,5 +1,6 @@
 """Reading a topic or folder in micro-batches of limited size."""
 
+import math
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meander.operators.ordering import number_rows
 from meander.params import require_positive
+from meander.session import full_width
 from meander.sources.channels import Channel, Topic, stream_folder
 from meander.sources.messages import MESSAGE_SCHEMA
 from meander.sources.scratch import store
@@ -17,6 +19,9 @@ from meander.streaming.progress import TRIGGER_SECONDS
 from meander.streaming.replay import Replay
 from meander.streaming.runner import BatchHandler, Run, running
 
+# A folder's limited micro-batch is cut into files, and so tasks, of at most this many messages.
+_FILE_MESSAGES = 1_000_000
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -54,18 +59,14 @@ def consuming(
     """Hand the messages of a channel to ``handle_batch`` for as long as the block lasts.
 
     A topic keeps to the batch limit by itself. Spark limits a folder only by whole files, so there
-    a first stream cuts what arrives into files of that many messages, in the order of their
-    offsets, and a second takes one file at a time. A run on a folder must keep having a limit, or
-    none.
+    a first stream cuts what arrives into files, in the order of the offsets, and a second takes as
+    many of them at a time as the limit allows. A run on a folder must keep its limit, or its lack
+    of one.
     """
-    spool = run.folder("spool")
+    spool, files = run.folder("spool"), math.ceil((pace.batch_limit or 1) / _FILE_MESSAGES)
 
     def cut(messages: DataFrame, batch: int) -> None:
-        arrived = store(messages)
-        numbered = number_rows(arrived.frame, ["offset_no", "partition_no"], arrived.rows)
-        delivery = F.expr(f"position DIV {pace.batch_limit} AS delivery")
-        files = numbered.select(*messages.columns, delivery).repartition("delivery")
-        replay = Replay(files, spool, f"arrival{batch}")
+        replay = Replay(_in_files(messages, pace.batch_limit, files), spool, f"arrival{batch}")
         while replay.deliver_next():
             pass
 
@@ -79,6 +80,20 @@ def consuming(
             cutter = replace(run, name=f"{run.name}/cutter")
             cutting = running(source.stream(spark), cut, cutter, pace.trigger_seconds)
             queries.append(stack.enter_context(cutting))
-            stream = stream_folder(spark, spool, MESSAGE_SCHEMA, maxFilesPerTrigger="1")
+            stream = stream_folder(spark, spool, MESSAGE_SCHEMA, maxFilesPerTrigger=str(files))
         handling = running(stream, handle_batch, run, pace.trigger_seconds)
         yield Consumer([*queries, stack.enter_context(handling)])
+
+
+def _in_files(messages: DataFrame, limit: int, files: int) -> DataFrame:
+    """Give every ``limit`` messages a ``delivery``, and so many consecutive tasks to write it.
+
+    Files end at the multiples of ``limit / files``, rounded down. That many in a row thus never
+    exceed the limit, even where they span a short last delivery and the next arrival.
+    """
+    arrived = store(messages)
+    numbered = number_rows(arrived.frame, ["offset_no", "partition_no"], arrived.rows)
+    tasks = files * math.ceil(full_width(messages.sparkSession) / files)
+    task = F.expr(f"int((((position + 1) * {files} - 1) DIV {limit}) % {tasks})")
+    dealt = numbered.repartitionById(tasks, task)
+    return dealt.selectExpr(*messages.columns, f"position DIV {limit} AS delivery")

@@ -134,3 +134,16 @@ def test_a_limited_folder_stream_defers_messages_across_restarts(spark, tmp_path
             consumer.drain()
     arrivals = rows_of(GrowingGraph(spark, run.output).entries().select("src", "batch"))
     assert arrivals == list(enumerate([0, 0, 1, 1, 2, 3, 3]))
+
+
+def test_a_large_batch_is_cut_into_several_files_and_keeps_its_limit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("meander.streaming.consumer._FILE_MESSAGES", 3)
+    source, run = Folder(str(tmp_path / "channel")), Run(str(tmp_path))
+    source.send(messages(spark, [payload(node, 99) for node in range(25)]), "backlog")
+    with ingest_stream(spark, source, run, Pace(0, batch_limit=10)) as consumer:
+        consumer.drain()
+    arrivals = rows_of(MessageLog(spark, run.output).verdicts().select("offset_no", "batch"))
+    assert arrivals == [(offset, offset // 10) for offset in range(25)]
+    spooled = spark.read.parquet(run.folder("spool"), recursiveFileLookup=True)
+    files = spooled.groupBy("_metadata.file_path").min("offset_no").drop("file_path")
+    assert [first for (first,) in rows_of(files)] == [0, 2, 5, 7, 10, 12, 15, 17, 20, 22]
