@@ -5,6 +5,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meander.llm.chat import as_reply_chains, format_reply_trees
 from meander.llm.decontamination import find_benchmark_items
 from meander.llm.jaccard import similarity_classes
 from meander.llm.language_model import fit_language_model, score_documents
@@ -112,6 +113,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one formatted text, with the loss mask over what the assistant says."""
+    return format_reply_trees(as_reply_chains(read_table(spark, data_dir, "conversations")))
+
+
 def mix_in_rotation(docs: DataFrame) -> Mix:
     """A mix of the corpus's own size, in which sources by name weigh 1, 2, 3, 1, 2, 3 and so on."""
     corpus = SizedCorpus.of(docs)

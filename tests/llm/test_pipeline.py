@@ -1,25 +1,25 @@
 """Each stage acts on what the one before kept. Insults and credentials are made up for the test."""
 
-import pyarrow.parquet as pq
-
 from corpus_pipeline import STAGES, run
-from meander.llm.tables import SCHEMAS, read_table
+from meander.llm.tables import read_table
 from meander.sources.scratch import store
-from tests.llm.texts import ODD_TEXTS, by_id, prose, records, with_clashes
-from tests.support.frames import frame
+from tests.llm.texts import (
+    ODD_TABLES,
+    ODD_TEXTS,
+    by_id,
+    prose,
+    records,
+    with_clashes,
+    words_of,
+    write_corpus,
+)
+from tests.support.compare import rows_of
 
 ITEM = " ".join(prose(-1000, 30))
 TOXIC = set(range(0, 200, 10))
 COPIES, LEAKS, SECRET = {300, 301}, {302}, 303
 
 
-def write_corpus(spark, folder, **tables) -> str:
-    for name in ("documents", "labels", "benchmark"):
-        rows = frame(spark, SCHEMAS[name], tables.get(name, []))
-        pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
-    return str(folder)
-
-
 def planted_corpus(spark, folder) -> str:
     texts = {at: " ".join(prose(at, 80) + ["idiot"] * (at in TOXIC)) for at in range(200)}
     texts |= {300: texts[1], 301: f"{texts[2]} again", 302: f"quoting {ITEM} here"}
@@ -51,5 +51,19 @@ def test_the_mix_holds_only_what_all_stages_kept(spark, tmp_path):
     assert not any("hunter2" in block["text"] for block in blocks)
 
 
+def test_nulls_and_repeated_keys_pass_every_stage(any_spark, tmp_path):
+    data_dir = write_corpus(any_spark, tmp_path, **ODD_TABLES)
+    docs = with_clashes(read_table(any_spark, data_dir, "documents"), "row", "copy", "TEXT_HASH")
+    for _, stage in STAGES[:-1]:
+        docs = store(stage(any_spark, docs, data_dir)).frame
+    kept = [doc_id for (doc_id,) in rows_of(docs.select("doc_id"))]
+    assert kept == [None, None, None, *range(len(ODD_TEXTS)), 20, 21]
+    blocks = records(STAGES[-1][1](any_spark, docs, data_dir))
+    assert sum(block["n_words"] for block in blocks) == sum(
+        len(words_of(row["text"])) for row in records(docs)
+    )
+    assert [block["doc_ids"] for block in blocks if block["source"] is None] == [[20]] * 3
+
+
 def test_empty_tables(spark, tmp_path):
     assert run(spark, write_corpus(spark, tmp_path)).count() == 0

@@ -4,7 +4,9 @@ import random
 import re
 import string
 from collections.abc import Iterable
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,23 @@ ODD_TEXTS = [
     "again and " * 20_000,
 ]
 
+# A null in every column, repeated rows and repeated keys. The chat turns are made up too.
+ODD_TABLES = {
+    "documents": [
+        *((at, text, "en", "a", 0) for at, text in enumerate(ODD_TEXTS)),
+        *[(None, None, None, None, None), (20, "a row that comes twice", None, None, None)] * 2,
+        (None, "a text without an id", "en", "b", None),
+        (21, "one id with two texts", "en", "a", 1),
+        (21, "two texts under one id", None, "b", 2),
+    ],
+    "labels": [(None, None, None), (None, 1, 1), (3, None, None), (20, 1, 0), (20, 0, 0)],
+    "benchmark": [(None, None), (1, ""), *[(2, "words that no document has")] * 2],
+    "conversations": [
+        *[(None, None, None, None), (1, None, None, None), (2, 0, "user", "hello")] * 2,
+        (2, 0, "assistant", ""),
+    ],
+}
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -43,6 +62,14 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, SCHEMAS["documents"], [(*row, None, None, None)[:5] for row in rows])
 
 
+def write_corpus(spark: SparkSession, folder: Path, **tables: Iterable[tuple]) -> str:
+    """A data folder with these rows; its other tables are empty."""
+    for name, schema in SCHEMAS.items():
+        rows = frame(spark, schema, tables.get(name, []))
+        pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def with_clashes(table: DataFrame, *names: str) -> DataFrame:
     """The table with extra columns, named like an operator's own."""
     return table.withColumns({name: F.lit("extra") for name in (*names, "odd.name")})
