@@ -124,7 +124,10 @@ def over_texts(
     """A column computed from ``whole_text`` by a function with one result for each text."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(texts, chunk_bytes)])
+        results = pa.concat_arrays([function(chunk) for chunk in chunks(texts, chunk_bytes)])
+        # Workers outlive their tasks, and Arrow would keep its peak memory through later stages.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(apply, returns)(whole_text())
 
