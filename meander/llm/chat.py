@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from meander.llm.spans import excerpts, let, running, stretch
 from meander.operators.ordering import top_per_group
-from meander.operators.skew import attach
+from meander.operators.skew import attach, large_groups
+from meander.session import rows_per_key
 from meander.sources.scratch import Stored, store
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _MESSAGE = ["conv_id", "message_id"]
+_BRANCH = ["conv_id", "rank_no", "leaf_id", "score", "n_turns"]
 
 
 def escaped(text: Column) -> Column:
@@ -65,18 +67,8 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     order = [F.desc("score"), F.desc("n_turns"), "leaf_id"]
     chosen = store(top_per_group(leaves, ["conv_id"], order, branches)).frame
 
-    said = distinct.frame.select(*_MESSAGE, "role", "text").hint("merge")
-    turn = F.struct("depth", "role", "text")
-    conversations = (
-        _members(chosen, jumps)
-        .join(said, _MESSAGE)
-        .groupBy(chosen.columns)
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    )
-    rendered = conversations.select(*chosen.columns, F.inline(F.array(_rendered(F.col("turns")))))
-    return rendered.select(
-        "conv_id", "rank_no", "leaf_id", "score", "n_turns", "formatted", "loss_mask"
-    )
+    conversations = _gathered(_members(chosen, jumps), distinct.select(*_MESSAGE, "role", "text"))
+    return conversations.select(*_BRANCH, F.inline(F.array(_rendered(F.col("turns")))))
 
 
 def parsed_turns(formatted: Column) -> Column:
@@ -152,6 +144,32 @@ def _members(branches: DataFrame, jumps: list[Stored]) -> DataFrame:
     return members
 
 
+def _gathered(members: DataFrame, said: Stored) -> DataFrame:
+    """Each branch with its ``turns`` in order.
+
+    The texts of an ordinary tree meet its branches in one shuffle. Those of a tree too large for a
+    task are joined message by message, and only the chosen ones move on to their branches.
+    """
+
+    def by_branch(turns: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("depth", "role", "text")))
+        return turns.groupBy(_BRANCH).agg(in_order.alias("turns"))
+
+    def by_tree(places: DataFrame, texts: DataFrame) -> DataFrame:
+        both = places.unionByName(texts, allowMissingColumns=True).repartition("conv_id")
+        shared = {name: F.max(name).over(Window.partitionBy(_MESSAGE)) for name in ("role", "text")}
+        return by_branch(both.withColumns(shared).where(F.col("depth").isNotNull()))
+
+    large = large_groups(said, ["conv_id"], rows_per_key(members.sparkSession))
+    if not large.rows:
+        return by_tree(members, said.frame)
+    sides = store(members), said
+    ordinary, (places, texts) = (
+        [attach(side, large, ["conv_id"], how) for side in sides] for how in ("anti", "semi")
+    )
+    return by_tree(*ordinary).unionByName(by_branch(places.join(texts.hint("merge"), _MESSAGE)))
+
+
 def _rendered(turns: Column) -> Column:
     """(formatted, loss_mask) of an array of turns."""
     footer = f"{TURN_END}\n"
