@@ -61,7 +61,9 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     paths, jumps = _climb(links)
 
     parents = links.frame.selectExpr("conv_id", "above AS message_id").distinct()
-    leaves = paths.join(parents, _MESSAGE, "anti").selectExpr(
+    # An anti join on the paths themselves would be repeated for each doubling in their union.
+    childless = links.frame.select(_MESSAGE).join(parents, _MESSAGE, "anti")
+    leaves = paths.join(childless, _MESSAGE).selectExpr(
         "conv_id", "message_id AS leaf_id", "total / length AS score", "length AS n_turns"
     )
     order = [F.desc("score"), F.desc("n_turns"), "leaf_id"]
