@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meander.llm.spans import excerpts, let, running, stretch
-from meander.operators.ordering import top_per_group
+from meander.operators.ordering import running_totals, top_per_group
 from meander.operators.skew import attach, large_groups
 from meander.session import rows_per_key
 from meander.sources.scratch import Stored, store
@@ -19,6 +19,8 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _MESSAGE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "rank_no", "leaf_id", "score", "n_turns"]
+# Up to this many messages, each looks itself up in the list of a branch's ids.
+_SMALL_TREE = 1024
 
 
 def escaped(text: Column) -> Column:
@@ -36,11 +38,25 @@ def unescaped(text: Column) -> Column:
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Messages from rows (conv_id, turn, role, text), in which each answers the one before.
 
-    Null turns come last, and ties go by role and text. A repeated row is a turn of its own.
+    Null turns come last, and ties go by role and text. A repeated row is a turn of its own. A
+    conversation too long for one task is numbered in slices.
     """
-    order = (F.asc_nulls_last(name) for name in ("turn", "role", "text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return turns.select("conv_id", number.alias("message_id"), "role", "text").selectExpr(
+    said = turns.select("conv_id", "turn", "role", "text")
+    shapes = said.groupBy("conv_id", "turn").count().groupBy("conv_id").agg(
+        (F.sum("count") > rows_per_key(turns.sparkSession)).alias("is_long"),
+        (F.max("count") > 1).alias("has_ties"),
+    )
+    unusual = store(shapes.where("is_long OR has_ties"), long=F.count_if("is_long"))
+    long = unusual.where(F.col("is_long")) if unusual.metrics["long"] else unusual.emptied()
+
+    # Texts are sort keys only where they decide, so a reader of just the ids doesn't shuffle them.
+    deciding = {f"tied_{name}": F.when(F.col("has_ties"), F.col(name)) for name in ("role", "text")}
+    keyed = attach(said, unusual.select("conv_id", "has_ties"), ["conv_id"], "left")
+    order = [F.asc_nulls_last(name) for name in ("turn", *deciding)]
+    numbered = running_totals(
+        keyed.withColumns(deciding), ["conv_id"], order, {"turns": F.lit(1)}, long.select("conv_id")
+    )
+    return numbered.withColumnRenamed("running_turns", "message_id").selectExpr(
         *_MESSAGE, "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0D AS score"
     )
 
@@ -55,9 +71,12 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     A null role or text is empty, and a null or NaN score is 0. A message whose parent is absent is
     a root; one that leads into a cycle has no root and is in no branch. Rows without both ids are
     ignored, and of rows with the same ids the best scored stands. Other columns are ignored.
+
+    The messages are read twice: without their texts to choose the branches, then to fill them.
     """
-    distinct = store(_distinct_messages(messages))
-    links = store(_links(distinct))
+    messages = _filled(messages)
+    outline = store(_standing(messages.drop("role", "text")))
+    links = store(_links(outline))
     paths, jumps = _climb(links)
 
     parents = links.frame.selectExpr("conv_id", "above AS message_id").distinct()
@@ -69,7 +88,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     order = [F.desc("score"), F.desc("n_turns"), "leaf_id"]
     chosen = store(top_per_group(leaves, ["conv_id"], order, branches)).frame
 
-    conversations = _gathered(_members(chosen, jumps), distinct.select(*_MESSAGE, "role", "text"))
+    conversations = _gathered(_members(chosen, jumps), messages, outline)
     return conversations.select(*_BRANCH, F.inline(F.array(_rendered(F.col("turns")))))
 
 
@@ -89,16 +108,20 @@ def masked_texts(formatted: Column, loss_mask: Column) -> Column:
     return F.transform(excerpts(formatted, loss_mask), unescaped)
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    filled = messages.selectExpr(
+def _filled(messages: DataFrame) -> DataFrame:
+    return messages.selectExpr(
         *_MESSAGE,
         "parent_id",
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
         "nanvl(coalesce(double(score), 0D), 0D) AS score",
     ).dropna(subset=_MESSAGE)
-    order = [F.desc("score"), "parent_id", "role", "text"]
-    return top_per_group(filled, _MESSAGE, order, 1).drop("rank_no")
+
+
+def _standing(messages: DataFrame, *tie_breaks: str) -> DataFrame:
+    """One row for each message id."""
+    order = [F.desc("score"), "parent_id", *tie_breaks]
+    return top_per_group(messages, _MESSAGE, order, 1).drop("rank_no")
 
 
 def _links(messages: Stored) -> DataFrame:
@@ -146,30 +169,36 @@ def _members(branches: DataFrame, jumps: list[Stored]) -> DataFrame:
     return members
 
 
-def _gathered(members: DataFrame, said: Stored) -> DataFrame:
+def _gathered(members: DataFrame, messages: DataFrame, outline: Stored) -> DataFrame:
     """Each branch with its ``turns`` in order.
 
-    The texts of an ordinary tree meet its branches in one shuffle. Those of a tree too large for a
-    task are joined message by message, and only the chosen ones move on to their branches.
+    The texts of a small tree are shuffled once, by tree, or not at all if they arrive that way.
+    Those of a large one are joined message by message, and only the chosen move on to a branch.
     """
 
-    def by_branch(turns: DataFrame) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct("depth", "role", "text")))
-        return turns.groupBy(_BRANCH).agg(in_order.alias("turns"))
+    def by_branch(rows: DataFrame, *fields: str) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("depth", *fields)))
+        return rows.groupBy(_BRANCH).agg(in_order.alias("turns"))
+
+    def by_tree(places: DataFrame, said: DataFrame) -> DataFrame:
+        routes = by_branch(places, "message_id").withColumn("turns", F.col("turns.message_id"))
+        texts = _standing(said.repartition("conv_id"), "role", "text").drop("score")
+        depth = F.array_position("turns", F.col("message_id"))
+        placed = texts.join(routes.hint("merge"), "conv_id").withColumn("depth", depth)
+        return by_branch(placed.where("depth > 0"), "role", "text")
 
-    def by_tree(places: DataFrame, texts: DataFrame) -> DataFrame:
-        both = places.unionByName(texts, allowMissingColumns=True).repartition("conv_id")
-        shared = {name: F.max(name).over(Window.partitionBy(_MESSAGE)) for name in ("role", "text")}
-        return by_branch(both.withColumns(shared).where(F.col("depth").isNotNull()))
+    def by_message(places: DataFrame, said: DataFrame) -> DataFrame:
+        texts = _standing(said, "role", "text").drop("score")
+        return by_branch(places.join(texts.hint("merge"), _MESSAGE), "role", "text")
 
-    large = large_groups(said, ["conv_id"], rows_per_key(members.sparkSession))
+    large = large_groups(outline, ["conv_id"], min(_SMALL_TREE, rows_per_key(members.sparkSession)))
     if not large.rows:
-        return by_tree(members, said.frame)
-    sides = store(members), said
-    ordinary, (places, texts) = (
+        return by_tree(members, messages)
+    sides = store(members), messages
+    of_small, of_large = (
         [attach(side, large, ["conv_id"], how) for side in sides] for how in ("anti", "semi")
     )
-    return by_tree(*ordinary).unionByName(by_branch(places.join(texts.hint("merge"), _MESSAGE)))
+    return by_tree(*of_small).unionByName(by_message(*of_large))
 
 
 def _rendered(turns: Column) -> Column:

@@ -90,5 +90,16 @@ def test_tied_and_missing_turn_numbers_have_one_order(spark):
     assert [row["text"] for row in records(chain.orderBy("message_id"))] == ["a", "b", "b", "d"]
 
 
+def test_long_and_tied_conversations_keep_every_turn_in_order(any_spark):
+    turns = [(1, at // 3, "user", f"{at % 3 // 2} {at // 3}") for at in range(30)]
+    turns += [(2, at, "assistant", str(-at)) for at in range(12)]
+    turns += [(3, 0, "assistant", "b"), (3, 0, "user", "a"), (4, 7, "user", "alone")]
+    table = frame(any_spark, SCHEMAS["conversations"], turns[::-1])
+    found = read_back(format_reply_trees(as_reply_chains(table)))
+    said = [(key[0], *turn.values()) for key in sorted(found) for turn in found[key]["turns"]]
+    assert said == [(conv_id, role, text) for conv_id, _, role, text in turns]
+
+
 def test_empty_tables(spark):
     assert format_reply_trees(frame(spark, MESSAGES, [])).count() == 0
+    assert as_reply_chains(frame(spark, SCHEMAS["conversations"], [])).count() == 0
