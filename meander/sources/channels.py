@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meander.sources.folders import claim, exists, make_folder, move
+from meander.sources.folders import exists, make_folder, move, vacant_folder
 
 DEFAULT_TOPIC = "graphs"
 RECORD_SCHEMA = "topic string, partition int, offset bigint, value binary"
@@ -77,8 +77,8 @@ class Folder:
         """Add messages all at once, unless some were sent under this ``label`` before."""
         spark, target = messages.sparkSession, f"{self.path}/{label}"
         if not exists(spark, target):
-            staged = claim(spark, f"{self.path}/_sending", label)
-            to_records(messages, self.topic).write.parquet(staged, "overwrite")
+            staged = vacant_folder(spark, f"{self.path}/_sending", label)
+            to_records(messages, self.topic).write.parquet(staged)
             move(spark, staged, target)
 
 

@@ -3,7 +3,8 @@
 import json
 import time
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from operator import itemgetter
 from typing import Any
 
@@ -23,7 +24,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def claim(spark: SparkSession, parent: str, name: str) -> str:
-    """The path of an output folder, once it is safe to write it in overwrite mode.
+    """The path of an output folder, once it is known to belong to this library.
 
     Reruns and retried batches replace their own folders. So that nothing else is ever replaced,
     each folder is noted before its first write, and one that exists without a note is refused.
@@ -48,6 +49,30 @@ def set_aside(spark: SparkSession, parent: str, name: str) -> None:
         move(spark, f"{parent}/{name}", f"{shelf}/{name.replace('/', '-')}")
 
 
+def vacant_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """The path of a claimed folder that doesn't exist: what it held before is set aside."""
+    set_aside(spark, parent, name)
+    return claim(spark, parent, name)
+
+
+@contextmanager
+def replacing_partitions(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """A folder to write partitions to, which then take the place of their namesakes in a table.
+
+    Those are set aside and the table's other partitions stay. A failed write changes nothing.
+    """
+    table, staging = claim(spark, parent, name), f"{parent}/_staging-{uuid.uuid4().hex}"
+    try:
+        yield staging
+        make_folder(spark, table)
+        for partition in (entry for entry in list_names(spark, staging) if "=" in entry):
+            set_aside(spark, parent, f"{name}/{partition}")
+            move(spark, f"{staging}/{partition}", f"{table}/{partition}")
+    finally:
+        system, location = locate(spark, staging)
+        system.delete(location, True)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = locate(spark, path)
     if not system.mkdirs(location):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meander.sources.folders import claim
+from meander.sources.folders import replacing_partitions, vacant_folder
 
 SCHEMAS = {
     "edge_log": "src bigint, dst bigint, link_time double, batch_no bigint",
@@ -36,9 +36,10 @@ def write_table(rows: DataFrame, output: str, name: str, by: str | None = None)
 
     Writing again replaces the table or, with a partition column, just the partitions written.
     """
-    path = claim(rows.sparkSession, output, name)
-    writer = rows.write.mode("overwrite")
+    spark = rows.sparkSession
     if by:
-        writer = writer.partitionBy(by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+        with replacing_partitions(spark, output, name) as folder:
+            rows.write.parquet(folder, partitionBy=by)
+    else:
+        rows.write.parquet(vacant_folder(spark, output, name))
+    return spark.read.schema(rows.schema).parquet(f"{output}/{name}").select(rows.columns)

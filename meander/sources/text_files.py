@@ -18,7 +18,7 @@ from meander.functions.text import (
     strip_space,
 )
 from meander.functions.vectors import is_sound
-from meander.sources.folders import claim, list_names
+from meander.sources.folders import list_names, replacing_partitions, vacant_folder
 from meander.sources.scratch import Stored, store
 from meander.sources.tables import empty_table, write_table
 
@@ -119,7 +119,7 @@ def parse_vector_lines(lines: DataFrame, dimensions: int) -> DataFrame:
 def write_walk_lines(walks: DataFrame, output: str) -> None:
     """Write each non-empty ``path`` as a line of tab-separated ids to ``<output>/walks``."""
     lines = walks.where(F.size("path") > 0).select(join_values(F.col("path"), "\t"))
-    lines.write.mode("overwrite").text(claim(walks.sparkSession, output, "walks"))
+    lines.write.text(vacant_folder(walks.sparkSession, output, "walks"))
 
 
 def write_vector_lines(vectors: DataFrame, output: str, by: str | None = None) -> None:
@@ -129,11 +129,10 @@ def write_vector_lines(vectors: DataFrame, output: str, by: str | None = None) -
     """
     line = F.concat_ws("\t", "node_id", join_values(F.col("embedding"), ","))
     if by:
-        writer = vectors.select(line, by).write.partitionBy(by)
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+        with replacing_partitions(vectors.sparkSession, output, "vectors") as folder:
+            vectors.select(line, by).write.partitionBy(by).text(folder)
     else:
-        writer = vectors.select(line).write
-    writer.mode("overwrite").text(claim(vectors.sparkSession, output, "vectors"))
+        vectors.select(line).write.text(vacant_folder(vectors.sparkSession, output, "vectors"))
 
 
 def read_vector_lines(
