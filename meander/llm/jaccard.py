@@ -8,6 +8,9 @@
 
 Two texts meet in exactly one pair of tiles, so every link is counted once. No step has a row for
 each pair: tasks pass on bitmaps, and return link counts and a spanning forest.
+
+A crowd of near copies would still make many pairs of tiles. So each of its texts is first compared
+with the crowd's centre. Those close enough are provably all linked, a *clique*, and just counted.
 """
 
 from dataclasses import dataclass
@@ -19,7 +22,9 @@ from pyspark.sql import functions as F
 
 from meander.llm.minhash import (
     JoinParams,
+    clique_around,
     connected_groups,
+    majority_shingles,
     promising_pairs,
     shingles,
     signatures,
@@ -45,13 +50,16 @@ class TileSize:
 
 
 def similarity_classes(
-    docs: DataFrame, params: JoinParams = JoinParams(), tile: TileSize = TileSize()
+    docs: DataFrame,
+    params: JoinParams = JoinParams(),
+    tile: TileSize = TileSize(),
+    with_best: bool = False,
 ) -> DataFrame:
-    """(doc_id, class_id, class_size, n_links, best_similarity), one row for each document.
+    """(doc_id, class_id, class_size, n_links), one row for each document.
 
-    ``n_links`` counts the other documents, copies included, that reach the threshold, and
-    ``best_similarity`` is the highest among them. A class is all that links connect, named after
-    its smallest id.
+    ``n_links`` counts the other documents, copies included, that reach the threshold. A class is
+    all that links connect, named after its smallest id. ``with_best`` adds ``best_similarity``, the
+    highest of a document's links, for which even the texts of a clique must be compared.
 
     A text shorter than a shingle is one shingle. A null or wordless text is linked to nothing. Rows
     that repeat an id are one document, with the text whose MD5 is least; rows without an id are
@@ -59,7 +67,11 @@ def similarity_classes(
     """
     with scratch_scope(docs.sparkSession):
         join = _Join(docs, params, tile)
-        links = join.links()
+        if with_best or (cliques := join.cliques()) is None:
+            links = join.links()
+        else:
+            within = cliques.selectExpr("text_id", "component AS root", "links", "NULL AS best")
+            links = join.links(known=cliques).unionByName(within)
         totals = [F.sum("links").alias("links"), F.max("best").alias("best")]
         linked = links.groupBy("text_id").agg(*totals).join(_connected(links), "text_id")
         classed = join.texts.join(linked, "text_id", "left").selectExpr(
@@ -76,7 +88,7 @@ def similarity_classes(
             "coalesce(class_id, doc_id) AS class_id",
             "coalesce(class_size, 1) AS class_size",
             "coalesce(n_links, 0) AS n_links",
-            "best_similarity",
+            *(["best_similarity"] if with_best else []),
         )
         return store(result).outliving_scope().frame
 
@@ -143,6 +155,21 @@ class _Join:
         pairs = tiled.select(F.least("tile", first), F.greatest("tile", first)).toDF(*_TILE_PAIR)
         return self._compared(tiled, pairs)
 
+    def cliques(self) -> DataFrame | None:
+        """(text_id, component, component_size, links) of the cliques that fill a tile.
+
+        A crowded home has at most one; ``None`` if there is no such home.
+        """
+        if not self._tiled.metrics["crowded"]:
+            return None
+        crowds = self._tiled.where(F.col("tiles") >= _CROWDED_TILES)
+        crowds = crowds.select("group", "tile", "text_id", "digest", "copies")
+        close = store(_close_to_centres(store(_with_texts(self._docs, crowds)).frame, self._params))
+        totals = {"component": F.min("text_id"), "component_size": F.count("*")}
+        counted = with_group_totals(close, ["group"], documents=F.sum("copies"), **totals)
+        large = counted.where(F.col("component_size") >= self._tile.texts)
+        return store(large.selectExpr("text_id", *totals, "documents - copies AS links")).frame
+
     def _dealt(self, housed: DataFrame, label: Column) -> Stored:
         """Split the texts of each home and label evenly over as many ``tiles`` as they need."""
         labelled = store(housed.select(*self.texts.columns, "home", label.alias("label")))
@@ -216,6 +243,33 @@ def _collisions(texts: DataFrame, params: JoinParams) -> DataFrame:
     return attach(bands, buckets.where("texts > 1").drop("texts"), ["bucket"])
 
 
+def _with_texts(docs: DataFrame, rows: Stored) -> DataFrame:
+    """Rows that have a ``text_id`` and a ``digest``, with the text in place of the digest."""
+    texts = _rows_of(docs, rows.renamed(doc_id="text_id", digest="digest"))
+    texts = texts.withColumnRenamed("doc_id", "text_id").hint("merge")
+    return rows.frame.drop("digest").join(texts, "text_id")
+
+
+def _close_to_centres(crowds: DataFrame, params: JoinParams) -> DataFrame:
+    """(group, text_id, copies) of each group's clique, around the centre of its first tile."""
+    kept = ["group", "text_id", "copies"]
+
+    def find_centre(rows: pa.Table) -> pa.Table:
+        centre = majority_shingles(rows["text"].combine_chunks(), params.shingle_words)
+        return pa.table({"group": rows["group"][:1], "centre": _as_binary(centre[None])})
+
+    def keep_close(rows: pa.Table, centres: pa.Table) -> pa.Table:
+        centre = np.frombuffer(b"".join(centres["centre"].to_pylist()), np.uint64)
+        is_close = clique_around(centre, rows["text"].combine_chunks(), params)
+        return rows.select(kept).filter(is_close)
+
+    firsts = crowds.where(F.col("tile") == _tile(F.lit(0))).groupBy("group")
+    centres = firsts.applyInArrow(find_centre, "group bigint, centre binary")
+    of_tiles = store(attach(crowds.select("group", "tile").distinct(), centres, ["group"])).frame
+    together = crowds.groupBy("tile").cogroup(of_tiles.groupBy("tile"))
+    return together.applyInArrow(keep_close, crowds.select(kept).schema)
+
+
 def _pruned(paired: DataFrame, params: JoinParams) -> Stored:
     """Each text that is in a promising pair, with a bitmap of its partners by their ``place``."""
     carried = [*_TILE_PAIR, "text_id", "digest", "copies"]
@@ -254,11 +308,8 @@ def _verified(docs: DataFrame, survivors: Stored, params: JoinParams) -> DataFra
         found = {"text_id": ids, "root": roots, "links": links, "best": similarity.max(axis=1)}
         return pa.table(found).filter(links > 0)
 
-    texts = _rows_of(docs, survivors.renamed(doc_id="text_id", digest="digest"))
-    texts = texts.withColumnRenamed("doc_id", "text_id").hint("merge")
-    loaded = survivors.frame.drop("digest").join(texts, "text_id")
     schema = "text_id bigint, root bigint, links bigint, best double"
-    return _by_tile_pair(loaded).applyInArrow(verify, schema)
+    return _by_tile_pair(_with_texts(docs, survivors)).applyInArrow(verify, schema)
 
 
 def _by_tile_pair(rows: DataFrame) -> GroupedData:

@@ -91,14 +91,38 @@ def promising_pairs(signed: np.ndarray, split: int, params: JoinParams) -> np.nd
     return promising
 
 
-def similarities(texts: pa.Array, width: int) -> np.ndarray:
-    """The exact Jaccard similarity of every two of these texts, which all have words."""
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a shingle and a text that has it, by shingle. Texts must have words."""
     hashes, counts = shingles(texts, width)
     order = np.argsort(hashes, kind="stable")
     hashes, owners = hashes[order], np.repeat(np.arange(len(texts)), counts)[order]
+    distinct = np.append(True, (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1]))
+    return hashes[distinct], owners[distinct]
+
+
+def majority_shingles(texts: pa.Array, width: int) -> np.ndarray:
+    """The shingles that over half of the texts have: for near copies, those of their original."""
+    hashes, holders = np.unique(shingle_sets(texts, width)[0], return_counts=True)
+    return hashes[2 * holders > len(texts)]
+
+
+def clique_around(centre: np.ndarray, texts: pa.Array, params: JoinParams) -> np.ndarray:
+    """Which texts are so close to a set of shingles that any two such texts are linked.
+
+    If two texts together miss m of the centre's c shingles and add e others, their similarity is at
+    least (c - m) / (c + e). That reaches t if m + t * e <= (1 - t) * c, of which each may use half.
+    """
+    hashes, owners = shingle_sets(texts, params.shingle_words)
+    inside = np.isin(hashes, centre)
+    held, added = (np.bincount(owners[part], minlength=len(texts)) for part in (inside, ~inside))
+    cost = len(centre) - held + params.threshold * added
+    return 2 * cost < (1 - params.threshold) * len(centre)
+
+
+def similarities(texts: pa.Array, width: int) -> np.ndarray:
+    """The exact Jaccard similarity of every two of these texts, which all have words."""
+    hashes, owners = shingle_sets(texts, width)
     is_new = np.append(True, hashes[1:] != hashes[:-1])
-    distinct = is_new | np.append(True, owners[1:] != owners[:-1])
-    is_new, owners = is_new[distinct], owners[distinct]
     sizes = np.bincount(owners, minlength=len(texts))
 
     is_shared = ~(is_new & np.append(is_new[1:], True))
