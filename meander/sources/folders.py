@@ -37,14 +37,15 @@ def claim(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
-def set_aside(spark: SparkSession, parent: str, name: str) -> None:
+def set_aside(spark: SparkSession, parent: str, name: str, keep_in: str | None = None) -> None:
     """Move an outdated output, if there is one, to ``<parent>/_superseded``, which keeps it.
 
-    ``name`` is a claimed folder or a path within one.
+    ``name`` is a claimed folder or a path within one. If ``parent`` is itself read as a table,
+    ``keep_in`` names another folder for ``_superseded``, so that no reader counts old rows.
     """
     if exists(spark, f"{parent}/{name}"):
         claim(spark, parent, name.partition("/")[0])
-        shelf = f"{parent}/_superseded/{uuid.uuid4().hex}"
+        shelf = f"{keep_in or parent}/_superseded/{uuid.uuid4().hex}"
         make_folder(spark, shelf)
         move(spark, f"{parent}/{name}", f"{shelf}/{name.replace('/', '-')}")
 
