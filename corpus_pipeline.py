@@ -28,7 +28,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item, edited or not."""
+    """Drop the documents that contain a benchmark item, edited or not, or a passage of one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -1,12 +1,14 @@
-"""Finding the documents that contain a benchmark item, word for word or after a few edits.
+"""Finding the documents that contain a benchmark item, after a few edits at most, or quote from it.
 
 Windows of the items' sizes slide over every text. They are embedded and hashed as described in
-``edit_index``, and each collision is settled by the exact edit distance to the whole item. Texts
-are never shuffled: the benchmark goes to them, in blocks of bounded size.
+``edit_index``, and each collision is settled by the exact edit distance to the whole item. An item
+that is cut off or interrupted is too many edits away, so its *passages*, all runs of a fixed number
+of words, are indexed in the same way and must match word for word. Texts are never shuffled: the
+benchmark goes to them, in blocks of bounded size.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,12 +25,13 @@ from meander.llm.edit_index import (
     walks_for_recall,
     word_pairs,
 )
-from meander.llm.words import AT_PUNCTUATION, Words, counting_up, over_texts
+from meander.llm.words import AT_PUNCTUATION, Words, counting_up, over_texts, scrambled
 from meander.session import ship_with_tasks
 from meander.sources.scratch import Stored, measure, store
 
-_MATCH = pa.struct([("item_id", pa.int64()), ("item_words", pa.int32()), ("edits", pa.int32())])
-_MATCHES_TYPE = "array<struct<item_id: bigint, item_words: int, edits: int>>"
+_COUNTS = ("item_words", "edits", "passages")
+_MATCH = pa.struct([("item_id", pa.int64()), *((name, pa.int32()) for name in _COUNTS)])
+_MATCHES_TYPE = "array<struct<item_id: bigint, item_words: int, edits: int, passages: int>>"
 
 # An item's size is rounded down to one of these, so that items of like size share their windows.
 _WIDTHS = np.array([*range(2, 9), 10, 12, 14, 17, 20, 24, 29, 35, 42, 50])
@@ -42,18 +45,23 @@ class MatchParams:
 
     ``recall`` is the share to find of the copies with the most edits allowed; copies with fewer are
     found more often and exact ones always. Items of under ``min_words`` words occur by chance and
-    are ignored. ``block_bytes`` of the benchmark are indexed for one pass over the documents.
+    are ignored. A text that has ``passage_words`` consecutive words of an item quotes it; with
+    ``None``, only whole items count. ``block_bytes`` of the benchmark are indexed for one pass over
+    the documents.
     """
 
     max_edit_rate: float = 0.15
     recall: float = 0.99
     min_words: int = 5
+    passage_words: int | None = 13
     block_bytes: int = 2 << 20
     seed: int = 0
 
     def __post_init__(self) -> None:
         if self.min_words < _WIDTHS[0]:
             raise ValueError(f"min_words must be at least {_WIDTHS[0]}")
+        if self.passage_words is not None and self.passage_words < self.min_words:
+            raise ValueError("passage_words must be at least min_words")
 
 
 @dataclass(frozen=True)
@@ -67,52 +75,91 @@ class _Windows:
     index: WindowIndex
 
 
+@dataclass(frozen=True)
+class _Texts:
+    """The words of some texts, with a running count of the pairs that are ``known`` from items."""
+
+    words: Words
+    hashes: np.ndarray
+    symbols: np.ndarray
+    known: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, pairs: BitFilter) -> "_Texts":
+        words = Words.of(texts, AT_PUNCTUATION)
+        # After deletions, the window that fits may reach beyond the end of its text.
+        hashes = np.pad(words.hashes(), (0, _WIDTHS[-1]))
+        known = np.cumsum(np.append(False, pairs.may_hold(word_pairs(hashes))), dtype=np.int32)
+        return cls(words, hashes, as_symbols(hashes), known)
+
+    def collisions(self, windows: _Windows) -> np.ndarray:
+        """Rows (start, indexed window, text) of the windows here that collide with indexed ones.
+
+        An edit breaks at most two pairs of neighbouring words. A window with too few of the
+        benchmark's pairs therefore can't be near any item, and is spared the embedding.
+        """
+        pairs = windows.width - 1
+        shared = (self.known[pairs:] - self.known[:-pairs])[: self.words.bounds[-1]]
+        hopeful = np.flatnonzero(shared >= pairs - 2 * windows.edits)
+        hits = windows.index.lookup(self.symbols, hopeful, windows.width)
+        return np.column_stack([hits, self.words.text_of(hits[:, 0])])
+
+
 @dataclass(frozen=True)
 class _Block:
-    """Some benchmark items, ready to be searched for."""
+    """Some benchmark items, ready to be searched for. Their words' ``hashes`` lie end to end."""
 
     ids: list[int | None]
-    hashes: list[np.ndarray]
+    hashes: np.ndarray
+    bounds: np.ndarray
     max_edits: np.ndarray
     pairs: BitFilter
     by_width: list[_Windows]
+    passages: _Windows | None
 
     def search(self, texts: pa.Array) -> pa.Array:
-        words = Words.of(texts, AT_PUNCTUATION)
-        hashes = words.hashes()
+        read = _Texts.of(texts, self.pairs)
+        edits, passages = self._whole_items(read), self._quoted_passages(read)
         found = [[] for _ in range(len(texts))]
-        for (text, item), starts in self._collisions(words, hashes).items():
-            edits = self._fewest_edits(hashes[words.span(text)], item, starts)
-            if edits <= self.max_edits[item]:
-                found[text].append((self.ids[item], len(self.hashes[item]), edits))
+        for text, item in edits.keys() | passages.keys():
+            counts = len(self._words(item)), edits.get((text, item)), passages[text, item]
+            found[text].append((self.ids[item], *counts))
         return pa.array(found, pa.list_(_MATCH))
 
-    def _collisions(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], list[int]]:
-        """For each text and item that collide, the words at which the item would start.
+    def _words(self, item: int) -> np.ndarray:
+        return self.hashes[self.bounds[item] : self.bounds[item + 1]]
 
-        An edit breaks at most two pairs of neighbouring words. A window with too few of the
-        benchmark's pairs therefore can't be near any item, and is spared the embedding.
-        """
-        # After deletions, the window that fits may reach beyond the end of its text.
-        hashes = np.pad(hashes, (0, _WIDTHS[-1]))
-        symbols = as_symbols(hashes)
-        known = np.cumsum(np.append(False, self.pairs.may_hold(word_pairs(hashes))), dtype=np.int32)
-        collisions = defaultdict(list)
+    def _whole_items(self, read: _Texts) -> dict[tuple[int, int], int]:
+        """The fewest edits for each text and item that it contains."""
+        begins = defaultdict(list)
         for windows in self.by_width:
-            pairs = windows.width - 1
-            shared = (known[pairs:] - known[:-pairs])[: words.bounds[-1]]
-            hopeful = np.flatnonzero(shared >= pairs - 2 * windows.edits)
-            starts, owners = windows.index.lookup(symbols, hopeful, windows.width).T
-            texts = words.text_of(starts)
-            begins = starts - windows.offsets[owners] - words.bounds[texts]
-            hits = np.column_stack([texts, windows.items[owners], begins])
-            for text, item, begin in hits.tolist():
-                collisions[text, item].append(begin)
-        return collisions
+            starts, owners, texts = read.collisions(windows).T
+            places = starts - windows.offsets[owners] - read.words.bounds[texts]
+            hits = np.column_stack([texts, windows.items[owners], places])
+            for text, item, place in hits.tolist():
+                begins[text, item].append(place)
+        contained = {}
+        for (text, item), places in begins.items():
+            edits = self._fewest_edits(read.hashes[read.words.span(text)], item, places)
+            if edits <= self.max_edits[item]:
+                contained[text, item] = edits
+        return contained
+
+    def _quoted_passages(self, read: _Texts) -> Counter[tuple[int, int]]:
+        """For each text and item, how many different passages they share."""
+        if self.passages is None:
+            return Counter()
+        starts, owners, texts = read.collisions(self.passages).T
+        firsts = self.bounds[self.passages.items[owners]] + self.passages.offsets[owners]
+        is_equal = starts + self.passages.width <= read.words.bounds[texts + 1]
+        for step in range(self.passages.width):
+            is_equal &= read.hashes[starts + step] == self.hashes[firsts + step]
+        texts, owners = np.divmod(np.unique((texts << 32 | owners)[is_equal]), 1 << 32)
+        return Counter(zip(texts.tolist(), self.passages.items[owners].tolist(), strict=True))
 
     def _fewest_edits(self, text: np.ndarray, item: int, starts: list[int]) -> int:
         """The item's least distance to the stretches of the text around these starts."""
-        wanted, slack = self.hashes[item].tolist(), 2 * self.max_edits[item]
+        wanted, slack = self._words(item).tolist(), 2 * self.max_edits[item]
         stretches: list[list[int]] = []
         for start in sorted(starts):
             if not stretches or start - slack > stretches[-1][1]:
@@ -124,21 +171,26 @@ class _Block:
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, params: MatchParams = MatchParams()
 ) -> DataFrame:
-    """(doc_id, item_id, item_words, edits) for each document and (item_id, text) that it contains.
+    """(doc_id, item_id, item_words, edits, passages) for each document and (item_id, text) in it.
+
+    ``edits`` is the distance to the whole item, and null if the document only quotes from it.
+    ``passages`` counts the different passages of the item that the document has word for word.
 
     Words are compared without punctuation and the case of A to Z. Null and empty texts, on either
     side, match nothing, and neither does an empty table. Repeated rows give one result, with the
-    fewest edits. A null id is reported as null. Other columns are ignored.
+    fewest edits and then the most passages. A null id is reported as null. Other columns are
+    ignored.
     """
-    closest = F.min(F.struct("edits", "item_words")).alias("closest")
+    closeness = F.expr("struct(edits IS NULL, edits, -passages, item_words)")
+    closest = F.min_by(F.struct(*_COUNTS), closeness).alias("closest")
     matches = _matches(docs, benchmark, params).frame.groupBy("doc_id", "item_id").agg(closest)
-    return matches.select("doc_id", "item_id", "closest.item_words", "closest.edits")
+    return matches.select("doc_id", "item_id", "closest.*")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, params: MatchParams = MatchParams()
 ) -> DataFrame:
-    """The rows, with all their columns, whose own text contains no item."""
+    """The rows, with all their columns, whose own text neither contains nor quotes an item."""
     matches = _matches(docs, benchmark, params)
     flagged = matches.derived(matches.frame.select("doc_id", "text_hash").distinct()).for_join()
     is_same = docs["doc_id"].eqNullSafe(flagged["doc_id"])
@@ -178,11 +230,27 @@ def _index(items: pa.Table, params: MatchParams) -> _Block:
 
     return _Block(
         items["item_id"].to_pylist(),
-        np.split(hashes, words.bounds[1:-1]),
+        hashes,
+        words.bounds,
         max_edits,
         BitFilter.of(word_pairs(hashes)),
         [windows_of(width) for width in np.unique(widths[widths > 0]).tolist()],
+        _passages(words, hashes, params),
     )
 
 
+def _passages(words: Words, hashes: np.ndarray, params: MatchParams) -> _Windows | None:
+    """Index the different passages of each item. Equal windows always collide, so one walk does."""
+    width = params.passage_words
+    if width is None or not (words.counts >= width).any():
+        return None
+    counts = np.maximum(words.counts - width + 1, 0)
+    items, offsets = np.repeat(np.arange(len(counts)), counts), counting_up(counts)
+    windows = hashes[(words.bounds[items] + offsets)[:, None] + np.arange(width)]
+    prints = reduce(lambda known, word: scrambled(known) + word, windows.T, items.astype(np.uint64))
+    _, firsts = np.unique(prints, return_index=True)
+    index = WindowIndex.of(as_symbols(windows[firsts]), 1, params.seed)
+    return _Windows(width, 0, items[firsts], offsets[firsts], index)
+
+
 ship_with_tasks(__name__)

@@ -85,13 +85,16 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the benchmark items that it contains and the fewest edits to one."""
+    """For each document, the benchmark items that it contains or quotes from.
+
+    ``min_edits`` is the distance to the closest whole item, and null if there is none.
+    """
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     found = find_benchmark_items(docs, benchmark).groupBy("doc_id")
     found = found.agg(F.collect_list("item_id").alias("items"), F.min("edits").alias("min_edits"))
     return docs.join(found, "doc_id", "left").selectExpr(
         "doc_id",
-        "min_edits IS NOT NULL AS contaminated",
+        "items IS NOT NULL AS contaminated",
         "bigint(coalesce(array_size(items), 0)) AS n_items",
         "sort_array(coalesce(items, array())) AS item_ids",
         "min_edits",

@@ -1,4 +1,4 @@
-"""The search for benchmark items against the full edit distance table."""
+"""The search for benchmark items against the full edit distance table and sets of passages."""
 
 import random
 from dataclasses import replace
@@ -23,6 +23,11 @@ def table_distance(text: list, item: list) -> int:
     return min(row)
 
 
+def shared_passages(text: list[str], item: list[str], width: int = 13) -> int:
+    left, right = (set(zip(*(words[at:] for at in range(width)))) for words in (text, item))
+    return len(left & right)
+
+
 def edited(words: list[str], edits: int, draw: random.Random) -> list[str]:
     words = list(words)
     for _ in range(edits):
@@ -47,7 +52,7 @@ def test_bit_parallel_distance_equals_the_table():
 def test_copies_with_the_most_edits_reach_the_recall_and_nothing_else_is_found(spark, block_bytes):
     draw = random.Random(1)
     items = [prose(size, size) for size in [*range(5, 64, 2), 130, 250]]
-    rows, expected = [], set()
+    rows, expected, quoted = [], set(), set()
     for doc_id in range(800):
         item_id = doc_id % len(items)
         item = items[item_id]
@@ -57,11 +62,48 @@ def test_copies_with_the_most_edits_reach_the_recall_and_nothing_else_is_found(s
         rows.append((doc_id, " ".join(before + copy + after)))
         if (edits := table_distance(before + copy + after, item)) <= allowed:
             expected.add((doc_id, item_id, len(item), edits))
+        if passages := shared_passages(before + copy + after, item):
+            quoted.add((doc_id, item_id, passages))
     benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
     params = replace(MatchParams(), block_bytes=block_bytes)
-    found = set(rows_of(find_benchmark_items(documents(spark, rows), benchmark, params)))
+    matches = rows_of(find_benchmark_items(documents(spark, rows), benchmark, params))
+    found = {match[:4] for match in matches if match[3] is not None}
     assert found <= expected
     assert len(found) >= params.recall * len(expected)
+    assert {(*match[:2], match[4]) for match in matches if match[4] or match[3] is None} == quoted
+
+
+@pytest.mark.parametrize("width", [5, 13, 70])
+def test_cut_and_interrupted_items_are_found_by_their_passages(spark, width):
+    draw = random.Random(width)
+    items = [prose(1, 200), prose(2, 160), prose(3, 300, vocabulary=3), ["again"] * 400]
+    texts = [items[0][:100] + prose(4, 90) + items[0][100:], ["again"] * 100]
+    for at in range(150):
+        start = draw.randrange(80)
+        cut = items[at % 3][start : start + width + draw.randint(-2, 2)]
+        texts.append(prose(10 + at, at % 2 * 30) + cut)
+    # Together these two neighbours would make a passage.
+    texts += [items[1][:2], items[1][2:width]]
+    expected = [
+        (doc_id, item_id, len(item), None, passages)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (passages := shared_passages(text, item, width))
+    ]
+    docs = documents(spark, enumerate(map(" ".join, texts))).coalesce(1)
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
+    params = MatchParams(passage_words=width)
+    assert rows_of(find_benchmark_items(docs, benchmark, params)) == expected
+    kept = by_id(drop_contaminated(docs, benchmark, params))
+    assert 30 < len(kept) and set(kept) == set(range(len(texts))) - {row[0] for row in expected}
+
+
+def test_passages_can_be_left_out(spark):
+    item = prose(0, 40)
+    docs = documents(spark, [(1, " ".join(item)), (2, " ".join(item[:20]))])
+    benchmark = benchmark_of(spark, [(7, " ".join(item))])
+    found = find_benchmark_items(docs, benchmark, MatchParams(passage_words=None))
+    assert rows_of(found) == [(1, 7, 40, 0, 0)]
 
 
 def test_odd_rows(any_spark):
@@ -71,6 +113,7 @@ def test_odd_rows(any_spark):
     ]
     planted = [(50, "x " * 50_000 + item), (51, item.upper().replace(" ", "!! ")), (None, item)]
     planted += [(52, "No id, but six words here."), (52, "No id, but six words here.")]
+    planted += [(50, item[:-20])]
     clean = [
         *enumerate(ODD_TEXTS), (51, "same id"), (None, "clean"), (60, item[:50]), (61, item[50:])
     ]
@@ -78,7 +121,7 @@ def test_odd_rows(any_spark):
     benchmark = with_clashes(benchmark_of(any_spark, items), "doc_id")
 
     found = rows_of(find_benchmark_items(docs, benchmark))
-    assert found == [(None, 1, 20, 0), (50, 1, 20, 0), (51, 1, 20, 0), (52, None, 6, 0)]
+    assert found == [(None, 1, 20, 0, 8), (50, 1, 20, 0, 8), (51, 1, 20, 0, 8), (52, None, 6, 0, 0)]
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert set(rows_of(kept.select("doc_id", "text"))) == set(clean)
