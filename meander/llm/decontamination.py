@@ -14,6 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ _MATCHES_TYPE = "array<struct<item_id: bigint, item_words: int, edits: int, pass
 _WIDTHS = np.array([*range(2, 9), 10, 12, 14, 17, 20, 24, 29, 35, 42, 50])
 # An item of so many words is indexed by several windows.
 _SPLIT_FROM = 60
+# Spaces and punctuation beyond ASCII: those of Latin-1, and Unicode's General Punctuation.
+_TYPOGRAPHY = "[\u00a0¡«·»¿\u2000-\u206f]"
 
 
 @dataclass(frozen=True)
@@ -86,7 +89,7 @@ class _Texts:
 
     @classmethod
     def of(cls, texts: pa.Array, pairs: BitFilter) -> "_Texts":
-        words = Words.of(texts, AT_PUNCTUATION)
+        words = _plain_words(texts)
         # After deletions, the window that fits may reach beyond the end of its text.
         hashes = np.pad(words.hashes(), (0, _WIDTHS[-1]))
         known = np.cumsum(np.append(False, pairs.may_hold(word_pairs(hashes))), dtype=np.int32)
@@ -176,10 +179,10 @@ def find_benchmark_items(
     ``edits`` is the distance to the whole item, and null if the document only quotes from it.
     ``passages`` counts the different passages of the item that the document has word for word.
 
-    Words are compared without punctuation and the case of A to Z. Null and empty texts, on either
-    side, match nothing, and neither does an empty table. Repeated rows give one result, with the
-    fewest edits and then the most passages. A null id is reported as null. Other columns are
-    ignored.
+    Words are compared without punctuation, and without case in any alphabet. Null and empty texts,
+    on either side, match nothing, and neither does an empty table. Repeated rows give one result,
+    with the fewest edits and then the most passages. A null id is reported as null. Other columns
+    are ignored.
     """
     closeness = F.expr("struct(edits IS NULL, edits, -passages, item_words)")
     closest = F.min_by(F.struct(*_COUNTS), closeness).alias("closest")
@@ -211,9 +214,14 @@ def _matches(docs: DataFrame, benchmark: DataFrame, params: MatchParams) -> Stor
     return Stored(together, sum(part.rows for part in parts), sum(part.size for part in parts), {})
 
 
+def _plain_words(texts: pa.Array) -> Words:
+    folded = pa.array([text.casefold() for text in texts.to_pylist()], pa.large_string())
+    return Words.of(pc.replace_substring_regex(folded, _TYPOGRAPHY, " "), AT_PUNCTUATION)
+
+
 def _index(items: pa.Table, params: MatchParams) -> _Block:
     """Index a window of each item, or several of a long one: one has at most its share of edits."""
-    words = Words.of(items["text"].combine_chunks(), AT_PUNCTUATION)
+    words = _plain_words(items["text"].combine_chunks())
     hashes, sizes = words.hashes(), words.counts
     max_edits = np.floor(np.round(sizes * params.max_edit_rate, 9)).astype(int)
     pieces = 1 + sizes // _SPLIT_FROM

@@ -106,6 +106,14 @@ def test_passages_can_be_left_out(spark):
     assert rows_of(found) == [(1, 7, 40, 0, 0)]
 
 
+def test_case_and_typography_hide_no_item(spark):
+    item = "l'été über größe años οδός привет - \"fin\""
+    copies = [item.upper(), item.title(), "l’été\u00a0über größe… años οδός привет — «fin»"]
+    docs = documents(spark, enumerate([*copies, "l'ete uber grosse anos odos privet fin"]))
+    found = find_benchmark_items(docs, benchmark_of(spark, [(7, item)]))
+    assert rows_of(found) == [(doc_id, 7, 8, 0, 0) for doc_id in range(len(copies))]
+
+
 def test_odd_rows(any_spark):
     item = " ".join(prose(0, 20))
     items = [
@@ -144,3 +152,16 @@ def test_the_sample_passages_are_found(spark, sample_dir):
         assert quoted <= set(report[doc_id]["item_ids"])
         assert bool(quoted) == (report[doc_id]["min_edits"] == 0)
     assert 0 < sum(row["contaminated"] for row in report.values()) < 50
+
+
+def test_every_sample_document_with_a_passage_is_flagged(spark, large_sample_dir):
+    def passages(table: str) -> dict[int, zip]:
+        rows = read_table(spark, large_sample_dir, table).collect()
+        texts = {row[0]: bare_words_of(row["text"].casefold()) for row in rows}
+        return {key: zip(*(words[at:] for at in range(13))) for key, words in texts.items()}
+
+    known = set().union(*passages("benchmark").values())
+    quoting = {doc_id for doc_id, own in passages("documents").items() if not known.isdisjoint(own)}
+    flagged = by_id(contamination_report(spark, large_sample_dir).where("contaminated"))
+    whole = {doc_id for doc_id, row in flagged.items() if row["min_edits"] is not None}
+    assert quoting and set(flagged) == quoting | whole
