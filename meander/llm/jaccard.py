@@ -102,7 +102,7 @@ def drop_near_duplicates(
 
     The classes are those of ``similarity_classes``. As links needn't be counted, texts that are
     known to be of one class aren't compared, and a huge group of near copies takes about linear
-    time.
+    time. Where ids are unique, rows are removed by id, and not shuffled if few enough are.
     """
     with scratch_scope(docs.sparkSession):
         join = _Join(docs, params, tile)
@@ -113,8 +113,13 @@ def drop_near_duplicates(
         later = _connected(links).where("text_id > component")
         firsts = join.texts.join(later, "text_id", "anti").select("text_id", "digest")
         wordless = join.members.frame.where("n_shingles = 0").select("doc_id", "digest")
-        staying = store(wordless.union(firsts)).outliving_scope()
-    return _rows_of(docs, staying).unionByName(docs.where(F.col("doc_id").isNull()))
+        staying = wordless.union(firsts)
+        if join.has_repeated_ids:
+            kept = _rows_of(docs, store(staying).outliving_scope())
+            return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+        leaving = join.members.frame.join(staying, "doc_id", "anti").select("doc_id")
+        leaving = store(leaving).outliving_scope().for_join()
+        return docs.join(leaving, docs["doc_id"] == leaving["doc_id"], "anti")
 
 
 class _Join:
@@ -130,6 +135,7 @@ class _Join:
         self._params = params
         self._tile = tile
         self.members, self.texts = _distinct_texts(self._docs, params)
+        self.has_repeated_ids = self.members.metrics["repeated"] > 0
         self._collisions = store(_collisions(self.texts, params)).frame
         homes = self._collisions.groupBy("text_id").agg(F.min("first").alias("home"))
         self._tiled = self._dealt(homes.join(self.texts, "text_id"), F.lit(None).cast("bigint"))
@@ -164,7 +170,7 @@ class _Join:
             return None
         crowds = self._tiled.where(F.col("tiles") >= _CROWDED_TILES)
         crowds = crowds.select("group", "tile", "text_id", "digest", "copies")
-        close = store(_close_to_centres(store(_with_texts(self._docs, crowds)).frame, self._params))
+        close = store(_close_to_centres(store(self._with_texts(crowds)).frame, self._params))
         totals = {"component": F.min("text_id"), "component_size": F.count("*")}
         counted = with_group_totals(close, ["group"], documents=F.sum("copies"), **totals)
         large = counted.where(F.col("component_size") >= self._tile.texts)
@@ -185,7 +191,15 @@ class _Join:
         sides = pairs.select(_TILE_PAIR).distinct().withColumn("tile", each_tile)
         signed = tiled.select("tile", "text_id", "digest", "copies", "signature")
         survivors = _pruned(signed.join(sides, "tile"), self._params)
-        return store(_verified(self._docs, survivors, self._params)).frame
+        return store(_verified(self._with_texts(survivors), self._params)).frame
+
+    def _with_texts(self, rows: Stored) -> DataFrame:
+        """Rows that have a ``text_id`` and a ``digest``, with the text in place of the digest."""
+        docs = self._docs
+        if self.has_repeated_ids:
+            docs = _rows_of(docs, rows.renamed(doc_id="text_id", digest="digest"))
+        texts = docs.withColumnRenamed("doc_id", "text_id")
+        return rows.for_join().drop("digest").join(texts, "text_id")
 
 
 def _tile(number: Column) -> Column:
@@ -212,7 +226,10 @@ def _rows_of(docs: DataFrame, wanted: Stored) -> DataFrame:
 
 
 def _distinct_texts(docs: DataFrame, params: JoinParams) -> tuple[Stored, DataFrame]:
-    """(doc_id, digest, n_shingles), and (digest, text_id, copies, n_shingles, signature)."""
+    """Members (doc_id, digest, n_shingles, is_repeated), and their distinct texts with words.
+
+    Those are (digest, text_id, copies, n_shingles, signature).
+    """
 
     def sketch(texts: pa.Array) -> pa.Array:
         hashes, counts = shingles(texts, params.shingle_words)
@@ -223,7 +240,10 @@ def _distinct_texts(docs: DataFrame, params: JoinParams) -> tuple[Stored, DataFr
     rows = docs.select(F.col("doc_id").cast("bigint"), _digest().alias("digest"), sketched)
     sketches = store(rows.select("doc_id", "digest", "sketch.*")).frame
     standing = F.min(F.struct("digest", "n_shingles")).alias("text")
-    members = store(sketches.groupBy("doc_id").agg(standing).select("doc_id", "text.*"))
+    by_id = sketches.groupBy("doc_id").agg(standing, (F.count("*") > 1).alias("is_repeated"))
+    members = store(
+        by_id.select("doc_id", "text.*", "is_repeated"), repeated=F.count_if("is_repeated")
+    )
     copies = members.frame.groupBy("digest").agg(
         F.min("doc_id").alias("text_id"), F.count("*").alias("copies")
     )
@@ -243,13 +263,6 @@ def _collisions(texts: DataFrame, params: JoinParams) -> DataFrame:
     return attach(bands, buckets.where("texts > 1").drop("texts"), ["bucket"])
 
 
-def _with_texts(docs: DataFrame, rows: Stored) -> DataFrame:
-    """Rows that have a ``text_id`` and a ``digest``, with the text in place of the digest."""
-    texts = _rows_of(docs, rows.renamed(doc_id="text_id", digest="digest"))
-    texts = texts.withColumnRenamed("doc_id", "text_id").hint("merge")
-    return rows.frame.drop("digest").join(texts, "text_id")
-
-
 def _close_to_centres(crowds: DataFrame, params: JoinParams) -> DataFrame:
     """(group, text_id, copies) of each group's clique, around the centre of its first tile."""
     kept = ["group", "text_id", "copies"]
@@ -288,7 +301,7 @@ def _pruned(paired: DataFrame, params: JoinParams) -> Stored:
     return store(_by_tile_pair(paired).applyInArrow(prune, schema))
 
 
-def _verified(docs: DataFrame, survivors: Stored, params: JoinParams) -> DataFrame:
+def _verified(survivors: DataFrame, params: JoinParams) -> DataFrame:
     """(text_id, root, links, best) for each text and pair of tiles in which it has a link."""
 
     def verify(rows: pa.Table) -> pa.Table:
@@ -309,7 +322,7 @@ def _verified(docs: DataFrame, survivors: Stored, params: JoinParams) -> DataFra
         return pa.table(found).filter(links > 0)
 
     schema = "text_id bigint, root bigint, links bigint, best double"
-    return _by_tile_pair(_with_texts(docs, survivors)).applyInArrow(verify, schema)
+    return _by_tile_pair(survivors).applyInArrow(verify, schema)
 
 
 def _by_tile_pair(rows: DataFrame) -> GroupedData:
