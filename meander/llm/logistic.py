@@ -2,6 +2,7 @@
 
 from collections import deque
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -11,6 +12,8 @@ from meander.session import ship_with_tasks
 Feature = tuple[np.ndarray, np.ndarray]
 
 _REMEMBERED_STEPS = 20
+# A model with many coefficients remembers fewer steps, to keep to about so many numbers.
+_REMEMBERED_NUMBERS = 1 << 21
 # Fitting ends when a step gains less than this share of the loss.
 _SETTLED = 1e-6
 
@@ -23,12 +26,39 @@ def dense(values: np.ndarray) -> Feature:
     return np.arange(len(values)), values
 
 
+class Flags(NamedTuple):
+    """Many features, each zero or its scale. ``blocks`` list (examples, features) where it's set.
+
+    Working block by block keeps the temporary arrays small.
+    """
+
+    blocks: Sequence[tuple[np.ndarray, np.ndarray]] = ()
+    scales: np.ndarray = np.empty(0)
+
+    def per_example(self, coefficients: np.ndarray, examples: int) -> np.ndarray:
+        scaled, sums = self.scales * coefficients, np.zeros(examples)
+        for rows, columns in self.blocks:
+            np.add.at(sums, rows, scaled.take(columns))
+        return sums
+
+    def per_feature(self, values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(self.scales))
+        for rows, columns in self.blocks:
+            np.add.at(sums, columns, values.take(rows))
+        return self.scales * sums
+
+
 def fit_logistic(
-    features: Sequence[Feature], labels: np.ndarray, weights: np.ndarray, l2: float
+    features: Sequence[Feature],
+    labels: np.ndarray,
+    weights: np.ndarray,
+    l2: float,
+    flags: Flags = Flags(),
 ) -> tuple[float, np.ndarray]:
     """The bias and coefficients with the least weighted log loss plus ridge penalty.
 
     The bias is drawn towards the smoothed share of positives, which is a third without examples.
+    The coefficients of the ``flags`` come last.
     """
     features = [dense(np.ones(len(labels))), *features]
     rows, values = map(np.concatenate, zip(*features, strict=True))
@@ -37,19 +67,23 @@ def fit_logistic(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         margins = prior + np.bincount(rows, values * point[columns], len(labels))
+        margins += flags.per_example(point[len(features) :], len(labels))
         chances = sigmoid(margins)
         loss = weights @ (np.logaddexp(0, margins) - labels * margins) + l2 / 2 * point @ point
         errors, spreads = weights * (chances - labels), weights * chances * (1 - chances)
-        slopes = np.bincount(columns, values * errors[rows], len(point)) + l2 * point
-        return loss, slopes, np.bincount(columns, values**2 * spreads[rows], len(point)) + l2
+        slopes = np.bincount(columns, values * errors[rows], len(features))
+        curvatures = np.bincount(columns, values**2 * spreads[rows], len(features))
+        slopes = np.append(slopes, flags.per_feature(errors))
+        curvatures = np.append(curvatures, flags.scales * flags.per_feature(spreads))
+        return loss, slopes + l2 * point, curvatures + l2
 
-    best = _minimum(objective, np.zeros(len(features)))
+    best = _minimum(objective, np.zeros(len(features) + len(flags.scales)))
     return float(prior + best[0]), best[1:]
 
 
 def _minimum(objective: Callable[[np.ndarray], tuple], point: np.ndarray) -> np.ndarray:
     """Minimise a convex function that gives its value, slopes and curvature along each axis."""
-    history = deque(maxlen=_REMEMBERED_STEPS)
+    history = deque(maxlen=min(_REMEMBERED_STEPS, max(4, _REMEMBERED_NUMBERS // (2 * len(point)))))
     loss, slopes, curvatures = objective(point)
     while True:
         step, shares = -slopes, []

@@ -3,21 +3,22 @@
 Each link predicts one category from the terms of a text and from the probabilities of the
 categories before it. In training, those probabilities come from models that didn't see the example,
 so a later link learns how far earlier ones can be trusted on new text. A text's terms are its
-distinct words and their stems. Only their presence counts, so a long text can't dilute an insult.
+distinct words, their stems, and the stems that it has in several forms, by which a few examples
+teach an inflected language. Only their presence counts, so a long text can't dilute an insult.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meander.functions.randomness import seeded, uniform
-from meander.llm.logistic import Feature, dense, fit_logistic, sigmoid
+from meander.llm.logistic import Flags, dense, fit_logistic, sigmoid
 from meander.llm.samples import lowest_lots
 from meander.llm.words import (
     AT_PUNCTUATION,
@@ -38,24 +39,28 @@ CATEGORY_WORDS = {
     "threat": ("kill", "murder", "stab", "shoot", "strangle", "hurt"),
 }
 
-_STEM_LETTERS = 5
+_STEM_LETTERS = (4, 5, 6, 7)
+_STEM_FORMS = (1, 2, 3)
+_PAIRS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
 class ChainParams:
     """The chain is fitted on at most ``max_examples`` labelled documents, chosen by a hash.
 
-    A model considers a term if its own training rows show, with a log-likelihood ratio of
-    ``min_evidence``, that the term multiplies the category's odds by more than ``min_odds_ratio``;
-    that leaves out words which merely mark a language. At most the ``max_terms`` strongest are
-    used. Each example is learned once for each of the ``term_shares``, with only that share of its
-    terms, so that terms which mostly come together also work alone.
+    Languages share these places evenly, and a small one leaves what it can't fill to the others.
+
+    A term's evidence is the log-likelihood ratio with which a model's own training rows show that,
+    within a language, it multiplies the category's odds by more than ``min_odds_ratio``; words that
+    merely mark a language have none. Every term with any is fitted, however rare. Its ridge penalty
+    falls to ``l2`` as it nears ``full_evidence``, or the best evidence in a language whose examples
+    are too few for that. Each example is learned once for each of the ``term_shares``, with only
+    that share of its terms, so that terms which mostly come together also work alone.
     """
 
     max_examples: int = 40_000
-    max_terms: int = 2_000
     min_odds_ratio: float = 2.0
-    min_evidence: float = 8.0
+    full_evidence: float = 8.0
     term_shares: tuple[float, ...] = (1.0, 0.5, 0.25)
     folds: int = 3
     l2: float = 0.1
@@ -112,20 +117,24 @@ class _Occurrences:
         pairs = np.sort(texts[terms >= 0] << 32 | terms[terms >= 0])
         return cls(*np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32), n_texts)
 
-    def thinned(self, shares: Sequence[float], seed: int) -> "_Occurrences":
-        """All texts once for each share, in which every term stays with that chance."""
-        lots = np.random.default_rng(seed).random((len(shares), len(self.terms)))
-        copies, kept = np.nonzero(lots < np.array(shares)[:, None])
-        texts = copies * self.n_texts + self.texts[kept]
-        return _Occurrences(texts, self.terms[kept], len(shares) * self.n_texts)
-
     def per_text(self, values: pa.Array | np.ndarray) -> pa.Array:
         return lists_of(values, np.searchsorted(self.texts, np.arange(self.n_texts + 1)))
 
-    def features(self, terms: np.ndarray) -> list[Feature]:
-        order = np.argsort(self.terms, kind="stable")
-        cuts = np.searchsorted(self.terms[order], [terms, terms + 1]).T
-        return [(self.texts[order[first:last]], np.ones(last - first)) for first, last in cuts]
+    def thinned(self, shares: Sequence[float], seed: int) -> list[np.ndarray]:
+        """For each share, which pairs stay if each does with that chance."""
+        random = np.random.default_rng(seed)
+        return [random.random(len(self.terms), np.float32) < share for share in shares]
+
+    def flags(self, copies: Sequence[np.ndarray], scales: np.ndarray) -> Flags:
+        """All texts once for each thinned copy, with a feature for each term that has a scale."""
+        columns, blocks = np.cumsum(scales > 0, dtype=np.int32) - 1, []
+        for first in range(0, len(self.terms), _PAIRS_AT_ONCE):
+            some = slice(first, first + _PAIRS_AT_ONCE)
+            texts, terms = self.texts[some].astype(np.int32), self.terms[some]
+            for copy, stays in enumerate(copies):
+                kept = stays[some] & (scales[terms] > 0)
+                blocks.append((copy * self.n_texts + texts[kept], columns[terms[kept]]))
+        return Flags(blocks, scales[scales > 0])
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
@@ -164,12 +173,13 @@ def fit_toxicity_chain(
     """Fit a link for each category, in order; each is a condition on the labels and the ``text``.
 
     Examples with a null category are ignored. Of rows that repeat an id, one is the example, a
-    positive one if there is any. Without positive examples, a link stays below one half.
+    positive one if there is any. Without positive examples, a link stays below one half. Documents
+    without a ``lang`` count as one language.
     """
     with scratch_scope(docs.sparkSession):
         examples = store(_examples(docs, labels, list(categories.values()), params)).frame
-        screened = _telling_terms(examples, len(categories), params)
-        terms = screened["term"].combine_chunks()
+        weighed = _weighed_terms(examples, len(categories), params)
+        terms = weighed["term"].combine_chunks()
 
         def term_numbers(texts: pa.Array) -> pa.Array:
             found = _Occurrences.of(texts, terms)
@@ -179,44 +189,75 @@ def fit_toxicity_chain(
         sample = examples.select("doc_id", "fold", "answers", numbers).toArrow().sort_by("doc_id")
 
     lists = sample["terms"].combine_chunks()
-    owners = lists.value_parent_indices().to_numpy()
+    owners = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
     found = _Occurrences(owners, lists.flatten().to_numpy(), len(lists))
     answers = pc.list_flatten(sample["answers"]).to_numpy().reshape(-1, len(categories))
-    evidence = pc.list_flatten(screened["evidence"]).to_numpy()
-    usable = evidence.reshape(-1, len(categories), params.folds + 1) >= params.min_evidence
-    links = _fit_links(found, answers, sample["fold"].to_numpy(), usable, params)
+    trust = pc.list_flatten(weighed["trust"]).to_numpy()
+    trust = trust.reshape(-1, len(categories), params.folds + 1)
+    folds = sample["fold"].to_numpy()
+    # The fit needs the memory that collecting and sorting took.
+    del sample, weighed
+    pa.default_memory_pool().release_unused()
+    links = _fit_links(found, answers, folds, trust, params)
     return ToxicityChain(terms, dict(zip(categories, links, strict=True)))
 
 
 def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words, and the stems of the longer ones, with the text that each is from."""
+    """All terms, with the text that each is from. A stem has a dash for each form it asks for."""
     words = Words.of(pc.utf8_lower(texts), AT_PUNCTUATION)
-    strings, owners = words.strings(), np.repeat(np.arange(len(texts)), words.counts)
-    has_stem = pc.utf8_length(strings).to_numpy() > _STEM_LETTERS
-    stems = pc.utf8_replace_slice(strings.filter(has_stem), _STEM_LETTERS, len(words.data), "-")
-    return pa.concat_arrays([strings, stems]), np.concatenate([owners, owners[has_stem]])
+    coded = words.strings().dictionary_encode()
+    sources = np.repeat(np.arange(len(texts)), words.counts)
+    found = _Occurrences.distinct(sources, coded.indices.to_numpy(), len(texts))
+    lengths = pc.utf8_length(coded.dictionary).to_numpy()[found.terms]
+    terms, owners = [coded.dictionary.take(found.terms)], [found.texts]
+    for letters in _STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(coded.dictionary, 0, letters).dictionary_encode()
+        pairs = found.texts << 32 | stems.indices.to_numpy()[found.terms]
+        pairs, counts = np.unique(pairs[lengths > letters], return_counts=True)
+        for forms in _STEM_FORMS:
+            own, numbers = np.divmod(pairs[counts >= forms], 1 << 32)
+            marked = pc.binary_join_element_wise(stems.dictionary, "-" * forms, "")
+            terms.append(marked.take(numbers))
+            owners.append(own)
+    return pa.concat_arrays(terms), np.concatenate(owners)
 
 
 def _examples(
     docs: DataFrame, labels: DataFrame, categories: list[Column], params: ChainParams
 ) -> DataFrame:
-    """(doc_id, answers, text, fold). Copies of a text share a fold, or they would leak."""
-    ids = labels.select("doc_id").join(docs.select("doc_id"), "doc_id", "semi").distinct()
-    chosen = store(lowest_lots(ids, uniform(F.lit(params.seed), "doc_id"), params.max_examples))
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    texts, labels = (
-        rows.join(chosen.for_join(), "doc_id") for rows in (texts, labels.drop("text"))
-    )
+    """(doc_id, lang, answers, text, fold). Copies of a text share a fold, or they would leak."""
+    chosen = store(_chosen_ids(docs, labels, params))
+    texts = docs.select("doc_id", whole_text().alias("text")).join(chosen.for_join(), "doc_id")
+    labels = labels.drop("text", "lang").join(chosen.select("doc_id").for_join(), "doc_id")
     answers = F.array(*(category.cast("boolean").cast("int") for category in categories))
-    answered = texts.join(labels, "doc_id").select("doc_id", answers.alias("answers"), "text")
+    answered = texts.join(labels, "doc_id").select(
+        "doc_id", "lang", answers.alias("answers"), "text"
+    )
     complete = answered.where(F.forall("answers", lambda answer: answer.isNotNull()))
-    single = complete.groupBy("doc_id").agg(F.max(F.struct("answers", "text")).alias("example"))
+    example = F.max(F.struct("answers", "text")).alias("example")
+    single = complete.groupBy("doc_id", "lang").agg(example)
     fold = F.pmod(seeded(params.seed, "example.text"), F.lit(params.folds))
-    return single.select("doc_id", "example.*", fold.alias("fold"))
+    return single.select("doc_id", "lang", "example.*", fold.alias("fold"))
 
 
-def _telling_terms(examples: DataFrame, categories: int, params: ChainParams) -> pa.Table:
-    """The strongest terms, with their ``evidence`` by category and then by the fold left out."""
+def _chosen_ids(docs: DataFrame, labels: DataFrame, params: ChainParams) -> DataFrame:
+    """(doc_id, lang). Lots shrink with their language's share, so each has as many low ones."""
+    lang = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
+    labelled = docs.select("doc_id", lang.alias("lang")).join(labels, "doc_id", "semi")
+    ids = store(labelled.groupBy("doc_id").agg(F.max("lang").alias("lang")))
+    shares = store(ids.frame.groupBy("lang").agg((F.count("*") / ids.rows).alias("share")))
+    lot = uniform(F.lit(params.seed), "doc_id") * F.col("share")
+    chosen = lowest_lots(ids.frame.join(shares.for_join(), "lang"), lot, params.max_examples)
+    return chosen.select("doc_id", "lang")
+
+
+def _weighed_terms(examples: DataFrame, categories: int, params: ChainParams) -> pa.Table:
+    """The terms with any evidence, and their ``trust`` by category and then by the fold left out.
+
+    Trust is the share of full evidence that a term has, in the language where that is highest. A
+    weight applies to every language, so evidence counts only if the term also has more hits than
+    its languages' rates to beat give it together.
+    """
 
     def distinct_terms(texts: pa.Array) -> pa.Array:
         terms, owners = _terms(texts)
@@ -224,57 +265,88 @@ def _telling_terms(examples: DataFrame, categories: int, params: ChainParams) ->
         found = _Occurrences.distinct(owners, coded.indices.to_numpy(), len(texts))
         return found.per_text(coded.dictionary.take(found.terms))
 
-    overall = examples.groupBy("fold", "answers").count().collect()
-
     def evidence(category: int, left_out: int) -> Column:
-        seen = [(count, answers[category]) for fold, answers, count in overall if fold != left_out]
-        positive, negative = (sum(n for n, answer in seen if answer == a) + 0.5 for a in (1, 0))
-        rate = 1 / (1 + negative / positive / params.min_odds_ratio)
         texts, hits = F.col(f"texts_{left_out}"), F.col(f"hits_{category}_{left_out}")
+        rate = F.col(f"rate_{category}_{left_out}")
         parts = [(hits, rate), (texts - hits, 1 - rate)]
         ratio = sum(F.when(n > 0, n * F.log(n / texts / p)).otherwise(0.0) for n, p in parts)
         return F.when(hits > texts * rate, ratio).otherwise(0.0)
 
+    def rate_to_beat(category: int, left_out: int) -> Column:
+        texts, hits = F.col(f"texts_{left_out}"), F.col(f"hits_{category}_{left_out}")
+        rate = 1 / (1 + (texts - hits + 0.5) / (hits + 0.5) / params.min_odds_ratio)
+        return rate.alias(f"rate_{category}_{left_out}")
+
+    def surplus(category: int, left_out: int) -> Column:
+        expected = F.col(f"texts_{left_out}") * F.col(f"rate_{category}_{left_out}")
+        # The sum of decimals doesn't depend on the order of adding.
+        return (F.col(f"hits_{category}_{left_out}") - expected).cast("decimal(18, 6)")
+
+    def highest(column: str) -> Column:
+        return F.array(*(F.max(F.col(column)[at]) for at in range(len(models))))
+
+    def trust(at: int) -> Column:
+        own, full = F.col("evidence")[at], F.least(F.col("best")[at], F.lit(params.full_evidence))
+        return F.when(own > 0, F.least(own / full, F.lit(1.0))).otherwise(0.0).cast("float")
+
     models = list(product(range(categories), range(params.folds + 1)))
     tallies = [f"count_if(fold != {fold}) AS texts_{fold}" for fold in range(params.folds + 1)]
     tallies += [f"count_if(fold != {f} AND answers[{c}] = 1) AS hits_{c}_{f}" for c, f in models]
+    overall = examples.groupBy("lang").agg(*map(F.expr, tallies))
+    rates = store(overall.select("lang", *starmap(rate_to_beat, models)))
+
     term = F.explode(over_texts(distinct_terms, "array<string>")).alias("term")
-    counts = examples.select("fold", "answers", term).groupBy("term").agg(*map(F.expr, tallies))
-    weighed = counts.select(
-        "term", F.array(*(evidence(*model) for model in models)).alias("evidence")
+    occurrences = examples.select("lang", "fold", "answers", term)
+    counts = occurrences.groupBy("lang", "term").agg(*map(F.expr, tallies))
+    rated = store(counts).frame.join(rates.for_join(), "lang")
+    evidences = F.array(*starmap(evidence, models))
+    suspects = store(rated.where(F.array_max(evidences) > 0).select("term"))
+    surpluses = F.array(*(F.sum(surplus(*m)).over(Window.partitionBy("term")) for m in models))
+    upheld = F.zip_with(evidences, surpluses, lambda own, more: own * (more > 0).cast("int"))
+    weighed = rated.join(suspects.for_join(), "term", "semi").select(
+        "lang", "term", upheld.alias("evidence")
+    )
+    telling = store(weighed.where(F.array_max("evidence") > 0)).frame
+    best = store(telling.groupBy("lang").agg(highest("evidence").alias("best")))
+    trusted = telling.join(best.for_join(), "lang").select(
+        "term", F.array(*map(trust, range(len(models)))).alias("trust")
     )
-    strength = F.array_max("evidence")
-    telling = weighed.where(strength >= params.min_evidence)
-    return telling.orderBy(strength.desc(), "term").limit(params.max_terms).toArrow()
+    return trusted.groupBy("term").agg(highest("trust").alias("trust")).toArrow().sort_by("term")
 
 
 def _fit_links(
     found: _Occurrences,
     answers: np.ndarray,
     folds: np.ndarray,
-    usable: np.ndarray,
+    trust: np.ndarray,
     params: ChainParams,
 ) -> list[Link]:
-    """``usable[term, category, fold]`` says which terms the model without that fold may use."""
-    found = found.thinned(params.term_shares, params.seed)
+    """``trust[term, category, fold]`` is how far the model without that fold relies on a term.
+
+    Scaling a feature down raises its penalty. The scale falls steeply with trust, or the hundreds
+    of rare words in an example would together explain it better than its few abusive ones.
+    """
+    copies = found.thinned(params.term_shares, params.seed)
     answers, folds = (np.concatenate([rows] * len(params.term_shares)) for rows in (answers, folds))
     links, out_of_fold = [], []
 
-    def fit(category: int, left_out: int) -> Link:
-        terms = np.flatnonzero(usable[:, category, left_out])
-        features = found.features(terms) + [dense(chances) for chances in out_of_fold]
+    def fit(category: int, left_out: int) -> tuple[Link, np.ndarray]:
+        """The link, and its probability for each example."""
+        scales = trust[:, category, left_out].astype(float) ** 3
+        flags, fed = found.flags(copies, scales), [dense(chances) for chances in out_of_fold]
         is_seen = (folds != left_out).astype(float)
-        bias, fitted = fit_logistic(features, answers[:, category], is_seen, params.l2)
-        weights = np.zeros(len(usable))
-        weights[terms] = fitted[: len(terms)]
-        return Link(bias, np.concatenate([weights, fitted[len(terms) :]]))
+        bias, fitted = fit_logistic(fed, answers[:, category], is_seen, params.l2, flags)
+        of_fed, of_flags = np.split(fitted, [len(fed)])
+        weights = np.zeros(len(trust))
+        weights[scales > 0] = flags.scales * of_flags
+        margins = bias + flags.per_example(of_flags, len(folds))
+        chances = sigmoid(sum(map(np.multiply, of_fed, out_of_fold), margins))
+        return Link(bias, np.concatenate([weights, of_fed])), chances
 
     for category in range(answers.shape[1]):
-        links.append(fit(category, left_out=params.folds))
+        links.append(fit(category, left_out=params.folds)[0])
         if category + 1 < answers.shape[1]:
-            unseen = [
-                fit(category, f).probabilities(found, out_of_fold) for f in range(params.folds)
-            ]
+            unseen = [fit(category, fold)[1] for fold in range(params.folds)]
             out_of_fold.append(np.choose(folds, unseen))
     return links
 

@@ -78,6 +78,31 @@ def test_held_out_sample_labels_are_predicted(spark, large_sample_dir):
     assert np.mean([chance >= 0.5 for toxic, chance in hidden if not toxic]) <= 0.02
 
 
+def test_a_few_examples_teach_each_sample_language(spark, sample_dir, large_sample_dir):
+    few, many = (
+        [read_table(spark, folder, name) for name in ("documents", "labels")]
+        for folder in (sample_dir, large_sample_dir)
+    )
+    fitted = fit_toxicity_chain(*few, split_by_seed_words())
+    unseen = many[0].join(few[0], "text", "anti").join(many[1], "doc_id")
+    flagged = F.avg((F.col("toxicity.toxic") >= 0.5).cast("int"))
+    shares = score_toxicity(unseen, fitted).groupBy("lang", "toxic").agg(flagged).collect()
+    assert len(shares) == 8
+    for lang, toxic, share in shares:
+        assert share > 0.5 if toxic else share <= 0.02, lang
+
+
+def test_a_small_language_keeps_its_examples_and_its_rare_terms(spark):
+    texts = [[*prose(at, 30, 50), *["blörg"] * (at % 10 == 0)] for at in range(1000)]
+    rows = [(at, " ".join(words), "en") for at, words in enumerate(texts)]
+    rows += [(at, "ta ko mi" + " grr" * (at % 10 == 0), "xx") for at in range(1000, 1030)]
+    labels = frame(spark, LABELS, [(at, 0, 0, int(at % 10 == 0)) for at in range(1030)])
+    params = ChainParams(max_examples=200)
+    fitted = fit_toxicity_chain(documents(spark, rows), labels, categories(), params)
+    unseen = documents(spark, enumerate(["mi ta", "ko grr", "blörg"]))
+    assert list(by_id(drop_toxic(unseen, fitted))) == [0]
+
+
 def test_empty_tables(spark):
     docs, labels = documents(spark, [(1, "anything")]), frame(spark, LABELS, [])
     untaught = fit_toxicity_chain(docs, labels, categories())
