@@ -7,7 +7,7 @@ import math
 import re
 import string
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +28,17 @@ KNOWN_FORMATS = (
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of these characters looks random if some window of it has ``min_bits`` a character."""
+    """A run of these characters looks random if some window of it has ``min_bits`` a character.
+
+    A run that fills no window is scored as one, from ``shortest`` characters on. It needs the same
+    share of the most bits that its length allows.
+    """
 
     name: str
     alphabet: str
     window: int
     min_bits: float
+    shortest: int = 16
 
     @property
     def kind(self) -> str:
@@ -87,10 +92,13 @@ class SecretScan:
     def _random_strings(self, text: Column) -> Column:
         """Each candidate string that looks random, under the first class in which it does."""
         alphabet = "".join(sorted({char for kind in self.classes for char in kind.alphabet}))
-        candidates = matches(text, _runs_of(alphabet, min(kind.window for kind in self.classes)))
+        shortest = min(min(kind.shortest, kind.window) for kind in self.classes)
+        candidates = matches(text, _runs_of(alphabet, shortest))
 
         def judged(candidate: Column) -> Column:
-            return F.coalesce(*(_span_if_random(candidate, kind) for kind in self.classes))
+            # Full windows go first: a long key has short runs of a narrower class by chance.
+            tests = product((_span_if_random, _span_if_short_and_random), self.classes)
+            return F.coalesce(*(test(candidate, kind) for test, kind in tests))
 
         suspects = F.filter(candidates, lambda candidate: ~self.allowed.covers(candidate))
         return F.filter(F.transform(suspects, judged), lambda found: found.isNotNull())
@@ -156,6 +164,25 @@ def _span_if_random(candidate: Column, kind: CharacterClass) -> Column:
     )
 
 
+def _span_if_short_and_random(candidate: Column, kind: CharacterClass) -> Column:
+    def bits_if_enough(run: Column) -> Column:
+        def add(bits: Column, char: Column) -> Column:
+            share = 1 - F.length(F.replace(run, char)) / F.length(run)
+            return bits - share * F.log2(share)
+
+        needed = kind.min_bits * F.log2(F.length(run)) / math.log2(kind.window)
+        entropy = F.aggregate(F.array_distinct(F.split(run, "")), F.lit(0.0), add)
+        return let(entropy, lambda bits: F.when(bits >= needed, bits))
+
+    pattern = F.lit(_runs_of(kind.alphabet, kind.shortest))
+    runs = F.regexp_extract_all(candidate["value"], pattern, 0)
+    short = F.filter(runs, lambda run: F.length(run) < kind.window)
+    return let(
+        F.array_max(F.transform(short, bits_if_enough)),
+        lambda bits: F.when(bits.isNotNull(), span(F.lit(kind.kind), candidate, bits)),
+    )
+
+
 def _runs_of(alphabet: str, at_least: int) -> str:
     """A pattern for whole runs; it starts only where a run does, so short words cost one try."""
     member = f"[{re.escape(alphabet)}]"
