@@ -3,8 +3,10 @@
 Windows of the items' sizes slide over every text. They are embedded and hashed as described in
 ``edit_index``, and each collision is settled by the exact edit distance to the whole item. An item
 that is cut off or interrupted is too many edits away, so its *passages*, all runs of a fixed number
-of words, are indexed in the same way and must match word for word. Texts are never shuffled: the
-benchmark goes to them, in blocks of bounded size.
+of words, are indexed in the same way and must match word for word. A longer *excerpt* may be edited
+at the same rate as a whole item: cut into one piece more than it has edits, it keeps one intact,
+so the edit distance is computed around every such *seed*. Texts are never shuffled: the benchmark
+goes to them, in blocks of bounded size.
 """
 
 import math
@@ -48,9 +50,10 @@ class MatchParams:
 
     ``recall`` is the share to find of the copies with the most edits allowed; copies with fewer are
     found more often and exact ones always. Items of under ``min_words`` words occur by chance and
-    are ignored. A text that has ``passage_words`` consecutive words of an item quotes it; with
-    ``None``, only whole items count. ``block_bytes`` of the benchmark are indexed for one pass over
-    the documents.
+    are ignored. A text that has ``passage_words`` consecutive words of an item quotes it, and so
+    does one that has an excerpt at least half as long again, edited at ``max_edit_rate`` or less.
+    With ``None``, only whole items count. ``block_bytes`` of the benchmark are indexed for one pass
+    over the documents.
     """
 
     max_edit_rate: float = 0.15
@@ -66,6 +69,9 @@ class MatchParams:
         if self.passage_words is not None and self.passage_words < self.min_words:
             raise ValueError("passage_words must be at least min_words")
 
+    def max_edits(self, sizes: np.ndarray) -> np.ndarray:
+        return np.floor(np.round(sizes * self.max_edit_rate, 9)).astype(int)
+
 
 @dataclass(frozen=True)
 class _Windows:
@@ -78,6 +84,19 @@ class _Windows:
     index: WindowIndex
 
 
+@dataclass(frozen=True)
+class _Seeds:
+    """The sorted ``prints`` of the items' runs of ``width`` words, and each one's first word.
+
+    ``shapes`` are the (words, edits) of the excerpts to look for around a seed.
+    """
+
+    width: int
+    shapes: list[tuple[int, int]]
+    prints: np.ndarray
+    firsts: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Texts:
     """The words of some texts, with a running count of the pairs that are ``known`` from items."""
@@ -95,15 +114,27 @@ class _Texts:
         known = np.cumsum(np.append(False, pairs.may_hold(word_pairs(hashes))), dtype=np.int32)
         return cls(words, hashes, as_symbols(hashes), known)
 
-    def collisions(self, windows: _Windows) -> np.ndarray:
-        """Rows (start, indexed window, text) of the windows here that collide with indexed ones.
+    def hopeful(self, width: int, edits: int) -> np.ndarray:
+        """The starts of the windows that could be within so many edits of part of an item.
 
         An edit breaks at most two pairs of neighbouring words. A window with too few of the
-        benchmark's pairs therefore can't be near any item, and is spared the embedding.
+        benchmark's pairs therefore can't be near any item, and is spared the lookup.
         """
-        pairs = windows.width - 1
-        shared = (self.known[pairs:] - self.known[:-pairs])[: self.words.bounds[-1]]
-        hopeful = np.flatnonzero(shared >= pairs - 2 * windows.edits)
+        pairs = width - 1
+        shared = self.known[pairs:] - self.known[: -pairs or None]
+        return np.flatnonzero(shared[: self.words.bounds[-1]] >= pairs - 2 * edits)
+
+    def shared_seeds(self, seeds: _Seeds) -> tuple[np.ndarray, np.ndarray]:
+        """Where each seed that is found starts here, and where among the items' words."""
+        starts = self.hopeful(seeds.width, 0)
+        prints = _prints(self.hashes, starts, seeds.width)
+        low, high = (np.searchsorted(seeds.prints, prints, end) for end in ("left", "right"))
+        found = np.repeat(low, high - low) + counting_up(high - low)
+        return np.repeat(starts, high - low), seeds.firsts[found]
+
+    def collisions(self, windows: _Windows) -> np.ndarray:
+        """Rows (start, indexed window, text) of the windows here that collide with indexed ones."""
+        hopeful = self.hopeful(windows.width, windows.edits)
         hits = windows.index.lookup(self.symbols, hopeful, windows.width)
         return np.column_stack([hits, self.words.text_of(hits[:, 0])])
 
@@ -119,12 +150,14 @@ class _Block:
     pairs: BitFilter
     by_width: list[_Windows]
     passages: _Windows | None
+    seeds: _Seeds | None
 
     def search(self, texts: pa.Array) -> pa.Array:
         read = _Texts.of(texts, self.pairs)
         edits, passages = self._whole_items(read), self._quoted_passages(read)
         found = [[] for _ in range(len(texts))]
-        for text, item in edits.keys() | passages.keys():
+        settled = edits.keys() | passages.keys()
+        for text, item in settled | self._edited_excerpts(read, settled):
             counts = len(self._words(item)), edits.get((text, item)), passages[text, item]
             found[text].append((self.ids[item], *counts))
         return pa.array(found, pa.list_(_MATCH))
@@ -160,6 +193,30 @@ class _Block:
         texts, owners = np.divmod(np.unique((texts << 32 | owners)[is_equal]), 1 << 32)
         return Counter(zip(texts.tolist(), self.passages.items[owners].tolist(), strict=True))
 
+    def _edited_excerpts(self, read: _Texts, settled: set[tuple[int, int]]) -> set[tuple[int, int]]:
+        """The further pairs of a text and an item that it has an edited excerpt of."""
+        found = set()
+        if self.seeds is None:
+            return found
+        starts, firsts = read.shared_seeds(self.seeds)
+        texts, items = read.words.text_of(starts), np.searchsorted(self.bounds, firsts, "right") - 1
+        is_open = ~np.isin(texts << 32 | items, [text << 32 | item for text, item in settled])
+        starts, firsts, texts, items = (each[is_open] for each in (starts, firsts, texts, items))
+        for size, edits in self.seeds.shapes:
+            for before in self.seeds.width * np.arange(edits + 1):
+                begins = firsts - before
+                lows = np.maximum(starts - before - edits, read.words.bounds[texts])
+                highs = np.minimum(starts - before + size + edits, read.words.bounds[texts + 1])
+                fits = (begins >= self.bounds[items]) & (begins + size <= self.bounds[items + 1])
+                fits &= read.known[highs - 1] - read.known[lows] >= size - 1 - 2 * edits
+                places = np.column_stack([texts, items, begins, lows, highs])[fits]
+                for text, item, begin, low, high in places.tolist():
+                    if (text, item) not in found:
+                        excerpt = self.hashes[begin : begin + size].tolist()
+                        if edits_to_contain(read.hashes[low:high].tolist(), excerpt) <= edits:
+                            found.add((text, item))
+        return found
+
     def _fewest_edits(self, text: np.ndarray, item: int, starts: list[int]) -> int:
         """The item's least distance to the stretches of the text around these starts."""
         wanted, slack = self._words(item).tolist(), 2 * self.max_edits[item]
@@ -177,7 +234,8 @@ def find_benchmark_items(
     """(doc_id, item_id, item_words, edits, passages) for each document and (item_id, text) in it.
 
     ``edits`` is the distance to the whole item, and null if the document only quotes from it.
-    ``passages`` counts the different passages of the item that the document has word for word.
+    ``passages`` counts the different passages of the item that the document has word for word; an
+    edited excerpt may have none.
 
     Words are compared without punctuation, and without case in any alphabet. Null and empty texts,
     on either side, match nothing, and neither does an empty table. Repeated rows give one result,
@@ -223,7 +281,7 @@ def _index(items: pa.Table, params: MatchParams) -> _Block:
     """Index a window of each item, or several of a long one: one has at most its share of edits."""
     words = _plain_words(items["text"].combine_chunks())
     hashes, sizes = words.hashes(), words.counts
-    max_edits = np.floor(np.round(sizes * params.max_edit_rate, 9)).astype(int)
+    max_edits = params.max_edits(sizes)
     pieces = 1 + sizes // _SPLIT_FROM
     widths = _WIDTHS[np.searchsorted(_WIDTHS, sizes // pieces, "right") - 1]
     widths[sizes < params.min_words] = 0
@@ -244,6 +302,7 @@ def _index(items: pa.Table, params: MatchParams) -> _Block:
         BitFilter.of(word_pairs(hashes)),
         [windows_of(width) for width in np.unique(widths[widths > 0]).tolist()],
         _passages(words, hashes, params),
+        _seeds(words, hashes, params),
     )
 
 
@@ -261,4 +320,29 @@ def _passages(words: Words, hashes: np.ndarray, params: MatchParams) -> _Windows
     return _Windows(width, 0, items[firsts], offsets[firsts], index)
 
 
+def _seeds(words: Words, hashes: np.ndarray, params: MatchParams) -> _Seeds | None:
+    """Index the seeds of the items that are long enough for an edited excerpt.
+
+    An excerpt of twice the least length splits into shorter ones, of which one has at most its rate
+    of edits. Below that, the shortest size that allows a number of edits stands for longer ones.
+    """
+    if params.passage_words is None:
+        return None
+    least = math.ceil(1.5 * params.passage_words)
+    edits, extra = np.unique(params.max_edits(np.arange(least, 2 * least)), return_index=True)
+    shapes = list(zip((least + extra).tolist(), edits.tolist(), strict=True))
+    width = max(1, min(size // (allowed + 1) for size, allowed in shapes))
+    counts = np.where(words.counts >= least, words.counts - width + 1, 0)
+    firsts = np.repeat(words.bounds[:-1], counts) + counting_up(counts)
+    prints = _prints(hashes, firsts, width)
+    order = np.argsort(prints)
+    return _Seeds(width, shapes, prints[order], firsts[order])
+
+
+def _prints(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """64 bits for the run of so many words from each start."""
+    columns = (hashes[starts + step] for step in range(width))
+    return reduce(lambda known, word: scrambled(known) + word, columns)
+
+
 ship_with_tasks(__name__)

@@ -28,6 +28,15 @@ def shared_passages(text: list[str], item: list[str], width: int = 13) -> int:
     return len(left & right)
 
 
+def has_excerpt(text: list[str], item: list[str]) -> bool:
+    """Whether some stretch of 20 or more of the item's words is in the text, with 15% of edits."""
+    return any(
+        edits_to_contain(text, item[start : start + size]) <= size * 15 // 100
+        for size in range(20, len(item) + 1)
+        for start in range(len(item) - size + 1)
+    )
+
+
 def edited(words: list[str], edits: int, draw: random.Random) -> list[str]:
     words = list(words)
     for _ in range(edits):
@@ -70,6 +79,11 @@ def test_copies_with_the_most_edits_reach_the_recall_and_nothing_else_is_found(s
     found = {match[:4] for match in matches if match[3] is not None}
     assert found <= expected
     assert len(found) >= params.recall * len(expected)
+    settled = {match[:2] for match in found | quoted}
+    for doc_id, text in rows:
+        item_id = doc_id % len(items)
+        if (doc_id, item_id) not in settled and has_excerpt(text.split(), items[item_id]):
+            quoted.add((doc_id, item_id, 0))
     assert {(*match[:2], match[4]) for match in matches if match[4] or match[3] is None} == quoted
 
 
@@ -98,6 +112,22 @@ def test_cut_and_interrupted_items_are_found_by_their_passages(spark, width):
     assert 30 < len(kept) and set(kept) == set(range(len(texts))) - {row[0] for row in expected}
 
 
+def test_edited_excerpts_are_those_found_by_trying_every_stretch(spark):
+    # The corrupted excerpts are made up for the test.
+    draw, item = random.Random(2), prose(0, 50)
+    texts = [["other" if at % 10 == 9 else word for at, word in enumerate(item[10:40])]]
+    for at in range(300):
+        start, size = draw.randrange(25), draw.randint(17, 40)
+        excerpt = edited(item[start : start + size], draw.randint(2, 8), draw)
+        texts.append(prose(at + 1, at % 2 * 5) + excerpt + prose(at + 500, at % 3))
+    exact = {at for at, text in enumerate(texts) if shared_passages(text, item)}
+    near = {at for at, text in enumerate(texts) if has_excerpt(text, item)}
+    assert 0 in near - exact and len(near - exact) > 50 and len(near | exact) < 280
+    docs = documents(spark, enumerate(map(" ".join, texts))).coalesce(1)
+    found = find_benchmark_items(docs, benchmark_of(spark, [(7, " ".join(item))]))
+    assert set(by_id(found)) == exact | near
+
+
 def test_passages_can_be_left_out(spark):
     item = prose(0, 40)
     docs = documents(spark, [(1, " ".join(item)), (2, " ".join(item[:20]))])
