@@ -12,6 +12,9 @@ def _optional(words: str) -> str:
 _HOLDER = '<<var;name="holder">>'
 _WORK = '<<var;name="work">>'
 
+# Ends the label of a license's first words, whose other terms may be missing or changed.
+OPENING = "-opening"
+
 # Short phrases that name a license outright.
 PHRASES = (
     ("mit", "under the MIT license"),
@@ -44,26 +47,59 @@ _BSD_CONDITIONS = f"""
     list of conditions and the following disclaimer in the documentation and/or other materials
     provided with the distribution."""
 
-# The licenses' own grants and standard notices.
+_BSD_ENDORSEMENT = f"""
+    {_optional("3.")} Neither the name of {_HOLDER} nor the names of {_optional("its")} contributors
+    may be used to endorse or promote products"""
+
+_BSD_DISCLAIMER = f"""
+    This software is provided by {_HOLDER} "as is" and any {_optional("express")}
+    {_optional("expressed")} or implied warranties, including, but not limited to, the implied
+    warranties of merchantability and fitness for a particular purpose are disclaimed. In no event
+    shall {_HOLDER} be liable for any direct, indirect, incidental, special, exemplary, or
+    consequential damages (including, but not limited to, procurement of substitute goods or
+    services; loss of use, data, or profits; or business interruption) however caused and on any
+    theory of liability, whether in contract, strict liability, or tort (including negligence or
+    otherwise) arising in any way out of the use of this software, even if advised of the
+    possibility of such damage."""
+
+_MIT_GRANT = f"""
+    Permission is hereby granted, free of charge, to any person obtaining a copy of {_WORK} to deal
+    in the {_WORK} without restriction, including without limitation the rights to use, copy,
+    modify, merge, publish, distribute, sublicense, and/or sell copies"""
+
+# A replaceable region among the conditions would let a restriction pass for the name of the work.
+_SOFTWARE = _optional("Software") + _optional("Materials")
+_IS = _optional("is") + _optional("are")
+
+_MIT_TERMS = f"""
+    of the {_SOFTWARE}, and to permit persons to whom the {_SOFTWARE} {_IS} furnished to do so,
+    subject to the following conditions: The above copyright notice and this permission notice
+    {_optional("(including the next paragraph)")} shall be included in all copies or substantial
+    portions of the {_SOFTWARE}. The {_SOFTWARE} {_IS} provided "as is", without warranty of any
+    kind, express or implied, including but not limited to the warranties of merchantability,
+    fitness for a particular purpose and {_optional("noninfringement")}
+    {_optional("non-infringement")}. In no event shall {_HOLDER} be liable for any claim, damages or
+    other liability, whether in an action of contract, tort or otherwise, arising from, out of or in
+    connection with the {_SOFTWARE} or the use or other dealings in the {_WORK}."""
+
+# The licenses' own texts, grants and standard notices.
 NOTICES = (
-    (
-        "mit",
-        f"""Permission is hereby granted, free of charge, to any person obtaining a copy of {_WORK}
-        to deal in the {_WORK} without restriction, including without limitation the rights to use,
-        copy, modify, merge, publish, distribute, sublicense, and/or sell copies""",
-    ),
+    ("mit", _MIT_GRANT + _MIT_TERMS),
+    (f"mit{OPENING}", _MIT_GRANT),
     (
         "isc",
         f"""Permission to use, copy, modify, and {_optional("/or")} distribute this software for any
         purpose with or without fee is hereby granted, provided that the above copyright notice and
         this permission notice appear in all copies""",
     ),
-    ("bsd-2-clause", f"{_BSD_CONDITIONS} This software is provided by {_HOLDER} as is"),
+    ("bsd-2-clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
+    (f"bsd-2-clause{OPENING}", f"{_BSD_CONDITIONS} This software is provided by {_HOLDER} as is"),
     (
         "bsd-3-clause",
-        f"""{_BSD_CONDITIONS} {_optional("3.")} Neither the name of {_HOLDER} nor the names of
-        {_optional("its")} contributors may be used to endorse or promote products""",
+        f"""{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} derived from this software without specific prior
+        written permission. {_BSD_DISCLAIMER}""",
     ),
+    (f"bsd-3-clause{OPENING}", _BSD_CONDITIONS + _BSD_ENDORSEMENT),
     (
         "mpl-2",
         f"""subject to the terms of the Mozilla Public License, {_optional("v.")}

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from meander.llm.license_templates import NOTICES, PHRASES
+from meander.llm.license_templates import NOTICES, OPENING, PHRASES
 from meander.llm.words import AT_PUNCTUATION, Words, over_texts, positions_in, structs_of
 from meander.session import ship_with_tasks
 
@@ -108,6 +108,8 @@ def scan_licenses(
     ``n_words`` and, as ``score``, the share of those that weren't replaced. Matches are listed by
     first word and may overlap. Every row is scanned by itself, repeated or not; a null text is
     empty. Other columns pass through, except that one named ``licenses`` is replaced.
+
+    A label that ends in ``-opening`` is left out where the whole license begins at the same word.
     """
     labels = [label for label, _ in templates]
     automata = [Automaton.compile(template, max_replaced_words) for _, template in templates]
@@ -126,12 +128,14 @@ def scan_licenses(
         starts = np.flatnonzero(np.isin(pairs, list(opened_by)))
         found = [[] for _ in range(len(texts))]
         for start, text in zip(starts, words.text_of(starts), strict=True):
-            own = words.span(text)
+            own, rows = words.span(text), []
             for number in opened_by[pairs[start]]:
                 if match := automata[number].match(vocabulary[at] for at in ids[start : own.stop]):
                     length, literal = match
                     row = number, labels[number], start - own.start, length, literal / length
-                    found[text].append(row)
+                    rows.append(row)
+            completed = {label + OPENING for _, label, *_ in rows}
+            found[text] += [row for row in rows if row[1] not in completed]
         return structs_of(n_words=words.counts, matches=pa.array(found, pa.list_(_MATCH)))
 
     return docs.withColumn("licenses", over_texts(scan, _SCAN_TYPE))

@@ -46,7 +46,7 @@ def test_mandatory_words_must_match_exactly(spark):
         "to use, copy,\n * modify, merge, publish, distribute, sublicense, and/or sell copies"
     )
     cases = {
-        grant: ["mit"],
+        grant: ["mit-opening"],
         grant.replace("free of charge", "for a fee"): [],
         grant.replace("these FONTS", "word " * 17): [],
         "under the GNU General Public License, version 3.": ["gpl-3"],
@@ -62,6 +62,51 @@ def test_mandatory_words_must_match_exactly(spark):
     assert found[0][0]["score"] == pytest.approx(1 - 3 / len(bare_words_of(grant)))
 
 
+def test_only_the_whole_text_gets_the_label_of_its_license(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+    software and associated documentation files (the "Software"), to deal in the Software without
+    restriction, including without limitation the rights to use, copy, modify, merge, publish,
+    distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+    Software is furnished to do so, subject to the following conditions: The above copyright notice
+    and this permission notice shall be included in all copies or substantial portions of the
+    Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+    INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE
+    AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+    DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+    OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met: 1. Redistributions of source code must
+    retain the above copyright notice, this list of conditions and the following disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution. {} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS
+    "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+    WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT
+    SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+    SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+    SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+    CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+    NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF
+    THE POSSIBILITY OF SUCH DAMAGE."""
+    third = """3. Neither the name of the copyright holder nor the names of its contributors may be
+    used to endorse or promote products derived from this software without specific prior written
+    permission."""
+    # The changed terms are made up for the test.
+    cases = {
+        mit: ["mit"],
+        mit.replace("conditions:", "conditions: No commercial use."): ["mit-opening"],
+        mit.replace("Software, and to", "Software to schools only, and to"): ["mit-opening"],
+        bsd.format(""): ["bsd-2-clause"],
+        bsd.format("").replace("DISCLAIMED", "GRANTED"): ["bsd-2-clause-opening"],
+        bsd.format(third): ["bsd-3-clause"],
+        bsd.format(f"{third} 4. No commercial use."): ["bsd-3-clause-opening"],
+    }
+    rows = records(scan_licenses(documents(spark, enumerate(cases))))
+    found = [row["licenses"]["matches"] for row in rows]
+    assert [[match["label"] for match in matches] for matches in found] == list(cases.values())
+    assert found[0][0]["n_words"] == len(bare_words_of(mit))
+
+
 def test_the_report_finds_every_place_of_the_phrases_in_odd_rows(spark, tmp_path):
     draw = random.Random(1)
     parts = [
