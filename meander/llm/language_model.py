@@ -32,6 +32,7 @@ from meander.session import ship_with_tasks
 from meander.sources.scratch import Stored, store
 
 _ENDINGS = 251
+_LONGEST_SHORTLIST = np.iinfo(np.int16).max - _ENDINGS
 _LONGEST_SHIPPED_WORD = 64
 _CHUNK_BYTES = 16 << 20
 # Weights are averaged as integers, whose sums don't depend on the order of adding.
@@ -42,22 +43,26 @@ _FIXED_POINT = 2.0**28
 class LanguageModelParams:
     """``shortlist`` words get a symbol of their own, and ``window`` steps are backpropagated.
 
+    By default the shortlist is the fewest words that make up ``coverage`` of the training text, as
+    far as 16-bit symbols can number them.
+
     Training reads every text once, in ``stages``. In each, shards of about ``shard_tokens`` train
     copies of the network, which are then averaged. The counts of the ``shipped_words`` most
     frequent words go to every task and the others are joined; that changes no score.
     """
 
     hidden: int = 16
-    shortlist: int = 768
+    shortlist: int | None = None
     window: int = 16
     learning_rate: float = 0.02
     stages: int = 4
     shard_tokens: int = 1_000_000
     shipped_words: int = 250_000
     seed: int = 0
+    coverage: float = 0.6
 
     def __post_init__(self) -> None:
-        if not self.shortlist <= min(self.shipped_words, np.iinfo(np.int16).max - _ENDINGS):
+        if not (self.shortlist or 0) <= min(self.shipped_words, _LONGEST_SHORTLIST):
             raise ValueError("shortlist may exceed neither shipped_words nor 32,516")
 
 
@@ -110,8 +115,12 @@ def fit_language_model(
     counts = store(tallies.groupBy("word").agg(F.sum("count").alias("count")), words=F.sum("count"))
     n_texts = texts.count()
 
-    top = _most_frequent(counts.frame, params.shipped_words)
-    shortlist = min(params.shortlist, len(top))
+    longest = _LONGEST_SHORTLIST if params.shortlist is None else params.shortlist
+    top = _most_frequent(counts.frame, max(params.shipped_words, longest))
+    shortlist = min(longest, len(top))
+    if params.shortlist is None:
+        wanted = params.coverage * (counts.metrics["words"] or 0)
+        shortlist = min(shortlist, int(offsets_of(top["count"].to_numpy()).searchsorted(wanted)))
     lexicon = _Lexicon(top["word"].combine_chunks(), top["count"].to_numpy(), shortlist)
 
     own = lexicon.counts[:shortlist] + 1

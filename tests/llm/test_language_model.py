@@ -95,6 +95,13 @@ def test_scores_depend_on_neither_partitioning_nor_the_shipped_words(spark):
         assert row == pytest.approx(one[doc_id], rel=1e-5)
 
 
+@pytest.mark.parametrize("distinct", [0, 100, 3000])
+def test_the_shortlist_grows_to_cover_its_share_of_the_text(spark, distinct):
+    docs = documents(spark, [(0, " ".join(f"w{number}" for number in range(distinct)))])
+    model = fit_language_model(docs, LanguageModelParams(hidden=4, stages=1))
+    assert model.lexicon.shortlist == distinct * 3 // 5
+
+
 def test_word_order_is_learned(spark):
     cycle = "red green blue black white "
     model = fit_language_model(documents(spark, [(at, cycle * 40) for at in range(40)]), SMALL)
