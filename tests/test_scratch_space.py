@@ -3,7 +3,11 @@
 import time
 from pathlib import Path
 
-from meander.sources.scratch import store
+from meander.operators.sampling import MoveSampler
+from meander.params import TrainParams, WalkParams
+from meander.plans.evaluation import _learn
+from meander.sources.scratch import shared_folder, store
+from tests.support.frames import graph_of
 
 
 def shuffle_files(spark):
@@ -19,3 +23,11 @@ def test_storing_a_table_leaves_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffle_files(spark) - before
     assert table.frame.count() == 1000
+
+
+def test_walks_are_released_once_their_vectors_are_learned(spark):
+    sampler, tables = MoveSampler(graph_of(spark, [(1, 2), (2, 1)])), Path(shared_folder(spark))
+    before = set(tables.iterdir())
+    vectors = _learn(sampler, WalkParams(1, walk_length=1), TrainParams(dimensions=4, passes=1))
+    assert len(set(tables.iterdir()) - before) == 1
+    assert vectors.count() == 2
