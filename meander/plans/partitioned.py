@@ -14,8 +14,7 @@ from meander.operators.partitioning import balanced_partitions, with_partitions
 from meander.params import EmbeddingParams
 from meander.plans.embeddings import embed_graph, saved_vectors
 from meander.plans.inputs import logged_edges
-from meander.session import concurrently
-from meander.sources.scratch import Stored, new_folder, scratch_scope, store
+from meander.sources.scratch import Stored, new_folder, runs_over, scratch_scope, store
 from meander.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -57,7 +56,7 @@ def embed_by_partition(
         source = unit(F.col("embedding")).alias("source")
         return saved_vectors(graph.spark, folder).select(space, "node_id", source)
 
-    models = concurrently(graph.spark, [partial(train, number) for number in range(partitions)])
+    models = runs_over(graph.pairs, [partial(train, number) for number in range(partitions)])
     vectors = store(reduce(DataFrame.unionByName, models)).frame
     links = pairs.groupBy(F.col("src").alias("node_id"), "space").count()
     homes = links.groupBy("node_id").agg(F.expr("max_by(space, (count, -space)) AS space"))
