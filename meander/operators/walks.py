@@ -247,12 +247,17 @@ def _trails(walkers: DataFrame, move: Move, moves: int) -> DataFrame:
 
 def _biased_walks(sampler: MoveSampler, walkers: DataFrame, params: WalkParams) -> Stored:
     """Walkers make their trials without a path. Moves are stored, and paths gathered once."""
-    move = sampler.biased_move(params.p, params.q)
+    move, visit = sampler.biased_move(params.p, params.q), [*WALK, "moves_left", "cur"]
     with scratch_scope(walkers.sparkSession):
-        steps = [store(sampler.weighted_move(keep_idle=False)(_spread(sampler, walkers, params)))]
+        reached = store(sampler.weighted_move(keep_idle=False)(_spread(sampler, walkers, params)))
+        steps = []
         for _ in range(params.walk_length):
-            steps.append(store(move(_spread(sampler, steps[-1].frame, params))))
-        visits = reduce(DataFrame.unionByName, (step.frame for step in steps)).groupBy(WALK)
+            steps.append(store(reached.frame.select(visit)).frame)
+            reached = reached.replaced_by(move(_spread(sampler, reached.frame, params)))
+        # No task holds two moves of one walk, so combining them before the shuffle saves nothing.
+        visited = reduce(DataFrame.unionByName, steps, reached.frame.select(visit))
+        tasks = task_count(walkers.sparkSession, sampler.graph.nodes.rows * params.num_walks)
+        visits = visited.repartition(tasks, *WALK).groupBy(WALK)
         nodes = (
             f"max(if(moves_left = {left}, cur, NULL))" for left in reversed(range(params.moves))
         )

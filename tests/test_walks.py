@@ -1,16 +1,19 @@
 """Walks on small graphs built for the purpose, with enough of them to show a slight bias."""
 
 from itertools import pairwise
+from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
+from meander.operators import walks as walk_operators
 from meander.operators.graph import Graph
 from meander.operators.sampling import MoveSampler
 from meander.operators.transitions import second_order
 from meander.operators.walks import draw_walks, random_walks
 from meander.params import WalkParams
-from meander.sources.scratch import scratch_scope
+from meander.sources.scratch import scratch_scope, shared_folder, store
 from meander.streaming.state import LiveWalks
 from tests.support.brute_force import build_graph
 from tests.support.compare import assert_drawn_fairly, assert_same_rows, rows_of
@@ -91,3 +94,17 @@ def test_a_refresh_redraws_only_walks_through_changed_nodes(spark, tmp_path):
     after = {row[:2]: row for row in rows_of(live.read())}
     assert untouched and all(after[row[:2]] == row for row in untouched)
     assert_drawn_fairly([row[2] for row in after.values()], build_graph(PAIRS + added), params)
+
+
+def test_biased_walks_keep_the_full_state_of_only_their_latest_move(spark, sampler, monkeypatch):
+    tables, held = Path(shared_folder(spark)), []
+    before = set(tables.iterdir())
+
+    def counting(rows):
+        schemas = (ds.dataset(table).schema for table in set(tables.iterdir()) - before)
+        held.append(sum("walk_seed" in schema.names for schema in schemas))
+        return store(rows)
+
+    monkeypatch.setattr(walk_operators, "store", counting)
+    random_walks(sampler, WalkParams(num_walks=1, walk_length=3, q=2, keep_stuck=True))
+    assert max(held) == 1
