@@ -49,7 +49,7 @@ def arrivals(graph: Graph) -> DataFrame:
 
     One row per (src, dst) with ``src_degree``, ``dst_degree``, ``dst_weight`` (all weight leaving
     dst), ``back_weight`` (of the reverse pair, or 0), and the number and weight of the near
-    candidates as ``near_count`` and ``near_weight``.
+    candidates as ``near_count`` and ``near_weight``. Each of them sets one of the 64 ``near_bits``.
     """
     links = _links(graph)
     described = links.join(_shared_neighbors(graph, links), PAIR, "left")
@@ -65,6 +65,7 @@ def arrivals(graph: Graph) -> DataFrame:
             F.coalesce(f"from_{target}", F.lit(0.0)).alias("back_weight"),
             F.coalesce(f"count_at_{target}", F.lit(0)).alias("near_count"),
             F.coalesce(f"weight_at_{target}", F.lit(0.0)).alias("near_weight"),
+            F.coalesce("shared_bits", F.lit(0)).alias("near_bits"),
         )
 
     directions = F.array(seen_from("src", "dst"), F.when(~_is_loop(), seen_from("dst", "src")))
@@ -86,11 +87,18 @@ def second_order(graph: Graph, p: float, q: float) -> DataFrame:
     """(prev_node, cur_node, next_node, move_kind, probability) for every two successive pairs.
 
     Totals are known before the candidates are listed, so the result is never grouped or sorted.
+    Looking a candidate up in a large graph takes a shuffle, so only those that may be near are.
     """
     total = sum(_kind_weights(p, q).values())
-    totals = store(_live_arrivals(graph).select("prev_node", "cur_node", total.alias("total")))
-    moves = graph.follow(totals.frame, "cur_node", "next_node", "weight")
-    moves = graph.with_weight(moves, "prev_node", "next_node", "shortcut")
+    columns = ["prev_node", "cur_node", "near_bits", total.alias("total")]
+    totals = store(_live_arrivals(graph).select(columns))
+    paths = graph.follow(totals.frame, "cur_node", "next_node", "weight")
+    if graph.pairs.is_small:
+        moves = graph.with_weight(paths, "prev_node", "next_node", "shortcut")
+    else:
+        may_be_near = F.col("near_bits").bitwiseAND(_bit("next_node")) != 0
+        moves = graph.with_weight(paths.where(may_be_near), "prev_node", "next_node", "shortcut")
+        moves = moves.unionByName(paths.where(~may_be_near), allowMissingColumns=True)
     returns, near = F.col("next_node") == F.col("prev_node"), F.col("shortcut").isNotNull()
     divisor = F.when(returns, p).when(near, 1.0).otherwise(q)
     return moves.select(
@@ -102,6 +110,10 @@ def second_order(graph: Graph, p: float, q: float) -> DataFrame:
     )
 
 
+def _bit(node: str) -> Column:
+    return F.expr(f"shiftleft(1L, int(pmod(hash({node}), 64)))")
+
+
 def _is_loop() -> Column:
     return F.col("src") == F.col("dst")
 
@@ -136,7 +148,7 @@ def _shared_neighbors(graph: Graph, links: DataFrame) -> DataFrame:
     probed = ["large", "shared"]
     shared = graph.attach(candidates, graph.pairs_as(*probed, "at_large"), probed)
 
-    measures = []
+    measures = [F.bit_or(_bit("shared")).alias("shared_bits")]
     for end, other in (PAIR, PAIR[::-1]):
         onward = F.col("shared") != F.col(other)
         weight = F.expr(f"if({end} = small, at_small, at_large)")
