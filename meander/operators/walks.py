@@ -34,6 +34,10 @@ def random_walks(sampler: MoveSampler, params: WalkParams) -> Stored:
     # Trials may carry the path only where they aren't shuffled, and they drop stuck walkers.
     if params.biased and (params.keep_stuck or not sampler.table.is_small):
         return _biased_walks(sampler, walkers.drop("path"), params)
+    if not sampler.table.is_small:
+        move = sampler.weighted_move(params.keep_stuck, seeded(params.seed, *WALK))
+        trails = _trails(move(walkers.drop("path", "walk_seed")), move, params.walk_length)
+        return store(trails.selectExpr(*WALK, "concat(array(start_node), trail) AS path"))
     first = sampler.weighted_move(params.keep_stuck)
     later = sampler.biased_move(params.p, params.q) if params.biased else first
     moves = [first] + [later] * params.walk_length
