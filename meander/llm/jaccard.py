@@ -39,6 +39,9 @@ from meander.sources.scratch import Stored, scratch_scope, store
 _TILE_PAIR = ["low", "high"]
 # From so many tiles on, looking for a home's large classes first saves more work than it takes.
 _CROWDED_TILES = 8
+# A bucket of so many texts is busy. The texts up to so many buckets away from it share a home.
+_BUSY_BUCKET_TEXTS = 16
+_MERGING_STEPS = 3
 
 
 @dataclass(frozen=True)
@@ -136,8 +139,8 @@ class _Join:
         self._tile = tile
         self.members, self.texts = _distinct_texts(self._docs, params)
         self.has_repeated_ids = self.members.metrics["repeated"] > 0
-        self._collisions = store(_collisions(self.texts, params)).frame
-        homes = self._collisions.groupBy("text_id").agg(F.min("first").alias("home"))
+        collisions = store(_collisions(self.texts, params), busy=F.count_if("is_busy"))
+        self._collisions, homes = collisions.frame, _homes(collisions)
         self._tiled = self._dealt(homes.join(self.texts, "text_id"), F.lit(None).cast("bigint"))
 
     def links(self, known: DataFrame | None = None) -> DataFrame:
@@ -252,7 +255,7 @@ def _distinct_texts(docs: DataFrame, params: JoinParams) -> tuple[Stored, DataFr
 
 
 def _collisions(texts: DataFrame, params: JoinParams) -> DataFrame:
-    """(bucket, text_id, first) for the buckets of several texts; ``first`` is their least rank."""
+    """(bucket, text_id, first, is_busy) where texts share a bucket; ``first`` is its least rank."""
     size = 2 * params.band_width
     values = F.substring("signature", F.col("band") * size + 1, size)
     bands = texts.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(params.bands - 1))))
@@ -260,7 +263,28 @@ def _collisions(texts: DataFrame, params: JoinParams) -> DataFrame:
     buckets = bands.groupBy("bucket").agg(
         F.min(F.xxhash64("text_id")).alias("first"), F.count("*").alias("texts")
     )
-    return attach(bands, buckets.where("texts > 1").drop("texts"), ["bucket"])
+    is_busy = (F.col("texts") >= _BUSY_BUCKET_TEXTS).alias("is_busy")
+    return attach(bands, buckets.where("texts > 1").select("bucket", "first", is_busy), ["bucket"])
+
+
+def _homes(collisions: Stored) -> DataFrame:
+    """(text_id, home). The texts in and around busy buckets take over the least of their homes.
+
+    Loose near copies each lie in a few of their original's buckets. Left in many small homes, they
+    would fill as many nearly empty tiles, and every text would be loaded once for each of those.
+    """
+    least = F.min("home").alias("home")
+    members = collisions.frame.withColumnRenamed("first", "home")
+    homes = members.groupBy("text_id").agg(least)
+    if not collisions.metrics["busy"]:
+        return homes
+    merged = members.where("is_busy").groupBy("text_id").agg(least)
+    visits = collisions.select("bucket", "text_id")
+    for _ in range(_MERGING_STEPS):
+        offers = visits.frame.join(merged, "text_id").groupBy("bucket").agg(least)
+        merged = attach(visits, offers, ["bucket"]).groupBy("text_id").agg(least)
+    both = homes.join(merged.toDF("text_id", "shared_home"), "text_id", "left")
+    return both.selectExpr("text_id", "coalesce(shared_home, home) AS home")
 
 
 def _close_to_centres(crowds: DataFrame, params: JoinParams) -> DataFrame:
