@@ -47,7 +47,7 @@ def random_walks(sampler: MoveSampler, params: WalkParams) -> Stored:
 
 def draw_walks(graph: Graph, params: WalkParams) -> Stored:
     """Like ``random_walks``, for a graph that is walked only once."""
-    if (params.biased or not params.keep_stuck) and worth_bundling(graph, params):
+    if worth_bundling(graph, params):
         return bundled_walks(graph, params)
     return random_walks(MoveSampler(graph, with_returns=params.biased), params)
 
